@@ -1,0 +1,33 @@
+"""Joins that stay parallel when one group holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 1024
+
+
+def join_group_summary(
+    rows: DataFrame,
+    group: Sequence[str],
+    summary: Sequence[Column],
+    having: Column,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Keep the rows whose group satisfies ``having`` and add the group's ``summary`` to them.
+
+    A window would send a whole group to one task. Here rows are salted by ``spread_by``, the
+    summary is aggregated map-side, and it is copied only to the salts that its group uses, so
+    small groups pay nothing for the protection. Groups with a null are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    summaries = (
+        salted.groupBy(*group)
+        .agg(*summary, F.collect_set("_salt").alias("_salt"))
+        .where(having)
+        .withColumn("_salt", F.explode("_salt"))
+    )
+    return salted.join(summaries, [*group, "_salt"]).drop("_salt")
