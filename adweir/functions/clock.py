@@ -6,7 +6,6 @@ and shift them around daylight-saving changes, so these helpers avoid both.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -48,9 +47,3 @@ def hour_number(day: Column, hour: Column) -> Column:
 def hour_start(number: Column) -> Column:
     """The time at which a numbered hour begins."""
     return F.timestamp_add("HOUR", number, wall_clock(datetime(1970, 1, 1)))
-
-
-def among_hours(number: Column, hours: Collection[int | None]) -> Column:
-    """Whether an hour number is one of ``hours``, where None stands for missing times."""
-    known = [hour for hour in hours if hour is not None]
-    return F.when(number.isNull(), None in hours).otherwise(number.isin(known))

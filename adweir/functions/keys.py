@@ -1,4 +1,4 @@
-"""Expressions over the impression key."""
+"""Tests and hashes of keys and rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adweir.schema import KEY
+from adweir.schema import COLUMNS, KEY
 
 
 def has_key(columns: Sequence[str] = KEY) -> Column:
@@ -25,4 +25,10 @@ def row_hash(columns: Sequence[str], purpose: str) -> Column:
 
     Spark's hash functions pass over nulls, so (null, 1) and (1, null) would otherwise collide.
     """
-    return F.xxhash64(F.lit(purpose), *columns, *[F.isnull(name) for name in columns])
+    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
+    return F.expr(f"xxhash64('{purpose}', {parts})")
+
+
+def row_digest() -> Column:
+    """128 bits that stand for the 46 values of a row, so rows can be compared without moving."""
+    return F.struct(*[row_hash(COLUMNS, half).alias(half) for half in ("high", "low")])

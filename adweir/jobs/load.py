@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.clock import wall_clock
+from adweir.functions.filenames import base_name
 from adweir.jobs.upsert import stage_merge
 from adweir.operators import conform, reports
 from adweir.operators.conform import ACCEPTED, REJECTED
@@ -22,7 +23,7 @@ from adweir.operators.ledger import ledger_entries, unrecorded
 from adweir.schema import COLUMNS
 from adweir.sources import logfiles
 from adweir.sources.bucket import open_landing
-from adweir.sources.scratch import checkpointed
+from adweir.sources.scratch import cached, checkpointed
 from adweir.sources.store import Draft, Split, Store
 from adweir.sources.tables import (
     CLEAN_RECORDS,
@@ -131,9 +132,10 @@ def stage_load(
     was uploaded later.
     """
     draft.create(IMPRESSIONS, LEDGER)
-    new_files = unrecorded(files, draft.read(LEDGER))
-    if new_files.select("filename").isEmpty():
-        return LoadResult(Intake(), 0, draft.read(IMPRESSIONS).count(), draft.read(LEDGER).count())
+    ledger = draft.read(LEDGER)
+    new_files = unrecorded(files, ledger)
+    if new_files.isEmpty():
+        return LoadResult(Intake(), 0, draft.read(IMPRESSIONS).count(), ledger.count())
 
     staged, intake = stage_intake(draft, new_files, options)
     run_time = options.run_time or datetime.now()
@@ -142,8 +144,8 @@ def stage_load(
         (F.col("uploaded_at") if ties_by_upload else wall_clock(run_time)).alias("received_at"),
     )
     merged = stage_merge(draft, accepted, batch_wins_ties=not ties_by_upload)
-    taken = staged.read(FILE).select(F.col("source_file").alias("object_name"))
-    stage_ledger_entries(draft, taken, run_time)
+    taken = staged.read(FILE).select(base_name("source_file").alias("filename"))
+    draft.append(LEDGER, ledger_entries(taken, ledger, run_time))
     ledger_rows = draft.read(LEDGER).count()
     return LoadResult(intake, merged.duplicates_dropped, merged.table_rows, ledger_rows)
 
@@ -169,12 +171,14 @@ def stage_intake(
     return staged, intake
 
 
-def stage_ledger_entries(draft: Draft, files: DataFrame, processed_at: datetime) -> None:
-    """Add each new base name to a draft's ledger once, creating the ledger if it is missing."""
-    draft.create(LEDGER)
-    entries = ledger_entries(files, draft.read(LEDGER), processed_at)
-    if not entries.isEmpty():
-        draft.append(LEDGER, entries)
+def record_files(store: Store, files: DataFrame, processed_at: datetime) -> None:
+    """Enter files in the ledger without loading them, creating the ledger if it is missing."""
+    with store.transaction() as draft:
+        draft.create(LEDGER)
+        ledger = draft.read(LEDGER)
+        entries = ledger_entries(unrecorded(files, ledger), ledger, processed_at)
+        if not entries.isEmpty():
+            draft.append(LEDGER, entries)
 
 
 def stage_validation(draft: Draft, records: DataFrame, strict_flags: bool = False) -> Split:
@@ -200,14 +204,11 @@ def backfill(store: Store, records: DataFrame) -> None:
 def _stage_entries(draft: Draft, entries: DataFrame, strict: bool) -> Split:
     if not strict:
         return draft.split(entries, "outcome", "intake")
-    entries.persist()
-    try:
+    with cached(entries):
         intake = _count_intake(entries)
         if intake.refused_files or intake.records_rejected:
             raise BatchRefused(intake, checkpointed(_faults(entries)))
         return draft.split(entries, "outcome", "intake")
-    finally:
-        entries.unpersist()
 
 
 def _is_refused_file() -> Column:
@@ -229,7 +230,8 @@ def _count_intake(entries: DataFrame) -> Intake:
 
 def _faults(entries: DataFrame) -> DataFrame:
     is_record = F.col("outcome") == REJECTED
-    columns = F.format_string("missing: %s; unknown: %s", "missing_columns", "unknown_columns")
+    columns = F.expr("""concat_ws('; ', 'missing: ' || nullif(missing_columns, ''),
+        'unknown: ' || nullif(unknown_columns, ''))""")
     rule = F.when(is_record, F.col("reasons")).otherwise(F.col("status"))
     detail = F.when(is_record, F.col("bad_columns")).otherwise(F.coalesce("problem", columns))
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from adweir.jobs import summaries
 from adweir.operators.duplicates import key_violations
 from adweir.operators.ordering import newest_first
+from adweir.sources import parquet
 from adweir.sources.store import Store, Table
 from adweir.sources.tables import IMPRESSIONS
 
@@ -70,5 +71,5 @@ def compact(store: Store, table: Table) -> None:
 def export_newest_first(impressions: DataFrame, path: str) -> DataFrame:
     """Write numbered impressions to a new folder whose files, read by name, run newest first."""
     numbered = newest_first(impressions)
-    numbered.write.parquet(path)
-    return impressions.sparkSession.read.schema(numbered.schema).parquet(path)
+    parquet.write(numbered, path)
+    return parquet.read(impressions.sparkSession, [path], numbered.schema)

@@ -9,16 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweir.functions.clock import among_hours, event_day, event_hour, hour_number
 from adweir.operators.reports import hourly_totals
 from adweir.sources.store import Draft, Store, Table
 from adweir.sources.tables import BUYER_HOURS, BUYER_TOTALS, HOURLY_TOTALS, IMPRESSIONS
 
-_GROUPING = {HOURLY_TOTALS.name: [], BUYER_HOURS.name: ["buyer"]}
-
 
 def keep_hourly_totals(store: Store) -> None:
     """Store records and revenue per hour. From then on every merge keeps them current."""
@@ -30,27 +27,45 @@ def keep_buyer_totals(store: Store) -> None:
     _start(store, BUYER_HOURS)
 
 
+def stored_in(draft: Draft) -> list[Table]:
+    """The hourly tables that this store keeps."""
+    return [table for table in (HOURLY_TOTALS, BUYER_HOURS) if draft.has(table)]
+
+
 def refresh_hours(draft: Draft, days: Collection[str], hours: Collection[int | None]) -> None:
-    """Count the given hours again in every stored report, reading only their days."""
-    for table in filter(draft.has, (HOURLY_TOTALS, BUYER_HOURS)):
-        rows = draft.read(IMPRESSIONS, days)
-        rows = rows.where(among_hours(hour_number(event_day(), event_hour()), hours))
-        is_outdated = among_hours(hour_number(F.col("day"), F.col("hour")), hours)
-        kept = draft.read(table).where(~is_outdated)
-        _store(draft, table, kept.unionByName(hourly_totals(rows, _GROUPING[table.name])))
+    """Count some hours again in every stored report, reading only their days.
+
+    ``hours`` holds hour numbers, and None for the rows without a time.
+    """
+    if not hours:
+        return
+    for table in stored_in(draft):
+        is_outdated = _is_among(hours)
+        recounted = _count(draft.read(IMPRESSIONS, days), table).where(is_outdated)
+        _store(draft, table, draft.read(table).where(~is_outdated).unionByName(recounted))
 
 
 def recount(draft: Draft) -> None:
     """Count every stored report again in full, as is needed after the table is replaced."""
-    for table in filter(draft.has, (HOURLY_TOTALS, BUYER_HOURS)):
-        _store(draft, table, hourly_totals(draft.read(IMPRESSIONS), _GROUPING[table.name]))
+    for table in stored_in(draft):
+        _store(draft, table, _count(draft.read(IMPRESSIONS), table))
 
 
 def _start(store: Store, table: Table) -> None:
     with store.transaction() as draft:
         draft.create(IMPRESSIONS)
         if not draft.has(table):
-            _store(draft, table, hourly_totals(draft.read(IMPRESSIONS), _GROUPING[table.name]))
+            _store(draft, table, _count(draft.read(IMPRESSIONS), table))
+
+
+def _count(rows: DataFrame, table: Table) -> DataFrame:
+    return hourly_totals(rows, by=["buyer"] if table == BUYER_HOURS else [])
+
+
+def _is_among(hours: Collection[int | None]) -> Column:
+    numbers = ", ".join("NULL" if hour is None else str(hour) for hour in hours)
+    is_listed = F.expr(f"(unix_date(day) * 24L + hour IN ({numbers})) IS TRUE")
+    return F.when(F.isnull("day"), None in hours).otherwise(is_listed)
 
 
 def _store(draft: Draft, table: Table, totals: DataFrame) -> None:

@@ -7,17 +7,18 @@ reads and rewrites full rows only on the days that the batch affects.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.functions.clock import day_label, event_day
 from adweir.functions.keys import has_key
-from adweir.jobs.summaries import refresh_hours
+from adweir.jobs import summaries
 from adweir.operators import merge
 from adweir.operators.columns import align_to
-from adweir.schema import KEY
 from adweir.sources.scratch import materialized
 from adweir.sources.store import Draft, Store
 from adweir.sources.tables import IMPRESSIONS, KEYLESS_RECORDS
@@ -25,7 +26,7 @@ from adweir.sources.tables import IMPRESSIONS, KEYLESS_RECORDS
 logger = logging.getLogger(__name__)
 
 # A batch's keys are broadcast only if they are measured to take no more memory than this.
-BROADCAST_KEY_BYTES = 32 << 20
+BROADCAST_KEY_BYTES = 64 << 20
 _BYTES_BESIDE_KEYPART = 96
 
 
@@ -37,7 +38,6 @@ class MergeResult:
     keyless_rows: int
     duplicates_dropped: int
     table_rows: int
-    changed_days: int
 
 
 def upsert(store: Store, batch: DataFrame) -> MergeResult:
@@ -50,37 +50,21 @@ def stage_merge(draft: Draft, batch: DataFrame, batch_wins_ties: bool = True) ->
     """Merge a batch into a draft's impression table, creating the table if it is missing."""
     draft.create(IMPRESSIONS)
     batch = align_to(batch, IMPRESSIONS.schema)
-    history = draft.read(IMPRESSIONS)
-    rows_before = history.count()
-    # One row per hour, so the calendar bounds what is collected.
-    hours = merge.merge_footprint(history, batch).collect()
-    changed = [hour for hour in hours if hour.changes]
-    changed_days = {hour.day for hour in changed}
-    batch_rows = sum(hour.batch_rows for hour in hours)
-    keyless_rows = sum(hour.keyless_rows for hour in hours)
-
+    batch_rows, keyless_rows, key_bytes = batch.agg(
+        F.count("*"),
+        F.count_if(~has_key()),
+        F.sum(F.octet_length("keypart") + _BYTES_BESIDE_KEYPART),
+    ).first()
+    rows_before = table_rows = draft.read(IMPRESSIONS).count()
     if keyless_rows:
         draft.append(KEYLESS_RECORDS, batch.where(~has_key()).hint("rebalance"))
-    if changed and draft.is_by_day(IMPRESSIONS):
-        contested_days = {hour.day for hour in hours if hour.is_contested}
-        stored = draft.read(IMPRESSIONS, changed_days | contested_days)
-        key_bytes = sum(hour.key_bytes + hour.batch_keys * _BYTES_BESIDE_KEYPART for hour in hours)
-        merged = _merged_rows(stored, batch, batch_wins_ties, key_bytes)
-        merged = merged.where(day_label().isin(sorted(changed_days)))
-        draft.replace_days(IMPRESSIONS, merged, changed_days)
-    elif changed:
-        draft.replace_days(IMPRESSIONS, merge.merge_latest(history, batch, batch_wins_ties))
-    if changed:
-        refresh_hours(draft, changed_days, {hour.hour for hour in changed})
-
-    table_rows = draft.read(IMPRESSIONS).count()
-    result = MergeResult(
-        batch_rows=batch_rows,
-        keyless_rows=keyless_rows,
-        duplicates_dropped=batch_rows - keyless_rows + rows_before - table_rows,
-        table_rows=table_rows,
-        changed_days=len(changed_days),
-    )
+    if batch_rows > keyless_rows:
+        is_small = key_bytes <= BROADCAST_KEY_BYTES and batch_rows < rows_before
+        combine = merge.merge_small_batch if is_small else merge.merge_latest
+        _rewrite(draft, batch, lambda stored: combine(stored, batch, batch_wins_ties))
+        table_rows = draft.read(IMPRESSIONS).count()
+    duplicates_dropped = batch_rows - keyless_rows + rows_before - table_rows
+    result = MergeResult(batch_rows, keyless_rows, duplicates_dropped, table_rows)
     logger.info("Merged into %s: %s", draft.store.root, result)
     return result
 
@@ -117,19 +101,25 @@ def upsert_changes_only(store: Store, batch: DataFrame) -> DataFrame:
         return materialized(figures, "day-changes")
 
 
-def _merged_rows(
-    stored: DataFrame, batch: DataFrame, batch_wins_ties: bool, key_bytes: int
-) -> DataFrame:
-    """Merge with one shuffle by key, which a small batch spares the rows it does not name."""
-    if key_bytes > BROADCAST_KEY_BYTES:
-        return merge.merge_latest(stored, batch, batch_wins_ties)
-    keys = F.broadcast(batch.where(has_key()).select(KEY).distinct())
-    contested = merge.merge_latest(stored.join(keys, KEY, "left_semi"), batch, batch_wins_ties)
-    return stored.join(keys, KEY, "left_anti").unionByName(contested)
+def _rewrite(draft: Draft, batch: DataFrame, merge_with: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the days that the batch changes. An empty or adopted table is written whole."""
+    history = draft.read(IMPRESSIONS)
+    has_days = bool(draft.parts(IMPRESSIONS)) and draft.is_by_day(IMPRESSIONS)
+    hours = []
+    if has_days or summaries.stored_in(draft):
+        # One row per hour, so the calendar bounds what is collected.
+        hours = merge.merge_footprint(history, batch).collect()
+    changed_days = {hour.day for hour in hours if hour.changes}
+    if not has_days:
+        draft.replace_days(IMPRESSIONS, merge_with(history))
+    elif changed_days:
+        contested_days = {hour.day for hour in hours if hour.is_contested}
+        merged = merge_with(draft.read(IMPRESSIONS, changed_days | contested_days))
+        draft.replace_days(IMPRESSIONS, merged.where(day_label().isin(changed_days)), changed_days)
+    summaries.refresh_hours(draft, changed_days, {hour.hour for hour in hours if hour.changes})
 
 
 def _count_by_day(**days: DataFrame) -> DataFrame:
-    first, *others = [rows.toDF("day").withColumn("of", F.lit(of)) for of, rows in days.items()]
-    for rows in others:
-        first = first.union(rows)
-    return first.groupBy("day").agg(*[F.count_if(F.col("of") == of).alias(of) for of in days])
+    marked = [rows.toDF("day").withColumn("figure", F.lit(name)) for name, rows in days.items()]
+    counts = [F.count_if(F.col("figure") == name).alias(name) for name in days]
+    return reduce(DataFrame.union, marked).groupBy("day").agg(*counts)

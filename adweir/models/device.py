@@ -121,6 +121,8 @@ def _fit_clues(counts: DataFrame, categories: list[str]) -> PipelineModel | None
     if class_count < 2:
         return None
     encoder = features.fit_encoder(examples, _VOCABULARY_SIZE)
+    if not encoder.vocabulary:
+        return None
     classifier = LogisticRegression(
         weightCol="weight",
         regParam=_PRIOR_ROWS / row_count,

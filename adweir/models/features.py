@@ -41,6 +41,9 @@ def fit_encoder(rows: DataFrame, size: int) -> CountVectorizerModel:
     """One-hot encode the ``size`` commonest tokens. Rare and unseen ones then have no effect.
 
     The fixed size bounds the model, and what its training tasks exchange, whatever the data.
+    Tokens that every row has are left out, since they would make a regression singular.
     """
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=size, binary=True)
+    encoder = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=size, maxDF=1 - 1e-12, binary=True
+    )
     return encoder.fit(rows)

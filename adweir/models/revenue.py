@@ -93,6 +93,23 @@ def predict_revenue(impressions: DataFrame) -> DataFrame:
     )
 
 
+def complete_buyer_revenue(impressions: DataFrame) -> DataFrame:
+    """Each buyer's logged revenue, and an estimate of what its unpriced impressions add."""
+    is_priced = is_finite(REVENUE)
+    priced = impressions.where(is_priced)
+    unpriced = fit_revenue_model(priced).predict(impressions.where(~is_priced))
+    return (
+        priced.unionByName(unpriced, allowMissingColumns=True)
+        .groupBy("buyer")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.sum(F.when(is_priced, F.col(REVENUE))).alias("logged_revenue"),
+            F.count_if(~is_priced).alias("unpriced_count"),
+            F.sum("predicted_revenue").alias("estimated_revenue"),
+        )
+    )
+
+
 def _fit_factors(rows: DataFrame) -> PipelineModel | None:
     """Solve the regression in one pass over the distinct feature combinations, with weights."""
     combinations = materialized(

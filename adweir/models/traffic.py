@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 from adweir.functions.clock import event_hour
 from adweir.models.features import WEEK_DAYS, day_number
+from adweir.sources.scratch import materialized
 
 
 def forecast_last_week(impressions: DataFrame) -> DataFrame:
     """Actual and expected records for each hour of the last week, learned from the hours before."""
     timed = impressions.where(F.col("time").isNotNull())
-    first_day, last_day = timed.agg(F.min(day_number()), F.max(day_number())).first()
+    counts = timed.groupBy(day_number().alias("day"), event_hour().alias("hour")).count()
+    counts = materialized(counts, "hourly-counts")
+    first_day, last_day = counts.agg(F.min("day"), F.max("day")).first()
     week_hours = 0 if last_day is None else WEEK_DAYS * 24
     week_start = (last_day or 0) - WEEK_DAYS + 1
 
-    counts = timed.groupBy((day_number() - week_start).alias("offset"), event_hour().alias("hour"))
-    is_past, count = F.col("offset") < 0, F.col("count")
-    observed = counts.count().select(
-        F.pmod("offset", F.lit(WEEK_DAYS)).alias("weekday"),
+    is_past, count = F.col("day") < week_start, F.col("count")
+    observed = counts.select(
+        F.pmod(F.col("day") - week_start, F.lit(WEEK_DAYS)).alias("weekday"),
         "hour",
         F.when(is_past, 0).otherwise(count).alias("record_count"),
         F.when(is_past, count).otherwise(0.0).alias("past"),
@@ -51,6 +53,23 @@ def forecast_last_week(impressions: DataFrame) -> DataFrame:
     )
 
 
+def judge_hours(forecast: DataFrame, sigmas: float = 4.0, tolerance: float = 0.3) -> DataFrame:
+    """Call each forecast hour ``short``, ``excess`` or ``normal``.
+
+    An hour stands out if chance cannot explain its count and the count is off by more than
+    ``tolerance``. The first test protects quiet hours from false alarms, the second busy ones.
+    """
+    actual, expected = F.col("record_count"), F.col("expected_count")
+    # Anscombe's transform gives Poisson counts a standard deviation of about 1.
+    deviation = 2 * (F.sqrt(actual + 3 / 8) - F.sqrt(expected + 3 / 8))
+    verdict = (
+        F.when((deviation < -sigmas) & (actual < expected * (1 - tolerance)), "short")
+        .when((deviation > sigmas) & (actual > expected * (1 + tolerance)), "excess")
+        .otherwise("normal")
+    )
+    return forecast.withColumns({"deviation": deviation, "verdict": verdict})
+
+
 def _mean_over(*group: str) -> Column:
     hours = Window.partitionBy(*group)
     return F.try_divide(F.sum("total").over(hours), F.sum("weeks").over(hours))

@@ -22,6 +22,8 @@ def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
     Absent columns become null. An unknown column is an error, raised before anything runs.
     """
     rows = lowercase_columns(rows)
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
     present = set(rows.columns)
     if unknown := sorted(present - set(schema.names)):
         raise ValueError(f"Unknown columns: {', '.join(unknown)}")

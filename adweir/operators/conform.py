@@ -36,13 +36,22 @@ def _text(name: str) -> str:
 
 
 def _unreadable(name: str) -> str:
-    return f"(`{name}` IS NULL AND NOT {parsing.is_missing(_text(name))})"
+    return f"(`{name}` IS NULL AND trim({_text(name)}) <> '')"
+
+
+def _unfused(expression: str) -> str:
+    """Keep the projection that holds ``expression`` out of whole-stage code generation.
+
+    Fused into one method, the rules for 46 columns are too large for the JVM to compile and run
+    at half the speed. Beside a lambda, Spark generates many small methods, in any session.
+    """
+    return f"transform(array({expression}), same -> same)[0]"
 
 
 # For each rule, in alphabetical order, the test by which a column breaks it.
 _RULES = {
     "bad_number": {name: _unreadable(name) for name in _NUMBERS},
-    "bad_time": {"time": _unreadable("time")},
+    "bad_time": {"time": _unfused(_unreadable("time"))},
     "null_key": {name: f"`{name}` IS NULL" for name in KEY},
     "too_long": {name: f"length({_text(name)}) > {limit}" for name, limit in MAX_LENGTHS.items()},
 }
@@ -112,9 +121,7 @@ def _typed(name: str, strict_flags: bool) -> str:
     if kind == TEXT:
         return f"if({text} = '', NULL, {text})"
     if kind == TIMESTAMP:
-        # The lambda makes Spark generate this projection as many small methods. Fused into one,
-        # 46 conversions are too large for the JVM to compile and run at half the speed.
-        return f"transform(array({text}), written -> {parsing.parse_time('written')})[0]"
+        return _unfused(parsing.parse_time(text))
     if kind == DOUBLE:
         return parsing.parse_double(text)
     if kind == BOOLEAN and strict_flags:

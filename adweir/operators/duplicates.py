@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.functions.clock import event_day
-from adweir.functions.keys import has_key
+from adweir.functions.keys import has_key, row_digest
 from adweir.operators.merge import merge_latest, union_history
 from adweir.operators.skew import join_group_summary
 from adweir.schema import COLUMNS, KEY, REVENUE, VALUE_COLUMNS
@@ -51,7 +51,7 @@ def repeated_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The keys that occur more than once, and in how many different versions."""
     versions = (
         union_history(stored, batch)
-        .groupBy(*COLUMNS)
+        .groupBy(*KEY, "time", row_digest())
         .agg(F.count("*").alias("copies"), F.bool_or(~F.col("is_new")).alias("is_stored"))
     )
     return (
@@ -80,12 +80,19 @@ def conflicts_by_column(rows: DataFrame) -> DataFrame:
         spread_by=["time", "timeusec2"],
     )
     differs = ", ".join(f"min(`{name}`) <> max(`{name}`)" for name in VALUE_COLUMNS)
-    has_gaps = ", ".join(f"count(`{name}`) NOT IN (0, count(*))" for name in VALUE_COLUMNS)
-    verdicts = repeated.groupBy(*reversed(KEY)).agg(
-        F.expr(f"array({differs}) AS differs"), F.expr(f"array({has_gaps}) AS has_gaps")
+    null_bits = " | ".join(
+        f"if(isnull(`{name}`), {1 << index}L, 0L)" for index, name in enumerate(VALUE_COLUMNS)
+    )
+    verdicts = (
+        repeated.withColumn("nulls", F.expr(null_bits))
+        .groupBy(*reversed(KEY))
+        .agg(
+            F.expr(f"array({differs})").alias("differs"),
+            F.bit_or("nulls").bitwiseXOR(F.bit_and("nulls")).alias("partly_null"),
+        )
     )
     per_column = ", ".join(
-        f"('{name}', count_if(differs[{index}]), count_if(has_gaps[{index}]))"
+        f"('{name}', count_if(differs[{index}]), count_if(getbit(partly_null, {index}) = 1))"
         for index, name in enumerate(VALUE_COLUMNS)
     )
     return verdicts.agg(F.expr(f"array({per_column}) AS counts")).selectExpr(

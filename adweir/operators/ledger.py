@@ -36,9 +36,9 @@ def recorded(files: DataFrame, ledger: DataFrame, name: str = "object_name") ->
     return _with_filename(files, name).join(ledger.select("filename"), "filename", "left_semi")
 
 
-def ledger_entries(files: DataFrame, ledger: DataFrame, processed_at: datetime) -> DataFrame:
-    """The rows to add to the ledger: one per new base name, numbered on in name order."""
-    names = unrecorded(files.select("object_name"), ledger).select("filename").distinct()
+def ledger_entries(new_files: DataFrame, ledger: DataFrame, processed_at: datetime) -> DataFrame:
+    """The ledger rows for unrecorded files: one per ``filename``, numbered on in name order."""
+    names = new_files.select("filename").distinct()
     last_id = ledger.agg(F.max("id")).first()[0] or 0
     return with_position(names, [F.col("filename")]).select(
         (F.col("position") + last_id).alias("id"),

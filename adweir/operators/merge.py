@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.functions.clock import day_label, event_day, event_hour, hour_number
-from adweir.functions.keys import has_key
+from adweir.functions.keys import has_key, row_digest
 from adweir.schema import KEY, REVENUE, VALUE_COLUMNS
 
 INSERT, STALE, UNCHANGED, UPDATE = "insert", "stale", "unchanged", "update"
@@ -20,11 +20,12 @@ def keep_latest(rows: DataFrame, prefer: str | None = None) -> DataFrame:
     the best row of each key before it shuffles, so a hot key sends one row per task.
     """
     ties = [name for name in (prefer, "received_at") if name in rows.columns]
-    order = [F.desc_nulls_last(name) for name in ["time", *ties]]
-    order += [F.asc_nulls_last(name) for name in VALUE_COLUMNS if name != "time"]
+    order = [f"`{name}` DESC NULLS LAST" for name in ["time", *ties]]
+    order += [f"`{name}` ASC NULLS LAST" for name in VALUE_COLUMNS if name != "time"]
     # With the most selective part of the key first, the sort rarely has to look further.
-    rank = F.row_number().over(Window.partitionBy(*reversed(KEY)).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    window = f"PARTITION BY {', '.join(reversed(KEY))} ORDER BY {', '.join(order)}"
+    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def union_history(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -44,6 +45,18 @@ def merge_latest(stored: DataFrame, batch: DataFrame, batch_wins_ties: bool = Tr
     return keep_latest(rows, prefer="is_new" if batch_wins_ties else None).drop("is_new")
 
 
+def merge_small_batch(
+    stored: DataFrame, batch: DataFrame, batch_wins_ties: bool = True
+) -> DataFrame:
+    """Give the result of ``merge_latest`` without shuffling the stored rows of other keys.
+
+    The batch's keys are broadcast, so the caller must have measured that they are few.
+    """
+    keys = F.broadcast(batch.where(has_key()).select(KEY).distinct())
+    contested = merge_latest(stored.join(keys, KEY, "left_semi"), batch, batch_wins_ties)
+    return contested.unionByName(stored.join(keys, KEY, "left_anti"), allowMissingColumns=True)
+
+
 def is_later(time: str, other: str) -> Column:
     """Whether one time is greater than another, with null lowest."""
     return F.coalesce(F.col(time) > F.col(other), F.col(time).isNotNull())
@@ -52,63 +65,42 @@ def is_later(time: str, other: str) -> Column:
 def merge_footprint(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Find the hours that a merge involves, reading only keys and times.
 
-    A key has no date in it, so its stored row may lie on any day. One row per hour:
-
-    - ``changes``: the hour gains or loses a row.
-    - ``is_contested``: the hour holds a stored row whose key is in the batch.
-    - ``batch_rows``, ``keyless_rows``, ``batch_keys``, ``key_bytes``: shares of the batch's size.
+    A key has no date in it, so its stored row may lie on any day. One row per hour: ``changes``
+    if it gains or loses a row, and ``is_contested`` if it holds a stored row of a batch key.
     """
-    keys = batch.groupBy(*KEY).agg(F.max("time").alias("time"), F.count("*").alias("rows"))
-    offered = keys.select(
-        "time",
-        has_key().cast("int").alias("changes"),
-        F.col("rows").alias("batch_rows"),
-        F.when(~has_key(), F.col("rows")).alias("keyless_rows"),
-        F.lit(1).alias("batch_keys"),
-        F.octet_length("keypart").alias("key_bytes"),
-    )
-    is_stale = is_later("stored_time", "time")
-    # A stale key takes back the change counted above; any other changes its stored hour too.
-    effects = F.array(
-        _effect("time", -is_stale.cast("int"), is_contested=False),
-        _effect("stored_time", (~is_stale).cast("int"), is_contested=True),
-    )
+    keys = batch.where(has_key()).groupBy(*KEY).agg(F.max("time").alias("time"))
     matched = stored.select(*KEY, F.col("time").alias("stored_time")).join(keys, KEY)
-    sizes = ["batch_rows", "keyless_rows", "batch_keys", "key_bytes"]
-    return (
-        offered.unionByName(matched.select(F.inline(effects)), allowMissingColumns=True)
-        .groupBy(day_label().alias("day"), hour_number(event_day(), event_hour()).alias("hour"))
-        .agg(
-            (F.sum("changes") > 0).alias("changes"),
-            (F.count_if("is_contested") > 0).alias("is_contested"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes],
-        )
+    is_stale = is_later("stored_time", "time").cast("int")
+    # Each key changes the hour of its latest record. A stale key takes that back, and any other
+    # stored key changes the hour of its old row too.
+    corrections = matched.withColumn("is_stale", is_stale).selectExpr(
+        "stack(2, time, -is_stale, false, stored_time, 1 - is_stale, true)"
+    )
+    effects = keys.selectExpr("time", "1 AS changes", "false AS is_contested").union(corrections)
+    hour = hour_number(event_day(), event_hour())
+    return effects.groupBy(day_label().alias("day"), hour.alias("hour")).agg(
+        (F.sum("changes") > 0).alias("changes"), F.bool_or("is_contested").alias("is_contested")
     )
 
 
 def classify_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Each key's best batch row with its ``action``, ``stored_time`` and ``stored_revenue``.
 
-    Only a stored row on one of the batch's days can equal a batch row, so the rest of the history
-    is shuffled without its values. The days are broadcast: the calendar bounds their number.
+    Stored rows are compared by digest, so the history is shuffled without its values.
     """
-    batch = batch.where(has_key())
-    batch_days = F.broadcast(batch.select(day_label().alias("batch_day")).distinct())
-    values = F.struct(*VALUE_COLUMNS)
-    previous = stored.join(batch_days, day_label() == F.col("batch_day"), "left").select(
+    previous = stored.select(
         *KEY,
-        F.lit(True).alias("is_stored"),
         F.col("time").alias("stored_time"),
         F.col(REVENUE).alias("stored_revenue"),
-        F.when(F.col("batch_day").isNotNull(), values).alias("stored_values"),
+        row_digest().alias("stored_digest"),
     )
     action = (
-        F.when(F.col("is_stored").isNull(), INSERT)
+        F.when(F.isnull("stored_digest"), INSERT)
         .when(is_later("stored_time", "time"), STALE)
-        .when(F.col("stored_values") == values, UNCHANGED)
+        .when(F.col("stored_digest") == row_digest(), UNCHANGED)
         .otherwise(UPDATE)
     )
-    paired = keep_latest(batch).join(previous, KEY, "left")
+    paired = keep_latest(batch.where(has_key())).join(previous, KEY, "left")
     return paired.select(*batch.columns, action.alias("action"), "stored_time", "stored_revenue")
 
 
@@ -164,11 +156,3 @@ def daily_merge_figures(stored: DataFrame, backlog: DataFrame) -> DataFrame:
         F.expr("batch_rows - null_key_rows - inserted_keys").alias("duplicates_dropped"),
         F.sum("inserted_keys").over(Window.orderBy("run_day")).alias("table_rows"),
     ).where(F.col("run_day").isNotNull())
-
-
-def _effect(time: str, changes: Column, is_contested: bool) -> Column:
-    return F.struct(
-        F.col(time).alias("time"),
-        changes.alias("changes"),
-        F.lit(is_contested).alias("is_contested"),
-    )

@@ -1,4 +1,4 @@
-"""Profiles and audits of text records."""
+"""Profiles and audits of log files and their text records."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweir.functions.parsing import NUMBER
+from adweir.functions.filenames import file_format
+from adweir.functions.parsing import NUMBER, strict_flag, truthy_flag
 from adweir.operators.conform import is_valid, validate
-from adweir.operators.ledger import recorded
-from adweir.schema import KEY, RAW_FIELDS, REVENUE
+from adweir.schema import FLAGS, KEY, RAW_FIELDS, REVENUE
 
 _VALUE_CLASSES = ["boolean", "int", "bigint", "decimal", "text"]
 
@@ -56,6 +56,22 @@ def profile_fields(records: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> Da
     )
 
 
+def column_drift(verdicts: DataFrame) -> DataFrame:
+    """Group checked files by how their columns depart from the declared fields, with the period."""
+    declared = F.lit(RAW_FIELDS)
+    absent = F.array_join(F.sort_array(F.array_except(declared, "columns")), ",")
+    return (
+        verdicts.where(F.isnull("problem"))
+        .groupBy("format", absent.alias("absent_columns"), "unknown_columns", "status")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("record_count").alias("record_count"),
+            F.min("uploaded_at").alias("first_uploaded_at"),
+            F.max("uploaded_at").alias("last_uploaded_at"),
+        )
+    )
+
+
 def file_quality(records: DataFrame) -> DataFrame:
     """For each file: its records, the invalid and repeated ones, its time span and revenue."""
     valid = F.col("is_valid")
@@ -73,9 +89,9 @@ def file_quality(records: DataFrame) -> DataFrame:
     )
 
 
-def load_completeness(records: DataFrame, ledger: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each recorded file, how many of its valid records have no key in the stored table."""
-    keys = _keys_per_file(recorded(records, ledger, "source_file"))
+def load_completeness(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each file, how many of its valid records have no key in the stored table."""
+    keys = _keys_per_file(records)
     stored_keys = stored.select(*KEY, F.lit(True).alias("is_stored"))
     files = (
         keys.join(stored_keys, KEY, "left")
@@ -94,6 +110,44 @@ def load_completeness(records: DataFrame, ledger: DataFrame, stored: DataFrame)
     return files.withColumn("status", status)
 
 
+def faults_by_column(checked: DataFrame) -> DataFrame:
+    """For each column at fault: how many records, how many different texts, and the commonest.
+
+    ``checked`` holds validated or quarantined records. Null counts as empty text.
+    """
+    at_fault = F.regexp_extract_all("bad_columns", F.lit("([^,]+)"))
+    texts = (
+        checked.select(F.explode(at_fault).alias("column_name"), "original")
+        .groupBy("column_name", F.expr("coalesce(original[column_name], '')").alias("text"))
+        .agg(F.count("*").alias("rows"))
+    )
+    return texts.groupBy("column_name").agg(
+        F.sum("rows").alias("record_count"),
+        F.count("*").alias("distinct_texts"),
+        F.min(F.struct((-F.col("rows")).alias("rank"), "text"))["text"].alias("commonest_text"),
+        F.max("rows").alias("commonest_count"),
+    )
+
+
+def flag_disagreements(records: DataFrame) -> DataFrame:
+    """The flag texts that truthiness and strict reading take differently, with their counts.
+
+    Texts are counted first, so each distinct one is read only once.
+    """
+    texts = (
+        records.unpivot("source_file", FLAGS, "flag", "text")
+        .groupBy("flag", "text", F.concat(F.lit("."), file_format("source_file")).alias("suffix"))
+        .agg(F.count("*").alias("rows"))
+    )
+    return (
+        texts.withColumn("truthy", F.expr(truthy_flag("text", "suffix")))
+        .withColumn("strict", F.expr(strict_flag("text")))
+        .where(~F.col("truthy").eqNullSafe(F.col("strict")))
+        .groupBy("flag", "text", "truthy", "strict")
+        .agg(F.sum("rows").alias("record_count"))
+    )
+
+
 def _keys_per_file(records: DataFrame) -> DataFrame:
     """Total the records per file and key, which spreads a huge file and shrinks a hot key."""
     return (

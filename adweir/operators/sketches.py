@@ -86,10 +86,12 @@ def heavy_line_items(batch: DataFrame, share: float = 0.01) -> DataFrame:
     sketches = items.groupBy("group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch")
     )
-    leaders = sketches.agg(
+    # Spark cannot combine zero sketches. With a constant to group by, it is never asked to.
+    combined = sketches.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_records"),
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-    ).selectExpr("total_records", f"inline(approx_top_k_estimate(sketch, {listed}))")
+    )
+    leaders = combined.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {listed}))")
     return leaders.where(F.col("count") >= 0.75 * share * F.col("total_records")).select(
         F.substring_index("item", " ", 1).cast("bigint").alias("orderid"),
         F.substring_index("item", " ", -1).cast("bigint").alias("lineitemid"),

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 1024
+# The salts that a group uses are kept as the bits of one 64-bit number.
+_LAST_SALT = 63
 
 
 def join_group_summary(
@@ -19,15 +20,17 @@ def join_group_summary(
 ) -> DataFrame:
     """Keep the rows whose group satisfies ``having`` and add the group's ``summary`` to them.
 
-    A window would send a whole group to one task. Here rows are salted by ``spread_by``, the
-    summary is aggregated map-side, and it is copied only to the salts that its group uses, so
-    small groups pay nothing for the protection. Groups with a null are left out.
+    A window would send a whole group to one task, and so would a plain join with an aggregate,
+    which adaptive execution cannot split. Here rows are salted by ``spread_by``, and the summary
+    is aggregated map-side and copied only to the salts that its group uses. A salt that is still
+    too large can be split further at run time. Groups with a null are left out.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(_LAST_SALT))
+    each_salt = f"explode(filter(sequence(0, {_LAST_SALT}), salt -> getbit(_salt, salt) = 1))"
     summaries = (
         salted.groupBy(*group)
-        .agg(*summary, F.collect_set("_salt").alias("_salt"))
+        .agg(*summary, F.expr("bit_or(shiftleft(1L, _salt)) AS _salt"))
         .where(having)
-        .withColumn("_salt", F.explode("_salt"))
+        .withColumn("_salt", F.expr(each_salt))
     )
     return salted.join(summaries, [*group, "_salt"]).drop("_salt")

@@ -14,7 +14,8 @@ _STANDARD_QUOTING = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
-_FINAL_SEMICOLON = re.compile(r";(?:\s|;|--[^\n]*+)*+\Z")
+_QUOTED_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_BARE_SEMICOLON = re.compile(f"({_QUOTED_OR_COMMENT})|;", re.DOTALL)
 
 
 def run_report(
@@ -29,7 +30,7 @@ def run_report(
     makes any statement other than a query a syntax error.
     """
     offered = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = _FINAL_SEMICOLON.sub("", query).replace("{", "{{").replace("}", "}}")
+    body = _BARE_SEMICOLON.sub(r"\1", query).replace("{", "{{").replace("}", "}}")
     with temporary_settings(spark, _STANDARD_QUOTING):
         report = spark.sql(f"WITH {offered} ({body}\n)", **tables)
     return report if labels is None else label_columns(report, labels)

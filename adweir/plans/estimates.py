@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from adweir.functions.keys import has_key
 from adweir.models.device import predict_device
-from adweir.models.revenue import predict_revenue
-from adweir.models.traffic import forecast_last_week
+from adweir.models.revenue import complete_buyer_revenue, predict_revenue
+from adweir.models.traffic import forecast_last_week, judge_hours
 from adweir.operators import sketches
 from adweir.operators.merge import union_history
 from adweir.schema import COLUMNS, KEY
@@ -52,6 +52,11 @@ def predict_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_revenue(Dataset(spark, data_dir).read("ad_data"))
 
 
+def unpriced_revenue_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each buyer's impressions without revenue at the model's typical price."""
+    return complete_buyer_revenue(Dataset(spark, data_dir).read("ad_data"))
+
+
 def predict_device_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the device category for the rows that lack it, and for the last week as a check."""
     return predict_device(Dataset(spark, data_dir).read("ad_data"))
@@ -60,3 +65,8 @@ def predict_device_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_hourly_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each hour of the last week beside the traffic that earlier weeks lead one to expect."""
     return forecast_last_week(Dataset(spark, data_dir).read("ad_data"))
+
+
+def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the hours of the last week that look like a lost or a doubled delivery."""
+    return judge_hours(forecast_hourly_records(spark, data_dir))

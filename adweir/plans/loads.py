@@ -29,7 +29,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files that the ledger lacks and return the published impression table."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store(with_ledger=True)
-    run_load(store, data.read("landing_files"))
+    run_load(store, data.landing())
     return impressions(store)
 
 
@@ -48,7 +48,7 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an impression table and a ledger from nothing but the bucket."""
     store = Store.in_scratch(spark)
-    run_load(store, Dataset(spark, data_dir).read("landing_files"))
+    run_load(store, Dataset(spark, data_dir).landing())
     return impressions(store)
 
 
@@ -57,7 +57,7 @@ def trial_load(spark: SparkSession, data_dir: str, max_records_per_file: int = 1
     data = Dataset(spark, data_dir)
     store = data.scratch_store(with_ledger=True)
     options = LoadOptions(max_records_per_file=max_records_per_file)
-    run_load(store, data.read("landing_files"), options)
+    run_load(store, data.landing(), options)
     return impressions(store)
 
 
@@ -74,7 +74,7 @@ def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.scratch_store(with_ledger=True)
     try:
-        intake = run_load(store, data.read("landing_files"), LoadOptions(strict=True)).intake
+        intake = run_load(store, data.landing(), LoadOptions(strict=True)).intake
         published = True
     except BatchRefused as refusal:
         logger.warning("The batch was refused: %s", refusal)
@@ -102,7 +102,7 @@ def repeated_loads(
     """Give the figures of three scheduled loads: at ``first_run``, after all uploads, and idle."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store(with_ledger=True)
-    bucket = data.read("landing_files")
+    bucket = data.landing()
     early_bucket = bucket.where(F.col("uploaded_at") < wall_clock(first_run))
     results = [run_load(store, files) for files in (early_bucket, bucket, bucket)]
     runs = [
@@ -133,7 +133,7 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     root = data.scratch_store(with_ledger=True).root
-    bucket = data.read("landing_files")
+    bucket = data.landing()
 
     def readers_view(attempt: int) -> tuple:
         snapshot = Store(spark, root).snapshot()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adweir.functions import parsing
 from adweir.jobs.load import stage_clean_records
 from adweir.operators import quality
-from adweir.operators.conform import conform
+from adweir.operators.conform import conform, validate
+from adweir.operators.ledger import recorded
 from adweir.schema import FLAGS
 from adweir.sources.dataset import Dataset
 from adweir.sources.store import Store
@@ -48,6 +49,17 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(QUARANTINE).select(*_ORIGIN, "reasons", "bad_columns")
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns send records to the quarantine, and with what text most often."""
+    checked = validate(Dataset(spark, data_dir).read("raw_impressions"))
+    return quality.faults_by_column(checked)
+
+
+def flag_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which flag values a load would store differently if it read them strictly."""
+    return quality.flag_disagreements(Dataset(spark, data_dir).read("raw_impressions"))
+
+
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each raw field holds, as evidence for its declared type and length."""
     return quality.profile_fields(Dataset(spark, data_dir).read("raw_impressions"))
@@ -61,6 +73,5 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the files in the ledger really reached the impression table."""
     data = Dataset(spark, data_dir)
-    return quality.load_completeness(
-        data.read("raw_impressions"), data.read("processed_files"), data.read("ad_data")
-    )
+    records = recorded(data.read("raw_impressions"), data.read("processed_files"), "source_file")
+    return quality.load_completeness(records, data.read("ad_data"))

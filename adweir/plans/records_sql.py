@@ -57,3 +57,26 @@ SELECT source_file, count(*) AS record_count, count(*) FILTER (reasons = '') AS
 FROM ({CHECKED_RECORDS}) LEFT JOIN (SELECT {KEY}, true AS is_stored FROM ad_data) USING ({KEY})
 WHERE {base_name("source_file")} IN (SELECT filename FROM processed_files)
 GROUP BY source_file"""
+
+FAULTS_BY_COLUMN = f"""
+WITH fields AS (
+    SELECT source_file, row_no, unnest({RAW_FIELDS}) AS column_name,
+           unnest([{", ".join(RAW_FIELDS)}]) AS text
+    FROM raw_impressions),
+texts AS (
+    SELECT column_name, coalesce(text, '') AS written, count(*) AS records
+    FROM fields JOIN ({REJECTED_RECORDS}) USING (source_file, row_no)
+    WHERE list_contains(string_split(bad_columns, ','), column_name) GROUP BY ALL)
+SELECT column_name, CAST(sum(records) AS BIGINT) AS record_count, count(*) AS distinct_texts,
+       first(written ORDER BY records DESC, written) AS commonest_text,
+       max(records) AS commonest_count
+FROM texts GROUP BY column_name"""
+
+FLAG_DISAGREEMENTS = f"""
+SELECT flag, text, truthy, {strict_flag("text")} AS strict, count(*) AS record_count
+FROM (
+    SELECT unnest({FLAGS}) AS flag,
+           unnest([{", ".join(f"written.{name}" for name in FLAGS)}]) AS text,
+           unnest([{", ".join(f"typed.{name}" for name in FLAGS)}]) AS truthy
+    FROM raw_impressions AS written JOIN ({TRUTHY_FLAGS}) AS typed USING (source_file, row_no))
+WHERE truthy IS DISTINCT FROM strict GROUP BY ALL"""

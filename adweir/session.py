@@ -7,12 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Whole-stage code generation puts all of a row's columns into one method. For full impressions
+# the JVM compiles that method late or never, so only narrower stages should be fused.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "40"}
+
 RECOMMENDED_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles methods above this size, and rows of 46 columns exceed it easily.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

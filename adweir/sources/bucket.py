@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from adweir.schema import LANDING_SCHEMA
-from adweir.sources import folders, unpack
-from adweir.sources.dataset import parquet_stream
+from adweir.sources import folders, parquet, unpack
 from adweir.sources.scratch import materialized
 
 cloudpickle.register_pickle_by_value(unpack)
@@ -41,9 +40,12 @@ _SHARED_LEVELS = 4
 
 def open_landing(spark: SparkSession, location: str) -> DataFrame:
     """The files at a location: a table of file contents if it ends in .parquet, else a bucket."""
-    if _is_table(location):
-        return spark.read.schema(LANDING_SCHEMA).parquet(location)
-    return list_bucket(spark, location)
+    if not _is_table(location):
+        return list_bucket(spark, location)
+    files = spark.read.schema(LANDING_SCHEMA).parquet(location)
+    cores = spark.sparkContext.defaultParallelism
+    # Packed files take far more work than their size suggests, so a small table is shared out.
+    return files.repartition(cores, "object_name") if files.rdd.getNumPartitions() < cores else files
 
 
 def watch_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -52,12 +54,12 @@ def watch_landing(spark: SparkSession, location: str) -> DataFrame:
     In a bucket, Spark does not notice empty files or names that start with ``_`` or a dot.
     """
     if _is_table(location):
-        return parquet_stream(spark, location, LANDING_SCHEMA, whole_backlog=True)
+        return parquet.stream(spark, location, LANDING_SCHEMA, whole_backlog=True)
     root = folders.qualified(spark, location).rstrip("/")
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, **parquet.ANY_FILE_AGE)
         .load(root)
     )
     in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01')"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adweir.functions.keys import row_hash
 from adweir.operators.columns import align_to
 from adweir.schema import COLUMNS, IMPRESSION_SCHEMA, KEY
+from adweir.session import WIDE_ROW_SETTINGS, temporary_settings
 from adweir.sources.scratch import checkpointed, runs_in_one_process, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -199,7 +200,8 @@ class Database:
 
 def _fingerprint(rows: DataFrame) -> Row:
     checksum = F.sum(row_hash(COLUMNS, "fingerprint").cast("decimal(28, 0)"))
-    return rows.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
+    with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        return rows.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
 
 
 def _quote(identifier: str) -> str:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from adweir import schema
-from adweir.sources import folders
+from adweir.sources import parquet
+from adweir.sources.bucket import open_landing
 from adweir.sources.store import Store
 from adweir.sources.tables import adopt_existing
 
@@ -20,24 +20,6 @@ SCHEMAS = {
     "processed_files": schema.LEDGER_SCHEMA,
 }
 
-# How much of a backlog one micro-batch takes for each core of the cluster.
-_BATCH_BYTES_PER_CORE = 1 << 30
-
-
-def parquet_stream(
-    spark: SparkSession, path: str, declared: StructType, whole_backlog: bool = False
-) -> DataFrame:
-    """Stream the rows of a Parquet folder as files are added to it, or of a single file."""
-    reader = spark.readStream.schema(declared).option("maxFileAge", "36500d")
-    if not whole_backlog:
-        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    if not folders.is_folder(spark, path):
-        # Spark streams from a folder or a pattern, so a single file is named by a pattern.
-        parent, _, name = folders.qualified(spark, path).rpartition("/")
-        path = f"{parent}/{{{name}}}"
-    return reader.parquet(path)
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -52,11 +34,15 @@ class Dataset:
 
     def read(self, table: str) -> DataFrame:
         """Read a table against its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return parquet.read(self.spark, [self.path(table)], SCHEMAS[table])
+
+    def landing(self) -> DataFrame:
+        """The landing table, partitioned for a job that opens its files."""
+        return open_landing(self.spark, self.path("landing_files"))
 
-    def stream(self, table: str, whole_backlog: bool = False) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """Read a table as a stream against its declared schema."""
-        return parquet_stream(self.spark, self.path(table), SCHEMAS[table], whole_backlog)
+        return parquet.stream(self.spark, self.path(table), SCHEMAS[table])
 
     def scratch_store(self, with_ledger: bool = False) -> Store:
         """A store that starts as the dataset's impression table, without copying it."""

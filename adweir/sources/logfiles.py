@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from adweir.functions.filenames import UNSUPPORTED, file_format
 from adweir.schema import RAW_FIELDS, REQUIRED_FIELDS
 from adweir.sources import unpack
-from adweir.sources.unpack import CSV, FILE
+from adweir.sources.unpack import CSV, FILE, RECORD
 
 cloudpickle.register_pickle_by_value(unpack)
 
@@ -76,19 +76,25 @@ def read_entries(
     about = ["kind", *_FILE_LABELS, *_VERDICT, "line"]
     positions = f"transform({_array(RAW_FIELDS)}, name -> int(array_position(columns, name)) - 1)"
     blocks = blocks.selectExpr(*about, "layout", "row_no", "records", f"{positions} AS positions")
-    aligned = "transform(positions, position -> get(record, position))"
-    without_null_words = f"text -> if(text IN ({_quoted(CSV_NULL_WORDS)}), NULL, text)"
-    fields = f"if(layout = '{CSV}', transform({aligned}, {without_null_words}), {aligned})"
-    return (
+    unless_null_word = f"text -> if(text IN ({_quoted(CSV_NULL_WORDS)}), NULL, text)"
+    records = (
         blocks.hint("rebalance")
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")
-        .selectExpr(*about, "row_no + coalesce(place, 0) AS row_no", f"{fields} AS fields")
         .selectExpr(
             *about,
-            "row_no",
-            *[f"fields[{index}] AS `{name}`" for index, name in enumerate(RAW_FIELDS)],
+            "positions",
+            "row_no + coalesce(place, 0) AS row_no",
+            f"if(layout = '{CSV}', transform(record, {unless_null_word}), record) AS record",
         )
     )
+    fields = [f"get(record, positions[{n}]) AS `{name}`" for n, name in enumerate(RAW_FIELDS)]
+    return records.selectExpr(*about, "row_no", *fields)
+
+
+def loadable_records(files: DataFrame) -> DataFrame:
+    """The text records of the files that a load would accept, without any reports."""
+    entries = read_entries(files, take=F.col("status") == OK)
+    return entries.where(F.col("kind") == RECORD).select("source_file", "row_no", *RAW_FIELDS)
 
 
 def _blocks(files: DataFrame, max_records: int | None) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweir.sources import folders
+from adweir.session import WIDE_ROW_SETTINGS, temporary_settings
+from adweir.sources import folders, parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,15 +38,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folders.new_temporary_folder(spark, shared_folder(spark), label)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Cache ``rows`` for a ``with`` block. What a lost executor held is computed again."""
+    with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        return rows.checkpoint()
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that later plans know their size and prune columns."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parquet.write(rows, path)
+    return parquet.read(spark, [path], rows.schema)

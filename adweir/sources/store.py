@@ -7,13 +7,15 @@
     <root>/streams/<name>/                   streaming checkpoints
 
 A writer stages new folders in a ``Draft`` and publishes them by adding one version file. Readers
-follow the highest version file, so they never see staged or half-written data. A store has one
-writer at a time; a draft that has been overtaken refuses to publish.
+follow the highest version file, so they never see staged or half-written data. Transactions
+of one application take turns. A store must have only one writing application at a time; a draft
+that finds itself overtaken refuses to publish.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,12 +26,14 @@ from pyspark.sql.types import StructType
 
 from adweir.functions.clock import day_label
 from adweir.operators.columns import align_to
-from adweir.sources import folders
+from adweir.sources import folders, parquet
 from adweir.sources.scratch import scratch_folder
 
+_writer_locks: dict[str, threading.RLock] = {}
+
 
 class ConcurrentPublish(RuntimeError):
-    """Another writer published after this draft was begun."""
+    """Another writer changed the store after this draft was begun."""
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,7 @@ class Snapshot:
             for part in self.parts(table)
             if days is None or part.day is None or part.day in days
         ]
-        return _read_parquet(self.spark, paths, table.schema)
+        return parquet.read(self.spark, paths, table.schema)
 
     def paths(self) -> set[str]:
         """Every folder that this version needs."""
@@ -102,11 +106,11 @@ class Split:
     def read(self, value: str) -> DataFrame:
         """The rows that had this value, which may be none."""
         paths = [self.paths[value]] if value in self.paths else []
-        return _read_parquet(self.spark, paths, self.schema)
+        return parquet.read(self.spark, paths, self.schema)
 
     def read_all(self) -> DataFrame:
         """All rows, with the column that they were split by."""
-        return _read_parquet(self.spark, [self.folder], self.schema)
+        return parquet.read(self.spark, [self.folder], self.schema)
 
 
 class Draft(Snapshot):
@@ -115,6 +119,7 @@ class Draft(Snapshot):
     def __init__(self, store: Store, version: int):
         super().__init__(store, version)
         self._published = self._describe()
+        self._staged: list[str] = []
 
     def create(self, *tables: Table) -> None:
         """Create empty tables unless they exist."""
@@ -139,7 +144,7 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table by column name, creating the table if it is missing."""
         path = self._new_path(table.name)
-        align_to(rows, table.schema).write.parquet(path)
+        parquet.write(align_to(rows, table.schema), path)
         self._parts.setdefault(table.name, []).append(Part(self.store.relative(path)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -169,7 +174,7 @@ class Draft(Snapshot):
     def split(self, rows: DataFrame, by: str, label: str) -> Split:
         """Stage rows in one folder per value of the column ``by``, computing them only once."""
         path = self._new_path(label)
-        rows.write.partitionBy(by).parquet(path)
+        parquet.write(rows, path, partition_by=by)
         names = [name for name in folders.children(self.spark, path) if name.startswith(f"{by}=")]
         paths = {name.partition("=")[2]: f"{path}/{name}" for name in names}
         return Split(self.spark, rows.schema, path, paths)
@@ -185,8 +190,9 @@ class Draft(Snapshot):
         description = self._describe()
         if description == self._published:
             return
-        conflict = ConcurrentPublish(f"{self.store.root} has moved past version {self.version}")
-        if self.store.latest_version() != self.version:
+        conflict = ConcurrentPublish(f"{self.store.root} was changed after version {self.version}")
+        was_cleaned_away = not all(map(folders.is_own, self._staged))
+        if was_cleaned_away or self.store.latest_version() != self.version:
             raise conflict
         version_file = self.store.version_file(self.version + 1)
         try:
@@ -194,13 +200,14 @@ class Draft(Snapshot):
         except FileExistsError as error:
             raise conflict from error
         self.version += 1
-        self._published = description
+        self._published, self._staged = description, []
 
     def _describe(self) -> str:
         return json.dumps({"tables": self._parts, "stream_batches": self.stream_batches})
 
     def _new_path(self, label: str) -> str:
-        return folders.new_path(f"{self.store.root}/data", label)
+        self._staged.append(folders.new_path(f"{self.store.root}/data", label))
+        return self._staged[-1]
 
 
 class Store:
@@ -237,12 +244,13 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """Give a draft, publish it if the block succeeds, and tidy up either way."""
-        draft = self.begin()
-        try:
-            yield draft
-            draft.publish()
-        finally:
-            self.clean()
+        with _writer_locks.setdefault(self.root, threading.RLock()):
+            draft = self.begin()
+            try:
+                yield draft
+                draft.publish()
+            finally:
+                self.clean()
 
     def obsolete(self) -> list[str]:
         """Everything that no kept version needs: replaced data and abandoned staging.
@@ -293,9 +301,3 @@ class Store:
             else:
                 unneeded.append(path)
         return unneeded
-
-
-def _read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    if not paths:
-        return align_to(spark.range(0).select(), schema).limit(0)
-    return spark.read.schema(schema).option("ignoreMissingFiles", False).parquet(*paths)

@@ -81,6 +81,17 @@ BUYER_TOTALS = Table(
     "buyer_totals", struct_of(buyer=TEXT, record_count=BIGINT, total_revenue=DOUBLE)
 )
 
+APPENDED = (
+    LEDGER,
+    FILE_REPORTS,
+    TEXT_RECORDS,
+    BROKEN_LINES,
+    QUARANTINE,
+    CLEAN_RECORDS,
+    KEYLESS_RECORDS,
+)
+ALL = (IMPRESSIONS, *APPENDED, HOURLY_TOTALS, BUYER_HOURS, BUYER_TOTALS)
+
 
 def impressions(source: Store | Snapshot) -> DataFrame:
     """The impression table as its readers know it, with the 46 declared columns."""

@@ -4,7 +4,7 @@ Spark's own readers cannot do this part. They bind CSV columns by position acros
 first half of a damaged archive, respell JSON numbers and do not know column-wise JSON. Whatever
 can be done once the fields are separated is left to Spark (see ``logfiles``).
 
-The module imports nothing from the package, because it is shipped to executors by value.
+The module is shipped to executors by value, so they need not have the package installed.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from typing import BinaryIO, NamedTuple, TextIO
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+from adweir.schema import RAW_FIELDS
+
 FILE, RECORD, BROKEN_LINE = "file", "record", "broken_line"
 CSV, JSON_DOCUMENT, JSON_LINES = "csv", "json_document", "json_lines"
 
@@ -184,8 +186,7 @@ def _inspect_json_lines(open_text: Callable[[], TextIO]) -> Content:
     for _, _, record in lines():
         names.update(record or {})
         is_broken |= record is None
-    columns = list(_lower_keys(names))
-    records = (_fields(record, columns) for _, _, record in lines() if record)
+    columns, records = _tabulate(names, (record for _, _, record in lines() if record))
     if not is_broken:
         return Content(JSON_LINES, None, columns, records)
     broken_lines = ((number, line) for number, line, record in lines() if not record)
@@ -194,8 +195,8 @@ def _inspect_json_lines(open_text: Callable[[], TextIO]) -> Content:
 
 def _inspect_json_document(value: object) -> Content:
     if isinstance(value, list) and all(map(_is_flat_record, value)):
-        columns = list(_lower_keys({name: None for record in value for name in record}))
-        return Content(JSON_DOCUMENT, None, columns, (_fields(record, columns) for record in value))
+        names = {name: None for record in value for name in record}
+        return Content(JSON_DOCUMENT, None, *_tabulate(names, value))
     if isinstance(value, dict):
         by_name = _lower_keys(value)
         cells = list(value.values())
@@ -235,8 +236,12 @@ def _lower_keys(mapping: dict) -> dict:
     return lowered
 
 
-def _fields(record: dict, columns: list[str]) -> list[str | None]:
-    return _as_text(map(_lower_keys(record).get, columns))
+def _tabulate(names: dict, records: Iterable[dict]) -> tuple[list[str], Iterator[list]]:
+    """Lay records out under one header. Unknown names, however many, come last and stay empty."""
+    lowered = _lower_keys(names)
+    known = [name for name in RAW_FIELDS if name in lowered]
+    rows = (_as_text(map(_lower_keys(record).get, known)) for record in records)
+    return known + sorted(lowered.keys() - known), rows
 
 
 def _as_text(values: Iterable[str | bool | None]) -> list[str | None]:

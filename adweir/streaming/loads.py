@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adweir.functions.filenames import base_name
 from adweir.jobs.load import DEFAULT_OPTIONS, LoadOptions, stage_clean_records, stage_load
 from adweir.jobs.upsert import stage_merge
+from adweir.sources.scratch import cached
 from adweir.sources.store import Draft, Store
 from adweir.sources.tables import CLEAN_RECORDS, IMPRESSIONS, LEDGER, QUARANTINE
 from adweir.streaming.runner import StoreStream
@@ -31,7 +32,9 @@ def upsert_stream(records: DataFrame, store: Store) -> StoreStream:
     """Merge typed records into the impression table, and into any reports stored with it."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        stage_merge(draft, batch, batch_wins_ties=False)
+        # A merge looks at its batch several times, and a micro-batch can only be read whole.
+        with cached(batch):
+            stage_merge(draft, batch, batch_wins_ties=False)
 
     return StoreStream("upsert", records, store, merge, [IMPRESSIONS])
 

@@ -112,8 +112,8 @@ def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 # U+FFFF sorts before the emoji by code point, but after it in UTF-16.
-_NAMES = [None, "", "NA", "a", "A", "a ", "é", "é", "￿", "\U0001f600", 'x,"y"\n\\']
-_KEYPARTS = ["0", "007", "7", "k", "K", "k ", "￿", "\U0001f600", *map(str, range(10, 30))]
+_NAMES = [None, "", "NA", "a", "A", "a ", "\u00e9", "e\u0301", "\uffff", "\U0001f600", 'x,"y"\n\\']
+_KEYPARTS = ["0", "007", "7", "k", "K", "k ", "\uffff", "\U0001f600", *map(str, range(10, 30))]
 # New York has no 02:30 on 10 March.
 _TIMES = [None, at(9, 23, 59), at(10), at(10, 2, 30), at(10, 3), at(12, 7), at(26, 1)]
 _TEXT_CHOICES = {

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
-from adweir.plans import files, loads, reports_sql, streams, tables
+from adweir.plans import files, loads, records_sql, reports_sql, streams, tables
 from adweir.plans.shared_sql import COLUMNS, checked_records, latest
 from adweir.schema import RAW_FIELDS
 from tests.brute_force import File, as_raw_table, read_landing
@@ -87,6 +89,26 @@ def test_check_files(spark, dataset, duck):
     assert_same_rows(files.check_files(spark, dataset), map(verdict, read_landing(duck)))
 
 
+def test_column_drift(spark, dataset, duck):
+    groups = defaultdict(list)
+    for file in read_landing(duck):
+        if file.status in ("ok", "bad_columns"):
+            absent = ",".join(sorted(set(RAW_FIELDS) - file.columns))
+            groups[file.format, absent, ",".join(file.unknown), file.status].append(file)
+    expected = [
+        (*key, len(group), len(as_raw_table(group)), group[0].uploaded_at, group[-1].uploaded_at)
+        for key, group in groups.items()
+    ]
+    assert_same_rows(files.column_drift(spark, dataset), expected)
+
+
+def test_hidden_record_audit(spark, dataset, duck):
+    loadable = [file for file in read_landing(duck) if file.status == "ok"]
+    duck.register("raw_impressions", as_raw_table(loadable))
+    expected = f"FROM ({records_sql.LOAD_COMPLETENESS}) AS audit(object_name)"
+    assert_matches_sql(files.hidden_record_audit(spark, dataset), duck, expected)
+
+
 @pytest.mark.parametrize(
     "plan, starts_empty, cap",
     [
