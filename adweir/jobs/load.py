@@ -19,7 +19,7 @@ from adweir.functions.filenames import base_name
 from adweir.jobs.upsert import stage_merge
 from adweir.operators import conform, reports
 from adweir.operators.conform import ACCEPTED, REJECTED
-from adweir.operators.ledger import ledger_entries, unrecorded
+from adweir.operators.ledger import first_of_each_name, ledger_entries, unrecorded
 from adweir.schema import COLUMNS
 from adweir.sources import logfiles
 from adweir.sources.bucket import open_landing
@@ -124,26 +124,28 @@ def stage_load(
     draft: Draft,
     files: DataFrame,
     options: LoadOptions = DEFAULT_OPTIONS,
-    ties_by_upload: bool = False,
+    in_upload_order: bool = False,
 ) -> LoadResult:
     """Do everything of a load but publish it, creating the table and the ledger if missing.
 
-    Of two records with one key and time, the new one wins; with ``ties_by_upload``, the one that
-    was uploaded later.
+    With ``in_upload_order`` the outcome is that of loading the files one by one as they came: a
+    file hides its later namesakes, and of two records with one key and time the later upload wins.
     """
     draft.create(IMPRESSIONS, LEDGER)
     ledger = draft.read(LEDGER)
     new_files = unrecorded(files, ledger)
     if new_files.isEmpty():
         return LoadResult(Intake(), 0, draft.read(IMPRESSIONS).count(), ledger.count())
+    if in_upload_order:
+        new_files = first_of_each_name(new_files)
 
     staged, intake = stage_intake(draft, new_files, options)
     run_time = options.run_time or datetime.now()
     accepted = staged.read(ACCEPTED).select(
         *COLUMNS,
-        (F.col("uploaded_at") if ties_by_upload else wall_clock(run_time)).alias("received_at"),
+        (F.col("uploaded_at") if in_upload_order else wall_clock(run_time)).alias("received_at"),
     )
-    merged = stage_merge(draft, accepted, batch_wins_ties=not ties_by_upload)
+    merged = stage_merge(draft, accepted, batch_wins_ties=not in_upload_order)
     taken = staged.read(FILE).select(base_name("source_file").alias("filename"))
     draft.append(LEDGER, ledger_entries(taken, ledger, run_time))
     ledger_rows = draft.read(LEDGER).count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.functions.clock import wall_clock
@@ -36,6 +36,13 @@ def recorded(files: DataFrame, ledger: DataFrame, name: str = "object_name") ->
     return _with_filename(files, name).join(ledger.select("filename"), "filename", "left_semi")
 
 
+def first_of_each_name(files: DataFrame) -> DataFrame:
+    """Of the objects that share a ``filename``, keep the one that was uploaded first."""
+    namesakes = Window.partitionBy("filename").orderBy("uploaded_at", "object_name")
+    ranked = files.withColumn("_arrival", F.row_number().over(namesakes))
+    return ranked.where(F.col("_arrival") == 1).drop("_arrival")
+
+
 def ledger_entries(new_files: DataFrame, ledger: DataFrame, processed_at: datetime) -> DataFrame:
     """The ledger rows for unrecorded files: one per ``filename``, numbered on in name order."""
     names = new_files.select("filename").distinct()

@@ -67,12 +67,13 @@ def advertiser_devices(impressions: DataFrame) -> DataFrame:
 def standing_reports(impressions: DataFrame, duplicates_dropped: int) -> dict[str, DataFrame]:
     """The answers to the five standing questions, by name."""
     one_row = impressions.sparkSession.range(1, numPartitions=1)
+    duplicates = F.lit(duplicates_dropped).cast("bigint").alias("duplicates_dropped")
     return {
         "records_by_hour": records_by_hour(impressions),
         "revenue_by_hour": revenue_by_hour(impressions),
         "buyer_summary": buyer_summary(impressions),
         "advertiser_devices": advertiser_devices(impressions),
-        "duplicate_count": one_row.select(F.lit(duplicates_dropped).alias("duplicates_dropped")),
+        "duplicate_count": one_row.select(duplicates),
     }
 
 

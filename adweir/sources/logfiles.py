@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from adweir.functions.csv_fields import csv_fields
 from adweir.functions.filenames import UNSUPPORTED, file_format
 from adweir.schema import RAW_FIELDS, REQUIRED_FIELDS
 from adweir.sources import unpack
@@ -23,29 +24,6 @@ cloudpickle.register_pickle_by_value(unpack)
 
 OK, SKIPPED, UNREADABLE, BAD_COLUMNS = "ok", "skipped", "unreadable", "bad_columns"
 
-# The words that stand for a missing value in a CSV field.
-CSV_NULL_WORDS = [
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-]
-
 _FILE_LABELS = ["source_file", "uploaded_at", "format"]
 _VERDICT = ["status", "problem", "missing_columns", "unknown_columns", "record_count"]
 _BUCKET_BYTES_PER_TASK = 64 << 20
@@ -76,7 +54,6 @@ def read_entries(
     about = ["kind", *_FILE_LABELS, *_VERDICT, "line"]
     positions = f"transform({_array(RAW_FIELDS)}, name -> int(array_position(columns, name)) - 1)"
     blocks = blocks.selectExpr(*about, "layout", "row_no", "records", f"{positions} AS positions")
-    unless_null_word = f"text -> if(text IN ({_quoted(CSV_NULL_WORDS)}), NULL, text)"
     records = (
         blocks.hint("rebalance")
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")
@@ -84,7 +61,7 @@ def read_entries(
             *about,
             "positions",
             "row_no + coalesce(place, 0) AS row_no",
-            f"if(layout = '{CSV}', transform(record, {unless_null_word}), record) AS record",
+            f"if(layout = '{CSV}', {csv_fields('get(record, 0)')}, record) AS record",
         )
     )
     fields = [f"get(record, positions[{n}]) AS `{name}`" for n, name in enumerate(RAW_FIELDS)]
@@ -143,9 +120,5 @@ def _with_verdict(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _quoted(texts: list[str]) -> str:
-    return ", ".join(f"'{text}'" for text in texts)
-
-
-def _array(texts: list[str]) -> str:
-    return f"array({_quoted(texts)})"
+def _array(names: list[str]) -> str:
+    return "array('" + "', '".join(names) + "')"

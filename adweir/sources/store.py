@@ -171,6 +171,12 @@ class Draft(Snapshot):
         added = [Part(self.store.relative(path), day) for day, path in written.items()]
         self._parts[table.name] = kept + added
 
+    def stage(self, rows: DataFrame, label: str) -> DataFrame:
+        """Save working rows that belong to no table. They go when the store is next tidied."""
+        path = self._new_path(label)
+        parquet.write(rows, path)
+        return parquet.read(self.spark, [path], rows.schema)
+
     def split(self, rows: DataFrame, by: str, label: str) -> Split:
         """Stage rows in one folder per value of the column ``by``, computing them only once."""
         path = self._new_path(label)

@@ -2,7 +2,7 @@
 
 Spark's own readers cannot do this part. They bind CSV columns by position across files, emit the
 first half of a damaged archive, respell JSON numbers and do not know column-wise JSON. Whatever
-can be done once the fields are separated is left to Spark (see ``logfiles``).
+can be done once the records are separated is left to Spark (see ``logfiles``).
 
 The module is shipped to executors by value, so they need not have the package installed.
 """
@@ -13,10 +13,11 @@ import csv
 import gzip
 import io
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import filterfalse, islice
 from typing import BinaryIO, NamedTuple, TextIO
 
 import pyarrow as pa
@@ -47,9 +48,15 @@ _LONGEST_FIELD = (1 << 31) - 1
 _BOOLEAN_TEXT = {True: "true", False: "false"}
 _SCALAR_TYPES = {str, bool, type(None)}
 
+# A record runs to the first line break outside quotes. Only a field's first character opens them.
+_CSV_RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++')
+
 
 class Content(NamedTuple):
-    """What a file holds. ``records`` and ``broken_lines`` are read on demand."""
+    """What a file holds. ``records`` and ``broken_lines`` are read on demand.
+
+    A JSON record is its values in the order of ``columns``. A CSV record is its text, not yet split.
+    """
 
     layout: str | None = None
     problem: str | None = None
@@ -147,18 +154,24 @@ def _inspect_csv(open_text: Callable[[], TextIO]) -> Content:
     with open_text() as text:
         while text.read(_READ_SIZE):
             pass
-    rows = _csv_rows(open_text)
-    header = next(rows, None)
+    records = _csv_records(open_text)
+    header = next(records, None)
     if header is None:
         return Content(problem="blank")
-    return Content(CSV, columns=[name.lower() for name in header], records=rows)
+    [names] = csv.reader([header.lower()])
+    return Content(CSV, columns=names, records=([record] for record in records))
 
 
-def _csv_rows(open_text: Callable[[], TextIO]) -> Iterator[list[str]]:
+def _csv_records(open_text: Callable[[], TextIO]) -> Iterator[str]:
+    """The text of each record that is not blank. The last of a chunk may go on in the next."""
     with open_text() as text:
-        for row in csv.reader(text):
-            if len(row) > 1 or (row and not row[0].isspace()):
-                yield row
+        pending = ""
+        while chunk := text.read(max(_READ_SIZE, len(pending))):
+            pending += chunk
+            *complete, last = _CSV_RECORD.findall(pending) or [""]
+            yield from filterfalse(str.isspace, complete)
+            pending = pending[pending.rfind(last) :]
+        yield from filterfalse(str.isspace, _CSV_RECORD.findall(pending))
 
 
 def _inspect_json(open_text: Callable[[], TextIO]) -> Content:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adweir.functions.filenames import base_name
 from adweir.jobs.load import DEFAULT_OPTIONS, LoadOptions, stage_clean_records, stage_load
 from adweir.jobs.upsert import stage_merge
 from adweir.sources.scratch import cached
@@ -23,7 +21,7 @@ def file_stream(
     """
 
     def load(draft: Draft, arrivals: DataFrame) -> None:
-        stage_load(draft, _first_of_each_name(arrivals), options, ties_by_upload=True)
+        stage_load(draft, arrivals, options, in_upload_order=True)
 
     return StoreStream("files", files, store, load, [IMPRESSIONS, LEDGER])
 
@@ -43,9 +41,3 @@ def validation_stream(records: DataFrame, store: Store) -> StoreStream:
     """Type text records and append each to the clean table or to the quarantine."""
     outputs = [CLEAN_RECORDS, QUARANTINE]
     return StoreStream("validation", records, store, stage_clean_records, outputs)
-
-
-def _first_of_each_name(files: DataFrame) -> DataFrame:
-    namesakes = Window.partitionBy(base_name("object_name")).orderBy("uploaded_at", "object_name")
-    ranked = files.withColumn("arrival", F.row_number().over(namesakes))
-    return ranked.where(F.col("arrival") == 1).drop("arrival")

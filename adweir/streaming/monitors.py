@@ -54,15 +54,12 @@ def duplicate_count_stream(records: DataFrame, history: DataFrame, store: Store)
     def count(draft: Draft, batch: DataFrame) -> None:
         # Structs compare their nulls as equal, which plain join columns do not.
         key = F.struct(*KEY).alias("key")
-        seen = history.select(KEY).union(draft.read(STREAMED_KEYS))
-        keys = (
-            batch.groupBy(*KEY)
-            .agg(F.count("*").alias("record_count"))
-            .select("*", key)
-            .join(seen.select(key, F.lit(0).alias("new_keys")), "key", "left")
-            .drop("key")
-            .fillna({"new_keys": 1})
-        )
+        counts = batch.groupBy(*KEY).agg(F.count("*").alias("record_count"))
+        # Knowing the size of the batch's keys, Spark can look a small batch up without a shuffle.
+        counts = draft.stage(counts, "batch-keys").select("*", key)
+        seen = history.select(KEY).union(draft.read(STREAMED_KEYS)).select(key)
+        repeats = seen.join(counts, "key", "left_semi").withColumn("new_keys", F.lit(0))
+        keys = counts.join(repeats, "key", "left").drop("key").fillna({"new_keys": 1})
         staged = draft.split(keys, "new_keys", "keys")
         draft.attach(STREAMED_KEYS, staged, "1")
         totals = (

@@ -34,6 +34,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
+            # Small inputs finish long before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             # This zone changes to daylight saving within the weeks that the test data covers.

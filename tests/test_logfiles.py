@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
 import os
+import random
 from datetime import datetime
 
 import pytest
@@ -44,9 +47,18 @@ def test_csv_dialect(spark):
     ]
 
 
+def test_random_csv_reads_as_the_standard_library_reads_it(spark):
+    chance = random.Random(2)
+    pieces = ['"', '""', ",", ",", "\n", "\r\n", "\\", "\0", "a b", "\U0001f600", "x" * 300]
+    text = "buyer,keypart,product\n" + "".join(chance.choices(pieces, k=100_000))
+    _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [tuple(field or None for field in [*row, "", ""][:3]) for row in rows]
+    assert fields(spark, "a.csv", text.encode(), "buyer", "keypart", "product") == expected
+
+
 def test_long_fields_and_archives_of_several_members_are_read_whole(spark):
-    long_text = "x" * 500_000
-    data = gzip.compress(f"buyer\n{long_text}\n".encode()) + gzip.compress(b"second\n")
+    long_text = 'x"\n' * 500_000
+    data = gzip.compress(as_csv([{"buyer": long_text}])) + gzip.compress(b"second\n")
     assert fields(spark, "a.csv.gz", data, "buyer") == [(long_text,), ("second",)]
 
 
