@@ -1,3 +1 @@
 """Load, deduplicate, audit and report on ad-impression logs with Spark."""
-
-__version__ = "0.1.0"

@@ -133,13 +133,14 @@ def stage_load(
     """
     draft.create(IMPRESSIONS, LEDGER)
     ledger = draft.read(LEDGER)
-    new_files = unrecorded(files, ledger)
-    if new_files.isEmpty():
-        return LoadResult(Intake(), 0, draft.read(IMPRESSIONS).count(), ledger.count())
-    if in_upload_order:
-        new_files = first_of_each_name(new_files)
+    names = unrecorded(files.select("object_name", "uploaded_at"), ledger)
+    names = (first_of_each_name(names) if in_upload_order else names).select("object_name")
+    # Names are settled apart from contents, which then never meet the ledger in a shuffle.
+    with cached(names):
+        if names.count() == 0:
+            return LoadResult(Intake(), 0, draft.read(IMPRESSIONS).count(), ledger.count())
+        staged, intake = stage_intake(draft, files.join(names, "object_name", "left_semi"), options)
 
-    staged, intake = stage_intake(draft, new_files, options)
     run_time = options.run_time or datetime.now()
     accepted = staged.read(ACCEPTED).select(
         *COLUMNS,
@@ -148,6 +149,7 @@ def stage_load(
     merged = stage_merge(draft, accepted, batch_wins_ties=not in_upload_order)
     taken = staged.read(FILE).select(base_name("source_file").alias("filename"))
     draft.append(LEDGER, ledger_entries(taken, ledger, run_time))
+    draft.compact(LEDGER)
     ledger_rows = draft.read(LEDGER).count()
     return LoadResult(intake, merged.duplicates_dropped, merged.table_rows, ledger_rows)
 

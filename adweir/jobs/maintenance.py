@@ -64,8 +64,7 @@ def replace_impressions(store: Store, rows: DataFrame) -> KeyCheck:
 def compact(store: Store, table: Table) -> None:
     """Rewrite a table that has grown by many small appends into one folder of even files."""
     with store.transaction() as draft:
-        if len(draft.parts(table)) > 1 and not draft.is_by_day(table):
-            draft.replace(table, draft.read(table).hint("rebalance"))
+        draft.compact(table, beyond=1)
 
 
 def export_newest_first(impressions: DataFrame, path: str) -> DataFrame:

@@ -19,14 +19,14 @@ from adweir.functions.keys import has_key
 from adweir.jobs import summaries
 from adweir.operators import merge
 from adweir.operators.columns import align_to
+from adweir.session import broadcast_limit
 from adweir.sources.scratch import materialized
 from adweir.sources.store import Draft, Store
 from adweir.sources.tables import IMPRESSIONS, KEYLESS_RECORDS
 
 logger = logging.getLogger(__name__)
 
-# A batch's keys are broadcast only if they are measured to take no more memory than this.
-BROADCAST_KEY_BYTES = 64 << 20
+# What a broadcast key takes in memory apart from its text.
 _BYTES_BESIDE_KEYPART = 96
 
 
@@ -59,7 +59,7 @@ def stage_merge(draft: Draft, batch: DataFrame, batch_wins_ties: bool = True) ->
     if keyless_rows:
         draft.append(KEYLESS_RECORDS, batch.where(~has_key()).hint("rebalance"))
     if batch_rows > keyless_rows:
-        is_small = key_bytes <= BROADCAST_KEY_BYTES and batch_rows < rows_before
+        is_small = key_bytes <= broadcast_limit(draft.spark) and batch_rows < rows_before
         combine = merge.merge_small_batch if is_small else merge.merge_latest
         _rewrite(draft, batch, lambda stored: combine(stored, batch, batch_wins_ties))
         table_rows = draft.read(IMPRESSIONS).count()

@@ -7,7 +7,7 @@ on rows kept out of the fit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -30,7 +30,6 @@ DEVICE_CLUES = [
     "isinterstitial",
 ]
 
-_VOCABULARY_SIZE = 1024
 # The regression chooses among this many of the commonest categories; the rule knows all of them.
 _MOST_CLASSES = 32
 # The penalty on the coefficients weighs as much as this many rows.
@@ -43,7 +42,7 @@ class DeviceModel:
     """The commonest category overall and per system, and a regression over ``categories``."""
 
     categories: Sequence[str]
-    usual_by_system: DataFrame
+    usual_by_system: Mapping[int, str]
     regression: PipelineModel | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -61,8 +60,8 @@ class DeviceModel:
 
     def _with_guesses(self, rows: DataFrame) -> DataFrame:
         categories = F.lit(list(self.categories)).cast("array<string>")
-        by_system = F.coalesce("by_system", F.get(categories, 0))
-        rows = rows.join(self.usual_by_system, "osid", "left").withColumn("by_system", by_system)
+        by_system = features.look_up(self.usual_by_system, "osid")
+        rows = rows.withColumn("by_system", F.coalesce(by_system, F.get(categories, 0)))
         if self.regression is None:
             return rows
         scored = self.regression.transform(rows.select("*", _tokens()))
@@ -88,15 +87,18 @@ def fit_device_model(training: DataFrame) -> DeviceModel:
     rarity = (-F.sum("weight")).alias("rarity")
     commonest = counts.groupBy(CATEGORY).agg(rarity).orderBy("rarity", CATEGORY)
     categories = [row[CATEGORY] for row in commonest.take(_MOST_CLASSES)]
-    usual_by_system = (
-        counts.groupBy("osid", CATEGORY)
+    usual = F.min(F.struct("rarity", CATEGORY))[CATEGORY]
+    systems = (
+        counts.dropna(subset=["osid"])
+        .groupBy("osid", CATEGORY)
         .agg(rarity)
         .groupBy("osid")
-        .agg(F.min(F.struct("rarity", CATEGORY))[CATEGORY].alias("by_system"))
+        .agg(usual.alias("usual"), F.sum("rarity").alias("rarity"))
+        .orderBy("rarity", "osid")
     )
     model = DeviceModel(
         categories,
-        materialized(usual_by_system, "usual-devices"),
+        {system.osid: system.usual for system in systems.take(features.MODEL_SIZE)},
         _fit_clues(counts.where(~F.col("is_tuning")), categories),
     )
     return model.tuned(training.where(features.is_tuning_row()))
@@ -120,7 +122,7 @@ def _fit_clues(counts: DataFrame, categories: list[str]) -> PipelineModel | None
     row_count, class_count = examples.agg(F.sum("weight"), F.size(F.collect_set("label"))).first()
     if class_count < 2:
         return None
-    encoder = features.fit_encoder(examples, _VOCABULARY_SIZE)
+    encoder = features.fit_encoder(examples)
     if not encoder.vocabulary:
         return None
     classifier = LogisticRegression(

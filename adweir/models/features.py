@@ -12,7 +12,12 @@ from adweir.functions.clock import event_day
 from adweir.functions.keys import key_hash
 
 WEEK_DAYS = 7
-_TUNING_SHARE = 8
+
+# A model tells this many of the commonest values apart. That bounds its size, and what its
+# training tasks exchange, whatever the data.
+MODEL_SIZE = 1024
+
+_ROWS_PER_TUNING_ROW = 8
 
 
 def day_number() -> Column:
@@ -27,8 +32,8 @@ def before_last_week(impressions: DataFrame) -> Column:
 
 
 def is_tuning_row() -> Column:
-    """Marks the training rows that are kept out of a fit, to judge it against a simple rule."""
-    return F.pmod(key_hash("tuning"), F.lit(_TUNING_SHARE)) == 0
+    """Marks the training rows that are kept out of a fit, to test it against a simple rule."""
+    return F.pmod(key_hash("tuning"), F.lit(_ROWS_PER_TUNING_ROW)) == 0
 
 
 def tokens(features: Mapping[str, Column]) -> Column:
@@ -37,13 +42,18 @@ def tokens(features: Mapping[str, Column]) -> Column:
     return F.array(*pairs).alias("tokens")
 
 
-def fit_encoder(rows: DataFrame, size: int) -> CountVectorizerModel:
-    """One-hot encode the ``size`` commonest tokens. Rare and unseen ones then have no effect.
+def look_up(values: Mapping, name: str) -> Column:
+    """The entry of a small mapping for a column's value, or null."""
+    entries = [F.lit(part) for entry in values.items() for part in entry]
+    return F.try_element_at(F.create_map(*entries), F.col(name)) if entries else F.lit(None)
+
+
+def fit_encoder(rows: DataFrame) -> CountVectorizerModel:
+    """One-hot encode the commonest tokens. Rare and unseen ones then have no effect.
 
-    The fixed size bounds the model, and what its training tasks exchange, whatever the data.
     Tokens that every row has are left out, since they would make a regression singular.
     """
     encoder = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=size, maxDF=1 - 1e-12, binary=True
+        inputCol="tokens", outputCol="features", vocabSize=MODEL_SIZE, maxDF=1 - 1e-12, binary=True
     )
     return encoder.fit(rows)

@@ -8,6 +8,7 @@ the median of the creative's size, in the proportion that does best on rows kept
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -33,7 +34,6 @@ PRICE_FACTORS = [
     "product",
 ]
 
-_VOCABULARY_SIZE = 1024
 # The ridge penalty weighs as much as this many rows that show no effect.
 _PRIOR_ROWS = 2.0
 _BLENDS = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -45,7 +45,7 @@ class RevenueModel:
     """Medians by size, a regression, and the regression's ``weight`` in the blend of the two."""
 
     overall_median: float | None
-    size_medians: DataFrame
+    size_medians: Mapping[str, float]
     regression: PipelineModel | None = None
     weight: float = 0.0
 
@@ -62,8 +62,9 @@ class RevenueModel:
         return replace(self, weight=weight)
 
     def _with_estimates(self, rows: DataFrame) -> DataFrame:
-        by_size = F.coalesce("by_size", F.lit(self.overall_median).cast("double"))
-        rows = rows.join(self.size_medians, "creativesize", "left").withColumn("by_size", by_size)
+        overall = F.lit(self.overall_median).cast("double")
+        by_size = features.look_up(self.size_medians, "creativesize")
+        rows = rows.withColumn("by_size", F.coalesce(by_size, overall))
         if self.regression is None:
             return rows.withColumn("by_factors", F.col("by_size"))
         scored = self.regression.transform(rows.select("*", _tokens()))
@@ -74,10 +75,15 @@ class RevenueModel:
 def fit_revenue_model(training: DataFrame) -> RevenueModel:
     """Learn from rows whose revenue is finite."""
     median = F.percentile_approx(REVENUE, 0.5)
-    size_medians = training.groupBy("creativesize").agg(median.alias("by_size"))
+    sizes = (
+        training.dropna(subset=["creativesize"])
+        .groupBy("creativesize")
+        .agg(median.alias("median"), F.count("*").alias("rows"))
+        .orderBy(F.desc("rows"), "creativesize")
+    )
     model = RevenueModel(
         overall_median=training.agg(median).first()[0],
-        size_medians=materialized(size_medians, "size-medians"),
+        size_medians={size.creativesize: size.median for size in sizes.take(features.MODEL_SIZE)},
         regression=_fit_factors(training.where(~features.is_tuning_row())),
     )
     return model.tuned(training.where(features.is_tuning_row()))
@@ -122,7 +128,7 @@ def _fit_factors(rows: DataFrame) -> PipelineModel | None:
     row_count, spread = combinations.agg(F.sum("weight"), F.stddev("label")).first()
     if not spread:
         return None
-    encoder = features.fit_encoder(combinations, _VOCABULARY_SIZE)
+    encoder = features.fit_encoder(combinations)
     ridge = LinearRegression(
         weightCol="weight",
         regParam=_PRIOR_ROWS * spread / row_count,

@@ -53,7 +53,9 @@ def forecast_last_week(impressions: DataFrame) -> DataFrame:
     )
 
 
-def judge_hours(forecast: DataFrame, sigmas: float = 4.0, tolerance: float = 0.3) -> DataFrame:
+def mark_unusual_hours(
+    forecast: DataFrame, sigmas: float = 4.0, tolerance: float = 0.3
+) -> DataFrame:
     """Call each forecast hour ``short``, ``excess`` or ``normal``.
 
     An hour stands out if chance cannot explain its count and the count is off by more than

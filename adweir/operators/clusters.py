@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     while not passes or not edges.isEmpty():
         leaders = materialized(_choose_leaders(edges, len(passes)), "leaders")
-        edges = materialized(_contract(edges, leaders), "edges")
+        edges = materialized(_merge_followers(edges, leaders), "edges")
         passes.append(leaders)
     components = passes.pop()
     for leaders in reversed(passes):
@@ -81,7 +81,7 @@ def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
     return offers.groupBy("end").agg(F.min("offer")["node"]).toDF("node", "leader")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_followers(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("node", "one"), "node")
         .join(leaders.toDF("neighbour", "other"), "neighbour")

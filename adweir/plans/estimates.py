@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adweir.functions.keys import has_key
 from adweir.models.device import predict_device
 from adweir.models.revenue import complete_buyer_revenue, predict_revenue
-from adweir.models.traffic import forecast_last_week, judge_hours
+from adweir.models.traffic import forecast_last_week, mark_unusual_hours
 from adweir.operators import sketches
 from adweir.operators.merge import union_history
 from adweir.schema import COLUMNS, KEY
@@ -69,4 +69,4 @@ def forecast_hourly_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the hours of the last week that look like a lost or a doubled delivery."""
-    return judge_hours(forecast_hourly_records(spark, data_dir))
+    return mark_unusual_hours(forecast_hourly_records(spark, data_dir))

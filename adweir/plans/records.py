@@ -73,5 +73,6 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the files in the ledger really reached the impression table."""
     data = Dataset(spark, data_dir)
-    records = recorded(data.read("raw_impressions"), data.read("processed_files"), "source_file")
-    return quality.load_completeness(records, data.read("ad_data"))
+    audit = quality.load_completeness(data.read("raw_impressions"), data.read("ad_data"))
+    # Spark applies a small ledger at the scan. A large one meets one row per file, however long.
+    return recorded(audit, data.read("processed_files"), "source_file").drop("filename")

@@ -45,7 +45,8 @@ def open_landing(spark: SparkSession, location: str) -> DataFrame:
     files = spark.read.schema(LANDING_SCHEMA).parquet(location)
     cores = spark.sparkContext.defaultParallelism
     # Packed files take far more work than their size suggests, so a small table is shared out.
-    return files.repartition(cores, "object_name") if files.rdd.getNumPartitions() < cores else files
+    is_small = files.rdd.getNumPartitions() < cores
+    return files.repartition(cores, "object_name") if is_small else files
 
 
 def watch_landing(spark: SparkSession, location: str) -> DataFrame:

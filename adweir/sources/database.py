@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.keys import row_hash
 from adweir.operators.columns import align_to
-from adweir.schema import COLUMNS, IMPRESSION_SCHEMA, KEY
+from adweir.schema import COLUMNS, IMPRESSION_SCHEMA, KEY, LEDGER_SCHEMA
 from adweir.session import WIDE_ROW_SETTINGS, temporary_settings
 from adweir.sources.scratch import checkpointed, runs_in_one_process, scratch_folder
 
@@ -78,7 +79,7 @@ class Database:
     def for_session(
         cls, spark: SparkSession, batch_size: int = 1000, connections: int = 8
     ) -> Database:
-        """The database named by ``URL_SETTING``, or in local mode a new embedded one."""
+        """The database named by ``URL_SETTING``, or in local mode an embedded one."""
         url = spark.conf.get(URL_SETTING, None) or _embedded_url(spark)
         return cls(spark, url, batch_size=batch_size, connections=connections)
 
@@ -96,37 +97,36 @@ class Database:
                 names.add(found.getString("TABLE_NAME"))
             return names
 
-    def create_statement(self, table: str, keyed: bool) -> str:
-        """The statement that creates an impression table, with or without its primary key."""
+    def create_statement(self, table: str) -> str:
+        """The statement that creates an impression table without a key."""
         types = {**_SQL_TYPES, "string": self.dialect.text_type}
-        lines = [
+        columns = [
             f"{_quote(column.name)} {types[column.dataType.simpleString()]}"
             for column in IMPRESSION_SCHEMA
         ]
-        if keyed and self.dialect.can_enforce_key:
-            lines.append(f"PRIMARY KEY ({', '.join(map(_quote, KEY))})")
-        return f"CREATE TABLE {_quote(table)} ({', '.join(lines)})"
+        return f"CREATE TABLE {_quote(table)} ({', '.join(columns)})"
 
-    def create_table(self, table: str, keyed: bool = False) -> None:
+    def key_statements(self, table: str) -> list[str]:
+        """The statements that give a table its primary key, where the database can enforce it."""
+        statement = f"ALTER TABLE {_quote(table)} ADD PRIMARY KEY ({', '.join(map(_quote, KEY))})"
+        return [statement] if self.dialect.can_enforce_key else []
+
+    def create_table(self, table: str) -> None:
         """Create an empty impression table unless it exists."""
         if table not in self.table_names():
-            self.execute(self.create_statement(table, keyed))
+            self.execute(self.create_statement(table))
 
     def read(self, table: str) -> DataFrame:
         """Read a whole impression table in one slice per connection."""
-        remainders = " + ".join(
-            f"ABS(MOD(COALESCE({_quote(name)}, 0), {_SLICE_MODULUS}))" for name in _SLICE_COLUMNS
-        )
-        slices = [f"MOD({remainders}, {self.connections}) = {n}" for n in range(self.connections)]
-        options = {"fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(
-            self.url, _quote(table), predicates=slices, properties={**self.properties, **options}
-        )
-        return align_to(rows, IMPRESSION_SCHEMA)
+        return align_to(self._scan(table, _SLICE_COLUMNS), IMPRESSION_SCHEMA)
+
+    def read_ledger(self, table: str) -> DataFrame:
+        """Read a whole ledger in one slice per connection."""
+        return align_to(self._scan(table, ["id"]), LEDGER_SCHEMA)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add all rows or none by column name, creating a missing table. Returns their number."""
-        with self._staged(rows, keyed=False) as (staging, count):
+        with self._staged(rows) as (staging, count):
             if table in self.table_names():
                 names = ", ".join(map(_quote, COLUMNS))
                 self.execute(
@@ -138,10 +138,11 @@ class Database:
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Swap in new contents with one row per key, then drop the old. Returns their number."""
-        self.create_table(table, keyed=True)
-        with self._staged(rows, keyed=True) as (staging, count):
+        self.create_table(table)
+        with self._staged(rows) as (staging, count):
             retired = unique_table_name("retired")
             self.execute(
+                *self.key_statements(staging),
                 self._rename(table, retired),
                 self._rename(staging, table),
                 f"DROP TABLE {_quote(retired)}",
@@ -166,19 +167,16 @@ class Database:
         rows.write.jdbc(self.url, _quote(table), "append", {**self.properties, **options})
 
     @contextmanager
-    def _staged(self, rows: DataFrame, keyed: bool) -> Iterator[tuple[str, int]]:
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
         rows = checkpointed(align_to(rows, IMPRESSION_SCHEMA).repartition(self.connections))
         sent = _fingerprint(rows)
         for _ in range(_STAGING_ATTEMPTS):
             staging = unique_table_name("staging")
-            self.execute(self.create_statement(staging, keyed=False))
+            self.execute(self.create_statement(staging))
             try:
                 self.insert(staging, rows)
                 stored = _fingerprint(self.read(staging))
                 if stored == sent:
-                    if keyed and self.dialect.can_enforce_key:
-                        key = ", ".join(map(_quote, KEY))
-                        self.execute(f"ALTER TABLE {_quote(staging)} ADD PRIMARY KEY ({key})")
                     yield staging, sent.row_count
                     return
                 logger.warning("Sent %s, but %s holds %s", sent, staging, stored)
@@ -187,6 +185,16 @@ class Database:
                     self.execute(f"DROP TABLE {_quote(staging)}")
         raise IncompleteWrite(f"Sent {sent}, but the database holds {stored}")
 
+    def _scan(self, table: str, slice_by: Sequence[str]) -> DataFrame:
+        remainders = " + ".join(
+            f"ABS(MOD(COALESCE({_quote(name)}, 0), {_SLICE_MODULUS}))" for name in slice_by
+        )
+        slices = [f"MOD({remainders}, {self.connections}) = {n}" for n in range(self.connections)]
+        options = {"fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
+        return self.spark.read.jdbc(
+            self.url, _quote(table), predicates=slices, properties={**self.properties, **options}
+        )
+
     def _rename(self, old: str, new: str) -> str:
         return self.dialect.rename.format(old=_quote(old), new=_quote(new))
 
@@ -208,8 +216,9 @@ def _quote(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
+@cache
 def _embedded_url(spark: SparkSession) -> str:
-    """A new Derby database inside Spark's own JVM. It has no server and opens no port."""
+    """A scratch Derby database inside Spark's own JVM. It has no server and opens no port."""
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Executors cannot see an embedded database; set {URL_SETTING}")
     folder = scratch_folder(spark, "database")

@@ -7,6 +7,7 @@ earlier run, is never removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder. A missing path is an error."""
     filesystem, location = _locate(spark, path)
@@ -59,7 +66,7 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(pending_location, location):
-        remove_if_own(spark, pending)
+        remove_own(spark, lambda own: own == pending)
         raise FileExistsError(path)
     _made_in_this_run.add(path)
 
@@ -80,15 +87,23 @@ def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def partitions_of(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders of a partitioned write by value. If this run wrote ``path``, they are its own."""
+    names = [name for name in children(spark, path) if "=" in name]
+    found = {name.partition("=")[2]: f"{path}/{name}" for name in names}
+    if is_own(path):
+        _made_in_this_run.update(found.values())
+    return found
+
+
 def is_own(path: str) -> bool:
-    """Whether this run wrote ``path``, on its own or as one partition of a write."""
-    parent, _, name = path.rpartition("/")
-    return path in _made_in_this_run or (parent in _made_in_this_run and "=" in name)
+    """Whether this run made ``path`` and has not removed it."""
+    return path in _made_in_this_run
 
 
-def remove_if_own(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder if this run made it, and leave it alone otherwise."""
-    if is_own(path):
+def remove_own(spark: SparkSession, is_unwanted: Callable[[str], bool]) -> None:
+    """Of the files and folders that this run made, remove the unwanted ones."""
+    for path in filter(is_unwanted, sorted(_made_in_this_run)):
         filesystem, location = _locate(spark, path)
         filesystem.delete(location, True)
         _made_in_this_run.discard(path)

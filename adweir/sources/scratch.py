@@ -41,7 +41,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Cache ``rows`` for a ``with`` block. What a lost executor held is computed again."""
-    with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS | adaptive):
         rows.persist()
     try:
         yield

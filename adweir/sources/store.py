@@ -152,6 +152,11 @@ class Draft(Snapshot):
         self.append(table, rows)
         self._parts[table.name] = self.parts(table)[-1:]
 
+    def compact(self, table: Table, beyond: int = 32) -> None:
+        """Rewrite a table into one folder once appends have left it with more than ``beyond``."""
+        if len(self.parts(table)) > beyond and not self.is_by_day(table):
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def replace_days(
         self, table: Table, rows: DataFrame, days: Collection[str] | None = None
     ) -> None:
@@ -181,9 +186,7 @@ class Draft(Snapshot):
         """Stage rows in one folder per value of the column ``by``, computing them only once."""
         path = self._new_path(label)
         parquet.write(rows, path, partition_by=by)
-        names = [name for name in folders.children(self.spark, path) if name.startswith(f"{by}=")]
-        paths = {name.partition("=")[2]: f"{path}/{name}" for name in names}
-        return Split(self.spark, rows.schema, path, paths)
+        return Split(self.spark, rows.schema, path, folders.partitions_of(self.spark, path))
 
     def attach(self, table: Table, split: Split, value: str) -> None:
         """Append one folder of a split to a table without copying it."""
@@ -212,7 +215,7 @@ class Draft(Snapshot):
         return json.dumps({"tables": self._parts, "stream_batches": self.stream_batches})
 
     def _new_path(self, label: str) -> str:
-        self._staged.append(folders.new_path(f"{self.store.root}/data", label))
+        self._staged.append(self.store.new_data_path(label))
         return self._staged[-1]
 
 
@@ -229,6 +232,7 @@ class Store:
         self.spark = spark
         self.root = folders.qualified(spark, root).rstrip("/")
         self.keep_versions = keep_versions
+        self._data, self._versions = f"{self.root}/data", f"{self.root}/versions"
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Store:
@@ -263,16 +267,25 @@ class Store:
 
         Ask only while no writer is at work, since its staged folders would be listed too.
         """
-        return self._unneeded(own_only=False)
+        needed = self._needed()
+        writes = [f"{self._data}/{name}" for name in folders.children(self.spark, self._data)]
+        found = [*map(self.version_file, self.versions()), *writes]
+        for path in needed.intersection(writes):
+            found += folders.partitions_of(self.spark, path).values()
+        return sorted(set(found) - needed)
 
     def clean(self) -> None:
         """Remove the obsolete files and folders that this run wrote."""
-        for path in self._unneeded(own_only=True):
-            folders.remove_if_own(self.spark, path)
+        needed, places = self._needed(), (f"{self._data}/", f"{self._versions}/")
+        folders.remove_own(self.spark, lambda path: path.startswith(places) and path not in needed)
+
+    def new_data_path(self, label: str) -> str:
+        """An unused folder name for one write."""
+        return folders.new_path(self._data, label)
 
     def versions(self) -> list[int]:
         """The numbers of the version files, ascending."""
-        names = folders.children(self.spark, f"{self.root}/versions")
+        names = folders.children(self.spark, self._versions)
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def latest_version(self) -> int:
@@ -281,7 +294,7 @@ class Store:
 
     def version_file(self, version: int) -> str:
         """The path of the file that describes a version."""
-        return f"{self.root}/versions/{version:012d}.json"
+        return f"{self._versions}/{version:012d}.json"
 
     def relative(self, path: str) -> str:
         """A path as version files record it, so that a store can be moved."""
@@ -291,19 +304,8 @@ class Store:
         """The full form of a recorded path."""
         return f"{self.root}/{path}" if path.startswith("data/") else path
 
-    def _unneeded(self, own_only: bool) -> list[str]:
-        versions = self.versions()
-        dropped, kept = versions[: -self.keep_versions], versions[-self.keep_versions :]
-        needed = {path for version in kept for path in Snapshot(self, version).paths()}
-        partly_needed = {path.rpartition("/")[0] for path in needed}
-        unneeded = [self.version_file(version) for version in dropped]
-        for name in folders.children(self.spark, f"{self.root}/data"):
-            path = f"{self.root}/data/{name}"
-            if path in needed or (own_only and not folders.is_own(path)):
-                continue
-            if path in partly_needed:
-                inside = [child for child in folders.children(self.spark, path) if "=" in child]
-                unneeded += sorted({f"{path}/{child}" for child in inside} - needed)
-            else:
-                unneeded.append(path)
-        return unneeded
+    def _needed(self) -> set[str]:
+        kept = self.versions()[-self.keep_versions :]
+        parts = {path for version in kept for path in Snapshot(self, version).paths()}
+        parents = {path.rpartition("/")[0] for path in parts}
+        return {*map(self.version_file, kept), *parts, *parents}

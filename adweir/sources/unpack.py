@@ -55,7 +55,7 @@ _CSV_RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++')
 class Content(NamedTuple):
     """What a file holds. ``records`` and ``broken_lines`` are read on demand.
 
-    A JSON record is its values in the order of ``columns``. A CSV record is its text, not yet split.
+    A JSON record is its values in the order of ``columns``. A CSV record is its unsplit text.
     """
 
     layout: str | None = None

@@ -39,6 +39,7 @@ def new_pair_stream(records: DataFrame, history: DataFrame, store: Store) -> Sto
             draft.append(KNOWN_PAIRS, advertiser_devices(history))
         known = draft.read(KNOWN_PAIRS).union(draft.read(ANNOUNCED_PAIRS))
         draft.append(ANNOUNCED_PAIRS, advertiser_devices(batch).subtract(known))
+        draft.compact(ANNOUNCED_PAIRS)
 
     pairs = records.select("advertiser", "devicecategory")
     return StoreStream("new_pairs", pairs, store, announce, [ANNOUNCED_PAIRS])
@@ -62,6 +63,7 @@ def duplicate_count_stream(records: DataFrame, history: DataFrame, store: Store)
         keys = counts.join(repeats, "key", "left").drop("key").fillna({"new_keys": 1})
         staged = draft.split(keys, "new_keys", "keys")
         draft.attach(STREAMED_KEYS, staged, "1")
+        draft.compact(STREAMED_KEYS)
         totals = (
             draft.read(DUPLICATE_COUNTS)
             .unionByName(staged.read_all(), allowMissingColumns=True)

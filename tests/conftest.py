@@ -13,6 +13,9 @@ from adweir.sources.dataset import SCHEMAS
 from adweir.sources.store import Store
 from tests import samples
 
+# Small inputs finish long before the JVM's optimising compiler would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -34,8 +37,7 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
-            # Small inputs finish long before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             # This zone changes to daylight saving within the weeks that the test data covers.

@@ -189,7 +189,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "arrays.json": as_json(texts(), "arrays"),
         "maps.json": as_json([text_record(f"m{n}") for n in range(1100)], "maps"),
         "lines.json": as_json(texts(), "lines"),
-        "broken.json": as_json(texts(), "lines") + b'[1]\n\n{"time": \n' + as_json([text()], "lines"),
+        "broken.json": b'[1]\n\n{"time": \n'.join(as_json(texts(n), "lines") for n in (12, 1)),
         "cut.json": as_json(texts())[:-5],
         "upper.CSV": twice,
         "x.json.gz": gzip.compress(as_json(texts())),

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 from adweir.operators import clusters
 from tests.compare import assert_same_rows
@@ -34,7 +35,7 @@ def test_long_chains_hubs_and_tangles_take_few_passes(spark, monkeypatch):
     unlinked = [("x", ""), ("y", ""), ("x", None), ("y", None), (None, "shared")]
     rows = [impression(key, impressionid=each) for key, each in mentions + unlinked]
 
-    passes, contract = [], clusters._contract
-    monkeypatch.setattr(clusters, "_contract", lambda *args: passes.append(1) or contract(*args))
+    one_pass = Mock(wraps=clusters._merge_followers)
+    monkeypatch.setattr(clusters, "_merge_followers", one_pass)
     assert_same_rows(clusters.retry_clusters(frame(spark, rows)), expected_clusters(mentions))
-    assert len(passes) <= 16
+    assert one_pass.call_count <= 16

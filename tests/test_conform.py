@@ -43,7 +43,8 @@ def test_times(any_mode):
     }
     unreadable = [
         *[None, "", " ", "soon", "2024", "2024-3-10", "2024-03-10Z", "2024-03-10 02:30"],
-        *["0000-01-01", "01/01/0000", "2023-02-29", "13/01/2024", "2024-00-10", "\u0662\u0660\u0662\u0664-03-10"],
+        *["0000-01-01", "01/01/0000", "2023-02-29", "13/01/2024", "2024-00-10"],
+        "\u0662\u0660\u0662\u0664-03-10",
         *["2024-03-10 24:00:00", "2024-03-10 02:60:00", "2024-03-10 02:30:60"],
         *["2024-03-10 02:30:00.1234567", "2024-03-10  02:30:00", "2024-03-10\n", "\t2024-03-10"],
     ]
@@ -118,7 +119,7 @@ def test_names_that_differ_only_in_case_are_refused(spark):
 
 def test_every_fault_is_named_once_in_alphabetical_order(spark):
     records = [
-        text_record(time=None, anonymous="perhaps", domain="x" * 999, creativesize="\U0001f600" * 10),
+        text_record(time=None, anonymous="?", domain="x" * 999, creativesize="\U0001f600" * 10),
         text_record(keypart=""),
         text_record(orderid="x"),
         text_record(orderid=" "),

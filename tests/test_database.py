@@ -9,10 +9,10 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from adweir.jobs.database import upsert_into_database
+from adweir.jobs.database import import_from_database, upsert_into_database
 from adweir.schema import IMPRESSION_SCHEMA
 from adweir.sources.database import Database, IncompleteWrite, unique_table_name
-from adweir.sources.tables import KEYLESS_RECORDS
+from adweir.sources.tables import KEYLESS_RECORDS, LEDGER, impressions
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, frame, impression
 
@@ -97,10 +97,24 @@ def test_a_merge_ignores_leftover_staging_and_can_be_repeated(database, table, s
     assert rows_of(store.read(KEYLESS_RECORDS).select("keypart").distinct()) == [(None,)]
 
 
+def test_a_store_takes_over_a_table_and_its_ledger(database, table, store):
+    database.append(table, rows(database, impression("a")))
+    database.execute(
+        'CREATE TABLE "files" ("id" INTEGER, "filename" VARCHAR(255), "processed_at" TIMESTAMP)',
+        """INSERT INTO "files" VALUES (7, 'a.csv', NULL)""",
+    )
+    import_from_database(database, table, store, ledger="files")
+    database.execute('DROP TABLE "files"')
+    assert rows_of(store.read(LEDGER)) == [(7, "a.csv", None)]
+    assert rows_of(impressions(store).select("keypart")) == [("a",)]
+
+
 def test_other_databases_get_standard_types_and_a_primary_key(spark):
     # The address and the password are made up, and nothing connects to them.
     database = Database(spark, "jdbc:postgresql://db.example/ads", {"password": "made-up"})
-    statement = database.create_statement('odd"name', keyed=True)
+    statement = database.create_statement('odd"name')
     assert statement.startswith('CREATE TABLE "odd""name" ("time" TIMESTAMP, ')
-    assert statement.endswith('TEXT, PRIMARY KEY ("orderid", "lineitemid", "keypart"))')
+    assert statement.endswith('"impressionid" TEXT)')
+    [key] = database.key_statements("t")
+    assert key == 'ALTER TABLE "t" ADD PRIMARY KEY ("orderid", "lineitemid", "keypart")'
     assert "made-up" not in repr(database)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adweir.models.device import predict_device
 from adweir.models.revenue import complete_buyer_revenue, predict_revenue
-from adweir.models.traffic import forecast_last_week, judge_hours
+from adweir.models.traffic import forecast_last_week, mark_unusual_hours
 from adweir.plans import estimates
 from adweir.plans.shared_sql import KEY
 from adweir.schema import REVENUE
@@ -99,7 +99,10 @@ def patterned_rows(held_out_revenue: float, held_out_category: str) -> list[dict
 
 @pytest.mark.parametrize(
     "predict, expected",
-    [(predict_revenue, pytest.approx([1.0, 4.0], rel=0.02)), (predict_device, ["Phone", "Desktop"])],
+    [
+        (predict_revenue, pytest.approx([1.0, 4.0], rel=0.02)),
+        (predict_device, ["Phone", "Desktop"]),
+    ],
 )
 def test_predictions_follow_the_training_rows_alone(spark, predict, expected):
     one, other = (
@@ -145,7 +148,7 @@ def test_a_weekly_peak_is_expected_but_lost_and_doubled_hours_stand_out(spark):
     hours = [at(1) + timedelta(hours=n) for n in range(28 * 24)]
     rows = frame(spark, [impression("k", hour, cityid=count(hour)) for hour in hours])
     rows = rows.select("time", F.explode(F.array_repeat("time", "cityid")))
-    unusual = judge_hours(forecast_last_week(rows)).where("verdict <> 'normal'")
+    unusual = mark_unusual_hours(forecast_last_week(rows)).where("verdict <> 'normal'")
     assert_same_rows(
         unusual.select("day", "hour", "expected_count", "verdict"),
         [(at(25).date(), 3, 100.0, "short"), (at(26).date(), 4, 100.0, "excess")],

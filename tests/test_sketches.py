@@ -42,7 +42,7 @@ def test_distinct_keys_of_a_large_batch(spark):
 
 
 def test_keys_with_a_null_in_different_places_differ(spark):
-    rows = [impression("k", received_at=at(1), **{name: None}) for name in ("orderid", "lineitemid")]
+    rows = [{"orderid": 1, "received_at": at(1)}, {"lineitemid": 1, "received_at": at(1)}]
     assert {row[2] for row in rows_of(sketches.estimate_duplicates(frame(spark, rows)))} == {2}
 
 

@@ -87,7 +87,7 @@ def test_a_day_that_only_gets_copies_is_left_alone(spark, store):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1 << 20], ids=["shuffled", "broadcast"])
 def test_merging_in_instalments_equals_one_merge(spark, store, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(upsert_job, "BROADCAST_KEY_BYTES", broadcast_limit)
+    monkeypatch.setattr(upsert_job, "broadcast_limit", lambda _: broadcast_limit)
     tables = awkward_tables()
     stored, new = tables["ad_data"], tables["new_impressions"][:120]
     upsert(store, frame(spark, stored))
