@@ -1,59 +1,30 @@
 """The load: from new log files to a published impression table and ledger.
 
-Files are read once. That pass writes the valid records, the quarantine and the verdict on each
-file, and the rest of the load works from those. Table, ledger, quarantine and file reports appear
-in a single version, so a load that stops at any point can simply be run again.
+Table, ledger, quarantine and file reports appear in a single version, so a load that stops at any
+point can simply be run again.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.clock import wall_clock
 from adweir.functions.filenames import base_name
+from adweir.jobs.intake import Intake, LoadOptions, stage_intake, stage_validation
 from adweir.jobs.upsert import stage_merge
-from adweir.operators import conform, reports
-from adweir.operators.conform import ACCEPTED, REJECTED
+from adweir.operators import reports
+from adweir.operators.conform import ACCEPTED
 from adweir.operators.ledger import first_of_each_name, ledger_entries, unrecorded
 from adweir.schema import COLUMNS
-from adweir.sources import logfiles
 from adweir.sources.bucket import open_landing
-from adweir.sources.scratch import cached, checkpointed
-from adweir.sources.store import Draft, Split, Store
-from adweir.sources.tables import (
-    CLEAN_RECORDS,
-    FILE_REPORTS,
-    IMPRESSIONS,
-    LEDGER,
-    QUARANTINE,
-    adopt_existing,
-    impressions,
-)
-from adweir.sources.unpack import FILE, RECORD
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class LoadOptions:
-    """How to load.
-
-    ``strict`` refuses the whole batch if a file or record is bad, instead of setting those aside.
-    ``max_records_per_file`` takes only the first records of each file, for a trial.
-    ``strict_flags`` keeps missing and unknown flags null, instead of reading them by truthiness.
-    ``run_time`` stamps the ledger; the default is the local wall-clock time.
-    """
-
-    strict: bool = False
-    max_records_per_file: int | None = None
-    strict_flags: bool = False
-    run_time: datetime | None = None
-
+from adweir.sources.scratch import cached
+from adweir.sources.store import Draft, Store
+from adweir.sources.tables import IMPRESSIONS, LEDGER, adopt_existing, impressions
+from adweir.sources.unpack import FILE
 
 DEFAULT_OPTIONS = LoadOptions()
 
@@ -68,17 +39,6 @@ class Locations:
     ledger: str | None = None
 
 
-@dataclass(frozen=True)
-class Intake:
-    """What a load found in the new files."""
-
-    new_files: int = 0
-    skipped_files: int = 0
-    refused_files: int = 0
-    records_read: int = 0
-    records_rejected: int = 0
-
-
 @dataclass(frozen=True)
 class LoadResult:
     """What a load found, and the state it left."""
@@ -89,22 +49,6 @@ class LoadResult:
     ledger_rows: int
 
 
-class BatchRefused(Exception):
-    """A strict load found faults. ``faults`` lists all of them by file, rule and columns."""
-
-    def __init__(self, intake: Intake, faults: DataFrame):
-        examples = "; ".join(
-            f"{fault.source_file}: {fault.rule} ({fault.detail})"
-            for fault in faults.orderBy("source_file", "rule", "detail").take(5)
-        )
-        super().__init__(
-            f"{intake.refused_files} bad files and {intake.records_rejected} invalid records,"
-            f" such as {examples}"
-        )
-        self.intake = intake
-        self.faults = faults
-
-
 def load_and_report(
     spark: SparkSession, locations: Locations, options: LoadOptions = DEFAULT_OPTIONS
 ) -> dict[str, DataFrame]:
@@ -154,27 +98,6 @@ def stage_load(
     return LoadResult(intake, merged.duplicates_dropped, merged.table_rows, ledger_rows)
 
 
-def stage_intake(
-    draft: Draft, files: DataFrame, options: LoadOptions, check_columns: bool = True
-) -> tuple[Split, Intake]:
-    """Read files, report on each, quarantine invalid records and stage the ``ACCEPTED`` ones.
-
-    Without ``check_columns``, files with missing or unknown columns give their records too.
-    """
-    statuses = [logfiles.OK] if check_columns else [logfiles.OK, logfiles.BAD_COLUMNS]
-    take = F.col("status").isin(statuses)
-    entries = logfiles.read_entries(files, take, options.max_records_per_file)
-    outcome = F.when(F.col("kind") == RECORD, conform.outcome()).otherwise(F.col("kind"))
-    entries = conform.validate(entries, options.strict_flags).withColumn("outcome", outcome)
-    staged = _stage_entries(draft, entries, options.strict)
-    draft.attach(QUARANTINE, staged, REJECTED)
-    draft.attach(FILE_REPORTS, staged, FILE)
-    intake = _count_intake(staged.read_all())
-    if intake.skipped_files or intake.refused_files or intake.records_rejected:
-        logger.warning("See %s and %s for: %s", FILE_REPORTS.name, QUARANTINE.name, intake)
-    return staged, intake
-
-
 def record_files(store: Store, files: DataFrame, processed_at: datetime) -> None:
     """Enter files in the ledger without loading them, creating the ledger if it is missing."""
     with store.transaction() as draft:
@@ -185,61 +108,8 @@ def record_files(store: Store, files: DataFrame, processed_at: datetime) -> None
             draft.append(LEDGER, entries)
 
 
-def stage_validation(draft: Draft, records: DataFrame, strict_flags: bool = False) -> Split:
-    """Type text records, add the invalid ones to the quarantine and stage the ``ACCEPTED`` ones."""
-    checked = conform.validate(records, strict_flags).withColumn("outcome", conform.outcome())
-    staged = draft.split(checked, "outcome", "records")
-    draft.attach(QUARANTINE, staged, REJECTED)
-    return staged
-
-
-def stage_clean_records(draft: Draft, records: DataFrame) -> None:
-    """Add each text record to either the clean table or the quarantine."""
-    draft.attach(CLEAN_RECORDS, stage_validation(draft, records), ACCEPTED)
-
-
 def backfill(store: Store, records: DataFrame) -> None:
     """Merge archived text records into the table again, whatever the ledger says."""
     with store.transaction() as draft:
         accepted = stage_validation(draft, records).read(ACCEPTED)
         stage_merge(draft, accepted.select(COLUMNS))
-
-
-def _stage_entries(draft: Draft, entries: DataFrame, strict: bool) -> Split:
-    if not strict:
-        return draft.split(entries, "outcome", "intake")
-    with cached(entries):
-        intake = _count_intake(entries)
-        if intake.refused_files or intake.records_rejected:
-            raise BatchRefused(intake, checkpointed(_faults(entries)))
-        return draft.split(entries, "outcome", "intake")
-
-
-def _is_refused_file() -> Column:
-    is_bad = F.col("status").isin(logfiles.UNREADABLE, logfiles.BAD_COLUMNS)
-    return (F.col("outcome") == FILE) & is_bad
-
-
-def _count_intake(entries: DataFrame) -> Intake:
-    outcome = F.col("outcome")
-    counts = entries.agg(
-        F.count_if(outcome == FILE).alias("new_files"),
-        F.count_if(F.col("status") == logfiles.SKIPPED).alias("skipped_files"),
-        F.count_if(_is_refused_file()).alias("refused_files"),
-        F.count_if(outcome.isin(ACCEPTED, REJECTED)).alias("records_read"),
-        F.count_if(outcome == REJECTED).alias("records_rejected"),
-    )
-    return Intake(**counts.first().asDict())
-
-
-def _faults(entries: DataFrame) -> DataFrame:
-    is_record = F.col("outcome") == REJECTED
-    columns = F.expr("""concat_ws('; ', 'missing: ' || nullif(missing_columns, ''),
-        'unknown: ' || nullif(unknown_columns, ''))""")
-    rule = F.when(is_record, F.col("reasons")).otherwise(F.col("status"))
-    detail = F.when(is_record, F.col("bad_columns")).otherwise(F.coalesce("problem", columns))
-    return (
-        entries.where(is_record | _is_refused_file())
-        .groupBy("source_file", rule.alias("rule"), detail.alias("detail"))
-        .agg(F.count_if(is_record).alias("record_count"))
-    )

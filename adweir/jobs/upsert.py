@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +19,13 @@ from adweir.functions.keys import has_key
 from adweir.jobs import summaries
 from adweir.operators import merge
 from adweir.operators.columns import align_to
-from adweir.session import broadcast_limit
+from adweir.operators.joins import broadcast_size, may_broadcast
 from adweir.sources.scratch import materialized
 from adweir.sources.store import Draft, Store
 from adweir.sources.tables import IMPRESSIONS, KEYLESS_RECORDS
 
 logger = logging.getLogger(__name__)
 
-# What a broadcast key takes in memory apart from its text.
-_BYTES_BESIDE_KEYPART = 96
-
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -50,18 +47,16 @@ def stage_merge(draft: Draft, batch: DataFrame, batch_wins_ties: bool = True) ->
     """Merge a batch into a draft's impression table, creating the table if it is missing."""
     draft.create(IMPRESSIONS)
     batch = align_to(batch, IMPRESSIONS.schema)
-    batch_rows, keyless_rows, key_bytes = batch.agg(
-        F.count("*"),
-        F.count_if(~has_key()),
-        F.sum(F.octet_length("keypart") + _BYTES_BESIDE_KEYPART),
-    ).first()
-    rows_before = table_rows = draft.read(IMPRESSIONS).count()
+    figures = batch.agg(F.count("*"), F.count_if(~has_key()), broadcast_size("keypart"))
+    batch_rows, keyless_rows, key_bytes = figures.first()
+    history = draft.read(IMPRESSIONS)
+    rows_before = table_rows = history.count()
     if keyless_rows:
         draft.append(KEYLESS_RECORDS, batch.where(~has_key()).hint("rebalance"))
     if batch_rows > keyless_rows:
-        is_small = key_bytes <= broadcast_limit(draft.spark) and batch_rows < rows_before
+        is_small = batch_rows < rows_before and may_broadcast(draft.spark, key_bytes)
         combine = merge.merge_small_batch if is_small else merge.merge_latest
-        _rewrite(draft, batch, lambda stored: combine(stored, batch, batch_wins_ties))
+        _rewrite(draft, history, batch, partial(combine, batch_wins_ties=batch_wins_ties))
         table_rows = draft.read(IMPRESSIONS).count()
     duplicates_dropped = batch_rows - keyless_rows + rows_before - table_rows
     result = MergeResult(batch_rows, keyless_rows, duplicates_dropped, table_rows)
@@ -89,7 +84,7 @@ def upsert_changes_only(store: Store, batch: DataFrame) -> DataFrame:
         before = draft.read(IMPRESSIONS)
         verdicts = merge.classify_batch(before, batch)
         changes = verdicts.where(F.col("action").isin(merge.INSERT, merge.UPDATE))
-        changes = materialized(changes, "changes")
+        changes = draft.stage(changes, "changes")
         stage_merge(draft, changes.select(batch.columns).union(batch.where(~has_key())))
         removed = changes.where(F.col("action") == merge.UPDATE)
         figures = _count_by_day(
@@ -101,9 +96,13 @@ def upsert_changes_only(store: Store, batch: DataFrame) -> DataFrame:
         return materialized(figures, "day-changes")
 
 
-def _rewrite(draft: Draft, batch: DataFrame, merge_with: Callable[[DataFrame], DataFrame]) -> None:
+def _rewrite(
+    draft: Draft,
+    history: DataFrame,
+    batch: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
     """Replace the days that the batch changes. An empty or adopted table is written whole."""
-    history = draft.read(IMPRESSIONS)
     has_days = bool(draft.parts(IMPRESSIONS)) and draft.is_by_day(IMPRESSIONS)
     hours = []
     if has_days or summaries.stored_in(draft):
@@ -111,10 +110,10 @@ def _rewrite(draft: Draft, batch: DataFrame, merge_with: Callable[[DataFrame], D
         hours = merge.merge_footprint(history, batch).collect()
     changed_days = {hour.day for hour in hours if hour.changes}
     if not has_days:
-        draft.replace_days(IMPRESSIONS, merge_with(history))
+        draft.replace_days(IMPRESSIONS, combine(history, batch))
     elif changed_days:
         contested_days = {hour.day for hour in hours if hour.is_contested}
-        merged = merge_with(draft.read(IMPRESSIONS, changed_days | contested_days))
+        merged = combine(draft.read(IMPRESSIONS, changed_days | contested_days), batch)
         draft.replace_days(IMPRESSIONS, merged.where(day_label().isin(changed_days)), changed_days)
     summaries.refresh_hours(draft, changed_days, {hour.hour for hour in hours if hour.changes})
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.functions.keys import has_key
-from adweir.operators.skew import join_group_summary
+from adweir.operators.joins import join_group_summary
 from adweir.schema import KEY
 from adweir.sources.scratch import materialized
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from adweir.functions.clock import event_day
 from adweir.functions.keys import has_key, row_digest
+from adweir.operators.joins import join_group_summary
 from adweir.operators.merge import merge_latest, union_history
-from adweir.operators.skew import join_group_summary
 from adweir.schema import COLUMNS, KEY, REVENUE, VALUE_COLUMNS
 
 # Column sets that could serve as the key of an impression.
@@ -124,9 +124,8 @@ def overstatement_by_buyer(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def repeats_by_source(records: DataFrame) -> DataFrame:
     """For typed records, count each file's repeats by the file that first held their key."""
-    holdings = (
-        records.where(has_key()).groupBy(*KEY, "source_file").agg(F.count("*").alias("records"))
-    )
+    holding = [*KEY, "source_file"]
+    holdings = records.where(has_key(holding)).groupBy(holding).agg(F.count("*").alias("records"))
     traced = join_group_summary(
         holdings,
         group=KEY,

@@ -1,15 +1,28 @@
-"""Joins that stay parallel when one group holds a large share of the rows."""
+"""Keeping joins safe at scale: measured broadcasts, and salting for groups that may be huge."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The salts that a group uses are kept as the bits of one 64-bit number.
 _LAST_SALT = 63
 
+# What a short row takes in a broadcast hash table, apart from its text.
+_ROW_OVERHEAD_BYTES = 96
+
+
+def broadcast_size(text: str) -> Column:
+    """An aggregate: the memory needed to broadcast rows of one ``text`` column and a few ids."""
+    return F.coalesce(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES), F.lit(0))
+
+
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size <= spark._jconf.autoBroadcastJoinThreshold()
+
 
 def join_group_summary(
     rows: DataFrame,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from adweir.functions.clock import wall_clock
 from adweir.functions.filenames import base_name, file_format
+from adweir.operators.joins import join_group_summary
 from adweir.operators.ordering import with_position
-from adweir.operators.skew import join_group_summary
 from adweir.sources.scratch import materialized
 
 

@@ -128,7 +128,9 @@ def daily_merge_figures(stored: DataFrame, backlog: DataFrame) -> DataFrame:
     A run's verdict on a key depends only on the key's greatest time so far. That is a running
     maximum over at most one row per key and day, so no table is built for the days between.
     """
-    arrivals = backlog.select(*KEY, "time", event_day("received_at").alias("run_day"))
+    arrivals = backlog.groupBy(*KEY, event_day("received_at").alias("run_day")).agg(
+        F.count("*").alias("rows"), F.max("time").alias("time")
+    )
     earlier = (
         Window.partitionBy(*reversed(KEY))
         .orderBy(F.asc_nulls_first("run_day"))
@@ -138,8 +140,6 @@ def daily_merge_figures(stored: DataFrame, backlog: DataFrame) -> DataFrame:
     visits = (
         stored.select(*KEY, "time")
         .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*KEY, "run_day")
-        .agg(F.count("*").alias("rows"), F.max("time").alias("time"))
         .withColumn("is_known", F.count("*").over(earlier) > 0)
         .withColumn("table_time", F.max("time").over(earlier))
     )

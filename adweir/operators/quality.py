@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from adweir.functions.filenames import file_format
 from adweir.functions.parsing import NUMBER, strict_flag, truthy_flag
 from adweir.operators.conform import is_valid, validate
+from adweir.operators.joins import broadcast_size, may_broadcast
+from adweir.operators.ledger import recorded
 from adweir.schema import FLAGS, KEY, RAW_FIELDS, REVENUE
 
 _VALUE_CLASSES = ["boolean", "int", "bigint", "decimal", "text"]
@@ -110,6 +112,17 @@ def load_completeness(records: DataFrame, stored: DataFrame) -> DataFrame:
     return files.withColumn("status", status)
 
 
+def audit_recorded_files(records: DataFrame, ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``load_completeness`` of the files that the ledger has recorded.
+
+    A ledger that is measured to be small filters the records as they are read. A larger one is
+    joined with the finished audit, since a join by name would send a long file to one task.
+    """
+    if may_broadcast(ledger.sparkSession, ledger.agg(broadcast_size("filename")).first()[0]):
+        return load_completeness(recorded(records, F.broadcast(ledger), "source_file"), stored)
+    return recorded(load_completeness(records, stored), ledger, "source_file").drop("filename")
+
+
 def faults_by_column(checked: DataFrame) -> DataFrame:
     """For each column at fault: how many records, how many different texts, and the commonest.
 

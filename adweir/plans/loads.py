@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from adweir.functions.clock import wall_clock
 from adweir.jobs import load
-from adweir.jobs.load import BatchRefused, LoadOptions, Locations, run_load, stage_load
+from adweir.jobs.intake import BatchRefused, LoadOptions
+from adweir.jobs.load import Locations, run_load, stage_load
 from adweir.operators.ledger import unrecorded
 from adweir.operators.reports import as_one_table
 from adweir.plans.figures import figures_table

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adweir.functions import parsing
-from adweir.jobs.load import stage_clean_records
+from adweir.jobs.intake import stage_clean_records
 from adweir.operators import quality
 from adweir.operators.conform import conform, validate
-from adweir.operators.ledger import recorded
 from adweir.schema import FLAGS
 from adweir.sources.dataset import Dataset
 from adweir.sources.store import Store
@@ -73,6 +72,6 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the files in the ledger really reached the impression table."""
     data = Dataset(spark, data_dir)
-    audit = quality.load_completeness(data.read("raw_impressions"), data.read("ad_data"))
-    # Spark applies a small ledger at the scan. A large one meets one row per file, however long.
-    return recorded(audit, data.read("processed_files"), "source_file").drop("filename")
+    return quality.audit_recorded_files(
+        data.read("raw_impressions"), data.read("processed_files"), data.read("ad_data")
+    )

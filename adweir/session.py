@@ -28,11 +28,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("adweir").config(map=chosen).getOrCreate()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the old ones afterwards."""

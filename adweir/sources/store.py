@@ -7,9 +7,9 @@
     <root>/streams/<name>/                   streaming checkpoints
 
 A writer stages new folders in a ``Draft`` and publishes them by adding one version file. Readers
-follow the highest version file, so they never see staged or half-written data. Transactions
-of one application take turns. A store must have only one writing application at a time; a draft
-that finds itself overtaken refuses to publish.
+follow the highest version file, so they never see staged or half-written data. Transactions of
+one application take turns. A store must have only one writing application at a time; a draft that
+finds itself overtaken refuses to publish.
 """
 
 from __future__ import annotations
@@ -130,15 +130,9 @@ class Draft(Snapshot):
         """Start a missing table from existing Parquet, which is neither copied nor changed."""
         if self.has(table):
             return
-        found = {field.name: field.dataType for field in self.spark.read.parquet(path).schema}
-        unfit = [
-            field.name
-            for field in table.schema
-            if found.get(field.name) != field.dataType
-            and (field.name in found or field.name not in optional)
-        ]
-        if unfit:
-            raise ValueError(f"{path} does not fit {table.name} in columns: {', '.join(unfit)}")
+        found = [name.lower() for name in self.spark.read.parquet(path).columns]
+        if lacking := sorted(set(table.schema.names).difference(found, optional)):
+            raise ValueError(f"{path} does not fit {table.name}: it lacks {', '.join(lacking)}")
         self._parts[table.name] = [Part(folders.qualified(self.spark, path))]
 
     def append(self, table: Table, rows: DataFrame) -> None:

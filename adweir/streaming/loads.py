@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adweir.jobs.load import DEFAULT_OPTIONS, LoadOptions, stage_clean_records, stage_load
+from adweir.jobs.intake import LoadOptions, stage_clean_records
+from adweir.jobs.load import DEFAULT_OPTIONS, stage_load
 from adweir.jobs.upsert import stage_merge
 from adweir.sources.scratch import cached
 from adweir.sources.store import Draft, Store

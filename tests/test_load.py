@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from adweir.jobs import load
-from adweir.jobs.load import BatchRefused, Intake, LoadOptions, LoadResult, run_load
+from adweir.jobs.intake import BatchRefused, Intake, LoadOptions
+from adweir.jobs.load import LoadResult, run_load
 from adweir.operators.conform import original_records
 from adweir.sources.bucket import list_bucket
 from adweir.sources.tables import FILE_REPORTS, LEDGER, QUARANTINE, impressions

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.operators.skew import join_group_summary
+from adweir.operators.joins import join_group_summary
 from adweir.plans import duplicates, files, merges, records, reports
 from adweir.schema import KEY, REVENUE
 from adweir.session import temporary_settings

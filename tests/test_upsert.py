@@ -85,9 +85,9 @@ def test_a_day_that_only_gets_copies_is_left_alone(spark, store):
     assert day_folders(store)["undated"] != before["undated"]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20], ids=["shuffled", "broadcast"])
-def test_merging_in_instalments_equals_one_merge(spark, store, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(upsert_job, "broadcast_limit", lambda _: broadcast_limit)
+@pytest.mark.parametrize("broadcasts", [False, True], ids=["shuffled", "broadcast"])
+def test_merging_in_instalments_equals_one_merge(spark, store, monkeypatch, broadcasts):
+    monkeypatch.setattr(upsert_job, "may_broadcast", lambda *_: broadcasts)
     tables = awkward_tables()
     stored, new = tables["ad_data"], tables["new_impressions"][:120]
     upsert(store, frame(spark, stored))
