@@ -16,6 +16,8 @@ from adweir.operators.joins import join_group_summary
 from adweir.schema import KEY
 from adweir.sources.scratch import materialized
 
+_EDGE = ["node", "neighbour"]
+
 
 def retry_clusters(rows: DataFrame) -> DataFrame:
     """Every key that is linked to another, with its cluster's smallest key and size."""
@@ -34,10 +36,9 @@ def retry_clusters(rows: DataFrame) -> DataFrame:
         spread_by=["node"],
     )
     clusters = join_group_summary(
-        connected_components(links.select("node", "neighbour")),
+        connected_components(links.select(_EDGE)),
         group=["component"],
         summary=[F.min("node").alias("smallest"), F.count("*").alias("cluster_size")],
-        having=F.col("cluster_size") > 1,
         spread_by=["node"],
     )
     smallest = [F.col(f"smallest.{name}").alias(f"cluster_{name}") for name in KEY]
@@ -47,46 +48,45 @@ def retry_clusters(rows: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another ``neighbour`` with a ``component``.
 
-    Every pass is written to shared storage. That cuts the lineage, gives the next pass exact
-    sizes for choosing its joins, and leaves plain shuffles that Spark can split around a hub.
+    Every pass is written to shared storage, which cuts the lineage and tells Spark its true size.
     """
     edges = materialized(links.where(F.col("node") != F.col("neighbour")), "edges")
     passes = []
-    while not passes or not edges.isEmpty():
-        leaders = materialized(_choose_leaders(edges, len(passes)), "leaders")
-        edges = materialized(_merge_followers(edges, leaders), "edges")
-        passes.append(leaders)
-    components = passes.pop()
+    while True:
+        ends = materialized(_ends_with_leaders(edges, len(passes)), "edge-ends")
+        if passes and ends.isEmpty():
+            break
+        passes.append(ends.select(F.col("end").alias("node"), "leader").distinct())
+        edges = _edges_between_leaders(ends)
+    # Spark splits a join around a popular leader only if neither side ends in an aggregation.
+    components = passes.pop().hint("rebalance")
     for leaders in reversed(passes):
         followed = leaders.join(components.toDF("leader", "last"), "leader", "left")
         components = followed.select("node", F.coalesce("last", "leader").alias("leader"))
     return materialized(components.toDF("node", "component"), "components")
 
 
-def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
-    """Let each node follow the lowest of itself and its neighbours, in an order new to this pass.
+def _ends_with_leaders(edges: DataFrame, number: int) -> DataFrame:
+    """Both ends of every edge, each with its leader: the lowest of the node and its neighbours.
 
-    The first pass uses the nodes' own order, in which a star around its smallest node collapses.
+    Every pass orders the nodes anew at random. Only the first uses their own order, in which a
+    star around its smallest node collapses at once.
     """
-    ends = [
+    ranked = [
         F.struct(
             (F.xxhash64(F.lit(number), end) if number else F.lit(0)).alias("rank"),
             F.col(end).alias("node"),
         )
-        for end in ("node", "neighbour")
+        for end in _EDGE
     ]
-    offers = edges.select(
-        F.explode(F.array("node", "neighbour")).alias("end"), F.least(*ends).alias("offer")
+    return join_group_summary(
+        edges.withColumn("end", F.explode(F.array(*_EDGE))),
+        group=["end"],
+        summary=[F.min(F.least(*ranked))["node"].alias("leader")],
+        spread_by=_EDGE,
     )
-    return offers.groupBy("end").agg(F.min("offer")["node"]).toDF("node", "leader")
 
 
-def _merge_followers(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("node", "one"), "node")
-        .join(leaders.toDF("neighbour", "other"), "neighbour")
-        .where(F.col("one") != F.col("other"))
-        .select(F.greatest("one", "other"), F.least("one", "other"))
-        .toDF("node", "neighbour")
-        .distinct()
-    )
+def _edges_between_leaders(ends: DataFrame) -> DataFrame:
+    leaders = ends.groupBy(*_EDGE).agg(F.max("leader").alias("high"), F.min("leader").alias("low"))
+    return leaders.where("high <> low").select("high", "low").distinct().toDF(*_EDGE)

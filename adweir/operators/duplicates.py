@@ -11,7 +11,7 @@ from adweir.functions.clock import event_day
 from adweir.functions.keys import has_key, row_digest
 from adweir.operators.joins import join_group_summary
 from adweir.operators.merge import merge_latest, union_history
-from adweir.schema import COLUMNS, KEY, REVENUE, VALUE_COLUMNS
+from adweir.schema import KEY, REVENUE, VALUE_COLUMNS
 
 # Column sets that could serve as the key of an impression.
 CANDIDATE_KEYS = [
@@ -70,21 +70,16 @@ def repeated_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def conflicts_by_column(rows: DataFrame) -> DataFrame:
     """For each column outside the key, the number of keys whose rows disagree in it.
 
-    A narrow count finds the repeated keys first, so the wide comparison sees only their rows.
+    Least and greatest values tell as much as distinct counts would, and combine map-side, so one
+    shuffle serves all columns. Which columns are null is kept as the bits of one number.
     """
-    repeated = join_group_summary(
-        rows.select(COLUMNS),
-        group=KEY,
-        summary=[F.count("*").alias("rows")],
-        having=F.col("rows") > 1,
-        spread_by=["time", "timeusec2"],
-    )
     differs = ", ".join(f"min(`{name}`) <> max(`{name}`)" for name in VALUE_COLUMNS)
     null_bits = " | ".join(
         f"if(isnull(`{name}`), {1 << index}L, 0L)" for index, name in enumerate(VALUE_COLUMNS)
     )
     verdicts = (
-        repeated.withColumn("nulls", F.expr(null_bits))
+        rows.where(has_key())
+        .withColumn("nulls", F.expr(null_bits))
         .groupBy(*reversed(KEY))
         .agg(
             F.expr(f"array({differs})").alias("differs"),

@@ -28,8 +28,8 @@ def join_group_summary(
     rows: DataFrame,
     group: Sequence[str],
     summary: Sequence[Column],
-    having: Column,
     spread_by: Sequence[str],
+    having: Column | str = "true",
 ) -> DataFrame:
     """Keep the rows whose group satisfies ``having`` and add the group's ``summary`` to them.
 

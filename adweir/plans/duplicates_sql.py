@@ -21,14 +21,19 @@ SELECT {KEY}, count(*) AS row_count, count(DISTINCT ({COLUMNS})) AS version_coun
        bool_or(received_at IS NULL) AS is_stored, min(time) AS first_time, max(time) AS last_time
 FROM ({STORED_AND_NEW_ROWS}) GROUP BY {KEY} HAVING row_count > 1"""
 
-CONFLICTS_BY_COLUMN = f"WITH keyed AS ({KEYED_ROWS})" + " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS column_name, count(*) FILTER (variants > 1) AS conflicting_keys,
-           count(*) FILTER (variants > 0 AND has_null) AS partly_null_keys
-    FROM (SELECT count(DISTINCT {name}) AS variants, bool_or({name} IS NULL) AS has_null
-          FROM keyed GROUP BY {KEY})"""
-    for name in VALUE_COLUMNS
-)
+CONFLICTS_BY_COLUMN = f"""
+WITH cells AS (
+    SELECT key_number, unnest({VALUE_COLUMNS}) AS column_name,
+           unnest([{", ".join(f"CAST({name} AS VARCHAR)" for name in VALUE_COLUMNS)}]) AS text
+    FROM (SELECT *, dense_rank() OVER (ORDER BY {KEY}) AS key_number
+          FROM ({KEYED_ROWS}) QUALIFY count(*) OVER (PARTITION BY {KEY}) > 1)),
+verdicts AS (
+    SELECT column_name, count(DISTINCT text) AS variants, bool_or(text IS NULL) AS has_null
+    FROM cells GROUP BY column_name, key_number)
+SELECT column_name, count(*) FILTER (variants > 1) AS conflicting_keys,
+       count(*) FILTER (variants > 0 AND has_null) AS partly_null_keys
+FROM (SELECT unnest({VALUE_COLUMNS}) AS column_name) LEFT JOIN verdicts USING (column_name)
+GROUP BY column_name"""
 
 OVERSTATEMENT_BY_BUYER = f"""
 SELECT buyer,

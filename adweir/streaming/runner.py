@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from adweir.session import WIDE_ROW_SETTINGS, temporary_settings
 from adweir.sources.store import Draft, Store, Table
 
 
@@ -35,12 +36,11 @@ class StoreStream:
         with self.store.transaction() as draft:
             draft.create(*self.outputs)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.source.writeStream.foreachBatch(self._publish_batch)
-            .option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
-            .trigger(**trigger)
-            .start()
-        )
+        checkpoint = f"{self.store.root}/streams/{self.name}"
+        writer = self.source.writeStream.foreachBatch(self._publish_batch).trigger(**trigger)
+        # A stream keeps the settings that it was started with.
+        with temporary_settings(self.source.sparkSession, WIDE_ROW_SETTINGS):
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self) -> None:
         """Work off the backlog and stop, then resume once for whatever arrived meanwhile."""

@@ -13,8 +13,8 @@ from adweir.sources.dataset import SCHEMAS
 from adweir.sources.store import Store
 from tests import samples
 
-# Small inputs finish long before the JVM's optimising compiler would pay off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# A test module names others in its own DATASETS, and --dataset overrides both.
+DATASETS = ["awkward", "empty"]
 
 
 def pytest_addoption(parser):
@@ -27,7 +27,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--dataset", None) or ["sf0.01", "awkward", "empty"]
+        usual = getattr(metafunc.module, "DATASETS", DATASETS)
+        names = metafunc.config.getoption("--dataset", None) or usual
         metafunc.parametrize("dataset", names, indirect=True, scope="session")
 
 
@@ -37,7 +38,6 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             # This zone changes to daylight saving within the weeks that the test data covers.

@@ -35,7 +35,7 @@ def test_long_chains_hubs_and_tangles_take_few_passes(spark, monkeypatch):
     unlinked = [("x", ""), ("y", ""), ("x", None), ("y", None), (None, "shared")]
     rows = [impression(key, impressionid=each) for key, each in mentions + unlinked]
 
-    one_pass = Mock(wraps=clusters._merge_followers)
-    monkeypatch.setattr(clusters, "_merge_followers", one_pass)
+    one_pass = Mock(wraps=clusters._edges_between_leaders)
+    monkeypatch.setattr(clusters, "_edges_between_leaders", one_pass)
     assert_same_rows(clusters.retry_clusters(frame(spark, rows)), expected_clusters(mentions))
     assert one_pass.call_count <= 16

@@ -17,6 +17,7 @@ from adweir.schema import REVENUE
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, frame, impression
 
+DATASETS = ["awkward", "empty", "sf0.01"]
 IS_EARLY = "coalesce(time::DATE <= (SELECT max(time)::DATE - 7 FROM ad_data), false)"
 ENOUGH_ROWS = 2000
 

@@ -64,8 +64,8 @@ def test_one_huge_group_is_joined_in_many_tasks(spark):
     rows = spark.range(20_000).withColumn("group", F.lit(1) + (F.col("id") < 0).cast("int"))
     with temporary_settings(spark, AS_IF_LARGE):
         first = [F.min("id").alias("first")]
-        joined = join_group_summary(rows, ["group"], first, F.col("first") == 0, spread_by=["id"])
-        assert joined.count() == 20_000
+        joined = join_group_summary(rows, ["group"], first, spread_by=["id"])
+        assert joined.where("first = 0").count() == 20_000
         assert largest_share(joined) < 0.3
 
 

@@ -14,6 +14,8 @@ from adweir.sources.scratch import materialized
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, frame, impression
 
+DATASETS = ["awkward", "empty", "sf0.01"]
+
 
 def many_keys(spark, start: int, end: int):
     return spark.range(start, end, numPartitions=5).selectExpr(
