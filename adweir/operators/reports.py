@@ -1,7 +1,7 @@
 """Reports over the impression table.
 
-Each reads only the columns it needs and aggregates before it shuffles. Windows appear only on
-top of those aggregates, whose size follows the calendar and the number of buyers, not the rows.
+Each reads only the columns it needs and aggregates before it shuffles. The one window over a
+whole report has a row per hour, so the calendar bounds it.
 """
 
 from __future__ import annotations
@@ -131,22 +131,21 @@ def hourly_gaps(impressions: DataFrame) -> DataFrame:
 
 def top_buyers_per_day(impressions: DataFrame, count: int = 10) -> DataFrame:
     """Each day's largest buyers by records, with their share of all that day's records."""
-    by_buyer = (
-        impressions.where(F.col("time").isNotNull())
-        .groupBy(event_day().alias("day"), "buyer")
+    dated = impressions.where(F.col("time").isNotNull()).withColumn("day", event_day())
+    ranking = Window.partitionBy("day").orderBy(F.desc("record_count"), "buyer")
+    leaders = (
+        dated.where(F.col("buyer").isNotNull())
+        .groupBy("day", "buyer")
         .agg(*_totals("total_revenue"))
+        .withColumn("position", F.row_number().over(ranking))
+        .where(F.col("position") <= count)
+    )
+    # A total over the same window would keep Spark from cutting each task's ranking short.
+    days = dated.groupBy("day").agg(F.count("*").alias("day_records"))
+    share = (F.col("record_count") / F.col("day_records")).alias("record_share")
+    return leaders.join(days, "day").select(
+        "day", "position", "buyer", "record_count", "total_revenue", share
     )
-    day = Window.partitionBy("day")
-    # Records without a buyer count towards the day but rank last, where they displace nobody.
-    ranking = day.orderBy(F.isnull("buyer"), F.desc("record_count"), "buyer")
-    return by_buyer.select(
-        "day",
-        F.row_number().over(ranking).alias("position"),
-        "buyer",
-        "record_count",
-        "total_revenue",
-        (F.col("record_count") / F.sum("record_count").over(day)).alias("record_share"),
-    ).where(F.col("buyer").isNotNull() & (F.col("position") <= count))
 
 
 def advertiser_device_lists(impressions: DataFrame) -> DataFrame:
