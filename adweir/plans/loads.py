@@ -12,6 +12,7 @@ from adweir.functions.clock import wall_clock
 from adweir.jobs import load
 from adweir.jobs.intake import BatchRefused, LoadOptions
 from adweir.jobs.load import Locations, run_load, stage_load
+from adweir.jobs.upsert import lay_out_by_day
 from adweir.operators.ledger import unrecorded
 from adweir.operators.reports import as_one_table
 from adweir.plans.figures import figures_table
@@ -130,10 +131,12 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a recovery drill and show what readers see after each of its three attempts.
 
     The first load is abandoned before it publishes and the second before it tidies up. The third
-    runs to the end. Each opens the store anew and knows only what is stored there.
+    runs to the end and clears the abandoned staging and the replaced days. Each opens the store
+    anew and knows only what is stored there.
     """
     data = Dataset(spark, data_dir)
     root = data.scratch_store(with_ledger=True).root
+    lay_out_by_day(Store(spark, root))
     bucket = data.landing()
 
     def readers_view(attempt: int) -> tuple:

@@ -16,10 +16,21 @@ from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from adweir.functions.keys import row_hash
 from adweir.operators.columns import align_to
-from adweir.schema import COLUMNS, IMPRESSION_SCHEMA, KEY, LEDGER_SCHEMA
+from adweir.schema import (
+    COLUMN_TYPES,
+    COLUMNS,
+    DOUBLE,
+    IMPRESSION_SCHEMA,
+    KEY,
+    LEDGER_SCHEMA,
+    TEXT,
+    TIMESTAMP,
+    struct_of,
+)
 from adweir.session import WIDE_ROW_SETTINGS, temporary_settings
 from adweir.sources.scratch import checkpointed, runs_in_one_process, scratch_folder
 
@@ -50,14 +61,27 @@ class IncompleteWrite(RuntimeError):
 class Dialect:
     """The few points in which the supported databases differ."""
 
-    text_type: str
-    rename: str
-    can_enforce_key: bool
+    text_type: str = "TEXT"
+    kept_as_text: tuple[DataType, ...] = (TEXT,)
+    rename: str = "ALTER TABLE {old} RENAME TO {new}"
+    can_enforce_key: bool = True
 
+    def stored_schema(self) -> StructType:
+        """The impression schema in the types that this database holds without loss."""
+        as_text = {name: TEXT for name, kind in COLUMN_TYPES.items() if kind in self.kept_as_text}
+        return struct_of(**COLUMN_TYPES | as_text)
 
-STANDARD = Dialect("TEXT", "ALTER TABLE {old} RENAME TO {new}", can_enforce_key=True)
-# Derby ignores trailing spaces when it compares text, so it would take two keys for one.
-DERBY = Dialect("CLOB", "RENAME TABLE {old} TO {new}", can_enforce_key=False)
+
+STANDARD = Dialect()
+
+# Derby's doubles refuse NaN and infinity, and its timestamps pass through the JVM's time zone. It
+# also ignores trailing spaces when it compares text, so it would take two keys for one.
+DERBY = Dialect(
+    text_type="CLOB",
+    kept_as_text=(TEXT, DOUBLE, TIMESTAMP),
+    rename="RENAME TABLE {old} TO {new}",
+    can_enforce_key=False,
+)
 
 
 def unique_table_name(prefix: str) -> str:
@@ -102,7 +126,7 @@ class Database:
         types = {**_SQL_TYPES, "string": self.dialect.text_type}
         columns = [
             f"{_quote(column.name)} {types[column.dataType.simpleString()]}"
-            for column in IMPRESSION_SCHEMA
+            for column in self.dialect.stored_schema()
         ]
         return f"CREATE TABLE {_quote(table)} ({', '.join(columns)})"
 
@@ -164,7 +188,9 @@ class Database:
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert rows straight into a table, one transaction per task."""
         options = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, _quote(table), "append", {**self.properties, **options})
+        writer = align_to(rows, self.dialect.stored_schema()).write
+        with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+            writer.jdbc(self.url, _quote(table), "append", {**self.properties, **options})
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import replace
 from datetime import datetime
 
@@ -10,8 +11,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from adweir.jobs.database import import_from_database, upsert_into_database
-from adweir.schema import IMPRESSION_SCHEMA
-from adweir.sources.database import Database, IncompleteWrite, unique_table_name
+from adweir.schema import IMPRESSION_SCHEMA, REVENUE
+from adweir.sources.database import DERBY, STANDARD, Database, IncompleteWrite, unique_table_name
 from adweir.sources.tables import KEYLESS_RECORDS, LEDGER, impressions
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, frame, impression
@@ -33,8 +34,11 @@ def rows(database: Database, *records: dict):
     return frame(database.spark, records, IMPRESSION_SCHEMA)
 
 
+@pytest.mark.parametrize("types", [DERBY, STANDARD], ids=["as text", "native"])
 @pytest.mark.parametrize("connections", [1, 7])
-def test_every_value_survives_however_the_read_is_sliced(database, table, connections):
+def test_values_survive_any_slicing(database, table, monkeypatch, connections, types):
+    dialect = replace(DERBY, kept_as_text=types.kept_as_text)
+    monkeypatch.setattr("adweir.sources.database.DERBY", dialect)
     written = rows(
         database,
         impression("k", datetime(2024, 3, 10, 2, 30, 0, 1), buyer="", timeusec2=2**63 - 1),
@@ -75,10 +79,18 @@ def test_an_incomplete_write_leaves_the_old_contents(database, table, monkeypatc
     assert rows_of(database.read(table).select("keypart")) == [("old",)]
 
 
-def test_a_value_that_the_database_refuses_fails_the_whole_append(database, table):
+def test_doubles_of_every_kind_survive(database, table):
+    values = [math.nan, math.inf, -math.inf, -0.0, sys.float_info.max]
+    database.append(table, rows(database, *[impression("a", revenue=value) for value in values]))
+    stored = [repr(value) for (value,) in rows_of(database.read(table).select(REVENUE))]
+    assert sorted(stored) == sorted(map(repr, values))
+
+
+def test_a_row_that_the_database_refuses_fails_the_whole_append(database, table):
     database.create_table(table)
-    with pytest.raises(Py4JJavaError, match="outside the range"):
-        database.append(table, rows(database, impression("a"), impression("b", revenue=math.inf)))
+    database.execute(f'ALTER TABLE "{table}" ADD CHECK ("orderid" = 1)')
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.append(table, rows(database, impression("a"), impression("b", orderid=2)))
     assert database.read(table).isEmpty()
 
 
