@@ -62,9 +62,9 @@ def replace_impressions(store: Store, rows: DataFrame) -> KeyCheck:
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that has grown by many small appends into one folder of even files."""
+    """Rewrite a table that has gathered many small files into one folder of even ones."""
     with store.transaction() as draft:
-        draft.compact(table, beyond=1)
+        draft.compact(table, beyond=0)
 
 
 def export_newest_first(impressions: DataFrame, path: str) -> DataFrame:

@@ -51,13 +51,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass is written to shared storage, which cuts the lineage and tells Spark its true size.
     """
     edges = materialized(links.where(F.col("node") != F.col("neighbour")), "edges")
-    passes = []
-    while True:
-        ends = materialized(_ends_with_leaders(edges, len(passes)), "edge-ends")
-        if passes and ends.isEmpty():
-            break
+    ends, passes = _ends_with_leaders(edges, 0), []
+    while not passes or not ends.isEmpty():
         passes.append(ends.select(F.col("end").alias("node"), "leader").distinct())
-        edges = _edges_between_leaders(ends)
+        ends = _ends_with_leaders(_edges_between_leaders(ends), len(passes))
     # Spark splits a join around a popular leader only if neither side ends in an aggregation.
     components = passes.pop().hint("rebalance")
     for leaders in reversed(passes):
@@ -79,12 +76,13 @@ def _ends_with_leaders(edges: DataFrame, number: int) -> DataFrame:
         )
         for end in _EDGE
     ]
-    return join_group_summary(
+    ends = join_group_summary(
         edges.withColumn("end", F.explode(F.array(*_EDGE))),
         group=["end"],
         summary=[F.min(F.least(*ranked))["node"].alias("leader")],
         spread_by=_EDGE,
     )
+    return materialized(ends, "edge-ends")
 
 
 def _edges_between_leaders(ends: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from adweir.schema import BIGINT, COLUMN_TYPES, KEY, TEXT, struct_of
 from adweir.sources.store import Draft, Store, Table
 from adweir.streaming.runner import StoreStream
 
-# Every pair of advertiser and device category met so far, and those that the stream brought.
-KNOWN_PAIRS = Table("known_pairs", struct_of(advertiser=TEXT, device_category=TEXT))
-ANNOUNCED_PAIRS = Table("announced_pairs", KNOWN_PAIRS.schema)
+# The history's pairs of advertiser and device category, and those that the stream added.
+HISTORY_PAIRS = Table("history_pairs", struct_of(advertiser=TEXT, device_category=TEXT))
+ANNOUNCED_PAIRS = Table("announced_pairs", HISTORY_PAIRS.schema)
 
 # The keys that the stream brought, and the running counts per line item.
 STREAMED_KEYS = Table("streamed_keys", struct_of(**{name: COLUMN_TYPES[name] for name in KEY}))
@@ -35,9 +35,9 @@ def new_pair_stream(records: DataFrame, history: DataFrame, store: Store) -> Sto
     """
 
     def announce(draft: Draft, batch: DataFrame) -> None:
-        if not draft.has(KNOWN_PAIRS):
-            draft.append(KNOWN_PAIRS, advertiser_devices(history))
-        known = draft.read(KNOWN_PAIRS).union(draft.read(ANNOUNCED_PAIRS))
+        if not draft.has(HISTORY_PAIRS):
+            draft.append(HISTORY_PAIRS, advertiser_devices(history))
+        known = draft.read(HISTORY_PAIRS).union(draft.read(ANNOUNCED_PAIRS))
         draft.append(ANNOUNCED_PAIRS, advertiser_devices(batch).subtract(known))
         draft.compact(ANNOUNCED_PAIRS)
 
@@ -61,6 +61,7 @@ def duplicate_count_stream(records: DataFrame, history: DataFrame, store: Store)
         seen = history.select(KEY).union(draft.read(STREAMED_KEYS)).select(key)
         repeats = seen.join(counts, "key", "left_semi").withColumn("new_keys", F.lit(0))
         keys = counts.join(repeats, "key", "left").drop("key").fillna({"new_keys": 1})
+        # One write serves twice: its new keys extend the state, and all of it feeds the totals.
         staged = draft.split(keys, "new_keys", "keys")
         draft.attach(STREAMED_KEYS, staged, "1")
         draft.compact(STREAMED_KEYS)
