@@ -10,12 +10,12 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from adweir.jobs.database import import_from_database, upsert_into_database
+from adweir.jobs.database import import_from_database, load_into_database, upsert_into_database
 from adweir.schema import IMPRESSION_SCHEMA, REVENUE
 from adweir.sources.database import DERBY, STANDARD, Database, IncompleteWrite, unique_table_name
-from adweir.sources.tables import KEYLESS_RECORDS, LEDGER, impressions
+from adweir.sources.tables import FILE_REPORTS, KEYLESS_RECORDS, LEDGER, impressions
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import at, frame, impression
+from tests.samples import at, frame, impression, landing
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,14 @@ def test_a_merge_ignores_leftover_staging_and_can_be_repeated(database, table, s
     assert rows_of(store.read(KEYLESS_RECORDS).select("keypart").distinct()) == [(None,)]
 
 
+def test_a_load_takes_files_that_lack_columns_and_counts_duplicates(spark, database, table, store):
+    files = landing(spark, {"a.csv": b"OrderId,LineItemId,KeyPart,Anonymous\n1,1,a,no\n1,1,b,\n"})
+    assert load_into_database(database, table, files, rows(database, impression("a")), store) == 1
+    loaded = database.read(table).select("keypart", "anonymous")
+    assert_same_rows(loaded, [("a", False), ("b", None)])
+    assert rows_of(store.read(FILE_REPORTS).select("status")) == [("ok",)]
+
+
 def test_a_store_takes_over_a_table_and_its_ledger(database, table, store):
     database.append(table, rows(database, impression("a")))
     database.execute(

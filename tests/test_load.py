@@ -11,6 +11,7 @@ from adweir.jobs import load
 from adweir.jobs.intake import BatchRefused, Intake, LoadOptions
 from adweir.jobs.load import LoadResult, run_load
 from adweir.operators.conform import original_records
+from adweir.sources import parquet
 from adweir.sources.bucket import list_bucket
 from adweir.sources.tables import FILE_REPORTS, LEDGER, QUARANTINE, impressions
 from tests.compare import assert_same_rows, rows_of
@@ -64,6 +65,23 @@ def test_a_failure_after_the_merge_loses_no_file(spark, store, monkeypatch):
     assert run_load(store, files) == LoadResult(Intake(1, 0, 0, 1, 0), 0, 1, 1)
 
 
+def test_a_load_survives_losing_all_executor_state_before_each_write(spark, store, monkeypatch):
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), parquet.write
+
+    def lose_state_then_write(*arguments, **options):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        write(*arguments, **options)
+
+    monkeypatch.setattr(parquet, "write", lose_state_then_write)
+    files = landing(spark, {f"{n}.csv": as_csv([text_record(str(n % 5))]) for n in range(1, 10)})
+    result = run_load(store, files, LoadOptions(strict=True))
+    assert result == LoadResult(Intake(9, 0, 0, 9, 0), 4, 5, 9)
+    ledger = store.read(LEDGER).select("id", "filename")
+    assert_same_rows(ledger, [(n, f"{n}.csv") for n in range(1, 10)])
+
+
 def test_abandoned_staging_never_leaks_and_is_cleared(spark, store):
     load.stage_load(store.begin(), landing(spark, {"a.csv": as_csv([text_record("lost")])}))
     assert store.obsolete()

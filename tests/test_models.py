@@ -35,7 +35,8 @@ def test_revenue_beats_the_median_of_the_size(spark, dataset, duck):
     result = estimates.predict_missing_revenue(spark, dataset).toArrow()
     expected = duck.sql(f"SELECT {KEY}, {REVENUE} FROM held_out").fetchall()
     assert_same_rows(result.drop_columns("predicted_revenue"), expected)
-    assert all(map(math.isfinite, result["predicted_revenue"].to_pylist()))
+    for estimate in result["predicted_revenue"].to_pylist():
+        assert math.isfinite(estimate) if training_rows else estimate is None
     duck.register("predicted", result)
     [(model, rule)] = duck.sql(f"""
         SELECT avg(abs(actual_revenue - predicted_revenue)),
@@ -52,7 +53,7 @@ def test_device_beats_the_usual_category_of_the_system(spark, dataset, duck):
     expected = duck.sql(f"SELECT {KEY}, devicecategory FROM held_out").fetchall()
     assert_same_rows(result.drop_columns("predicted_category"), expected)
     seen = duck.sql("SELECT devicecategory FROM training").fetchall()
-    assert set(zip(result["predicted_category"].to_pylist())) <= set(seen)
+    assert set(zip(result["predicted_category"].to_pylist())) <= set(seen or [(None,)])
     duck.register("predicted", result)
     [(model, rule)] = duck.sql(f"""
         SELECT count(*) FILTER (actual_category <> predicted_category),
