@@ -67,7 +67,7 @@ def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore records that earlier loads lost, by merging the whole archive again."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store()
-    load.backfill(store, data.read("raw_impressions"))
+    load.backfill(store, data.text_records())
     return impressions(store)
 
 

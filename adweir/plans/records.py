@@ -44,13 +44,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split records into a clean table and a quarantine, and list why each was quarantined."""
     store = Store.in_scratch(spark)
     with store.transaction() as draft:
-        stage_clean_records(draft, Dataset(spark, data_dir).read("raw_impressions"))
+        stage_clean_records(draft, Dataset(spark, data_dir).text_records())
     return store.read(QUARANTINE).select(*_ORIGIN, "reasons", "bad_columns")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns send records to the quarantine, and with what text most often."""
-    checked = validate(Dataset(spark, data_dir).read("raw_impressions"))
+    checked = validate(Dataset(spark, data_dir).text_records())
     return quality.faults_by_column(checked)
 
 
@@ -66,7 +66,7 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each archived file by its invalid and repeated records."""
-    return quality.file_quality(Dataset(spark, data_dir).read("raw_impressions"))
+    return quality.file_quality(Dataset(spark, data_dir).text_records())
 
 
 def incomplete_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

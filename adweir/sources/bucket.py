@@ -42,11 +42,7 @@ def open_landing(spark: SparkSession, location: str) -> DataFrame:
     """The files at a location: a table of file contents if it ends in .parquet, else a bucket."""
     if not _is_table(location):
         return list_bucket(spark, location)
-    files = spark.read.schema(LANDING_SCHEMA).parquet(location)
-    cores = spark.sparkContext.defaultParallelism
-    # Packed files take far more work than their size suggests, so a small table is shared out.
-    is_small = files.rdd.getNumPartitions() < cores
-    return files.repartition(cores, "object_name") if is_small else files
+    return parquet.on_all_cores(parquet.read(spark, [location], LANDING_SCHEMA), "object_name")
 
 
 def watch_landing(spark: SparkSession, location: str) -> DataFrame:

@@ -40,6 +40,10 @@ class Dataset:
         """The landing table, partitioned for a job that opens its files."""
         return open_landing(self.spark, self.path("landing_files"))
 
+    def text_records(self) -> DataFrame:
+        """The archived text records, partitioned for a job that checks all their fields."""
+        return parquet.on_all_cores(self.read("raw_impressions"), "source_file", "row_no")
+
     def stream(self, table: str) -> DataFrame:
         """Read a table as a stream against its declared schema."""
         return parquet.stream(self.spark, self.path(table), SCHEMAS[table])

@@ -28,6 +28,15 @@ def read(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataF
     return spark.read.schema(schema).options(**_ALL_OR_NOTHING).parquet(*paths)
 
 
+def on_all_cores(scan: DataFrame, *by: str) -> DataFrame:
+    """Share out a scan that has fewer splits than the cluster has cores; leave any other alone.
+
+    Spark sizes splits by bytes, but unpacking and checking take far more work than those suggest.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def stream(
     spark: SparkSession, path: str, schema: StructType, whole_backlog: bool = False
 ) -> DataFrame:
