@@ -1,8 +1,9 @@
-"""Keeping joins safe at scale: measured broadcasts, and salting for groups that may be huge."""
+"""Keeping joins safe at scale: measured broadcasts, screening, and salting for huge groups."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ _LAST_SALT = 63
 # What a short row takes in a broadcast hash table, apart from its text.
 _ROW_OVERHEAD_BYTES = 96
 
+# A screen is a Bloom filter of at most this many 64-bit words, however many values go into it.
+_SCREEN_WORDS = 1 << 20
+
 
 def broadcast_size(text: str) -> Column:
     """An aggregate: the memory needed to broadcast rows of one ``text`` column and a few ids."""
@@ -24,6 +28,28 @@ def may_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= spark._jconf.autoBroadcastJoinThreshold()
 
 
+def screened(rows: DataFrame, value: Column | str, wanted: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is false only where ``value`` is not in the one column of ``wanted``.
+
+    No row moves, so wide rows can be ruled out before the exact join would shuffle them. The
+    broadcast filter has a fixed bound. It errs on 1% of rows at five million wanted values, and
+    beyond that it leaves more and more of the work to the exact join.
+    """
+    word, bits = _screen_place(wanted.columns[0])
+    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _screen_place(value)
+    is_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    looked_up = rows.join(F.broadcast(screen), word == F.col("_word"), "left")
+    return looked_up.withColumn(flag, is_set).drop("_word", "_bits")
+
+
+def _screen_place(value: Column | str) -> tuple[Column, Column]:
+    hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    return F.pmod(hashed, F.lit(_SCREEN_WORDS)), reduce(lambda low, high: low.bitwiseOR(high), bits)
+
+
 def join_group_summary(
     rows: DataFrame,
     group: Sequence[str],

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from adweir.sources import folders, parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are saved, nothing reads the shuffles that made them, so those files can go at once.
+_SAVE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one JVM."""
@@ -59,7 +63,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that later plans know their size and prune columns."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    parquet.write(rows, path)
-    return parquet.read(spark, [path], rows.schema)
+    return _saved(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that materializes rows until the ``with`` block ends."""
+    folder, numbers = scratch_folder(spark, label), count()
+    try:
+        yield lambda rows: _saved(rows, f"{folder}/{next(numbers)}")
+    finally:
+        folders.remove_own(spark, lambda path: path == folder)
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    with temporary_settings(rows.sparkSession, _SAVE_SETTINGS):
+        parquet.write(rows, path)
+    return parquet.read(rows.sparkSession, [path], rows.schema)
