@@ -15,18 +15,20 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-_EPSILON = 1e-7
+PRICING_ROUNDS = 150
+
+_EPSILON, _PIVOT = 1e-7, 1e-6
 _COLUMNS_PER_PRICING = 48
 
 
-def plan_patterns(demand: np.ndarray, tolerance: float = 1e-5) -> dict[Pattern, int]:
+def plan_patterns(demand: np.ndarray, pricing_rounds: int = PRICING_ROUNDS) -> dict[Pattern, int]:
     """How often to use each pattern so that ``demand[length]`` pieces of each length are placed.
 
     Sequences hold ``len(demand) - 1`` tokens. The linear program's solution is rounded down, then
     up while the pieces last, and what remains is packed longest first.
     """
     left, plan = demand.astype(np.int64), Counter()
-    relaxed = sorted(solve_relaxation(demand, tolerance).items(), key=lambda use: -(use[1] % 1))
+    relaxed = sorted(solve_relaxation(demand, pricing_rounds).items(), key=lambda use: -use[1] % 1)
     rounded_down = [(pattern, int(uses + _EPSILON)) for pattern, uses in relaxed]
     rounded_up = [(pattern, 1) for pattern, uses in relaxed if uses % 1 > 0.5]
     for pattern, wanted in rounded_down + rounded_up:
@@ -38,8 +40,12 @@ def plan_patterns(demand: np.ndarray, tolerance: float = 1e-5) -> dict[Pattern,
     return dict(sorted((+plan).items(), reverse=True))
 
 
-def solve_relaxation(demand: np.ndarray, tolerance: float) -> dict[Pattern, float]:
-    """Fractional uses of patterns, provably within ``tolerance`` and half a sequence of the best."""
+def solve_relaxation(demand: np.ndarray, pricing_rounds: int) -> dict[Pattern, float]:
+    """Fractional uses of patterns that meet the demand.
+
+    The search ends when they are provably within half a sequence of the best, or after
+    ``pricing_rounds``. Every round's solution is complete; later ones only need less padding.
+    """
     lengths, capacity = np.flatnonzero(demand), len(demand) - 1
     if not len(lengths):
         return {}
@@ -50,29 +56,40 @@ def solve_relaxation(demand: np.ndarray, tolerance: float) -> dict[Pattern, floa
     matrix = np.array([np.bincount(row_of[list(p)], minlength=len(lengths)) for p in basis])
     inverse, uses = np.linalg.inv(matrix.T), np.array(uses)
     bound = lengths @ wanted[lengths] / capacity
-    while uses.sum() > bound * (1 + tolerance) + 0.5:
-        prices = inverse.sum(axis=0)
-        worth, patterns = _best_patterns(lengths, prices, capacity)
-        if worth < 1 + 10 * _EPSILON:
-            break
+    for _ in range(pricing_rounds):
+        worth, patterns = _best_patterns(lengths, inverse.sum(axis=0), capacity)
         bound = max(bound, uses.sum() / worth)
-        for pattern in patterns:
-            direction = inverse[:, row_of[list(pattern)]].sum(axis=1)
-            if direction.sum() > 1 + _EPSILON:
-                basis[_pivot(inverse, uses, direction)] = pattern
+        if uses.sum() < bound + 0.5:
+            break
+        directions = np.array([inverse[:, row_of[list(p)]].sum(axis=1) for p in patterns])
+        for leaving, entering in _pivot_in(inverse, uses, directions):
+            basis[leaving] = patterns[entering]
     return dict(zip(basis, uses.clip(min=0).tolist(), strict=True))
 
 
-def _pivot(inverse: np.ndarray, uses: np.ndarray, direction: np.ndarray) -> int:
-    """Bring a column into the basis, in place, and tell which one it replaces."""
-    shrinking = np.flatnonzero(direction > _EPSILON)
-    leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
-    row, amount = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-    changed = np.flatnonzero(np.abs(direction) > _EPSILON**2 * 1e3)
-    inverse[changed] -= np.outer(direction[changed], row)
-    uses -= amount * direction
-    inverse[leaving], uses[leaving] = row, amount
-    return leaving
+def _pivot_in(
+    inverse: np.ndarray, uses: np.ndarray, directions: np.ndarray
+) -> list[tuple[int, int]]:
+    """Bring offered columns into the basis, in place, always the one that saves most.
+
+    Returns each replaced position with the number of its new column. The rank-one changes of the
+    inverse are gathered and applied in one product.
+    """
+    swaps, factors, rows = [], np.zeros_like(directions), np.zeros_like(directions)
+    for step in range(len(directions)):
+        limits = np.where(directions > _PIVOT, uses / np.maximum(directions, _PIVOT), uses.sum())
+        savings = (directions.sum(axis=1) - 1 - _EPSILON) * np.maximum(limits.min(axis=1), 1e-12)
+        if savings[entering := savings.argmax()] <= 0:
+            break
+        leaving = limits[entering].argmin()
+        factors[step] = directions[entering] / directions[entering, leaving]
+        factors[step, leaving] -= 1 / directions[entering, leaving]
+        rows[step] = inverse[leaving] - factors[:step, leaving] @ rows[:step]
+        uses -= uses[leaving] * factors[step]
+        directions -= np.outer(directions[:, leaving], factors[step])
+        swaps.append((leaving, entering))
+    inverse -= factors.T @ rows
+    return swaps
 
 
 def _best_patterns(

@@ -108,5 +108,5 @@ def _matching_rules(identifiers: Column) -> Column:
     nothing = F.slice(rules, 1, 0)
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     start = F.struct(sequence.alias("rest"), nothing.alias("found"))
-    found = F.aggregate(rules, start, apply)["found"]
+    found = F.sort_array(F.aggregate(rules, start, apply)["found"])
     return F.when(F.size(identifiers) > 0, found).otherwise(nothing)

@@ -13,6 +13,9 @@ from adweir.llm.arrays import PADDING, bounds_of, number_distinct, ranges, span_
 # This byte never occurs in UTF-8, so no piece reaches across it.
 _SEPARATOR = 0xFF
 
+# Few enough that the arrays of one sampling step stay in the CPU's cache.
+_UNITS_AT_ONCE = 1 << 14
+
 
 class Vocabulary:
     """The pieces of a model with byte fallback, each with a ``spelling`` and a log probability.
@@ -25,7 +28,7 @@ class Vocabulary:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.none = len(processor)
         self.prefix = b" " if processor.normalize("a").startswith("▁") else b""
-        self.byte_pieces = np.array([processor[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        self.byte_pieces = np.array([processor[f"<0x{byte:02X}>"] for byte in range(256)])
         if not processor.is_byte(int(self.byte_pieces[0])):
             raise ValueError("The model has no byte fallback, so it cannot spell every text")
         special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
@@ -45,7 +48,7 @@ class Vocabulary:
         self.scores[self.byte_pieces] = self.scores[ordinary].min()
 
         # The pieces that match at one place form a chain from the longest to the shortest.
-        self.shorter = np.full(self.none + 1, self.none, np.int32)
+        self.shorter = np.full(self.none + 1, self.none)
         for text, n in ids.items():
             prefixes = (ids.get(text[:size]) for size in range(len(text) - 1, 0, -1))
             fallback = self.none if len(text.decode()) == 1 else self.byte_pieces[text[0]]
@@ -58,7 +61,7 @@ class Vocabulary:
         # A trie of the spellings. State 0 is a dead end and state 1 the root.
         prefixes = sorted({text[:size] for text in ids for size in range(len(text) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes, start=1)}
-        self.piece_at = np.array([self.none, *(ids.get(p, self.none) for p in prefixes)], np.int32)
+        self.piece_at = np.array([self.none, *(ids.get(p, self.none) for p in prefixes)])
         self._edges = np.array([256 * states[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]])
 
     def transitions(self) -> np.ndarray:
@@ -123,29 +126,34 @@ class Lattice:
 
         Returns the place, id and conditional log probability of each piece, in order of place.
         """
-        vocabulary = self.vocabulary
         first_units = np.searchsorted(self._cuts, places, "right") - 1
         counts = np.searchsorted(self._cuts, self.bounds[1:]) - first_units
         units = ranges(first_units, counts)
-        shifts = self._to_node[units]
-        nodes = np.maximum(self._cuts[units], np.repeat(places, counts)) + shifts
+        starts = np.maximum(self._cuts.take(units), np.repeat(places, counts))
         chosen, chances = np.full(len(uniforms), -1, np.int32), np.empty(len(uniforms))
-        while len(nodes):
-            places = nodes - shifts
-            pieces, chances[places] = self._draw(nodes, uniforms.take(places))
-            chosen[places] = pieces
-            nodes = nodes + vocabulary.lengths.take(pieces)
-            unfinished = np.flatnonzero(self._longest.take(nodes) != vocabulary.none)
-            nodes, shifts = nodes.take(unfinished), shifts.take(unfinished)
+        for first in range(0, len(units), _UNITS_AT_ONCE):
+            some = slice(first, first + _UNITS_AT_ONCE)
+            places = starts[some]
+            nodes = places + self._to_node.take(units[some])
+            longest = self._longest.take(nodes)
+            while len(nodes):
+                pieces, chances[places] = self._draw(nodes, longest, uniforms.take(places))
+                chosen[places] = pieces
+                lengths = self.vocabulary.lengths.take(pieces)
+                nodes, places = nodes + lengths, places + lengths
+                longest = self._longest.take(nodes)
+                going_on = np.flatnonzero(longest != self.vocabulary.none)
+                nodes, places, longest = (x.take(going_on) for x in (nodes, places, longest))
         places = np.flatnonzero(chosen >= 0)
         return places, chosen.take(places), chances.take(places)
 
     def _through(self, nodes: np.ndarray, pieces: np.ndarray, rest: np.ndarray) -> np.ndarray:
         return self._scores.take(pieces) + rest.take(nodes + self.vocabulary.lengths.take(pieces))
 
-    def _draw(self, nodes: np.ndarray, uniforms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Go down each node's chain of pieces until their probabilities add up to its uniform."""
-        pieces = self._longest.take(nodes)
+    def _draw(
+        self, nodes: np.ndarray, pieces: np.ndarray, uniforms: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Go down from each node's longest piece until the probabilities add up to its uniform."""
         chances = self._through(nodes, pieces, self._rest) - self._rest.take(nodes)
         left, moving = uniforms - np.exp(chances), np.arange(len(nodes))
         while len(short := np.flatnonzero(left > 0)):

@@ -33,7 +33,7 @@ BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 
 
 def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three different SentencePiece encodings of every document, for subword regularisation."""
+    """Two different SentencePiece encodings of every document, for subword regularisation."""
     vocabulary = Vocabulary(_tokenizer_file(PIECE_MODEL).read_bytes())
     return sample_segmentations(_spread_texts(spark, sf_dir), vocabulary)
 

@@ -32,11 +32,14 @@ _SAMPLE_SCHEMA = (
     "round_trips boolean"
 )
 
+# Gumbel noise in double precision cannot make up for a log probability that is this much lower.
+_NOISE_RANGE = 90
+
 
 def sample_segmentations(
     documents: DataFrame,
     vocabulary: Vocabulary,
-    samples: int = 3,
+    samples: int = 2,
     alpha: float = 0.5,
     seed: int = 0,
     key_column: str = "doc_id",
@@ -122,12 +125,14 @@ class _Search:
         after = current.log_probability + np.cumsum(chances)
         self.results.append((path, after[-1] if len(after) else current.log_probability))
 
-        forks = np.flatnonzero(chances < 0)
+        if not len(forks := np.flatnonzero(chances < 0)):
+            return
+        wanted = min(self._samples + 1 - len(self.results), len(forks))
+        forks = forks[: forks.searchsorted(np.sum(after > after[forks[wanted - 1]] - _NOISE_RANGE))]
         chances = chances.take(forks)
         before = after.take(forks) - chances
         waits = self._random.standard_exponential(len(forks))
         costs = np.log(waits / -np.expm1(chances)) - before
-        wanted = min(self._samples + 1 - len(self.results), len(forks))
         for best in np.argpartition(costs, wanted - 1)[:wanted]:
             step, cost = forks[best], np.logaddexp(current.cost, costs[best])
             prefix = path[: len(current.prefix) + step]
