@@ -11,8 +11,12 @@ import tiktoken
 
 from adweir.llm.arrays import PADDING, bounds_of, number_distinct, ranges, span_hashes
 
-# How the byte-level pre-tokenizer splits text. Merges never cross these splits.
-_SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# How the byte-level pre-tokenizer splits text. Merges never cross these splits. A run of white space
+# is matched in stretches, because a million characters in one would overflow the matcher's stack.
+_SPLIT_PATTERN = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+    r"|\s++$|(?>\s{1,1000}(?=\s))+|\s"
+)
 
 # The bytes that such vocabularies write as themselves. The others count up from code point 256.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
