@@ -29,6 +29,6 @@ def row_hash(columns: Sequence[str], purpose: str) -> Column:
     return F.expr(f"xxhash64('{purpose}', {parts})")
 
 
-def row_digest() -> Column:
-    """128 bits that stand for the 46 values of a row, so rows can be compared without moving."""
-    return F.struct(*[row_hash(COLUMNS, half).alias(half) for half in ("high", "low")])
+def row_digest(columns: Sequence[str] = COLUMNS) -> Column:
+    """128 bits that stand for the values of a row, so rows can be compared without moving."""
+    return F.struct(*[row_hash(columns, half).alias(half) for half in ("high", "low")])

@@ -12,13 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweir.functions.clock import wall_clock
 from adweir.functions.filenames import base_name
 from adweir.jobs.intake import Intake, LoadOptions, stage_intake, stage_validation
 from adweir.jobs.upsert import stage_merge
 from adweir.operators import reports
 from adweir.operators.conform import ACCEPTED
-from adweir.operators.ledger import first_of_each_name, ledger_entries, unrecorded
+from adweir.operators.ledger import files_named, first_of_each_name, ledger_entries, unrecorded
 from adweir.schema import COLUMNS
 from adweir.sources.bucket import open_landing
 from adweir.sources.scratch import cached
@@ -81,15 +80,13 @@ def stage_load(
     names = (first_of_each_name(names) if in_upload_order else names).select("object_name")
     # Names are settled apart from contents, which then never meet the ledger in a shuffle.
     with cached(names):
-        if names.count() == 0:
-            return LoadResult(Intake(), 0, draft.read(IMPRESSIONS).count(), ledger.count())
-        staged, intake = stage_intake(draft, files.join(names, "object_name", "left_semi"), options)
+        if names.isEmpty():
+            return LoadResult(Intake(), 0, draft.count(IMPRESSIONS), ledger.count())
+        staged, intake = stage_intake(draft, files_named(files, names), options)
 
     run_time = options.run_time or datetime.now()
-    accepted = staged.read(ACCEPTED).select(
-        *COLUMNS,
-        (F.col("uploaded_at") if in_upload_order else wall_clock(run_time)).alias("received_at"),
-    )
+    arrival = [F.col("uploaded_at").alias("received_at")] if in_upload_order else []
+    accepted = staged.read(ACCEPTED).select(*COLUMNS, *draft.added_columns, *arrival)
     merged = stage_merge(draft, accepted, batch_wins_ties=not in_upload_order)
     taken = staged.read(FILE).select(base_name("source_file").alias("filename"))
     draft.append(LEDGER, ledger_entries(taken, ledger, run_time))
@@ -112,4 +109,4 @@ def backfill(store: Store, records: DataFrame) -> None:
     """Merge archived text records into the table again, whatever the ledger says."""
     with store.transaction() as draft:
         accepted = stage_validation(draft, records).read(ACCEPTED)
-        stage_merge(draft, accepted.select(COLUMNS))
+        stage_merge(draft, accepted.select(*COLUMNS, *draft.added_columns))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from adweir.jobs import summaries
+from adweir.jobs.upsert import gather_small_files
 from adweir.operators.duplicates import key_violations
 from adweir.operators.ordering import newest_first
 from adweir.sources import parquet
@@ -53,7 +54,7 @@ def replace_impressions(store: Store, rows: DataFrame) -> KeyCheck:
     The key is checked on the staged copy, which is exactly what readers would get.
     """
     with store.transaction() as draft:
-        draft.replace_days(IMPRESSIONS, rows)
+        draft.replace_days(IMPRESSIONS, rows.drop("received_at"))
         check = KeyCheck(**key_violations(draft.read(IMPRESSIONS)).first().asDict())
         if check.null_key_rows or check.repeated_keys:
             raise KeyViolation(check)
@@ -62,9 +63,12 @@ def replace_impressions(store: Store, rows: DataFrame) -> KeyCheck:
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that has gathered many small files into one folder of even ones."""
+    """Rewrite a table that has gathered many small files into fewer, even ones."""
     with store.transaction() as draft:
-        draft.compact(table, beyond=0)
+        if table == IMPRESSIONS:
+            gather_small_files(draft, beyond=0)
+        else:
+            draft.compact(table, beyond=0)
 
 
 def export_newest_first(impressions: DataFrame, path: str) -> DataFrame:

@@ -1,31 +1,37 @@
 """Merging typed batches into the stored impression table.
 
-The table lies in one folder per day. A merge reads the keys and times of the whole history, but
-reads and rewrites full rows only on the days that the batch affects.
+A key has no date in it, so a merge looks through the keys and times of the whole history. It then
+rewrites only the files that hold a replaced row, and adds new keys as further parts of their days.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweir.functions.clock import day_label, event_day
+from adweir.functions.clock import day_label, event_day, event_hour, hour_number
 from adweir.functions.keys import has_key
 from adweir.jobs import summaries
 from adweir.operators import merge
 from adweir.operators.columns import align_to
 from adweir.operators.joins import broadcast_size, may_broadcast
+from adweir.schema import KEY
+from adweir.sources import folders, parquet
 from adweir.sources.scratch import materialized
-from adweir.sources.store import Draft, Store
+from adweir.sources.store import Draft, Store, gathered_by_day
 from adweir.sources.tables import IMPRESSIONS, KEYLESS_RECORDS
 
 logger = logging.getLogger(__name__)
 
+_SMALL_FILE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -44,20 +50,29 @@ def upsert(store: Store, batch: DataFrame) -> MergeResult:
 
 
 def stage_merge(draft: Draft, batch: DataFrame, batch_wins_ties: bool = True) -> MergeResult:
-    """Merge a batch into a draft's impression table, creating the table if it is missing."""
+    """Merge a batch into a draft's impression table, creating the table if it is missing.
+
+    Without ``batch_wins_ties``, ties go to the later ``received_at``, which the table then keeps.
+    An empty or adopted table is written whole, in one folder per day.
+    """
     draft.create(IMPRESSIONS)
-    batch = align_to(batch, IMPRESSIONS.schema)
+    batch = align_to(batch, draft.schema(IMPRESSIONS))
     figures = batch.agg(F.count("*"), F.count_if(~has_key()), broadcast_size("keypart"))
     batch_rows, keyless_rows, key_bytes = figures.first()
-    history = draft.read(IMPRESSIONS)
-    rows_before = table_rows = history.count()
+    rows_before = table_rows = draft.count(IMPRESSIONS)
     if keyless_rows:
         draft.append(KEYLESS_RECORDS, batch.where(~has_key()).hint("rebalance"))
     if batch_rows > keyless_rows:
         is_small = batch_rows < rows_before and may_broadcast(draft.spark, key_bytes)
-        combine = merge.merge_small_batch if is_small else merge.merge_latest
-        _rewrite(draft, history, batch, partial(combine, batch_wins_ties=batch_wins_ties))
-        table_rows = draft.read(IMPRESSIONS).count()
+        if rows_before and draft.is_by_day(IMPRESSIONS):
+            table_rows += _merge_into_files(draft, batch, is_small, batch_wins_ties)
+        else:
+            combine = merge.merge_small_batch if is_small else merge.merge_latest
+            merged = combine(draft.read(IMPRESSIONS), batch, batch_wins_ties)
+            draft.replace_days(IMPRESSIONS, _as_stored(merged, batch_wins_ties))
+            summaries.recount(draft)
+            table_rows = draft.count(IMPRESSIONS)
+        draft.row_counts[IMPRESSIONS.name] = table_rows
     duplicates_dropped = batch_rows - keyless_rows + rows_before - table_rows
     result = MergeResult(batch_rows, keyless_rows, duplicates_dropped, table_rows)
     logger.info("Merged into %s: %s", draft.store.root, result)
@@ -79,8 +94,8 @@ def upsert_changes_only(store: Store, batch: DataFrame) -> DataFrame:
     rewritten. That suits batches that are mostly redeliveries.
     """
     lay_out_by_day(store)
-    batch = align_to(batch, IMPRESSIONS.schema)
     with store.transaction() as draft:
+        batch = align_to(batch, draft.schema(IMPRESSIONS))
         before = draft.read(IMPRESSIONS)
         verdicts = merge.classify_batch(before, batch)
         changes = verdicts.where(F.col("action").isin(merge.INSERT, merge.UPDATE))
@@ -96,26 +111,77 @@ def upsert_changes_only(store: Store, batch: DataFrame) -> DataFrame:
         return materialized(figures, "day-changes")
 
 
-def _rewrite(
-    draft: Draft,
-    history: DataFrame,
-    batch: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace the days that the batch changes. An empty or adopted table is written whole."""
-    has_days = bool(draft.parts(IMPRESSIONS)) and draft.is_by_day(IMPRESSIONS)
-    hours = []
-    if has_days or summaries.stored_in(draft):
-        # One row per hour, so the calendar bounds what is collected.
-        hours = merge.merge_footprint(history, batch).collect()
-    changed_days = {hour.day for hour in hours if hour.changes}
-    if not has_days:
-        draft.replace_days(IMPRESSIONS, combine(history, batch))
-    elif changed_days:
-        contested_days = {hour.day for hour in hours if hour.is_contested}
-        merged = combine(draft.read(IMPRESSIONS, changed_days | contested_days), batch)
-        draft.replace_days(IMPRESSIONS, merged.where(day_label().isin(changed_days)), changed_days)
-    summaries.refresh_hours(draft, changed_days, {hour.hour for hour in hours if hour.changes})
+def replay_backlog(store: Store, backlog: DataFrame) -> DataFrame:
+    """Merge several days of deliveries, and give the figures that a merge per day would have had.
+
+    Later arrivals win ties, so one merge of the whole backlog publishes the same table as one
+    merge per day would.
+    """
+    with store.transaction() as draft:
+        figures = merge.daily_merge_figures(draft.read(IMPRESSIONS), backlog)
+        figures = materialized(figures, "daily-figures")
+        stage_merge(draft, backlog)
+    return figures
+
+
+def gather_small_files(draft: Draft, beyond: int = 16) -> None:
+    """Combine the small files of each day that merges have left with more than ``beyond``."""
+    parts = Counter(part.day for part in draft.parts(IMPRESSIONS) if part.day)
+    if not (days := {day for day, count in parts.items() if count > beyond}):
+        return
+    small = draft.read(IMPRESSIONS, days).where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+    by_day = small.groupBy(day_label()).agg(F.collect_set(stored_file()).alias("files"))
+    crowded = by_day.where(F.size("files") > max(beyond, 1)).collect()
+    files, rows = read_files(draft, (file for day in crowded for file in day.files))
+    if files:
+        draft.replace_files(IMPRESSIONS, files, gathered_by_day(rows))
+
+
+def stored_file() -> Column:
+    """The address of the ``file`` that a row of the table was read from."""
+    return F.col("_metadata.file_path").alias("file")
+
+
+def day_and_hour_number(time: str) -> list[Column]:
+    """The ``day`` and ``hour`` of a time, as stored reports are refreshed by them."""
+    hour = hour_number(event_day(time), event_hour(time))
+    return [day_label(time).alias("day"), hour.alias("hour")]
+
+
+def read_files(draft: Draft, addresses: Iterable[str | None]) -> tuple[list[str], DataFrame]:
+    """The paths and the rows of the table's files that ``stored_file`` has named."""
+    paths = [folders.qualified(draft.spark, unquote(file)) for file in set(addresses) - {None}]
+    return paths, parquet.read(draft.spark, paths, draft.schema(IMPRESSIONS))
+
+
+def _merge_into_files(draft: Draft, batch: DataFrame, is_small: bool, batch_wins_ties: bool) -> int:
+    """Replace the files that lose a row, and return the number of new keys."""
+    keys = merge.latest_times(batch)
+    history = draft.read(IMPRESSIONS).select(*KEY, F.col("time").alias("stored_time"), stored_file())
+    contested = draft.stage(history.join(F.broadcast(keys) if is_small else keys, KEY), "contested")
+    is_stale = merge.is_later("stored_time", "time")
+    fresh = batch.join(contested.where(is_stale), KEY, "left_anti")
+
+    # One row per file and hour, so the layout and the calendar bound what is collected.
+    leaving = contested.where(~is_stale).select("file", *day_and_hour_number("stored_time"))
+    coming = merge.latest_times(fresh).select(F.lit(None), *day_and_hour_number("time"))
+    changes = leaving.union(coming).groupBy("file", "day", "hour").count().collect()
+    if not changes:
+        return 0
+
+    files, rows = read_files(draft, (change.file for change in changes))
+    rivals, others = merge.split_by_keys(rows, fresh) if is_small else (rows, rows.limit(0))
+    winners = _as_stored(merge.merge_latest(rivals, fresh, batch_wins_ties), batch_wins_ties)
+    written = gathered_by_day(winners).unionByName(others.withColumn("day", day_label()))
+    draft.replace_files(IMPRESSIONS, files, written.select(*rows.columns, "day"))
+    gather_small_files(draft)
+    summaries.refresh_hours(draft, {row.day for row in changes}, {row.hour for row in changes})
+    return sum(-change["count"] if change.file else change["count"] for change in changes)
+
+
+def _as_stored(merged: DataFrame, batch_wins_ties: bool) -> DataFrame:
+    """Forget the arrival of rows that no stream brought, so that any streamed row counts as later."""
+    return merged.withColumn("received_at", F.when(F.lit(not batch_wins_ties), F.col("received_at")))
 
 
 def _count_by_day(**days: DataFrame) -> DataFrame:

@@ -6,30 +6,33 @@ columns that are not log fields pass through untouched.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from adweir.functions import parsing
 from adweir.operators.columns import lowercase_columns
 from adweir.schema import (
     BIGINT,
     BOOLEAN,
-    COLUMN_TYPES,
     COLUMNS,
+    DECLARED_TYPES,
     DOUBLE,
+    DROPPED_FIELDS,
     INT,
     KEY,
-    MAX_LENGTHS,
     RAW_FIELDS,
     TEXT,
     TIMESTAMP,
+    max_lengths,
+    stored_types,
 )
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
-_NUMBERS = [name for name, kind in COLUMN_TYPES.items() if kind in (INT, BIGINT, DOUBLE)]
-
 
 def _text(name: str) -> str:
     return f"_text_{name}"
@@ -48,13 +51,17 @@ def _unfused(expression: str) -> str:
     return f"transform(array({expression}), same -> same)[0]"
 
 
-# For each rule, in alphabetical order, the test by which a column breaks it.
-_RULES = {
-    "bad_number": {name: _unreadable(name) for name in _NUMBERS},
-    "bad_time": {"time": _unfused(_unreadable("time"))},
-    "null_key": {name: f"`{name}` IS NULL" for name in KEY},
-    "too_long": {name: f"length({_text(name)}) > {limit}" for name, limit in MAX_LENGTHS.items()},
-}
+def _rules(declared: Mapping[str, DataType]) -> dict[str, dict[str, str]]:
+    """For each rule, in alphabetical order, the test by which a column breaks it."""
+    numbers = [name for name, kind in declared.items() if kind in (INT, BIGINT, DOUBLE)]
+    times = [name for name, kind in declared.items() if kind == TIMESTAMP]
+    limits = max_lengths(declared)
+    return {
+        "bad_number": {name: _unreadable(name) for name in numbers},
+        "bad_time": {name: _unfused(_unreadable(name)) for name in times},
+        "null_key": {name: f"`{name}` IS NULL" for name in KEY},
+        "too_long": {name: f"length({_text(name)}) > {limit}" for name, limit in limits.items()},
+    }
 
 
 def conform(records: DataFrame, strict_flags: bool = False) -> DataFrame:
@@ -62,25 +69,30 @@ def conform(records: DataFrame, strict_flags: bool = False) -> DataFrame:
 
     Fields are matched by name in any case. Missing and malformed values become null.
     """
-    typed, carried = _with_typed_columns(records, strict_flags)
+    typed, carried = _with_typed_columns(records, strict_flags, DECLARED_TYPES)
     return typed.select(*carried, *COLUMNS)
 
 
-def validate(records: DataFrame, strict_flags: bool = False) -> DataFrame:
+def validate(
+    records: DataFrame,
+    strict_flags: bool = False,
+    declared: Mapping[str, DataType] = DECLARED_TYPES,
+) -> DataFrame:
     """Conform records and say what is wrong with each.
 
     Adds ``reasons`` and ``bad_columns``, comma-separated and empty for a valid record, and
     ``original``, the text of an invalid record by field name.
     """
-    typed, carried = _with_typed_columns(records, strict_flags)
-    by_rule = {rule: list(tests.values()) for rule, tests in _RULES.items()}
+    typed, carried = _with_typed_columns(records, strict_flags, declared)
+    rules = _rules(declared)
+    by_rule = {rule: list(tests.values()) for rule, tests in rules.items()}
     by_column = {
-        name: [tests[name] for tests in _RULES.values() if name in tests]
-        for name in sorted({name for tests in _RULES.values() for name in tests})
+        name: [tests[name] for tests in rules.values() if name in tests]
+        for name in sorted({name for tests in rules.values() for name in tests})
     }
-    original = ", ".join(f"'{name}', {_text(name)}" for name in RAW_FIELDS)
+    original = ", ".join(f"'{name}', {_text(name)}" for name in [*declared, *DROPPED_FIELDS])
     return typed.selectExpr("*", f"{_failing(by_rule)} AS reasons").selectExpr(
-        *[f"`{name}`" for name in carried + COLUMNS],
+        *[f"`{name}`" for name in [*carried, *declared]],
         "reasons",
         f"if(reasons = '', '', {_failing(by_column)}) AS bad_columns",
         f"if(reasons = '', NULL, map({original})) AS original",
@@ -103,21 +115,24 @@ def original_records(quarantine: DataFrame) -> DataFrame:
     return quarantine.selectExpr("source_file", "row_no", *fields)
 
 
-def _with_typed_columns(records: DataFrame, strict_flags: bool) -> tuple[DataFrame, list[str]]:
+def _with_typed_columns(
+    records: DataFrame, strict_flags: bool, declared: Mapping[str, DataType]
+) -> tuple[DataFrame, list[str]]:
     records = lowercase_columns(records)
-    present = records.columns
-    carried = [name for name in present if name not in RAW_FIELDS]
-    fields = {name: f"`{name}`" if name in present else "NULL" for name in RAW_FIELDS}
+    present, known = records.columns, [*declared, *DROPPED_FIELDS]
+    carried = [name for name in present if name not in known]
+    fields = {name: f"`{name}`" if name in present else "NULL" for name in known}
     texts = records.selectExpr(
         *[f"`{name}`" for name in carried],
         *[f"cast({field} AS string) AS {_text(name)}" for name, field in fields.items()],
     )
-    typed = [f"{_typed(name, strict_flags)} AS `{name}`" for name in COLUMNS]
+    types = stored_types(declared)
+    typed = [f"{_typed(name, kind, strict_flags)} AS `{name}`" for name, kind in types.items()]
     return texts.selectExpr("*", *typed), carried
 
 
-def _typed(name: str, strict_flags: bool) -> str:
-    text, kind = _text(name), COLUMN_TYPES[name]
+def _typed(name: str, kind: DataType, strict_flags: bool) -> str:
+    text = _text(name)
     if kind == TEXT:
         return f"if({text} = '', NULL, {text})"
     if kind == TIMESTAMP:

@@ -12,6 +12,7 @@ from adweir.functions.keys import has_key, row_digest
 from adweir.operators.joins import join_group_summary
 from adweir.operators.merge import merge_latest, union_history
 from adweir.schema import KEY, REVENUE, VALUE_COLUMNS
+from adweir.sources.scratch import materialized
 
 # Column sets that could serve as the key of an impression.
 CANDIDATE_KEYS = [
@@ -70,15 +71,16 @@ def repeated_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def conflicts_by_column(rows: DataFrame) -> DataFrame:
     """For each column outside the key, the number of keys whose rows disagree in it.
 
-    Least and greatest values tell as much as distinct counts would, and combine map-side, so one
-    shuffle serves all columns. Which columns are null is kept as the bits of one number.
+    Only keys that repeat are looked at. Least and greatest values tell as much as distinct counts
+    would, and combine map-side. Which columns are null is kept as the bits of one number.
     """
     differs = ", ".join(f"min(`{name}`) <> max(`{name}`)" for name in VALUE_COLUMNS)
     null_bits = " | ".join(
         f"if(isnull(`{name}`), {1 << index}L, 0L)" for index, name in enumerate(VALUE_COLUMNS)
     )
+    repeated = rows.where(has_key()).groupBy(*KEY).count().where("count > 1")
     verdicts = (
-        rows.where(has_key())
+        rows.join(materialized(repeated.select(KEY), "repeated-keys"), KEY, "left_semi")
         .withColumn("nulls", F.expr(null_bits))
         .groupBy(*reversed(KEY))
         .agg(

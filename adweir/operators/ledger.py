@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.clock import wall_clock
 from adweir.functions.filenames import base_name, file_format
-from adweir.operators.joins import join_group_summary
+from adweir.operators.joins import broadcast_size, join_group_summary, may_broadcast, screened
 from adweir.operators.ordering import with_position
 from adweir.sources.scratch import materialized
 
@@ -36,6 +36,18 @@ def recorded(files: DataFrame, ledger: DataFrame, name: str = "object_name") ->
     return _with_filename(files, name).join(ledger.select("filename"), "filename", "left_semi")
 
 
+def files_named(files: DataFrame, names: DataFrame) -> DataFrame:
+    """The files whose ``object_name`` is among ``names``, without shuffling the others' contents.
+
+    The names are measured. If they are too many to broadcast, a screen goes before the exact join.
+    """
+    names = names.select("object_name")
+    if may_broadcast(files.sparkSession, names.agg(broadcast_size("object_name")).first()[0]):
+        return files.join(F.broadcast(names), "object_name", "left_semi")
+    likely = screened(files, "object_name", names, "_is_likely").where("_is_likely")
+    return likely.drop("_is_likely").join(names, "object_name")
+
+
 def first_of_each_name(files: DataFrame) -> DataFrame:
     """Of the objects that share a ``filename``, keep the one that was uploaded first."""
     namesakes = Window.partitionBy("filename").orderBy("uploaded_at", "object_name")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweir.functions.clock import day_label, event_day, event_hour, hour_number
+from adweir.functions.clock import event_day
 from adweir.functions.keys import has_key, row_digest
-from adweir.schema import KEY, REVENUE, VALUE_COLUMNS
+from adweir.schema import COLUMNS, KEY, REVENUE, VALUE_COLUMNS
 
 INSERT, STALE, UNCHANGED, UPDATE = "insert", "stale", "unchanged", "update"
 
@@ -21,7 +21,8 @@ def keep_latest(rows: DataFrame, prefer: str | None = None) -> DataFrame:
     """
     ties = [name for name in (prefer, "received_at") if name in rows.columns]
     order = [f"`{name}` DESC NULLS LAST" for name in ["time", *ties]]
-    order += [f"`{name}` ASC NULLS LAST" for name in VALUE_COLUMNS if name != "time"]
+    added = [name for name in rows.columns if name not in (*COLUMNS, *ties, "is_new")]
+    order += [f"`{name}` ASC NULLS LAST" for name in VALUE_COLUMNS + added if name != "time"]
     # With the most selective part of the key first, the sort rarely has to look further.
     window = f"PARTITION BY {', '.join(reversed(KEY))} ORDER BY {', '.join(order)}"
     ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank")
@@ -52,9 +53,15 @@ def merge_small_batch(
 
     The batch's keys are broadcast, so the caller must have measured that they are few.
     """
-    keys = F.broadcast(batch.where(has_key()).select(KEY).distinct())
-    contested = merge_latest(stored.join(keys, KEY, "left_semi"), batch, batch_wins_ties)
-    return contested.unionByName(stored.join(keys, KEY, "left_anti"), allowMissingColumns=True)
+    contested, others = split_by_keys(stored, batch)
+    merged = merge_latest(contested, batch, batch_wins_ties)
+    return merged.unionByName(others, allowMissingColumns=True)
+
+
+def split_by_keys(stored: DataFrame, small_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that have a key of a batch of measured size, and the others."""
+    keys = F.broadcast(small_batch.where(has_key()).select(KEY).distinct())
+    return stored.join(keys, KEY, "left_semi"), stored.join(keys, KEY, "left_anti")
 
 
 def is_later(time: str, other: str) -> Column:
@@ -62,25 +69,9 @@ def is_later(time: str, other: str) -> Column:
     return F.coalesce(F.col(time) > F.col(other), F.col(time).isNotNull())
 
 
-def merge_footprint(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Find the hours that a merge involves, reading only keys and times.
-
-    A key has no date in it, so its stored row may lie on any day. One row per hour: ``changes``
-    if it gains or loses a row, and ``is_contested`` if it holds a stored row of a batch key.
-    """
-    keys = batch.where(has_key()).groupBy(*KEY).agg(F.max("time").alias("time"))
-    matched = stored.select(*KEY, F.col("time").alias("stored_time")).join(keys, KEY)
-    is_stale = is_later("stored_time", "time").cast("int")
-    # Each key changes the hour of its latest record. A stale key takes that back, and any other
-    # stored key changes the hour of its old row too.
-    corrections = matched.withColumn("is_stale", is_stale).selectExpr(
-        "stack(2, time, -is_stale, false, stored_time, 1 - is_stale, true)"
-    )
-    effects = keys.selectExpr("time", "1 AS changes", "false AS is_contested").union(corrections)
-    hour = hour_number(event_day(), event_hour())
-    return effects.groupBy(day_label().alias("day"), hour.alias("hour")).agg(
-        (F.sum("changes") > 0).alias("changes"), F.bool_or("is_contested").alias("is_contested")
-    )
+def latest_times(batch: DataFrame) -> DataFrame:
+    """Each complete key of a batch with its greatest ``time``."""
+    return batch.where(has_key()).groupBy(*KEY).agg(F.max("time").alias("time"))
 
 
 def classify_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -88,16 +79,17 @@ def classify_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     Stored rows are compared by digest, so the history is shuffled without its values.
     """
+    digest = row_digest([name for name in stored.columns if name != "received_at"])
     previous = stored.select(
         *KEY,
         F.col("time").alias("stored_time"),
         F.col(REVENUE).alias("stored_revenue"),
-        row_digest().alias("stored_digest"),
+        digest.alias("stored_digest"),
     )
     action = (
         F.when(F.isnull("stored_digest"), INSERT)
         .when(is_later("stored_time", "time"), STALE)
-        .when(F.col("stored_digest") == row_digest(), UNCHANGED)
+        .when(F.col("stored_digest") == digest, UNCHANGED)
         .otherwise(UPDATE)
     )
     paired = keep_latest(batch.where(has_key())).join(previous, KEY, "left")

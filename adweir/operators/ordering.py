@@ -26,11 +26,12 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = [_MOST_RANGES] if partitions > _MOST_RANGES else []
-    ranges = checkpointed(
-        rows.repartitionByRange(*limit, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_serial", F.monotonically_increasing_id())
-    )
+    return as_they_come(rows.repartitionByRange(*limit, *order).sortWithinPartitions(*order))
+
+
+def as_they_come(rows: DataFrame) -> DataFrame:
+    """Put a ``position``, counted from 1, in front of rows that are in order already."""
+    ranges = checkpointed(rows.withColumn("_serial", F.monotonically_increasing_id()))
     range_number = F.shiftright("_serial", _PLACE_BITS).cast("int")
     sizes = dict(ranges.groupBy(range_number).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)

@@ -16,6 +16,10 @@ _STANDARD_QUOTING = {
 }
 _QUOTED_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
 _BARE_SEMICOLON = re.compile(f"({_QUOTED_OR_COMMENT})|;", re.DOTALL)
+_TOKEN = re.compile(rf"{_QUOTED_OR_COMMENT}|\.?\w+|\S", re.DOTALL)
+
+# What may follow the last sort key of a query or of a window.
+_AFTER_ORDER = {")", "LIMIT", "OFFSET", "ROWS", "RANGE", "WINDOW"}
 
 
 def run_report(
@@ -27,12 +31,14 @@ def run_report(
     """Run one query against ``tables`` and, if given ``labels``, rename its columns by position.
 
     The tables are offered as common table expressions. That leaves the session's views alone and
-    makes any statement other than a query a syntax error.
+    makes any statement other than a query a syntax error. Unless the query says otherwise, nulls
+    sort after all other values, as they do in PostgreSQL.
     """
     offered = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = _BARE_SEMICOLON.sub(r"\1", query).replace("{", "{{").replace("}", "}}")
+    body = _with_nulls_greatest("(" + _BARE_SEMICOLON.sub(r"\1", query) + "\n)")
+    body = body.replace("{", "{{").replace("}", "}}")
     with temporary_settings(spark, _STANDARD_QUOTING):
-        report = spark.sql(f"WITH {offered} ({body}\n)", **tables)
+        report = spark.sql(f"WITH {offered} {body}", **tables)
     return report if labels is None else label_columns(report, labels)
 
 
@@ -41,3 +47,32 @@ def label_columns(report: DataFrame, labels: Sequence[str]) -> DataFrame:
     if len(labels) != len(report.columns):
         raise ValueError(f"{len(labels)} labels do not fit the columns {report.columns}")
     return report.toDF(*labels)
+
+
+def _with_nulls_greatest(query: str) -> str:
+    """Add NULLS LAST, or FIRST if descending, to each sort key without. Spark has no such setting."""
+    # For each open parenthesis, the words of the sort key being read there, or None.
+    keys: list[list[str] | None] = [None]
+    previous = ""
+
+    def rewrite(token: re.Match) -> str:
+        nonlocal previous
+        word, key, clause = token[0].upper(), keys[-1], ""
+        if word.startswith(("--", "/*")):
+            return token[0]
+        if key and key[-1] not in "+-*/%|=<>" and (word == "," or word in _AFTER_ORDER):
+            if key[-2:-1] != ["NULLS"]:
+                clause = " NULLS FIRST " if key[-1] == "DESC" else " NULLS LAST "
+            keys[-1] = [] if word == "," else None
+        elif key is not None:
+            key.append(word)
+        elif (previous, word) == ("ORDER", "BY"):
+            keys[-1] = []
+        if word == "(":
+            keys.append(None)
+        elif word == ")" and len(keys) > 1:
+            keys.pop()
+        previous = word
+        return clause + token[0]
+
+    return _TOKEN.sub(rewrite, query)

@@ -7,11 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, VarcharType
 
 from adweir.functions.clock import wall_clock
 from adweir.jobs import load
 from adweir.jobs.intake import BatchRefused, LoadOptions
 from adweir.jobs.load import Locations, run_load, stage_load
+from adweir.jobs.revisions import add_column
 from adweir.jobs.upsert import lay_out_by_day
 from adweir.operators.ledger import unrecorded
 from adweir.operators.reports import as_one_table
@@ -71,6 +73,19 @@ def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return impressions(store)
 
 
+def widen_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "consentstate",
+    kind: DataType = VarcharType(255),
+) -> DataFrame:
+    """Add a column that the logs have gained, and load the files that were refused for it."""
+    data = Dataset(spark, data_dir)
+    store = data.scratch_store()
+    add_column(store, name, kind, data.landing())
+    return impressions(store)
+
+
 def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new files only if all are faultless, and say how that went."""
     data = Dataset(spark, data_dir)
@@ -131,8 +146,9 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a recovery drill and show what readers see after each of its three attempts.
 
     The first load is abandoned before it publishes and the second before it tidies up. The third
-    runs to the end and clears the abandoned staging and the replaced days. Each opens the store
-    anew and knows only what is stored there.
+    runs to the end. Each opens the store anew and decides what to load from what is stored there.
+    The third also removes the abandoned staging and the replaced files, but only because this one
+    process wrote them. After a real restart they stay, unread, and ``Store.obsolete`` lists them.
     """
     data = Dataset(spark, data_dir)
     root = data.scratch_store(with_ledger=True).root

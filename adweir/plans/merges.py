@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweir.jobs import revisions
 from adweir.jobs.summaries import keep_hourly_totals
-from adweir.jobs.upsert import upsert, upsert_changes_only
+from adweir.jobs.upsert import replay_backlog, upsert, upsert_changes_only
 from adweir.operators import merge
 from adweir.sources.dataset import Dataset
 from adweir.sources.store import Store
 from adweir.sources.tables import HOURLY_TOTALS, impressions
 
+DEFAULT_BAD_DAY = datetime(2024, 3, 27)
+
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the batch to the latest record of each impression."""
@@ -33,15 +38,20 @@ def upsert_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_daily_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off a backlog and give the figures of each day's merge.
+    """Work off a backlog and give the figures of each day's merge."""
+    data = Dataset(spark, data_dir)
+    return replay_backlog(data.scratch_store(), data.read("new_impressions"))
+
 
-    Later arrivals win ties, so one merge of the whole backlog publishes the same table as one
-    merge per day would, and rewrites it once.
-    """
+def retract_deliveries(
+    spark: SparkSession, data_dir: str, bad_day: datetime = DEFAULT_BAD_DAY
+) -> DataFrame:
+    """Merge the batch, take one day's deliveries back out, and list the rows that this changes."""
     data = Dataset(spark, data_dir)
-    backlog = data.read("new_impressions")
-    upsert(data.scratch_store(), backlog)
-    return merge.daily_merge_figures(data.read("ad_data"), backlog)
+    store, batch = data.scratch_store(), data.read("new_impressions")
+    upsert(store, batch)
+    archive = batch.unionByName(data.read("ad_data"), allowMissingColumns=True)
+    return revisions.retract_deliveries(store, archive, bad_day, bad_day + timedelta(days=1))
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,15 @@ SELECT {DAY} AS day, {HOUR} AS hour, count(*) FILTER (NOT is_merged) AS count_be
        sum(estimatedbackfillrevenue) FILTER (is_merged) AS total_backfill_revenue
 FROM (SELECT *, false AS is_merged FROM ad_data UNION ALL SELECT *, true FROM ({MERGED_TABLE}))
 GROUP BY ALL"""
+
+_ROWS_NOT_WITHDRAWN = f"""FROM ({KEYED_ROWS})
+    WHERE CAST(received_at AS DATE) IS DISTINCT FROM DATE '2024-03-27'"""
+
+RETRACTED_CHANGES = f"""
+WITH earlier AS ({MERGED_TABLE}),
+later AS (SELECT {COLUMNS} FROM ({latest(_ROWS_NOT_WITHDRAWN, "received_at")}))
+SELECT {KEY}, if(later.keypart IS NULL, 'removed', 'restored') AS action,
+       earlier.time AS time_before, earlier.estimatedbackfillrevenue AS revenue_before,
+       later.time AS time_after, later.estimatedbackfillrevenue AS revenue_after
+FROM earlier LEFT JOIN later USING ({KEY})
+WHERE earlier IS DISTINCT FROM later"""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from adweir.jobs.summaries import keep_buyer_totals, keep_hourly_totals
 from adweir.operators.conform import ACCEPTED
 from adweir.sources import tables
-from adweir.sources.bucket import watch_landing
 from adweir.sources.dataset import Dataset
 from adweir.sources.store import Store
 from adweir.streaming import monitors
@@ -19,7 +18,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bucket's files as a stream of arrivals and return the impression table."""
     data = Dataset(spark, data_dir)
     store = data.scratch_store(with_ledger=True)
-    file_stream(watch_landing(spark, data.path("landing_files")), store).catch_up()
+    file_stream(data.path("landing_files"), store).catch_up()
     return tables.impressions(store)
 
 
@@ -60,9 +59,9 @@ def stream_new_advertiser_devices(spark: SparkSession, data_dir: str) -> DataFra
 def stream_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each line item's new and repeated records as they stream in."""
     data, store = Dataset(spark, data_dir), Store.in_scratch(spark)
-    records = data.stream("new_impressions")
-    monitors.duplicate_count_stream(records, data.read("ad_data"), store).catch_up()
-    return store.read(monitors.DUPLICATE_COUNTS)
+    records, history = data.stream("new_impressions"), data.stream("ad_data", whole_backlog=True)
+    monitors.duplicate_count_stream(records, history, store).catch_up()
+    return monitors.duplicate_counts(store)
 
 
 def stream_validate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of those queries in ``tables`` that open no log file, stated in DuckDB's SQL."""
 
+from adweir.plans import reports_sql
 from adweir.plans.shared_sql import COLUMNS, HAS_KEY, KEY
 
 STORED_ROWS = f"SELECT {COLUMNS} FROM ad_data"
@@ -25,3 +26,21 @@ SELECT 2, count(*), 0, 0, true, count(*), max(time) FROM keys WHERE has_key"""
 NEWEST_FIRST = f"""
 SELECT row_number() OVER (ORDER BY time DESC NULLS LAST, {KEY}) AS position, {COLUMNS}
 FROM ad_data"""
+
+NUMBERED_REPORTS = f"""
+SELECT report, row_no, day, hour, buyer, advertiser, device_category, record_count, revenue,
+       files_recorded
+FROM (
+    SELECT 'records_by_hour' AS report, row_number() OVER (ORDER BY day, hour) AS row_no, *
+    FROM ({reports_sql.RECORDS_BY_HOUR})
+    UNION ALL BY NAME
+    SELECT 'revenue_by_hour' AS report, row_number() OVER (ORDER BY day, hour) AS row_no, *
+    FROM ({reports_sql.REVENUE_BY_HOUR}) AS hours(day, hour, revenue)
+    UNION ALL BY NAME
+    SELECT 'buyer_summary' AS report, *
+    FROM ({reports_sql.BUYER_SUMMARY}) AS buyers(buyer, record_count, revenue)
+    UNION ALL BY NAME
+    SELECT 'advertiser_devices' AS report, * FROM ({reports_sql.ADVERTISER_DEVICES})
+    UNION ALL BY NAME
+    SELECT 'stored_sql_report' AS report, row_number() OVER (ORDER BY day) AS row_no, *
+    FROM ({reports_sql.DAILY_ACTIVITY}) AS days(day, record_count, revenue, files_recorded))"""

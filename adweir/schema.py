@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -85,19 +87,27 @@ REVENUE = "estimatedbackfillrevenue"
 COLUMNS = list(DECLARED_TYPES)
 VALUE_COLUMNS = [name for name in COLUMNS if name not in KEY]
 FLAGS = [name for name, kind in DECLARED_TYPES.items() if kind == BOOLEAN]
-MAX_LENGTHS = {
-    name: kind.length for name, kind in DECLARED_TYPES.items() if isinstance(kind, VarcharType)
-}
-COLUMN_TYPES = DECLARED_TYPES | dict.fromkeys(MAX_LENGTHS, TEXT)
 RAW_FIELDS = COLUMNS + DROPPED_FIELDS
 REQUIRED_FIELDS = ["time", *KEY, *FLAGS]
 
 
+def max_lengths(declared: Mapping[str, DataType]) -> dict[str, int]:
+    """The limits of those columns that have one."""
+    return {name: kind.length for name, kind in declared.items() if isinstance(kind, VarcharType)}
+
+
+def stored_types(declared: Mapping[str, DataType]) -> dict[str, DataType]:
+    """The types without their length limits, which loads check and storage does not."""
+    return {**declared, **dict.fromkeys(max_lengths(declared), TEXT)}
+
+
 def struct_of(**types: DataType) -> StructType:
     """Build a schema of nullable columns from keyword arguments."""
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+MAX_LENGTHS = max_lengths(DECLARED_TYPES)
+COLUMN_TYPES = stored_types(DECLARED_TYPES)
 IMPRESSION_SCHEMA = struct_of(**COLUMN_TYPES)
 DELIVERY_SCHEMA = struct_of(**COLUMN_TYPES, received_at=TIMESTAMP)
 RAW_SCHEMA = struct_of(source_file=TEXT, row_no=BIGINT, **dict.fromkeys(RAW_FIELDS, TEXT))

@@ -19,6 +19,11 @@ RECOMMENDED_SETTINGS = {
     # One load generates more classes than the default of 100, so each would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keyed state as large as the history belongs on disk, with only its changes saved per batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

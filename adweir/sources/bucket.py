@@ -6,12 +6,14 @@ has ruled out the recorded ones, and are never copied to a local disk.
 
 from __future__ import annotations
 
+import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ _ENTRY_SCHEMA = pa.schema(
         "is_folder": pa.bool_(),
     }
 )
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES_PER_BATCH = 10_000
 
 # Folder levels that are shared out among tasks before each task lists its subtrees in full.
 _SHARED_LEVELS = 4
@@ -45,27 +47,19 @@ def open_landing(spark: SparkSession, location: str) -> DataFrame:
     return parquet.on_all_cores(parquet.read(spark, [location], LANDING_SCHEMA), "object_name")
 
 
-def watch_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The files of ``open_landing`` as a stream of arrivals.
+def watch_landing(
+    spark: SparkSession, location: str
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream, and a function that gives the files to be looked at for each of its micro-batches.
 
-    In a bucket, Spark does not notice empty files or names that start with ``_`` or a dot.
+    Spark's file source would overlook empty files and names that start with ``_`` or a dot, and
+    would remember every path for good. So a bucket's stream only ticks, and each tick lists it.
     """
     if _is_table(location):
-        return parquet.stream(spark, location, LANDING_SCHEMA, whole_backlog=True)
-    root = folders.qualified(spark, location).rstrip("/")
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, **parquet.ANY_FILE_AGE)
-        .load(root)
-    )
-    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01')"
-    return arrivals.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_name"),
-        F.expr(in_utc).alias("uploaded_at"),
-        F.col("length").alias("size_bytes"),
-        F.lit(_address(spark, location)).alias("bucket"),
-    )
+        files = parquet.stream(spark, location, LANDING_SCHEMA, whole_backlog=True)
+        return files, lambda batch: batch
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return ticks, lambda batch: _listing(batch.sparkSession, location)
 
 
 def list_bucket(spark: SparkSession, location: str) -> DataFrame:
@@ -74,6 +68,10 @@ def list_bucket(spark: SparkSession, location: str) -> DataFrame:
     Tasks do the listing, and unlike Spark's file index it includes empty and hidden files. The
     result is saved, so that all steps of a load see the same objects.
     """
+    return materialized(_listing(spark, location), "listing")
+
+
+def _listing(spark: SparkSession, location: str) -> DataFrame:
     bucket = _address(spark, location)
     schema = from_arrow_schema(_ENTRY_SCHEMA, prefer_timestamp_ntz=True)
     entries = spark.createDataFrame([("", None, None, True)], schema)
@@ -81,8 +79,7 @@ def list_bucket(spark: SparkSession, location: str) -> DataFrame:
         entries = entries.mapInArrow(partial(_descend, bucket=bucket, recursive=False), schema)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_name")
     entries = entries.mapInArrow(partial(_descend, bucket=bucket, recursive=True), schema)
-    objects = entries.where(~F.col("is_folder")).drop("is_folder")
-    return materialized(objects, "listing").withColumn("bucket", F.lit(bucket))
+    return entries.where(~F.col("is_folder")).drop("is_folder").withColumn("bucket", F.lit(bucket))
 
 
 def _descend(
@@ -93,17 +90,30 @@ def _descend(
         entries = batch.to_pylist()
         yield batch.filter(pa.array([not entry["is_folder"] for entry in entries], pa.bool_()))
         for folder in (entry["object_name"] for entry in entries if entry["is_folder"]):
-            selector = FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
-            found = [
+            found = (
                 {
                     "object_name": info.path.removeprefix(f"{root}/"),
                     "uploaded_at": info.mtime,
                     "size_bytes": info.size,
                     "is_folder": info.type == FileType.Directory,
                 }
-                for info in filesystem.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(found, _ENTRY_SCHEMA)
+                for info in _folder_entries(filesystem, f"{root}/{folder}".rstrip("/"), recursive)
+            )
+            while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, _ENTRY_SCHEMA)
+
+
+def _folder_entries(filesystem: FileSystem, folder: str, recursive: bool) -> Iterator[FileInfo]:
+    """A mounted folder is read as it is listed. For other stores, pyarrow returns it whole."""
+    if filesystem.type_name == "local":
+        entries = (filesystem.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = filesystem.get_file_info(FileSelector(folder))
+    for entry in entries:
+        if recursive and entry.type == FileType.Directory:
+            yield from _folder_entries(filesystem, entry.path, recursive)
+        elif entry.type != FileType.NotFound:
+            yield entry
 
 
 def _is_table(location: str) -> bool:

@@ -1,8 +1,9 @@
-"""Impression tables in a relational database, over JDBC.
+"""Impression tables and ledgers in a relational database, over JDBC.
 
 Executors read and write the rows in parallel. Spark commits each task on its own, so a lost
-executor can leave a partition written twice. Every write therefore fills a new staging table,
-which is compared with its source before one transaction makes it visible.
+executor can leave a partition written twice. Every write therefore fills a new staging table, whose
+rows the database counts before one transaction makes them visible. Reads are sliced into ranges of
+an indexed column, so that all connections together read the table once.
 """
 
 from __future__ import annotations
@@ -13,26 +14,25 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType, VarcharType
 
-from adweir.functions.keys import row_hash
 from adweir.operators.columns import align_to
 from adweir.schema import (
     COLUMN_TYPES,
-    COLUMNS,
+    DECLARED_TYPES,
     DOUBLE,
-    IMPRESSION_SCHEMA,
     KEY,
     LEDGER_SCHEMA,
     TEXT,
     TIMESTAMP,
+    stored_types,
     struct_of,
 )
 from adweir.session import WIDE_ROW_SETTINGS, temporary_settings
-from adweir.sources.scratch import checkpointed, runs_in_one_process, scratch_folder
+from adweir.sources.scratch import runs_in_one_process, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -47,14 +47,28 @@ _SQL_TYPES = {
 }
 _STAGING_ATTEMPTS = 3
 
-# Reads are sliced by the remainders of these ids. Unlike ranges of one id, remainders stay even
-# when one line item dominates. The modulus is prime because serving times often end in zeros.
-_SLICE_COLUMNS = ("timeusec2", "lineitemid", "creativeid", "postalcodeid")
-_SLICE_MODULUS = 9973
-
 
 class IncompleteWrite(RuntimeError):
-    """The database does not hold exactly the rows that were sent to it."""
+    """The database does not hold as many rows as were sent to it."""
+
+
+@dataclass(frozen=True)
+class Shape:
+    """A kind of table: its declared columns, and the integers to slice reads by, best first."""
+
+    declared: Mapping[str, DataType]
+    slice_columns: Sequence[str]
+
+    @property
+    def schema(self) -> StructType:
+        """The columns as Spark has them."""
+        return struct_of(**stored_types(self.declared))
+
+
+# Serving times divide a table evenly even if one order or line item dominates it.
+IMPRESSION_TABLE = Shape(DECLARED_TYPES, ("timeusec2", "lineitemid", "orderid"))
+RECORD_TABLE = Shape(COLUMN_TYPES, IMPRESSION_TABLE.slice_columns)
+LEDGER_TABLE = Shape({column.name: column.dataType for column in LEDGER_SCHEMA}, ("id",))
 
 
 @dataclass(frozen=True)
@@ -62,22 +76,32 @@ class Dialect:
     """The few points in which the supported databases differ."""
 
     text_type: str = "TEXT"
+    limited_text_type: str = "VARCHAR({length})"
     kept_as_text: tuple[DataType, ...] = (TEXT,)
     rename: str = "ALTER TABLE {old} RENAME TO {new}"
     can_enforce_key: bool = True
 
-    def stored_schema(self) -> StructType:
-        """The impression schema in the types that this database holds without loss."""
-        as_text = {name: TEXT for name, kind in COLUMN_TYPES.items() if kind in self.kept_as_text}
-        return struct_of(**COLUMN_TYPES | as_text)
+    def column_type(self, declared: DataType) -> str:
+        """The type that holds a declared column without loss."""
+        if isinstance(declared, VarcharType):
+            return self.limited_text_type.format(length=declared.length)
+        return self.text_type if declared in self.kept_as_text else _SQL_TYPES[declared.simpleString()]
+
+    def sent_schema(self, shape: Shape) -> StructType:
+        """The types in which rows are sent to such columns."""
+        types = stored_types(shape.declared)
+        as_text = {name: TEXT for name, kind in types.items() if kind in self.kept_as_text}
+        return struct_of(**types | as_text)
 
 
 STANDARD = Dialect()
 
 # Derby's doubles refuse NaN and infinity, and its timestamps pass through the JVM's time zone. It
-# also ignores trailing spaces when it compares text, so it would take two keys for one.
+# also ignores trailing spaces when it compares text, so it would take two keys for one, and Spark
+# cannot write a null into its VARCHAR.
 DERBY = Dialect(
     text_type="CLOB",
+    limited_text_type="CLOB",
     kept_as_text=(TEXT, DOUBLE, TIMESTAMP),
     rename="RENAME TABLE {old} TO {new}",
     can_enforce_key=False,
@@ -116,18 +140,12 @@ class Database:
         """The tables of the connection's current schema."""
         with self._connect() as connection:
             found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-            names = set()
-            while found.next():
-                names.add(found.getString("TABLE_NAME"))
-            return names
-
-    def create_statement(self, table: str) -> str:
-        """The statement that creates an impression table without a key."""
-        types = {**_SQL_TYPES, "string": self.dialect.text_type}
-        columns = [
-            f"{_quote(column.name)} {types[column.dataType.simpleString()]}"
-            for column in self.dialect.stored_schema()
-        ]
+            return {found.getString("TABLE_NAME") for _ in iter(found.next, False)}
+
+    def create_statement(self, table: str, shape: Shape = RECORD_TABLE) -> str:
+        """The statement that creates a table without a key."""
+        column_type = self.dialect.column_type
+        columns = [f"{_quote(name)} {column_type(kind)}" for name, kind in shape.declared.items()]
         return f"CREATE TABLE {_quote(table)} ({', '.join(columns)})"
 
     def key_statements(self, table: str) -> list[str]:
@@ -135,44 +153,83 @@ class Database:
         statement = f"ALTER TABLE {_quote(table)} ADD PRIMARY KEY ({', '.join(map(_quote, KEY))})"
         return [statement] if self.dialect.can_enforce_key else []
 
-    def create_table(self, table: str) -> None:
-        """Create an empty impression table unless it exists."""
+    def create_table(self, table: str, shape: Shape = RECORD_TABLE) -> None:
+        """Create an empty table unless it exists."""
         if table not in self.table_names():
-            self.execute(self.create_statement(table))
+            self.execute(self.create_statement(table, shape), _index_statement(table, shape))
 
-    def read(self, table: str) -> DataFrame:
-        """Read a whole impression table in one slice per connection."""
-        return align_to(self._scan(table, _SLICE_COLUMNS), IMPRESSION_SCHEMA)
+    def count(self, table: str) -> int:
+        """The number of rows, as the database counts them."""
+        return self._number(f"SELECT COUNT(*) FROM {_quote(table)}")
 
-    def read_ledger(self, table: str) -> DataFrame:
-        """Read a whole ledger in one slice per connection."""
-        return align_to(self._scan(table, ["id"]), LEDGER_SCHEMA)
+    def read(self, table: str, shape: Shape = RECORD_TABLE) -> DataFrame:
+        """Read a whole table over the given number of connections."""
+        options = {"fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
+        rows = self.spark.read.jdbc(
+            self.url,
+            _quote(table),
+            predicates=self.slices(table, shape),
+            properties={**self.properties, **options},
+        )
+        return align_to(rows, shape.schema).coalesce(self.connections)
+
+    def slices(self, table: str, shape: Shape = RECORD_TABLE) -> list[str]:
+        """Conditions that divide a table into ranges of about equal size, and one for nulls.
 
-    def append(self, table: str, rows: DataFrame) -> int:
+        The database finds each bound by walking its index on from the one before.
+        """
+        with self._connect() as connection:
+            metadata = connection.getMetaData()
+            indexes = metadata.getIndexInfo(None, connection.getSchema(), table, False, True)
+            leading = {
+                indexes.getString("COLUMN_NAME")
+                for _ in iter(indexes.next, False)
+                if indexes.getInt("ORDINAL_POSITION") == 1
+            }
+        column = _quote(max(shape.slice_columns, key=leading.__contains__))
+        step = self._number(f"SELECT COUNT({column}) FROM {_quote(table)}") // self.connections
+        bounds, onward = [], f"{column} IS NOT NULL"
+        for _ in range(self.connections - 1):
+            bound = self._number(
+                f"SELECT {column} FROM {_quote(table)} WHERE {onward} ORDER BY {column}"
+                f" OFFSET {max(step - 1, 0)} ROWS FETCH FIRST 1 ROWS ONLY"
+            )
+            if bound is None:
+                break
+            bounds, onward = [*bounds, bound], f"{column} > {bound}"
+        first = [f"{column} <= {bound}" for bound in bounds[:1]]
+        inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds)]
+        return [*first, *inner, onward, f"{column} IS NULL"]
+
+    def append(self, table: str, rows: DataFrame, shape: Shape = RECORD_TABLE) -> int:
         """Add all rows or none by column name, creating a missing table. Returns their number."""
-        with self._staged(rows) as (staging, count):
-            if table in self.table_names():
-                names = ", ".join(map(_quote, COLUMNS))
-                self.execute(
-                    f"INSERT INTO {_quote(table)} ({names}) SELECT {names} FROM {_quote(staging)}"
-                )
-            else:
-                self.execute(self._rename(staging, table))
+        with self._staged(rows, shape) as (staging, count):
+            self.execute(*self._appending(table, staging, shape))
         return count
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Swap in new contents with one row per key, then drop the old. Returns their number."""
-        self.create_table(table)
-        with self._staged(rows) as (staging, count):
+    def replace(self, table: str, rows: DataFrame, *also: str) -> int:
+        """Swap in impressions under the declared lengths and key, and return their number.
+
+        The old contents are dropped, and any statements in ``also`` run, in the same transaction.
+        """
+        self.create_table(table, IMPRESSION_TABLE)
+        with self._staged(rows, IMPRESSION_TABLE) as (staging, count):
             retired = unique_table_name("retired")
             self.execute(
                 *self.key_statements(staging),
+                _index_statement(staging, IMPRESSION_TABLE),
                 self._rename(table, retired),
                 self._rename(staging, table),
                 f"DROP TABLE {_quote(retired)}",
+                *also,
             )
         return count
 
+    def publish(self, table: str, rows: DataFrame, ledger: str, entries: DataFrame) -> int:
+        """Replace a table and add to its ledger, both or neither. Returns the table's size."""
+        with self._staged(entries, LEDGER_TABLE) as (staging, _):
+            return self.replace(table, rows, *self._appending(ledger, staging, LEDGER_TABLE))
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self._connect() as connection:
@@ -188,42 +245,44 @@ class Database:
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert rows straight into a table, one transaction per task."""
         options = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
-        writer = align_to(rows, self.dialect.stored_schema()).write
+        writer = rows.repartition(self.connections).write
         with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
             writer.jdbc(self.url, _quote(table), "append", {**self.properties, **options})
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
-        rows = checkpointed(align_to(rows, IMPRESSION_SCHEMA).repartition(self.connections))
-        sent = _fingerprint(rows)
+    def _staged(self, rows: DataFrame, shape: Shape) -> Iterator[tuple[str, int]]:
+        """A write that succeeds has every partition at least once, so a count tells if it is exact."""
+        rows = align_to(align_to(rows, shape.schema), self.dialect.sent_schema(shape))
+        sent = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             staging = unique_table_name("staging")
-            self.execute(self.create_statement(staging))
+            self.execute(self.create_statement(staging, shape))
             try:
                 self.insert(staging, rows)
-                stored = _fingerprint(self.read(staging))
+                stored = self.count(staging)
                 if stored == sent:
-                    yield staging, sent.row_count
+                    yield staging, sent
                     return
-                logger.warning("Sent %s, but %s holds %s", sent, staging, stored)
+                logger.warning("Sent %d rows, but %s holds %d", sent, staging, stored)
             finally:
                 if staging in self.table_names():
                     self.execute(f"DROP TABLE {_quote(staging)}")
-        raise IncompleteWrite(f"Sent {sent}, but the database holds {stored}")
+        raise IncompleteWrite(f"Sent {sent} rows, but the database holds {stored}")
 
-    def _scan(self, table: str, slice_by: Sequence[str]) -> DataFrame:
-        remainders = " + ".join(
-            f"ABS(MOD(COALESCE({_quote(name)}, 0), {_SLICE_MODULUS}))" for name in slice_by
-        )
-        slices = [f"MOD({remainders}, {self.connections}) = {n}" for n in range(self.connections)]
-        options = {"fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(
-            self.url, _quote(table), predicates=slices, properties={**self.properties, **options}
-        )
+    def _appending(self, table: str, staging: str, shape: Shape) -> list[str]:
+        if table not in self.table_names():
+            return [_index_statement(staging, shape), self._rename(staging, table)]
+        names = ", ".join(map(_quote, shape.declared))
+        return [f"INSERT INTO {_quote(table)} ({names}) SELECT {names} FROM {_quote(staging)}"]
 
     def _rename(self, old: str, new: str) -> str:
         return self.dialect.rename.format(old=_quote(old), new=_quote(new))
 
+    def _number(self, query: str) -> int | None:
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            found = statement.executeQuery(query)
+            return found.getLong(1) if found.next() else None
+
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -232,10 +291,9 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
-def _fingerprint(rows: DataFrame) -> Row:
-    checksum = F.sum(row_hash(COLUMNS, "fingerprint").cast("decimal(28, 0)"))
-    with temporary_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
-        return rows.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
+def _index_statement(table: str, shape: Shape) -> str:
+    index, column = unique_table_name("slices"), shape.slice_columns[0]
+    return f"CREATE INDEX {_quote(index)} ON {_quote(table)} ({_quote(column)})"
 
 
 def _quote(identifier: str) -> str:

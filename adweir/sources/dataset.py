@@ -44,9 +44,9 @@ class Dataset:
         """The archived text records, partitioned for a job that checks all their fields."""
         return parquet.on_all_cores(self.read("raw_impressions"), "source_file", "row_no")
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, whole_backlog: bool = False) -> DataFrame:
         """Read a table as a stream against its declared schema."""
-        return parquet.stream(self.spark, self.path(table), SCHEMAS[table])
+        return parquet.stream(self.spark, self.path(table), SCHEMAS[table], whole_backlog)
 
     def scratch_store(self, with_ledger: bool = False) -> Store:
         """A store that starts as the dataset's impression table, without copying it."""

@@ -7,7 +7,7 @@ earlier run, is never removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -87,15 +87,24 @@ def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
-def partitions_of(spark: SparkSession, path: str) -> dict[str, str]:
-    """The folders of a partitioned write by value. If this run wrote ``path``, they are its own."""
-    names = [name for name in children(spark, path) if "=" in name]
-    found = {name.partition("=")[2]: f"{path}/{name}" for name in names}
+def contents_of(spark: SparkSession, path: str) -> list[str]:
+    """The data files or partitions in a folder. If this run wrote the folder, they are its own."""
+    found = [f"{path}/{name}" for name in children(spark, path) if not name.startswith(("_", "."))]
     if is_own(path):
-        _made_in_this_run.update(found.values())
+        _made_in_this_run.update(found)
     return found
 
 
+def partitions_of(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders of a partitioned write by value."""
+    return {folder.rpartition("=")[2]: folder for folder in contents_of(spark, path)}
+
+
+def enclosing(paths: Iterable[str]) -> set[str]:
+    """Every folder above any of the paths."""
+    return {path[:end] for path in paths for end, letter in enumerate(path) if letter == "/"}
+
+
 def is_own(path: str) -> bool:
     """Whether this run made ``path`` and has not removed it."""
     return path in _made_in_this_run

@@ -2,10 +2,17 @@
 
 ``files`` is a DataFrame with ``object_name``, ``uploaded_at`` and either the content itself in
 ``file_bytes`` or, as ``bucket.list_bucket`` gives it, the ``bucket`` to fetch it from.
+
+The task that opens a file only cuts it into blocks of records. Blocks are spread evenly before they
+are parsed, so the work on a very large file is shared by the whole cluster. A CSV file is judged by
+its header. The verdict on a JSON file depends on all its records, so their parsed blocks are saved
+and then joined with it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import cloudpickle
@@ -16,9 +23,11 @@ from pyspark.sql.types import StructType
 
 from adweir.functions.csv_fields import csv_fields
 from adweir.functions.filenames import UNSUPPORTED, file_format
+from adweir.functions.json_fields import JsonGrammar, bind, lower_names, text_array, values_by_name
 from adweir.schema import RAW_FIELDS, REQUIRED_FIELDS
 from adweir.sources import unpack
-from adweir.sources.unpack import CSV, FILE, RECORD
+from adweir.sources.scratch import materialized
+from adweir.sources.unpack import BROKEN_LINE, COLUMNS, CSV, FILE, JSON_LINES, RECORD
 
 cloudpickle.register_pickle_by_value(unpack)
 
@@ -29,33 +38,66 @@ _VERDICT = ["status", "problem", "missing_columns", "unknown_columns", "record_c
 _BUCKET_BYTES_PER_TASK = 64 << 20
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """One row per file with its layout, columns and verdict. No record leaves the reading task."""
-    verdicts = _blocks(files, max_records=0).where(F.col("kind") == FILE)
-    return verdicts.select(*_FILE_LABELS, "layout", "columns", *_VERDICT)
+@dataclass(frozen=True)
+class ReadOptions:
+    """How to read log files.
+
+    ``max_records_per_file`` takes only the first records of each file, though all are checked.
+    ``bare_nan`` accepts the words NaN, read as null, Infinity and -Infinity in JSON.
+    ``only_layout`` passes over the files that turn out to have another layout.
+    ``added_fields`` names fields that files may have besides the declared ones.
+    """
+
+    max_records_per_file: int | None = None
+    bare_nan: bool = False
+    only_layout: str | None = None
+    added_fields: Sequence[str] = ()
+
+    @property
+    def fields(self) -> list[str]:
+        """The fields that are read."""
+        return [*RAW_FIELDS, *self.added_fields]
+
+
+def check_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """One row per file with its layout, columns and verdict."""
+    json_files, other_files = _split_off_json(files)
+    json_summaries = _summarize_json(_parse_json(_blocks(json_files, options), options))
+    summaries = _blocks(other_files, replace(options, max_records_per_file=0))
+    summaries = summaries.unionByName(json_summaries, allowMissingColumns=True)
+    return _with_verdict(summaries, options).select(*_FILE_LABELS, "layout", "columns", *_VERDICT)
 
 
 def read_entries(
-    files: DataFrame, take: Column | None = None, max_records_per_file: int | None = None
+    files: DataFrame,
+    take: Column | None = None,
+    options: ReadOptions = ReadOptions(),
+    save: Callable[[DataFrame, str], DataFrame] = materialized,
 ) -> DataFrame:
     """Read files into entries of three kinds, so that one pass yields records and reports.
 
-    - ``record``: the 49 raw fields as text, aligned by the file's own names, and ``row_no``.
+    - ``record``: the fields as text, aligned by the file's own names, and ``row_no``.
     - ``file``: the verdict on a file. Every file has exactly one, whatever its state.
     - ``broken_line``: a ``line`` of a JSON Lines file that is not a record.
 
-    ``take`` is a condition on ``status`` or ``layout`` that chooses the files whose content is
-    wanted. Blocks are spread evenly before they are expanded, so the work on a very large file
-    is shared by the whole cluster.
+    ``take`` is a condition on the verdict that chooses the files whose content is wanted. JSON is
+    parsed during the call and kept by ``save``.
     """
-    blocks = _blocks(files, max_records_per_file)
+    json_files, other_files = _split_off_json(files)
+    parsed = save(_parse_json(_blocks(json_files, options), options), "json")
+    blocks = _blocks(other_files, options).unionByName(
+        _judged_json_blocks(parsed), allowMissingColumns=True
+    )
+    blocks = _with_verdict(blocks, options)
     if take is not None:
         blocks = blocks.where((F.col("kind") == FILE) | take)
-    about = ["kind", *_FILE_LABELS, *_VERDICT, "line"]
-    positions = f"transform({_array(RAW_FIELDS)}, name -> int(array_position(columns, name)) - 1)"
-    blocks = blocks.selectExpr(*about, "layout", "row_no", "records", f"{positions} AS positions")
+
+    about, fields = ["kind", *_FILE_LABELS, *_VERDICT, "line"], options.fields
+    position = f"if(layout = '{CSV}', int(array_position(columns, name)) - 1, place)"
+    positions = f"transform({text_array(fields)}, (name, place) -> {position})"
     records = (
-        blocks.hint("rebalance")
+        blocks.selectExpr(*about, "layout", "row_no", "records", f"{positions} AS positions")
+        .hint("rebalance")
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")
         .selectExpr(
             *about,
@@ -64,8 +106,10 @@ def read_entries(
             f"if(layout = '{CSV}', {csv_fields('get(record, 0)')}, record) AS record",
         )
     )
-    fields = [f"get(record, positions[{n}]) AS `{name}`" for n, name in enumerate(RAW_FIELDS)]
-    return records.selectExpr(*about, "row_no", *fields)
+    if (limit := options.max_records_per_file) is not None:
+        records = records.where((F.col("kind") != RECORD) | (F.col("row_no") <= limit))
+    values = [f"get(record, positions[{n}]) AS `{name}`" for n, name in enumerate(fields)]
+    return records.selectExpr(*about, "row_no", *values)
 
 
 def loadable_records(files: DataFrame) -> DataFrame:
@@ -74,7 +118,7 @@ def loadable_records(files: DataFrame) -> DataFrame:
     return entries.where(F.col("kind") == RECORD).select("source_file", "row_no", *RAW_FIELDS)
 
 
-def _blocks(files: DataFrame, max_records: int | None) -> DataFrame:
+def _split_off_json(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     content = "file_bytes" if "file_bytes" in files.columns else "bucket"
     if content == "bucket":
         files = _spread_by_size(files)
@@ -84,12 +128,7 @@ def _blocks(files: DataFrame, max_records: int | None) -> DataFrame:
         file_format("object_name").alias("format"),
         content,
     )
-    labels = [labelled.schema[name] for name in _FILE_LABELS]
-    blocks = labelled.mapInArrow(
-        partial(unpack.unpack_files, carried=_FILE_LABELS, max_records=max_records),
-        StructType(labels + from_arrow_schema(unpack.BLOCK_SCHEMA).fields),
-    )
-    return _with_verdict(blocks)
+    return labelled.where("format = 'json'"), labelled.where("format <> 'json'")
 
 
 def _spread_by_size(listing: DataFrame) -> DataFrame:
@@ -100,9 +139,91 @@ def _spread_by_size(listing: DataFrame) -> DataFrame:
     return listing.repartition(max(tasks, 1))
 
 
-def _with_verdict(blocks: DataFrame) -> DataFrame:
-    missing = F.sort_array(F.array_except(F.expr(_array(REQUIRED_FIELDS)), "columns"))
-    unknown = F.sort_array(F.array_except("columns", F.expr(_array(RAW_FIELDS))))
+def _blocks(files: DataFrame, options: ReadOptions) -> DataFrame:
+    settings = unpack.Settings(
+        JsonGrammar(options.bare_nan).flat_record, options.only_layout, options.max_records_per_file
+    )
+    labels = [files.schema[name] for name in _FILE_LABELS]
+    return files.mapInArrow(
+        partial(unpack.unpack_files, carried=_FILE_LABELS, settings=settings),
+        StructType(labels + from_arrow_schema(unpack.BLOCK_SCHEMA).fields),
+    )
+
+
+def _parse_json(blocks: DataFrame, options: ReadOptions) -> DataFrame:
+    """Each block's ``columns``, its ``records`` in the order of the fields, and what is ``broken``.
+
+    A document that is laid out by column arrives in one piece and leaves as many blocks.
+    """
+    grammar, fields, size = JsonGrammar(options.bare_nan), options.fields, unpack.RECORDS_PER_BLOCK
+
+    def block(row_no: str, columns: str, records: str, broken: str) -> str:
+        return f"""struct({row_no} AS row_no, {columns} AS columns, {records} AS records,
+            {broken} AS broken)"""
+
+    names = "array_distinct(flatten(transform(parsed, record -> map_keys(record))))"
+    of_records = block(
+        "row_no",
+        f"transform({names}, name -> lower(name))",
+        f"transform(parsed, record -> {values_by_name('record', fields)})",
+        "filter(checked, text -> NOT text.is_flat).piece",
+    )
+    flat_texts = "transform(filter(checked, text -> text.is_flat), text -> text.piece[0])"
+    by_record = bind(
+        "checked",
+        f"transform(records, p -> struct(p AS piece, p[0] RLIKE r'{grammar.flat_record}' AS is_flat))",
+        bind("parsed", grammar.records(flat_texts), f"array({of_records})"),
+    )
+
+    first_column = "coalesce(get(map_values(document), 0), array())"
+    rows = f"""transform(slice({first_column}, first, {size}),
+        (_, n) -> transform(wanted, cells -> cells[first + n - 1]))"""
+    of_columns = f"""transform(sequence(1, greatest(size({first_column}), 1), {size}), first ->
+        {block("first", lower_names("document"), rows, "filter(records, _ -> isnull(document))")})"""
+    by_column = bind(
+        "document",
+        grammar.table_columns("records[0][0]"),
+        bind("wanted", values_by_name("document", fields), of_columns),
+    )
+    parsed = f"CASE kind WHEN '{RECORD}' THEN {by_record} WHEN '{COLUMNS}' THEN {by_column} END"
+    spread = blocks.hint("rebalance")
+    return spread.selectExpr(*_FILE_LABELS, "layout", "problem", f"inline_outer({parsed})").selectExpr(
+        "*", "size(records) AS record_count", "size(broken) AS broken_count"
+    )
+
+
+def _summarize_json(parsed: DataFrame) -> DataFrame:
+    flaw = F.when(F.col("layout") == JSON_LINES, "has broken lines").otherwise("not a table in JSON")
+    return parsed.groupBy(*_FILE_LABELS, "layout").agg(
+        F.coalesce(F.max("problem"), F.when(F.max("broken_count") > 0, flaw)).alias("problem"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("columns")))).alias("columns"),
+        F.sum(F.greatest("record_count", F.lit(0))).alias("record_count"),
+    )
+
+
+def _judged_json_blocks(parsed: DataFrame) -> DataFrame:
+    """Blocks that know their file's summary. Only broken lines leave the rest of a file usable."""
+    summaries = _summarize_json(parsed)
+    usable = summaries.where(F.isnull("problem") | (F.col("layout") == JSON_LINES))
+    records = parsed.where("record_count > 0").selectExpr(
+        "source_file", f"'{RECORD}' AS kind", "row_no", "records"
+    )
+    broken_lines = (
+        parsed.where((F.col("layout") == JSON_LINES) & (F.col("broken_count") > 0))
+        .select("source_file", F.explode("broken").alias("piece"))
+        .selectExpr(
+            "source_file", f"'{BROKEN_LINE}' AS kind", "bigint(piece[1]) AS row_no", "piece[0] AS line"
+        )
+    )
+    content = records.unionByName(broken_lines, allowMissingColumns=True)
+    return content.join(usable.drop("record_count"), "source_file").unionByName(
+        summaries.withColumn("kind", F.lit(FILE)), allowMissingColumns=True
+    )
+
+
+def _with_verdict(blocks: DataFrame, options: ReadOptions) -> DataFrame:
+    missing = F.sort_array(F.array_except(F.expr(text_array(REQUIRED_FIELDS)), "columns"))
+    unknown = F.sort_array(F.array_except("columns", F.expr(text_array(options.fields))))
     is_readable = F.col("problem").isNull()
     status = (
         F.when(F.col("format") == UNSUPPORTED, SKIPPED)
@@ -118,7 +239,3 @@ def _with_verdict(blocks: DataFrame) -> DataFrame:
             "record_count": F.when(is_readable, F.col("record_count")),
         }
     )
-
-
-def _array(names: list[str]) -> str:
-    return "array('" + "', '".join(names) + "')"

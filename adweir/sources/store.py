@@ -3,7 +3,7 @@
 ::
 
     <root>/data/<table>-<id>/[day=<day>/]    written once, never changed
-    <root>/versions/<number>.json            the folders that make up each table
+    <root>/versions/<number>.json            the folders and files that make up each table
     <root>/streams/<name>/                   streaming checkpoints
 
 A writer stages new folders in a ``Draft`` and publishes them by adding one version file. Readers
@@ -22,10 +22,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from adweir.functions.clock import day_label
 from adweir.operators.columns import align_to
+from adweir.schema import stored_types, struct_of
 from adweir.sources import folders, parquet
 from adweir.sources.scratch import scratch_folder
 
@@ -38,14 +39,15 @@ class ConcurrentPublish(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and declared schema of a stored table."""
+    """The name and declared schema of a stored table, and whether it has the store's added columns."""
 
     name: str
     schema: StructType
+    widens: bool = False
 
 
 class Part(NamedTuple):
-    """One folder of a table. ``day`` is set if it holds exactly that day's rows."""
+    """One folder or file of a table. ``day`` is set if it holds only that day's rows."""
 
     path: str
     day: str | None = None
@@ -62,6 +64,10 @@ class Snapshot:
         if version:
             saved = json.loads(folders.read_text(self.spark, store.version_file(version)))
         self.stream_batches: dict[str, int] = saved["stream_batches"]
+        self.row_counts: dict[str, int] = saved.get("row_counts", {})
+        self.added_columns: dict[str, DataType] = {
+            name: DataType.fromDDL(kind) for name, kind in saved.get("added_columns", {}).items()
+        }
         self._parts = {
             name: [Part(*part) for part in parts] for name, parts in saved["tables"].items()
         }
@@ -80,6 +86,15 @@ class Snapshot:
         """Whether single days of the table can be read and replaced."""
         return all(part.day for part in self.parts(table))
 
+    def schema(self, table: Table) -> StructType:
+        """The declared columns of a table, followed by those added since."""
+        added = stored_types(self.added_columns) if table.widens else {}
+        return StructType([*table.schema, *struct_of(**added)])
+
+    def count(self, table: Table) -> int:
+        """The number of rows, from the version file if it is recorded there."""
+        return self.row_counts.get(table.name) or self.read(table).count()
+
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """Read a table, passing over the folders that are known to hold none of ``days``."""
         paths = [
@@ -87,7 +102,7 @@ class Snapshot:
             for part in self.parts(table)
             if days is None or part.day is None or part.day in days
         ]
-        return parquet.read(self.spark, paths, table.schema)
+        return parquet.read(self.spark, paths, self.schema(table))
 
     def paths(self) -> set[str]:
         """Every folder that this version needs."""
@@ -138,8 +153,8 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table by column name, creating the table if it is missing."""
         path = self._new_path(table.name)
-        parquet.write(align_to(rows, table.schema), path)
-        self._parts.setdefault(table.name, []).append(Part(self.store.relative(path)))
+        parquet.write(align_to(rows, self.schema(table)), path)
+        self._add(table, path)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -148,27 +163,26 @@ class Draft(Snapshot):
 
     def compact(self, table: Table, beyond: int = 32) -> None:
         """Rewrite a table into one folder once appends have left it with more than ``beyond``."""
-        if len(self.parts(table)) > beyond and not self.is_by_day(table):
+        if len(self.parts(table)) > beyond:
             self.replace(table, self.read(table).hint("rebalance"))
 
-    def replace_days(
-        self, table: Table, rows: DataFrame, days: Collection[str] | None = None
-    ) -> None:
-        """Make ``rows`` the content of the given days, or of all days, in one folder per day.
-
-        The rebalance splits a busy day over many tasks and gives a quiet day a single file.
-        """
-        if days is not None and not self.is_by_day(table):
-            raise ValueError(f"{table.name} is not stored by day, so it must be replaced whole")
-        by_day = align_to(rows, table.schema).withColumn("day", day_label())
-        written = self.split(by_day.hint("rebalance", "day"), "day", table.name).paths
-        kept = []
-        if days is not None:
-            if strays := sorted(written.keys() - set(days)):
-                raise ValueError(f"Rows lie outside the days being replaced: {', '.join(strays)}")
-            kept = [part for part in self.parts(table) if part.day not in days]
-        added = [Part(self.store.relative(path), day) for day, path in written.items()]
-        self._parts[table.name] = kept + added
+    def replace_days(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table, in one folder per day."""
+        self._parts[table.name] = []
+        self.replace_files(table, [], gathered_by_day(align_to(rows, self.schema(table))))
+
+    def replace_files(self, table: Table, files: Collection[str], rows: DataFrame) -> None:
+        """Take files out of a table, and add ``rows``, unshuffled, as new parts of their ``day``."""
+        dropped, opened = set(files), folders.enclosing(files)
+        waiting = [(self.store.absolute(path), day) for path, day in self.parts(table)]
+        waiting += [(path, day) for day, path in self.split(rows, "day", table.name).paths.items()]
+        self._parts[table.name] = []
+        self.row_counts.pop(table.name, None)
+        for path, day in waiting:
+            if path in opened:
+                waiting += [(inner, day) for inner in folders.contents_of(self.spark, path)]
+            elif path not in dropped:
+                self._add(table, path, day)
 
     def stage(self, rows: DataFrame, label: str) -> DataFrame:
         """Save working rows that belong to no table. They go when the store is next tidied."""
@@ -186,7 +200,7 @@ class Draft(Snapshot):
         """Append one folder of a split to a table without copying it."""
         self.create(table)
         if value in split.paths:
-            self._parts[table.name].append(Part(self.store.relative(split.paths[value])))
+            self._add(table, split.paths[value])
 
     def publish(self) -> None:
         """Show all staged changes at once. A draft without changes adds no version."""
@@ -206,7 +220,13 @@ class Draft(Snapshot):
         self._published, self._staged = description, []
 
     def _describe(self) -> str:
-        return json.dumps({"tables": self._parts, "stream_batches": self.stream_batches})
+        added = {name: kind.simpleString() for name, kind in self.added_columns.items()}
+        state = {"stream_batches": self.stream_batches, "row_counts": self.row_counts}
+        return json.dumps({"tables": self._parts, "added_columns": added, **state})
+
+    def _add(self, table: Table, path: str, day: str | None = None) -> None:
+        self._parts.setdefault(table.name, []).append(Part(self.store.relative(path), day))
+        self.row_counts.pop(table.name, None)
 
     def _new_path(self, label: str) -> str:
         self._staged.append(self.store.new_data_path(label))
@@ -262,10 +282,10 @@ class Store:
         Ask only while no writer is at work, since its staged folders would be listed too.
         """
         needed = self._needed()
-        writes = [f"{self._data}/{name}" for name in folders.children(self.spark, self._data)]
-        found = [*map(self.version_file, self.versions()), *writes]
-        for path in needed.intersection(writes):
-            found += folders.partitions_of(self.spark, path).values()
+        found = list(map(self.version_file, self.versions()))
+        opened = [path for path in folders.enclosing(needed) if path.startswith(f"{self._data}/")]
+        for folder in [self._data, *opened]:
+            found += folders.contents_of(self.spark, folder)
         return sorted(set(found) - needed)
 
     def clean(self) -> None:
@@ -301,5 +321,9 @@ class Store:
     def _needed(self) -> set[str]:
         kept = self.versions()[-self.keep_versions :]
         parts = {path for version in kept for path in Snapshot(self, version).paths()}
-        parents = {path.rpartition("/")[0] for path in parts}
-        return {*map(self.version_file, kept), *parts, *parents}
+        return {*map(self.version_file, kept), *parts, *folders.enclosing(parts)}
+
+
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Add ``day``, and split a busy day over many tasks while a quiet one gets a single file."""
+    return rows.withColumn("day", day_label()).hint("rebalance", "day")

@@ -8,7 +8,6 @@ from pyspark.sql.types import MapType
 from adweir.schema import (
     BIGINT,
     COLUMN_TYPES,
-    COLUMNS,
     DATE,
     DELIVERY_SCHEMA,
     DOUBLE,
@@ -21,8 +20,9 @@ from adweir.schema import (
 )
 from adweir.sources.store import Snapshot, Store, Table
 
-# One row per impression. Streams break ties by received_at, so the table remembers it.
-IMPRESSIONS = Table("ad_data", DELIVERY_SCHEMA)
+# One row per impression. Streams break ties by received_at, so the table remembers it for the rows
+# that they store. For all other rows it is null, which counts as earliest.
+IMPRESSIONS = Table("ad_data", DELIVERY_SCHEMA, widens=True)
 
 # The base names of the files that loads have taken.
 LEDGER = Table("processed_files", LEDGER_SCHEMA)
@@ -94,8 +94,8 @@ ALL = (IMPRESSIONS, *APPENDED, HOURLY_TOTALS, BUYER_HOURS, BUYER_TOTALS)
 
 
 def impressions(source: Store | Snapshot) -> DataFrame:
-    """The impression table as its readers know it, with the 46 declared columns."""
-    return source.read(IMPRESSIONS).select(COLUMNS)
+    """The impression table as its readers know it, with the 46 declared and any added columns."""
+    return source.read(IMPRESSIONS).drop("received_at")
 
 
 def adopt_existing(store: Store, table: str | None = None, ledger: str | None = None) -> Store:

@@ -1,8 +1,7 @@
 """The step that opens one log file inside a Spark task and cuts it into blocks of records.
 
-Spark's own readers cannot do this part. They bind CSV columns by position across files, emit the
-first half of a damaged archive, respell JSON numbers and do not know column-wise JSON. Whatever
-can be done once the records are separated is left to Spark (see ``logfiles``).
+Spark's own readers cannot do this part. They bind CSV columns by position across files and emit the
+first half of a damaged archive. Nothing is parsed here; that is left to Spark (see ``logfiles``).
 
 The module is shipped to executors by value, so they need not have the package installed.
 """
@@ -12,7 +11,6 @@ from __future__ import annotations
 import csv
 import gzip
 import io
-import json
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -23,9 +21,7 @@ from typing import BinaryIO, NamedTuple, TextIO
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from adweir.schema import RAW_FIELDS
-
-FILE, RECORD, BROKEN_LINE = "file", "record", "broken_line"
+FILE, RECORD, COLUMNS, BROKEN_LINE = "file", "record", "columns", "broken_line"
 CSV, JSON_DOCUMENT, JSON_LINES = "csv", "json_document", "json_lines"
 
 BLOCK_SCHEMA = pa.schema(
@@ -36,33 +32,46 @@ BLOCK_SCHEMA = pa.schema(
         "columns": pa.list_(pa.string()),
         "row_no": pa.int64(),
         "records": pa.list_(pa.list_(pa.string())),
-        "line": pa.string(),
         "record_count": pa.int64(),
     }
 )
 
-_RECORDS_PER_BLOCK = 500
+RECORDS_PER_BLOCK = 500
+
 _RECORDS_PER_BATCH = 2000
 _READ_SIZE = 1 << 20
 _LONGEST_FIELD = (1 << 31) - 1
-_BOOLEAN_TEXT = {True: "true", False: "false"}
-_SCALAR_TYPES = {str, bool, type(None)}
+
+# A file of fewer characters is fetched and decompressed once. A longer one is streamed twice.
+_KEPT_CHARACTERS = 16 << 20
 
 # A record runs to the first line break outside quotes. Only a field's first character opens them.
 _CSV_RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++')
 
+# In a JSON array, a record and what leads up to it run to the first closing brace outside quotes.
+_UP_TO_BRACE = re.compile(r'(?:[^"}]++|"(?:[^"\\]++|\\.?)*+"?)++\}?|\}', re.DOTALL)
+_JSON_SPACE = " \t\r\n"
+
+
+class Settings(NamedTuple):
+    """What the first line of JSON Lines matches, the layout wanted, and how much of a CSV file."""
+
+    flat_record: str
+    only_layout: str | None = None
+    max_csv_records: int | None = None
+
 
 class Content(NamedTuple):
-    """What a file holds. ``records`` and ``broken_lines`` are read on demand.
+    """What a file holds. ``records`` are read on demand, each as its unsplit text.
 
-    A JSON record is its values in the order of ``columns``. A CSV record is its unsplit text.
+    A line of JSON Lines comes with its number. JSON by ``COLUMNS`` is a single piece.
     """
 
     layout: str | None = None
     problem: str | None = None
     columns: list[str] | None = None
-    records: Iterable[list[str | None]] = ()
-    broken_lines: Iterable[tuple[int, str]] = ()
+    records: Iterable[list[str]] = ()
+    kind: str = RECORD
 
 
 def bucket_filesystem(bucket: str) -> tuple[FileSystem, str]:
@@ -72,7 +81,7 @@ def bucket_filesystem(bucket: str) -> tuple[FileSystem, str]:
 
 
 def unpack_files(
-    batches: Iterator[pa.RecordBatch], carried: list[str], max_records: int | None
+    batches: Iterator[pa.RecordBatch], carried: list[str], settings: Settings
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of files into batches of blocks that repeat the ``carried`` columns."""
     csv.field_size_limit(_LONGEST_FIELD)
@@ -80,7 +89,7 @@ def unpack_files(
         labels = files.select(carried)
         origins, blocks, size = [], [], 0
         for origin, (file_format, open_bytes) in enumerate(_openers(files)):
-            for block in _blocks(_inspect(file_format, open_bytes), max_records):
+            for block in _blocks(_inspect(file_format, open_bytes, settings), settings):
                 origins.append(origin)
                 blocks.append(block)
                 size += 1 + len(block.get("records", ()))
@@ -105,164 +114,95 @@ def _openers(files: pa.RecordBatch) -> Iterator[tuple[str, Callable[[], BinaryIO
         yield file["format"], partial(filesystem.open_input_stream, path, None, _READ_SIZE)
 
 
-def _blocks(content: Content, max_records: int | None) -> Iterator[dict]:
+def _blocks(content: Content, settings: Settings) -> Iterator[dict]:
+    if content.layout and settings.only_layout not in (None, content.layout):
+        return
     about = {"layout": content.layout, "problem": content.problem, "columns": content.columns}
     records, count = iter(content.records), 0
-    wanted = islice(records, max_records)
-    while block := list(islice(wanted, _RECORDS_PER_BLOCK)):
-        yield {**about, "kind": RECORD, "row_no": count + 1, "records": block}
+    wanted = islice(records, settings.max_csv_records if content.layout == CSV else None)
+    while block := list(islice(wanted, RECORDS_PER_BLOCK)):
+        yield {**about, "kind": content.kind, "row_no": count + 1, "records": block}
         count += len(block)
-    for number, line in content.broken_lines:
-        yield {**about, "kind": BROKEN_LINE, "row_no": number, "line": line}
     yield {**about, "kind": FILE, "record_count": count + sum(1 for _ in records)}
 
 
 def _to_batch(labels: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
-    try:
-        batch = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
-    except UnicodeEncodeError:
-        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold; it becomes "?".
-        encodable = json.dumps(blocks, ensure_ascii=False).encode(errors="replace")
-        batch = pa.RecordBatch.from_pylist(json.loads(encodable), BLOCK_SCHEMA)
+    batch = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
     names = labels.schema.names + batch.schema.names
     return pa.RecordBatch.from_arrays(labels.columns + batch.columns, names)
 
 
-def _inspect(file_format: str, open_bytes: Callable[[], BinaryIO]) -> Content:
-    """Read a file to its end, so that its verdict is known before any record is passed on.
+def _inspect(file_format: str, open_bytes: Callable[[], BinaryIO], settings: Settings) -> Content:
+    """Decode a file to its end, so that damage is known before any record is passed on.
 
     Only faults of the content are caught. A storage error fails the task and Spark retries it.
     """
+    if file_format not in ("csv", "csv.gz", "json"):
+        return Content(problem="unsupported suffix")
 
-    def open_text(newline: str) -> TextIO:
+    def open_stream() -> TextIO:
         stream = gzip.open(open_bytes()) if file_format == "csv.gz" else open_bytes()
-        return io.TextIOWrapper(stream, encoding="utf-8-sig", newline=newline)
+        return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
 
     try:
-        if file_format == "json":
-            return _inspect_json(partial(open_text, "\n"))
-        if file_format in ("csv", "csv.gz"):
-            return _inspect_csv(partial(open_text, ""))
+        with open_stream() as text:
+            open_text = partial(io.StringIO, text.read(_KEPT_CHARACTERS))
+            while text.read(_READ_SIZE):
+                open_text = open_stream
     except (gzip.BadGzipFile, zlib.error, EOFError):
         return Content(problem="cannot be decompressed")
     except UnicodeDecodeError:
         return Content(problem="not UTF-8")
-    return Content(problem="unsupported suffix")
-
-
-def _inspect_csv(open_text: Callable[[], TextIO]) -> Content:
-    with open_text() as text:
-        while text.read(_READ_SIZE):
-            pass
-    records = _csv_records(open_text)
-    header = next(records, None)
-    if header is None:
+    if file_format == "json":
+        return _inspect_json(open_text, settings.flat_record)
+    records = filterfalse(str.isspace, _pieces(open_text, _CSV_RECORD))
+    if (header := next(records, None)) is None:
         return Content(problem="blank")
     [names] = csv.reader([header.lower()])
     return Content(CSV, columns=names, records=([record] for record in records))
 
 
-def _csv_records(open_text: Callable[[], TextIO]) -> Iterator[str]:
-    """The text of each record that is not blank. The last of a chunk may go on in the next."""
+def _pieces(open_text: Callable[[], TextIO], pattern: re.Pattern) -> Iterator[str]:
+    """All matches of a pattern, chunk by chunk. The last of a chunk may go on in the next."""
     with open_text() as text:
         pending = ""
         while chunk := text.read(max(_READ_SIZE, len(pending))):
             pending += chunk
-            *complete, last = _CSV_RECORD.findall(pending) or [""]
-            yield from filterfalse(str.isspace, complete)
+            *complete, last = pattern.findall(pending) or [""]
+            yield from complete
             pending = pending[pending.rfind(last) :]
-        yield from filterfalse(str.isspace, _CSV_RECORD.findall(pending))
+        yield from pattern.findall(pending)
 
 
-def _inspect_json(open_text: Callable[[], TextIO]) -> Content:
+def _inspect_json(open_text: Callable[[], TextIO], flat_record: str) -> Content:
     with open_text() as text:
-        first_line = next((line for line in text if line.strip()), None)
-        if first_line is None:
+        start = next(filterfalse(str.isspace, iter(partial(text.readline, _READ_SIZE), "")), None)
+        if start is None:
             return Content(problem="blank")
-        value = _parse_json(first_line)
-        if _is_flat_record(value):
-            return _inspect_json_lines(open_text)
-        if (rest := text.read()).strip():
-            value = _parse_json(first_line + rest)
-    return _inspect_json_document(value)
-
-
-def _inspect_json_lines(open_text: Callable[[], TextIO]) -> Content:
-    def lines() -> Iterator[tuple[int, str, dict | None]]:
-        with open_text() as text:
-            for number, line in enumerate(text, start=1):
-                if line.strip():
-                    value = _parse_json(line)
-                    yield number, line.rstrip("\r\n"), value if _is_flat_record(value) else None
-
-    names, is_broken = {}, False
-    for _, _, record in lines():
-        names.update(record or {})
-        is_broken |= record is None
-    columns, records = _tabulate(names, (record for _, _, record in lines() if record))
-    if not is_broken:
-        return Content(JSON_LINES, None, columns, records)
-    broken_lines = ((number, line) for number, line, record in lines() if not record)
-    return Content(JSON_LINES, "has broken lines", columns, records, broken_lines)
-
-
-def _inspect_json_document(value: object) -> Content:
-    if isinstance(value, list) and all(map(_is_flat_record, value)):
-        names = {name: None for record in value for name in record}
-        return Content(JSON_DOCUMENT, None, *_tabulate(names, value))
-    if isinstance(value, dict):
-        by_name = _lower_keys(value)
-        cells = list(value.values())
-        if all(isinstance(column, dict) and _are_scalars(column.values()) for column in cells):
-            indexes = sorted(set().union(*cells), key=_index_order)
-            rows = ([column.get(index) for column in by_name.values()] for index in indexes)
-            return Content(JSON_DOCUMENT, None, list(by_name), map(_as_text, rows))
-        are_arrays = all(isinstance(column, list) and _are_scalars(column) for column in cells)
-        if are_arrays and len(set(map(len, cells))) == 1:
-            rows = zip(*by_name.values(), strict=True)
-            return Content(JSON_DOCUMENT, None, list(by_name), map(_as_text, rows))
-    return Content(problem="not a table in JSON")
-
-
-def _parse_json(text: str) -> object:
-    """Parse JSON with its numbers spelled as written. Malformed text gives None."""
-    try:
-        # int() refuses the words NaN and Infinity, which are not JSON.
-        return json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
-    except (ValueError, RecursionError):
-        return None
+        if start.lstrip().startswith("["):
+            return Content(JSON_DOCUMENT, records=_array_records(open_text))
+        first_line = start if start.endswith("\n") else start + text.readline()
+        if re.match(flat_record, first_line):
+            return Content(JSON_LINES, records=_numbered_lines(open_text))
+        return Content(JSON_DOCUMENT, records=[[first_line + text.read()]], kind=COLUMNS)
 
 
-def _are_scalars(values: Iterable[object]) -> bool:
-    return _SCALAR_TYPES.issuperset(map(type, values))
-
-
-def _is_flat_record(value: object) -> bool:
-    return isinstance(value, dict) and bool(value) and _are_scalars(value.values())
-
-
-def _lower_keys(mapping: dict) -> dict:
-    """Lower-case the keys. Of keys that differ only in case, the first counts."""
-    lowered = dict(zip(map(str.lower, mapping), mapping.values(), strict=True))
-    if len(lowered) < len(mapping):
-        lowered.update((name.lower(), value) for name, value in reversed(mapping.items()))
-    return lowered
-
-
-def _tabulate(names: dict, records: Iterable[dict]) -> tuple[list[str], Iterator[list]]:
-    """Lay records out under one header. Unknown names, however many, come last and stay empty."""
-    lowered = _lower_keys(names)
-    known = [name for name in RAW_FIELDS if name in lowered]
-    rows = (_as_text(map(_lower_keys(record).get, known)) for record in records)
-    return known + sorted(lowered.keys() - known), rows
-
-
-def _as_text(values: Iterable[str | bool | None]) -> list[str | None]:
-    return [_BOOLEAN_TEXT[value] if type(value) is bool else value for value in values]
-
-
-def _index_order(index: str) -> tuple[float, str]:
-    try:
-        return int(index), index
-    except ValueError:
-        return float("inf"), index
+def _numbered_lines(open_text: Callable[[], TextIO]) -> Iterator[list[str]]:
+    with open_text() as text:
+        for number, line in enumerate(text, start=1):
+            if not line.isspace():
+                yield [line.rstrip("\r\n"), str(number)]
+
+
+def _array_records(open_text: Callable[[], TextIO]) -> Iterator[list[str]]:
+    """The items of an array. Wrong punctuation gives an empty one, which will fail to parse."""
+    separator, rest = "[", ""
+    for piece in _pieces(open_text, _UP_TO_BRACE):
+        piece = piece.lstrip(_JSON_SPACE)
+        if piece.endswith("}"):
+            yield [piece[1:] if piece.startswith(separator) else ""]
+            separator = ","
+        else:
+            rest = re.sub(f"[{_JSON_SPACE}]+", "", piece)
+    if rest != ("]" if separator == "," else "[]"):
+        yield [""]

@@ -2,29 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from adweir.functions.clock import wall_clock
 from adweir.jobs.intake import LoadOptions, stage_clean_records
 from adweir.jobs.load import DEFAULT_OPTIONS, stage_load
 from adweir.jobs.upsert import stage_merge
-from adweir.sources.scratch import cached
+from adweir.operators.ledger import unrecorded
+from adweir.operators.ordering import with_position
+from adweir.sources.bucket import watch_landing
+from adweir.sources.scratch import cached, workspace
 from adweir.sources.store import Draft, Store
 from adweir.sources.tables import CLEAN_RECORDS, IMPRESSIONS, LEDGER, QUARANTINE
 from adweir.streaming.runner import StoreStream
 
+FILES_PER_LOAD = 50_000
+
 
 def file_stream(
-    files: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS
+    landing: str,
+    store: Store,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> StoreStream:
     """Load files as they arrive. Of the objects that share a base name, only the first is taken.
 
-    The ledger hides later namesakes in later micro-batches, so they are hidden within one too.
+    A backlog is worked off to its end in order of upload, ``files_per_load`` at a time. The ledger
+    alone says what is done, so a stop at any point loses no file and records none twice.
     """
+    source, files_of = watch_landing(store.spark, landing)
+    uploaded_at, name = F.col("uploaded_at"), F.col("object_name")
+
+    def portions(batch: DataFrame) -> Iterator[DataFrame]:
+        with workspace(batch.sparkSession, "arrivals") as save:
+            files = files_of(batch)
+            # A listing is saved, so that all steps see the same objects.
+            files = files if "file_bytes" in files.columns else save(files)
+            waiting = unrecorded(files.select(uploaded_at, name), store.read(LEDGER))
+            if (count := waiting.count()) > files_per_load:
+                queue = with_position(waiting, [uploaded_at, name])
+                for last in sorted(queue.where(F.col("position") % files_per_load == 0).collect()):
+                    end = wall_clock(last.uploaded_at)
+                    in_time = (uploaded_at < end) | (name <= last.object_name)
+                    yield files.where((uploaded_at <= end) & in_time)
+            if count:
+                yield files
 
     def load(draft: Draft, arrivals: DataFrame) -> None:
         stage_load(draft, arrivals, options, in_upload_order=True)
 
-    return StoreStream("files", files, store, load, [IMPRESSIONS, LEDGER])
+    return StoreStream("arrivals", source, store, load, [IMPRESSIONS, LEDGER], portions)
 
 
 def upsert_stream(records: DataFrame, store: Store) -> StoreStream:

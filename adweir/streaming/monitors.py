@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.operators.reports import advertiser_devices
-from adweir.schema import BIGINT, COLUMN_TYPES, KEY, TEXT, struct_of
+from adweir.schema import BIGINT, KEY, TEXT, struct_of
 from adweir.sources.store import Draft, Store, Table
 from adweir.streaming.runner import StoreStream
 
@@ -14,18 +14,12 @@ from adweir.streaming.runner import StoreStream
 HISTORY_PAIRS = Table("history_pairs", struct_of(advertiser=TEXT, device_category=TEXT))
 ANNOUNCED_PAIRS = Table("announced_pairs", HISTORY_PAIRS.schema)
 
-# The keys that the stream brought, and the running counts per line item.
-STREAMED_KEYS = Table("streamed_keys", struct_of(**{name: COLUMN_TYPES[name] for name in KEY}))
-DUPLICATE_COUNTS = Table(
-    "duplicate_counts",
-    struct_of(
-        orderid=BIGINT,
-        lineitemid=BIGINT,
-        record_count=BIGINT,
-        new_keys=BIGINT,
-        duplicates_dropped=BIGINT,
-    ),
+# What each micro-batch added to the counts of its line items.
+COUNT_CHANGES = Table(
+    "duplicate_count_changes",
+    struct_of(orderid=BIGINT, lineitemid=BIGINT, record_count=BIGINT, new_keys=BIGINT),
 )
+_MOST_CHANGE_PARTS = 32
 
 
 def new_pair_stream(records: DataFrame, history: DataFrame, store: Store) -> StoreStream:
@@ -48,31 +42,34 @@ def new_pair_stream(records: DataFrame, history: DataFrame, store: Store) -> Sto
 def duplicate_count_stream(records: DataFrame, history: DataFrame, store: Store) -> StoreStream:
     """Count each line item's records, and those whose key ``history`` or the stream had before.
 
-    ``history`` must not take in the streamed records itself, or they would count as repeats.
+    The keys seen so far live in Spark's state store, so a micro-batch costs only what it holds.
+    ``history`` seeds that state. It is a stream with one row per key that delivers all of them in
+    its first micro-batch, and it must not take in the streamed records later.
     """
-    line_item = ["orderid", "lineitemid"]
-
-    def count(draft: Draft, batch: DataFrame) -> None:
-        # Structs compare their nulls as equal, which plain join columns do not.
-        key = F.struct(*KEY).alias("key")
-        counts = batch.groupBy(*KEY).agg(F.count("*").alias("record_count"))
-        # Knowing the size of the batch's keys, Spark can look a small batch up without a shuffle.
-        counts = draft.stage(counts, "batch-keys").select("*", key)
-        seen = history.select(KEY).union(draft.read(STREAMED_KEYS)).select(key)
-        repeats = seen.join(counts, "key", "left_semi").withColumn("new_keys", F.lit(0))
-        keys = counts.join(repeats, "key", "left").drop("key").fillna({"new_keys": 1})
-        # One write serves twice: its new keys extend the state, and all of it feeds the totals.
-        staged = draft.split(keys, "new_keys", "keys")
-        draft.attach(STREAMED_KEYS, staged, "1")
-        draft.compact(STREAMED_KEYS)
-        totals = (
-            draft.read(DUPLICATE_COUNTS)
-            .unionByName(staged.read_all(), allowMissingColumns=True)
-            .groupBy(*line_item)
-            .agg(F.sum("record_count").alias("record_count"), F.sum("new_keys").alias("new_keys"))
-            .withColumn("duplicates_dropped", F.col("record_count") - F.col("new_keys"))
-        )
-        draft.replace(DUPLICATE_COUNTS, totals)
-
-    outputs = [STREAMED_KEYS, DUPLICATE_COUNTS]
-    return StoreStream("duplicate_counts", records.select(KEY), store, count, outputs)
+    streamed, stored = records.select(KEY), history.select(KEY)
+
+    def counted(keys: DataFrame, as_records: int, as_new: int) -> DataFrame:
+        return keys.withColumns({"record_count": F.lit(as_records), "new_keys": F.lit(as_new)})
+
+    # Every key is new once, and the history takes that back for its own.
+    first_sightings = counted(streamed.union(stored).dropDuplicates(), 0, 1)
+    changes = counted(streamed, 1, 0).union(first_sightings).union(counted(stored, 0, -1))
+
+    def add(draft: Draft, batch: DataFrame) -> None:
+        draft.append(COUNT_CHANGES, _by_line_item(batch))
+        if len(draft.parts(COUNT_CHANGES)) > _MOST_CHANGE_PARTS:
+            draft.replace(COUNT_CHANGES, _by_line_item(draft.read(COUNT_CHANGES)))
+
+    return StoreStream("duplicate_keys", changes, store, add, [COUNT_CHANGES])
+
+
+def duplicate_counts(store: Store) -> DataFrame:
+    """The current counts of ``duplicate_count_stream``, one row per streamed line item."""
+    counts = _by_line_item(store.read(COUNT_CHANGES))
+    return counts.withColumn("duplicates_dropped", F.col("record_count") - F.col("new_keys"))
+
+
+def _by_line_item(changes: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("record_count", "new_keys")]
+    totals = changes.groupBy("orderid", "lineitemid").agg(*sums)
+    return totals.where("record_count <> 0 OR new_keys <> 0")

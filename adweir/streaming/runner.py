@@ -1,13 +1,13 @@
 """Running a stream into a store so that every micro-batch counts exactly once.
 
-Records may arrive weeks late and must still replace older ones, so there is no watermark, and the
-state lives in the store's tables. Each micro-batch is published together with its number. When
-Spark offers a batch again after a stop, that number shows that the work is done.
+Records may arrive weeks late and must still replace older ones, so there is no watermark. Each
+micro-batch is published together with its number. When Spark offers a batch again after a stop,
+that number shows that the work is done.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,9 @@ class StoreStream:
 
     ``name`` identifies the checkpoint within the store, so a stream of the same name resumes.
     The ``outputs`` exist from the start, even if nothing ever arrives.
+
+    With ``portions``, a micro-batch is published in the parts that this function cuts from it. No
+    batch number is kept then, so ``step`` must itself recognise what is done.
     """
 
     name: str
@@ -30,6 +33,7 @@ class StoreStream:
     store: Store
     step: Callable[[Draft, DataFrame], object]
     outputs: Sequence[Table]
+    portions: Callable[[DataFrame], Iterable[DataFrame]] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new data every ``interval``, or without one take what is there and stop."""
@@ -48,6 +52,11 @@ class StoreStream:
         self.start().awaitTermination()
 
     def _publish_batch(self, batch: DataFrame, number: int) -> None:
+        if self.portions:
+            for portion in self.portions(batch):
+                with self.store.transaction() as draft:
+                    self.step(draft, portion)
+            return
         # Numbers are kept per checkpoint, because a new checkpoint counts from 0 again.
         checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         stream = f"{self.name}/{checkpoint_id}"
@@ -55,3 +64,6 @@ class StoreStream:
             if number > draft.stream_batches.get(stream, -1):
                 self.step(draft, batch)
                 draft.stream_batches[stream] = number
+            else:
+                # Spark brings its own state up to date only as the batch is read.
+                batch.write.format("noop").mode("append").save()

@@ -185,6 +185,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "header.csv": twice.splitlines()[0],
         "lacking.csv.gz": gzip.compress(b"OrderId,LineItemId,KeyPart\n9,9,lacking\n"),
         "extra.csv": as_csv([text_record(Zone="1", area="2")]),
+        "consent.csv": as_csv([text_record("consent", ConsentState="granted")]),
         "records.json": as_json(texts(), indent=1),
         "arrays.json": as_json(texts(), "arrays"),
         "maps.json": as_json([text_record(f"m{n}") for n in range(1100)], "maps"),

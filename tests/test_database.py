@@ -9,13 +9,27 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
-
-from adweir.jobs.database import import_from_database, load_into_database, upsert_into_database
+from pyspark.sql import functions as F
+
+from adweir.jobs.database import (
+    DatabaseTables,
+    import_from_database,
+    load_and_report,
+    load_into_database,
+    upsert_into_database,
+)
 from adweir.schema import IMPRESSION_SCHEMA, REVENUE
-from adweir.sources.database import DERBY, STANDARD, Database, IncompleteWrite, unique_table_name
-from adweir.sources.tables import FILE_REPORTS, KEYLESS_RECORDS, LEDGER, impressions
+from adweir.sources.database import (
+    DERBY,
+    IMPRESSION_TABLE,
+    STANDARD,
+    Database,
+    IncompleteWrite,
+    unique_table_name,
+)
+from adweir.sources.tables import FILE_REPORTS, KEYLESS_RECORDS, LEDGER, QUARANTINE, impressions
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import at, frame, impression, landing
+from tests.samples import as_csv, at, frame, impression, landing, text_record, write_files
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +65,53 @@ def test_values_survive_any_slicing(database, table, monkeypatch, connections, t
     assert sorted(rows_of(read), key=repr) == sorted(rows_of(written), key=repr)
 
 
+def test_slices_are_even_ranges_although_one_line_item_has_every_row(database, table):
+    times = [None] * 4 + [n**4 for n in range(20) for _ in range(3)]
+    database.append(table, rows(database, *[impression("k", timeusec2=time) for time in times]))
+    slices = [condition.replace('"', "") for condition in database.slices(table)]
+    assert slices == [
+        f"timeusec2 <= {6**4}",
+        f"timeusec2 > {6**4} AND timeusec2 <= {13**4}",
+        f"timeusec2 > {13**4}",
+        "timeusec2 IS NULL",
+    ]
+    sizes = database.read(table).agg(*[F.count_if(F.expr(condition)) for condition in slices])
+    assert tuple(sizes.first()) == (21, 21, 18, 4)
+
+
+def test_a_replacement_is_staged_with_declared_lengths_and_not_read_back(database, table, monkeypatch):
+    statements, execute = [], Database.execute
+    monkeypatch.setattr(Database, "execute", lambda *args: statements.extend(args[1:]) or execute(*args))
+    monkeypatch.setattr(Database, "read", None)
+    limited = replace(DERBY, limited_text_type="CLOB({length})")
+    monkeypatch.setattr("adweir.sources.database.DERBY", limited)
+    assert database.replace(table, rows(database, impression("a"))) == 1
+    [staging] = [text for text in statements if text.startswith('CREATE TABLE "staging')]
+    assert '"creativesize" CLOB(10)' in staging
+
+
+def test_table_and_ledger_change_together_or_not_at_all(database, table, store, tmp_path):
+    target = DatabaseTables(database, table, "ledger")
+
+    def contents() -> list[list[tuple]]:
+        return [sorted(rows_of(each), key=repr) for each in target.read().values()]
+
+    first = {"a.csv": as_csv([text_record("a"), text_record("a"), text_record("")]), "b.txt": b""}
+    bucket = write_files(tmp_path / "bucket", first)
+    assert rows_of(load_and_report(bucket, target, store)["duplicate_count"]) == [(1,)]
+    loaded = stored, ledger = contents()
+    assert len(stored) == store.read(QUARANTINE).count() == 1
+    assert [row[:2] for row in ledger if row[2]] == [(1, "a.csv"), (2, "b.txt")]
+    assert rows_of(load_and_report(bucket, target, store)["duplicate_count"]) == [(0,)]
+
+    write_files(tmp_path / "bucket", {"c.csv": as_csv([text_record("c")])})
+    database.execute('ALTER TABLE "ledger" ADD CHECK ("id" < 3)')
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        load_and_report(bucket, target, store)
+    assert contents() == loaded
+    database.execute('DROP TABLE "ledger"')
+
+
 def test_appending_adds_to_an_existing_table_by_name(database, table):
     database.create_table(table)
     database.append(table, rows(database, impression("a")))
@@ -135,6 +196,8 @@ def test_other_databases_get_standard_types_and_a_primary_key(spark):
     statement = database.create_statement('odd"name')
     assert statement.startswith('CREATE TABLE "odd""name" ("time" TIMESTAMP, ')
     assert statement.endswith('"impressionid" TEXT)')
+    declared = database.create_statement("t", IMPRESSION_TABLE)
+    assert '"creativesize" VARCHAR(10)' in declared and "TEXT" not in declared
     [key] = database.key_statements("t")
     assert key == 'ALTER TABLE "t" ADD PRIMARY KEY ("orderid", "lineitemid", "keypart")'
     assert "made-up" not in repr(database)

@@ -11,8 +11,9 @@ from adweir.jobs import load
 from adweir.jobs.intake import BatchRefused, Intake, LoadOptions
 from adweir.jobs.load import LoadResult, run_load
 from adweir.operators.conform import original_records
-from adweir.sources import parquet
+from adweir.sources import folders, parquet
 from adweir.sources.bucket import list_bucket
+from adweir.sources.store import Store
 from adweir.sources.tables import FILE_REPORTS, LEDGER, QUARANTINE, impressions
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import as_csv, as_json, at, landing, text_record, write_files
@@ -89,6 +90,21 @@ def test_abandoned_staging_never_leaks_and_is_cleared(spark, store):
     assert (keyparts(store), store.obsolete()) == (["kept"], [])
 
 
+def test_a_new_process_resumes_from_storage_and_only_lists_what_is_left(spark, store, monkeypatch):
+    def after_restart() -> Store:
+        monkeypatch.setattr(folders, "_made_in_this_run", set())
+        return Store(spark, store.root)
+
+    files = landing(spark, {"a.csv": as_csv([text_record("kept")])})
+    load.stage_load(after_restart().begin(), files)
+    draft = after_restart().begin()
+    load.stage_load(draft, files)
+    draft.publish()
+    leftovers = store.obsolete()
+    assert run_load(after_restart(), files) == LoadResult(Intake(), 0, 1, 1)
+    assert keyparts(store) == ["kept"] and store.obsolete() == leftovers != []
+
+
 def test_a_strict_load_names_every_fault_and_writes_nothing(spark, store):
     files = {
         "a.csv": as_csv([text_record(), text_record(""), text_record(""), text_record(osid="x")]),

@@ -5,25 +5,29 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import math
 import os
 import random
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from adweir.jobs.extract import extract_records
 from adweir.operators.ledger import describe_files
+from adweir.sources import bucket as buckets
 from adweir.sources import logfiles
 from adweir.sources.bucket import list_bucket
+from adweir.sources.logfiles import ReadOptions
 from adweir.sources.tables import BROKEN_LINES, FILE_REPORTS
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import as_csv, as_json, awkward_tables, landing, text_record, write_files
 
 
 def fields(spark, name: str, data: bytes, *columns: str, **options) -> list[tuple]:
-    entries = logfiles.read_entries(landing(spark, {name: data}), **options)
+    entries = logfiles.read_entries(landing(spark, {name: data}), options=ReadOptions(**options))
     records = entries.where("kind = 'record'").select("row_no", *columns)
     return [row[1:] for row in sorted(rows_of(records))]
 
@@ -78,6 +82,18 @@ def test_every_json_layout_gives_the_same_first_records(spark, layout):
     assert fields(spark, "a.json", data, "keypart", "osid", max_records_per_file=1001) == expected
 
 
+def test_bare_nan_is_read_as_null_on_request(spark, store):
+    values = {math.nan: None, math.inf: "Infinity", -math.inf: "-Infinity", 'x: NaN"': 'x: NaN"'}
+    layouts = ["records", "lines", "arrays", "maps"]
+    files = {f"{each}.json": as_json([{"buyer": value} for value in values], each) for each in layouts}
+    files |= {"other.json": b'[{"buyer": nan}]', "array.json": b"[ ]", "object.json": b"{}"}
+    records = extract_records(store, landing(spark, files), options=ReadOptions(bare_nan=True))
+    expected = [(f"{layout}.json", text) for layout in layouts for text in values.values()]
+    assert_same_rows(records.select("source_file", "buyer"), expected)
+    unreadable = store.read(FILE_REPORTS).where("status = 'unreadable'").select("source_file")
+    assert rows_of(unreadable) == [("other.json",)]
+
+
 def test_unreadable_files_are_reported_and_give_no_record(spark, store):
     good = as_csv([text_record(str(n)) for n in range(3000)])
     problems = {
@@ -94,6 +110,11 @@ def test_unreadable_files_are_reported_and_give_no_record(spark, store):
         "deep.json": (b"[" * 100_000, "not a table in JSON"),
         "scalar.json": (b"7", "not a table in JSON"),
         "two.json": (b'[{"a": 1}]\n[{"a": 1}]', "not a table in JSON"),
+        "comma.json": (b'[{"a": 1},]', "not a table in JSON"),
+        "no_comma.json": (b'[{"a": 1} {"a": 1}]', "not a table in JSON"),
+        "zero.json": (b'{"a": [01]}', "not a table in JSON"),
+        "nan.json": (b'[{"a": NaN}]', "not a table in JSON"),
+        "late_flaw.json": (b"[" + b'{"a": 1},' * 3000 + b"7]", "not a table in JSON"),
         "upper.CSV": (good, "unsupported suffix"),
     }
     files = landing(spark, {name: data for name, (data, _) in problems.items()})
@@ -133,6 +154,13 @@ def test_listing_finds_empty_hidden_and_deep_objects(spark, tmp_path):
     )
 
 
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "_ENTRIES_PER_BATCH", 4)
+    bucket = write_files(tmp_path, {f"{n}.csv": b"" for n in range(10)})
+    root = pa.record_batch({"object_name": [""], "is_folder": [True]})
+    assert [len(batch) for batch in buckets._descend([root], bucket, True)] == [0, 4, 4, 2]
+
+
 def test_a_bucket_reads_like_a_table_of_its_files(spark, tmp_path):
     files = {row["object_name"]: row["file_bytes"] for row in awkward_tables()["landing_files"]}
     from_bucket = logfiles.read_entries(list_bucket(spark, write_files(tmp_path, files)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -10,7 +10,7 @@ from adweir.plans import files, loads, records_sql, reports_sql, streams, tables
 from adweir.plans.shared_sql import COLUMNS, checked_records, latest
 from adweir.schema import RAW_FIELDS
 from tests.brute_force import File, as_raw_table, read_landing
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 class ExpectedStore:
@@ -70,6 +70,12 @@ def test_scan_of_one_format(spark, dataset, duck, plan, file_format, layout):
     assert_same_rows(result, expected)
 
 
+def test_scan_of_all_json(spark, dataset, duck):
+    chosen = [file for file in read_landing(duck) if file.format == "json"]
+    expected = [(file.name, *map(row.get, RAW_FIELDS)) for file in chosen for row in file.records]
+    assert_same_rows(files.scan_json_nan(spark, dataset), expected)
+
+
 def test_scan_mixed(spark, dataset, duck):
     expected = [
         (file.name, file.format, *map(record.get, RAW_FIELDS))
@@ -123,10 +129,8 @@ def test_load_publishes_the_merged_table(spark, dataset, duck, plan, starts_empt
     assert_matches_sql(plan(spark, dataset), duck, "FROM expected")
 
 
-def test_load_and_report(spark, dataset, duck):
-    expected = ExpectedStore(duck)
-    *_, duplicates = expected.load(expected.pending())
-    answers = f"""WITH ad_data AS (FROM expected)
+def answers(duplicates: int) -> str:
+    return f"""WITH ad_data AS (FROM expected)
         SELECT 'records_by_hour' AS report, day, hour, NULL AS buyer, NULL AS advertiser,
                NULL AS device_category, record_count, NULL AS revenue
         FROM ({reports_sql.RECORDS_BY_HOUR})
@@ -137,7 +141,33 @@ def test_load_and_report(spark, dataset, duck):
         UNION ALL SELECT 'advertiser_devices', NULL, NULL, NULL, #1, #2, NULL, NULL
         FROM ({reports_sql.ADVERTISER_DEVICES})
         UNION ALL SELECT 'duplicate_count', NULL, NULL, NULL, NULL, NULL, {duplicates}, NULL"""
-    assert_matches_sql(loads.load_and_report(spark, dataset), duck, answers)
+
+
+def test_load_and_report(spark, dataset, duck):
+    expected = ExpectedStore(duck)
+    *_, duplicates = expected.load(expected.pending())
+    assert_matches_sql(loads.load_and_report(spark, dataset), duck, answers(duplicates))
+
+
+def test_incremental_database_load(spark, dataset, duck):
+    expected, rows = ExpectedStore(duck), []
+    *_, duplicates = expected.load(expected.pending())
+    for run, dropped in ((1, duplicates), (2, 0)):
+        rows += [(run, *row[:6], None, *row[6:]) for row in duck.sql(answers(dropped)).fetchall()]
+        rows += [(run, "ledger", *[None] * 5, *n, None) for n in Counter(expected.ledger).items()]
+    assert_same_rows(tables.incremental_database_load(spark, dataset), rows)
+
+
+def test_widen_table(spark, dataset, duck):
+    expected = ExpectedStore(duck)
+    refused = [file for file in expected.bucket if file.status == "bad_columns"]
+    taken = [file for file in refused if (file.missing, file.unknown) == ([], ["consentstate"])]
+    expected.merge(taken)
+    widened = loads.widen_table(spark, dataset)
+    assert_matches_sql(widened.drop("consentstate"), duck, "FROM expected")
+    offered = {(row.get("keypart"), row.get("consentstate")) for f in taken for row in f.records}
+    stored = set(rows_of(widened.select("keypart", "consentstate").dropna()))
+    assert stored <= offered and bool(stored) == bool(offered)
 
 
 def test_repeated_loads(spark, dataset, duck):

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.operators.joins import join_group_summary
+from adweir.operators.joins import join_group_summary, screened
+from adweir.operators.ledger import files_named
 from adweir.plans import duplicates, files, merges, records, reports
 from adweir.schema import KEY, REVENUE
 from adweir.session import temporary_settings
 from adweir.sources import logfiles
-from tests.samples import as_csv, landing, text_record, write_dataset
+from tests.samples import as_csv, as_json, landing, text_record, write_dataset
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "8",
@@ -73,3 +74,32 @@ def test_one_huge_file_is_typed_in_many_tasks(spark):
     bucket = landing(spark, {"a.csv": as_csv([text_record(str(n)) for n in range(20_000)])})
     with temporary_settings(spark, AS_IF_LARGE):
         assert largest_share(logfiles.loadable_records(bucket)) < 0.2
+
+
+@pytest.mark.parametrize("layout", ["lines", "records"])
+def test_one_huge_json_file_is_parsed_in_many_tasks(spark, layout):
+    bucket = landing(spark, {"a.json": as_json([{"keypart": n} for n in range(20_000)], layout)})
+    shares = []
+
+    def measure(parsed_blocks: DataFrame, _: str) -> DataFrame:
+        shares.append(largest_share(parsed_blocks))
+        return parsed_blocks
+
+    with temporary_settings(spark, AS_IF_LARGE):
+        logfiles.read_entries(bucket, save=measure)
+    assert max(shares) < 0.2
+
+
+def test_the_contents_of_unwanted_files_are_never_shuffled(spark, capsys):
+    bucket = landing(spark, {f"{n}.csv": b"" for n in range(50)})
+    names = spark.createDataFrame([("7.csv",), ("gone.csv",)], ["object_name"])
+    with temporary_settings(spark, AS_IF_LARGE):
+        wanted = files_named(bucket, names)
+        assert [row.object_name for row in wanted.collect()] == ["7.csv"]
+        files_named(bucket, names).explain()
+    assert re.search(r"Exchange hash.*\n.*Project .*file_bytes.*\n.*_bits", capsys.readouterr().out)
+
+
+def test_a_screen_keeps_all_wanted_rows_and_hardly_any_others(spark):
+    likely = screened(spark.range(200_000), "id", spark.range(50_000), "likely").where("likely")
+    assert likely.where("id < 50000").count() == 50_000 and likely.count() < 50_020

@@ -148,10 +148,14 @@ def test_replacing_the_table_recounts_its_reports(spark, store):
     assert rows_of(store.read(HOURLY_TOTALS)) == [(at(1).date(), 5, 1, 2.0)]
 
 
-def test_rows_outside_the_replaced_days_are_refused(spark, store):
-    with pytest.raises(ValueError, match="2024-03-02"), store.transaction() as draft:
-        draft.create(IMPRESSIONS)
-        draft.replace_days(IMPRESSIONS, frame(spark, [impression("a", at(2))]), {"2024-03-01"})
+def test_a_recorded_row_count_is_forgotten_when_the_table_changes(spark, store):
+    with store.transaction() as draft:
+        draft.replace_days(IMPRESSIONS, frame(spark, [impression("a", at(2))]))
+        draft.row_counts[IMPRESSIONS.name] = 99
+    assert store.snapshot().count(IMPRESSIONS) == 99
+    with store.transaction() as draft:
+        draft.replace_days(IMPRESSIONS, frame(spark, []))
+    assert store.snapshot().count(IMPRESSIONS) == 0
 
 
 def test_exported_files_run_newest_first_in_name_order(spark, tmp_path):

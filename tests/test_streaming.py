@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adweir.jobs.load import run_load
 from adweir.jobs.summaries import keep_buyer_totals, keep_hourly_totals
 from adweir.plans import merges_sql, records_sql, streams_sql
 from adweir.sources import parquet, tables
-from adweir.sources.bucket import watch_landing
+from adweir.sources.bucket import list_bucket
 from adweir.sources.dataset import SCHEMAS, Dataset
+from adweir.sources.store import Store
 from adweir.streaming import monitors
 from adweir.streaming.loads import file_stream, upsert_stream, validation_stream
 from adweir.streaming.runner import StoreStream
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import (
     as_csv,
+    at,
     awkward_tables,
+    impression,
     text_record,
     write_dataset,
     write_files,
@@ -89,13 +94,26 @@ def test_no_pair_is_announced_twice(feed, store):
     assert_matches_sql(announced, feed.duck, streams_sql.NEW_ADVERTISER_DEVICES)
 
 
-def test_no_record_is_counted_twice(feed, store):
-    records, history = feed.source("new_impressions"), feed.data.read("ad_data")
+def test_no_record_is_counted_twice(feed, store, monkeypatch):
+    monkeypatch.setattr(monitors, "_MOST_CHANGE_PARTS", 1)
+    records, history = feed.source("new_impressions"), feed.data.stream("ad_data", True)
     feed.run(monitors.duplicate_count_stream(records, history, store), "new_impressions")
-    counts = store.read(monitors.DUPLICATE_COUNTS)
+    counts = monitors.duplicate_counts(store)
     assert_matches_sql(counts, feed.duck, streams_sql.DUPLICATES_BY_LINE_ITEM)
 
 
+def test_the_duplicate_count_reads_the_history_only_once(feed, store):
+    records, history = feed.source("new_impressions"), feed.data.stream("ad_data", True)
+    stream = monitors.duplicate_count_stream(records, history, store)
+    stream.start().awaitTermination()
+    write_parquet(feed.inbox / "late.parquet", feed.rows["ad_data"][:1])
+    query = stream.start()
+    query.awaitTermination()
+    sources = [source for batch in query.recentProgress for source in batch.sources]
+    assert {source.numInputRows for source in sources if "ad_data" in source.description} == {0}
+    assert [row[2:] for row in rows_of(monitors.duplicate_counts(store))] == [(1, 0, 1)]
+
+
 def test_each_text_record_reaches_exactly_one_output(feed, store):
     feed.run(validation_stream(feed.source("raw_impressions"), store), "raw_impressions")
     rejected = records_sql.REJECTED_RECORDS
@@ -108,7 +126,7 @@ def test_each_text_record_reaches_exactly_one_output(feed, store):
 def test_files_arriving_in_a_bucket_are_loaded_and_recorded_once(spark, store, tmp_path):
     bucket = tmp_path / "landing zone"
     write_files(bucket, {"x/a%20 (1).csv": as_csv([text_record("tie", buyer="earlier")])})
-    stream = file_stream(watch_landing(spark, str(bucket)), store)
+    stream = file_stream(str(bucket), store)
     _crash(stream, publishes=True)
     later = {
         "y/a%20 (1).csv": as_csv([text_record("hidden")]),
@@ -122,14 +140,49 @@ def test_files_arriving_in_a_bucket_are_loaded_and_recorded_once(spark, store, t
     assert store.read(tables.QUARANTINE).count() == 1
 
 
+def test_a_backlog_with_hidden_and_empty_files_ends_as_a_batch_load_does(spark, store, tmp_path):
+    names = ["a.csv", "_late.csv", ".dot.csv", "_x/in.csv"]
+    files = {name: as_csv([text_record(name)]) for name in names} | {"empty.csv": b""}
+    bucket, at_once = write_files(tmp_path / "bucket", files), Store(spark, str(tmp_path / "batch"))
+    for upload, name in enumerate(files):
+        os.utime(f"{bucket}/{name}", (upload, upload))
+    run_load(at_once, list_bucket(spark, bucket))
+    stream = file_stream(bucket, store, files_per_load=2)
+    stream.start().awaitTermination()
+
+    assert_same_rows(tables.impressions(store), rows_of(tables.impressions(at_once)))
+    assert_same_rows(store.read(tables.FILE_REPORTS), rows_of(at_once.read(tables.FILE_REPORTS)))
+    in_pairs = ["_late.csv", "a.csv", ".dot.csv", "in.csv", "empty.csv"]
+    assert_same_rows(store.read(tables.LEDGER).select("id", "filename"), enumerate(in_pairs, 1))
+    version = store.latest_version()
+    stream.start().awaitTermination()
+    assert store.latest_version() == version
+
+
+def test_a_streamed_row_wins_a_tie_with_one_that_a_load_stored(feed, store, tmp_path):
+    stored = as_csv([text_record(key, buyer="stored") for key in ("file", "record")])
+    bucket = write_files(tmp_path / "bucket", {"a.csv": stored})
+    run_load(store, list_bucket(feed.spark, bucket))
+    write_files(tmp_path / "bucket", {"b.csv": as_csv([text_record("file", buyer="streamed")])})
+    os.utime(f"{bucket}/b.csv", (0, 0))
+    file_stream(bucket, store).start().awaitTermination()
+    record = impression("record", at(1), buyer="streamed", received_at=at(1))
+    write_parquet(feed.inbox / "a.parquet", [record])
+    upsert_stream(feed.source("new_impressions"), store).start().awaitTermination()
+    assert rows_of(tables.impressions(store).select("buyer")) == [("streamed",)] * 2
+
+
 def test_two_streams_of_one_application_can_share_a_store(feed, store):
     write_parquet(feed.inbox / "all.parquet", feed.rows["new_impressions"])
-    inputs = feed.source("new_impressions"), feed.data.read("ad_data"), store
-    streams = [monitors.new_pair_stream(*inputs), monitors.duplicate_count_stream(*inputs)]
+    records = feed.source("new_impressions")
+    streams = [
+        monitors.new_pair_stream(records, feed.data.read("ad_data"), store),
+        monitors.duplicate_count_stream(records, feed.data.stream("ad_data", True), store),
+    ]
     running = [stream.start() for stream in streams]
     for query in running:
         query.awaitTermination()
     marks = {f"{stream.name}/{query.id}": 0 for stream, query in zip(streams, running)}
     assert store.snapshot().stream_batches == marks
-    counts = store.read(monitors.DUPLICATE_COUNTS)
+    counts = monitors.duplicate_counts(store)
     assert_matches_sql(counts, feed.duck, streams_sql.DUPLICATES_BY_LINE_ITEM)

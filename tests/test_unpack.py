@@ -12,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adweir.functions.filenames import FORMATS
+from adweir.functions.json_fields import JsonGrammar
 from adweir.sources import unpack
 
+SETTINGS = unpack.Settings(JsonGrammar().flat_record)
 examples = settings(max_examples=400, deadline=None, derandomize=True, database=None)
 
 json_values = st.recursive(
@@ -26,7 +28,7 @@ json_values = st.recursive(
 
 def blocks_of(file_format: str, data: bytes) -> list[dict]:
     files = pa.RecordBatch.from_pylist([{"format": file_format, "file_bytes": data}])
-    batches = unpack.unpack_files(iter([files]), carried=["format"], max_records=None)
+    batches = unpack.unpack_files(iter([files]), ["format"], SETTINGS)
     return [block for batch in batches for block in batch.to_pylist()]
 
 
@@ -37,12 +39,20 @@ def records_of(blocks: list[dict]) -> list[list]:
 @examples
 @given(st.text('a,"\r\n'), st.integers(1, 8))
 def test_csv_records_do_not_depend_on_where_a_read_ends(body, read_size):
-    with patch.object(unpack, "_READ_SIZE", read_size):
+    with patch.multiple(unpack, _READ_SIZE=read_size, _KEPT_CHARACTERS=12):
         records = records_of(blocks_of("csv", f"header\n{body}".encode()))
     expected = list(filter(None, csv.reader(io.StringIO(body, newline=""))))
     assert [row for record in records for row in csv.reader(record)] == expected
 
 
+@examples
+@given(st.lists(st.dictionaries(st.text('a}"\\'), st.text('],}{"\\\n'))), st.integers(1, 8))
+def test_json_records_do_not_depend_on_where_a_read_ends(items, read_size):
+    with patch.multiple(unpack, _READ_SIZE=read_size, _KEPT_CHARACTERS=12):
+        records = records_of(blocks_of("json", json.dumps(items, indent=read_size % 2).encode()))
+    assert [json.loads(text) for (text,) in records] == items
+
+
 @examples
 @given(
     st.sampled_from(FORMATS),

@@ -7,10 +7,12 @@ import math
 import pytest
 
 from adweir.jobs import upsert as upsert_job
+from adweir.jobs.maintenance import compact
 from adweir.jobs.summaries import keep_buyer_totals, keep_hourly_totals
-from adweir.jobs.upsert import MergeResult, upsert, upsert_changes_only
+from adweir.jobs.upsert import MergeResult, replay_backlog, upsert, upsert_changes_only
 from adweir.operators import merge, reports
 from adweir.schema import COLUMNS, REVENUE
+from adweir.session import temporary_settings
 from adweir.sources.store import Store
 from adweir.sources.tables import (
     BUYER_TOTALS,
@@ -68,6 +70,36 @@ def test_only_days_that_change_are_rewritten(spark, store):
     assert store.obsolete() == []
 
 
+@pytest.mark.parametrize("broadcasts", [False, True], ids=["shuffled", "broadcast"])
+def test_only_files_that_lose_a_row_are_rewritten(spark, tmp_path, monkeypatch, broadcasts):
+    monkeypatch.setattr(upsert_job, "may_broadcast", lambda *_: broadcasts)
+    store = Store(spark, str(tmp_path / "a store%20"))
+
+    def files_after(*keys: str) -> set[str]:
+        upsert(store, frame(spark, [impression(key, at(1), buyer=keys[0]) for key in keys]))
+        return set(impressions(store).inputFiles())
+
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        first = files_after(*"abcdef")
+    with_new_key = files_after("g")
+    assert len(first) == 3 and first < with_new_key
+    assert len(with_new_key - files_after("c")) == 1
+    assert store.snapshot().row_counts == {IMPRESSIONS.name: 7} and store.obsolete() == []
+
+    compact(store, IMPRESSIONS)
+    assert len(impressions(store).inputFiles()) == 1 and store.obsolete() == []
+    assert_same_rows(impressions(store).select("keypart", "buyer"), zip("abcdefg", "aacaaag"))
+
+
+def test_a_replayed_backlog_publishes_the_table_of_one_merge(spark, store):
+    stored, backlog = (frame(spark, awkward_tables()[name]) for name in ("ad_data", "new_impressions"))
+    upsert(store, stored)
+    *_, last_day = sorted(rows_of(replay_backlog(store, backlog)))
+    expected = rows_of(merge.merge_latest(stored, backlog).select(COLUMNS))
+    assert_same_rows(impressions(store), expected)
+    assert last_day[-1] == len(expected)
+
+
 def test_a_stale_batch_publishes_nothing(spark, store):
     upsert(store, frame(spark, [impression("a", at(2))]))
     upsert(store, frame(spark, [impression("a", at(1)), impression("a", None)]))
