@@ -1,18 +1,16 @@
 """Estimating an impression's device category.
 
-The operating system alone settles most cases. A logistic regression that also sees the mobile
-flags, the connection and the ad's size settles more, and it is used if it beats that simple rule
-on rows kept out of the fit.
+The operating system alone settles most cases. Naive Bayes over the system, the mobile flag, the
+connection and the ad's size settles more, and it is used if it clearly beats that simple rule on
+rows kept out of the fit. Both are tables of counts that are joined to the rows, so every system,
+every value and every category takes part, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.models import features
@@ -20,52 +18,42 @@ from adweir.schema import KEY
 from adweir.sources.scratch import materialized
 
 CATEGORY = "devicecategory"
-DEVICE_CLUES = [
-    "osid",
-    "osversion",
-    "mobiledevice",
-    "mobilecapability",
-    "bandwidthgroupid",
-    "creativesize",
-    "isinterstitial",
-]
-
-# The regression chooses among this many of the commonest categories; the rule knows all of them.
-_MOST_CLASSES = 32
-# The penalty on the coefficients weighs as much as this many rows.
-_PRIOR_ROWS = 1.0
-_ITERATIONS = 20
+
+# Fields that mostly repeat one of these are left out, since naive Bayes would count them twice.
+DEVICE_CLUES = ["osid", "mobiledevice", "bandwidthgroupid", "creativesize"]
+
+# Each category is taken to have this many more rows, whose values are spread like everyone's.
+_PRIOR_ROWS = 4.0
 
 
 @dataclass(frozen=True)
 class DeviceModel:
-    """The commonest category overall and per system, and a regression over ``categories``."""
+    """The commonest category overall and per system, and the ``evidence`` of each clue's values."""
 
-    categories: Sequence[str]
-    usual_by_system: Mapping[int, str]
-    regression: PipelineModel | None = None
+    usual: str | None
+    usual_by_system: DataFrame
+    evidence: DataFrame | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category``. It is null only if the model had nothing to learn from."""
-        guess = F.col("by_clues" if self.regression else "by_system").alias("predicted_category")
+        guess = F.col("by_clues").alias("predicted_category")
         return self._with_guesses(rows).select(*rows.columns, guess)
 
-    def tuned(self, rows: DataFrame) -> DeviceModel:
-        """The model without its regression, unless that is right more often on ``rows``."""
-        if self.regression is None:
-            return self
-        hits = [F.count_if(F.col(guess) == F.col(CATEGORY)) for guess in ("by_clues", "by_system")]
-        by_clues, by_system = self._with_guesses(rows).agg(*hits).first()
-        return self if by_clues > by_system else replace(self, regression=None)
+    def tuned(self, counts: DataFrame) -> DeviceModel:
+        """The model without its evidence, unless that wins by more than chance on weighted rows."""
+        by_clues, by_system = (F.col(name) == F.col(CATEGORY) for name in ("by_clues", "by_system"))
+        differing = self._with_guesses(counts).where(by_clues != by_system)
+        wins, total = differing.agg(F.sum(F.when(by_clues, F.col("weight"))), F.sum("weight")).first()
+        return self if wins and 2 * wins - total > total**0.5 else replace(self, evidence=None)
 
     def _with_guesses(self, rows: DataFrame) -> DataFrame:
-        categories = F.lit(list(self.categories)).cast("array<string>")
-        by_system = features.look_up(self.usual_by_system, "osid")
-        rows = rows.withColumn("by_system", F.coalesce(by_system, F.get(categories, 0)))
-        if self.regression is None:
-            return rows
-        scored = self.regression.transform(rows.select("*", _tokens()))
-        return scored.withColumn("by_clues", categories[F.col("prediction").cast("int")])
+        usual = F.coalesce("usual", F.lit(self.usual).cast("string"))
+        guessed = rows.join(self.usual_by_system, "osid", "left").withColumn("by_system", usual)
+        if self.evidence is None:
+            return guessed.withColumn("by_clues", F.col("by_system"))
+        likeliest = materialized(_likeliest(rows, self.evidence), "likeliest-categories")
+        guessed = guessed.select("*", _tokens()).join(likeliest, "tokens", "left")
+        return guessed.withColumn("by_clues", F.coalesce("likeliest", "by_system"))
 
 
 def is_labelled() -> Column:
@@ -84,24 +72,14 @@ def fit_device_model(training: DataFrame) -> DeviceModel:
         ),
         "device-combinations",
     )
-    rarity = (-F.sum("weight")).alias("rarity")
-    commonest = counts.groupBy(CATEGORY).agg(rarity).orderBy("rarity", CATEGORY)
-    categories = [row[CATEGORY] for row in commonest.take(_MOST_CLASSES)]
-    usual = F.min(F.struct("rarity", CATEGORY))[CATEGORY]
-    systems = (
-        counts.dropna(subset=["osid"])
-        .groupBy("osid", CATEGORY)
-        .agg(rarity)
-        .groupBy("osid")
-        .agg(usual.alias("usual"), F.sum("rarity").alias("rarity"))
-        .orderBy("rarity", "osid")
-    )
+    weight, usual = F.sum("weight").alias("weight"), _best_category(F.col("weight")).alias("usual")
+    by_system = counts.groupBy("osid", CATEGORY).agg(weight).groupBy("osid").agg(usual)
     model = DeviceModel(
-        categories,
-        {system.osid: system.usual for system in systems.take(features.MODEL_SIZE)},
-        _fit_clues(counts.where(~F.col("is_tuning")), categories),
+        counts.groupBy(CATEGORY).agg(weight).agg(usual).first()[0],
+        materialized(by_system, "usual-categories"),
+        materialized(_evidence(counts.where("NOT is_tuning")), "device-evidence"),
     )
-    return model.tuned(training.where(features.is_tuning_row()))
+    return model.tuned(counts.where("is_tuning"))
 
 
 def predict_device(impressions: DataFrame) -> DataFrame:
@@ -114,25 +92,36 @@ def predict_device(impressions: DataFrame) -> DataFrame:
     )
 
 
-def _fit_clues(counts: DataFrame, categories: list[str]) -> PipelineModel | None:
-    if len(categories) < 2:
-        return None
-    label = F.array_position(F.lit(categories), F.col(CATEGORY)) - 1
-    examples = counts.select(_tokens(), "weight", label.alias("label")).where("label >= 0")
-    row_count, class_count = examples.agg(F.sum("weight"), F.size(F.collect_set("label"))).first()
-    if class_count < 2:
-        return None
-    encoder = features.fit_encoder(examples)
-    if not encoder.vocabulary:
-        return None
-    classifier = LogisticRegression(
-        weightCol="weight",
-        regParam=_PRIOR_ROWS / row_count,
-        standardization=False,
-        maxIter=_ITERATIONS,
+def _evidence(counts: DataFrame) -> DataFrame:
+    """For each value and category seen together, the log ``lift`` over never having been so."""
+    values = counts.select(F.posexplode(_tokens()).alias("clue", "token"), CATEGORY, "weight")
+    pairs = values.groupBy("clue", "token", CATEGORY).agg(F.sum("weight").alias("together"))
+    all_rows = counts.agg(F.sum("weight")).first()[0] or 1
+    shares = pairs.groupBy("token").agg((F.sum("together") / all_rows).alias("share"))
+    sizes = counts.groupBy(CATEGORY).agg(F.sum("weight").alias("size"))
+    lift = F.log1p(F.col("together") / (_PRIOR_ROWS * F.col("share")))
+    return pairs.join(shares, "token").join(sizes, CATEGORY).withColumn("lift", lift)
+
+
+def _likeliest(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The best category for each combination of clues. Values never seen say nothing."""
+    candidates = (
+        rows.select(_tokens())
+        .distinct()
+        .withColumn("token", F.explode("tokens"))
+        .join(evidence, "token")
+        .groupBy("tokens", CATEGORY, "size")
+        .agg(F.sum("lift").alias("lift"), F.expr("bit_or(shiftleft(1, clue)) AS clues"))
     )
-    return PipelineModel([encoder, classifier.fit(encoder.transform(examples))])
+    known_clues = F.bit_count(F.bit_or("clues").over(Window.partitionBy("tokens")))
+    score = F.log("size") + F.col("lift") - known_clues * F.log(F.col("size") + _PRIOR_ROWS)
+    scored = candidates.withColumn("score", score)
+    return scored.groupBy("tokens").agg(_best_category(F.col("score")).alias("likeliest"))
+
+
+def _best_category(merit: Column) -> Column:
+    return F.min(F.struct((-merit).alias("rank"), CATEGORY))[CATEGORY]
 
 
 def _tokens() -> Column:
-    return features.tokens({name: F.col(name) for name in DEVICE_CLUES})
+    return features.tokens(DEVICE_CLUES)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +12,6 @@ from adweir.functions.keys import key_hash
 
 WEEK_DAYS = 7
 
-# A model tells this many of the commonest values apart. That bounds its size, and what its
-# training tasks exchange, whatever the data.
-MODEL_SIZE = 1024
-
 _ROWS_PER_TUNING_ROW = 8
 
 
@@ -36,24 +31,6 @@ def is_tuning_row() -> Column:
     return F.pmod(key_hash("tuning"), F.lit(_ROWS_PER_TUNING_ROW)) == 0
 
 
-def tokens(features: Mapping[str, Column]) -> Column:
-    """One ``name=value`` text per feature. A null gives the bare name, a category of its own."""
-    pairs = [F.concat_ws("=", F.lit(name), value) for name, value in features.items()]
-    return F.array(*pairs).alias("tokens")
-
-
-def look_up(values: Mapping, name: str) -> Column:
-    """The entry of a small mapping for a column's value, or null."""
-    entries = [F.lit(part) for entry in values.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), F.col(name)) if entries else F.lit(None)
-
-
-def fit_encoder(rows: DataFrame) -> CountVectorizerModel:
-    """One-hot encode the commonest tokens. Rare and unseen ones then have no effect.
-
-    Tokens that every row has are left out, since they would make a regression singular.
-    """
-    encoder = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=MODEL_SIZE, maxDF=1 - 1e-12, binary=True
-    )
-    return encoder.fit(rows)
+def tokens(columns: Sequence[str]) -> Column:
+    """One ``name=value`` text per column. A null gives the bare name, a category of its own."""
+    return F.array(*[F.concat_ws("=", F.lit(name), name) for name in columns]).alias("tokens")

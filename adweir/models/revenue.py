@@ -4,14 +4,16 @@ Prices behave like products of factors: so much for the buyer, times so much for
 on. A ridge regression on the logarithm of revenue learns those factors, and undoing the logarithm
 gives about the median, which is the best guess under absolute error. The estimate is blended with
 the median of the creative's size, in the proportion that does best on rows kept out of the fit.
+Every value of every factor takes part: the medians are a table, and the factors are hashed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from adweir.operators.sketches import is_finite
 from adweir.schema import KEY, REVENUE
 from adweir.sources.scratch import materialized
 
+logger = logging.getLogger(__name__)
+
 PRICE_FACTORS = [
     "buyer",
     "adxaccountid",
@@ -39,13 +43,21 @@ _PRIOR_ROWS = 2.0
 _BLENDS = (0.0, 0.25, 0.5, 0.75, 1.0)
 _LARGEST_EXPONENT = 700.0
 
+# The regression has this many coefficients per distinct value, up to a bound that limits what its
+# tasks exchange. Values that hash alike share one.
+_COEFFICIENTS_PER_VALUE, _MOST_COEFFICIENTS = 32, 1 << 20
+_MOST_ITERATIONS = 1000
+
+# A buyer's ratio of mean to typical price starts from the overall one, at the weight of so many rows.
+_CALIBRATION_ROWS = 30
+
 
 @dataclass(frozen=True)
 class RevenueModel:
     """Medians by size, a regression, and the regression's ``weight`` in the blend of the two."""
 
     overall_median: float | None
-    size_medians: Mapping[str, float]
+    size_medians: DataFrame
     regression: PipelineModel | None = None
     weight: float = 0.0
 
@@ -63,27 +75,21 @@ class RevenueModel:
 
     def _with_estimates(self, rows: DataFrame) -> DataFrame:
         overall = F.lit(self.overall_median).cast("double")
-        by_size = features.look_up(self.size_medians, "creativesize")
-        rows = rows.withColumn("by_size", F.coalesce(by_size, overall))
+        rows = rows.join(self.size_medians, "creativesize", "left")
+        rows = rows.withColumn("by_size", F.coalesce("median", overall))
         if self.regression is None:
             return rows.withColumn("by_factors", F.col("by_size"))
-        scored = self.regression.transform(rows.select("*", _tokens()))
-        exponent = F.least("prediction", F.lit(_LARGEST_EXPONENT))
-        return scored.withColumn("by_factors", F.exp(exponent))
+        return _with_typical_price(rows, self.regression)
 
 
 def fit_revenue_model(training: DataFrame) -> RevenueModel:
     """Learn from rows whose revenue is finite."""
-    median = F.percentile_approx(REVENUE, 0.5)
-    sizes = (
-        training.dropna(subset=["creativesize"])
-        .groupBy("creativesize")
-        .agg(median.alias("median"), F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"), "creativesize")
-    )
+    # The sketch is exact for small groups but picks the lower of two middle values, hence both ends.
+    low, high = (sign * F.percentile_approx(sign * F.col(REVENUE), 0.5) for sign in (1, -1))
+    median = (low / 2 + high / 2).alias("median")
     model = RevenueModel(
         overall_median=training.agg(median).first()[0],
-        size_medians={size.creativesize: size.median for size in sizes.take(features.MODEL_SIZE)},
+        size_medians=materialized(training.groupBy("creativesize").agg(median), "size-medians"),
         regression=_fit_factors(training.where(~features.is_tuning_row())),
     )
     return model.tuned(training.where(features.is_tuning_row()))
@@ -100,46 +106,67 @@ def predict_revenue(impressions: DataFrame) -> DataFrame:
 
 
 def complete_buyer_revenue(impressions: DataFrame) -> DataFrame:
-    """Each buyer's logged revenue, and an estimate of what its unpriced impressions add."""
-    is_priced = is_finite(REVENUE)
-    priced = impressions.where(is_priced)
-    unpriced = fit_revenue_model(priced).predict(impressions.where(~is_priced))
-    return (
-        priced.unionByName(unpriced, allowMissingColumns=True)
-        .groupBy("buyer")
-        .agg(
+    """Each buyer's logged revenue, and an estimate of what its unpriced impressions add.
+
+    A total needs means, not medians. So typical prices are scaled by what the buyer's priced rows,
+    the zero and negative ones included, earned in proportion to their own typical prices.
+    """
+    is_priced, typical = is_finite(REVENUE), F.col("by_factors")
+    if regression := _fit_factors(impressions.where(is_priced)):
+        rows = _with_typical_price(impressions, regression)
+    else:
+        rows = impressions.withColumn("by_factors", F.lit(1.0))
+    buyers = materialized(
+        rows.groupBy("buyer").agg(
             F.count("*").alias("record_count"),
             F.sum(F.when(is_priced, F.col(REVENUE))).alias("logged_revenue"),
             F.count_if(~is_priced).alias("unpriced_count"),
-            F.sum("predicted_revenue").alias("estimated_revenue"),
-        )
+            F.sum(F.when(is_priced, typical)).alias("typical_priced"),
+            F.sum(F.when(~is_priced, typical)).alias("typical_unpriced"),
+        ),
+        "buyer-revenue",
+    )
+    totals = ["logged_revenue", "typical_priced"]
+    priced_rows = F.sum(F.col("record_count") - F.col("unpriced_count"))
+    means = buyers.agg(*[F.try_divide(F.sum(total), priced_rows) for total in totals]).first()
+    earned, expected = (
+        F.zeroifnull(total) + _CALIBRATION_ROWS * F.lit(mean) for total, mean in zip(totals, means)
     )
+    estimate = F.col("typical_unpriced") * F.try_divide(earned, expected)
+    return buyers.withColumn("estimated_revenue", estimate).drop("typical_priced", "typical_unpriced")
+
+
+def _with_typical_price(rows: DataFrame, regression: PipelineModel) -> DataFrame:
+    scored = regression.transform(rows.select("*", features.tokens(PRICE_FACTORS)))
+    return scored.withColumn("by_factors", F.exp(F.least("prediction", F.lit(_LARGEST_EXPONENT))))
 
 
 def _fit_factors(rows: DataFrame) -> PipelineModel | None:
-    """Solve the regression in one pass over the distinct feature combinations, with weights."""
+    """Fit the regression to the distinct feature combinations, with weights."""
     combinations = materialized(
         rows.where(F.col(REVENUE) > 0)
         .groupBy(*PRICE_FACTORS)
         .agg(F.count("*").alias("weight"), F.avg(F.log(REVENUE)).alias("label"))
-        .select(_tokens(), "weight", "label"),
+        .select(features.tokens(PRICE_FACTORS), "weight", "label"),
         "price-combinations",
     )
     row_count, spread = combinations.agg(F.sum("weight"), F.stddev("label")).first()
     if not spread:
         return None
-    encoder = features.fit_encoder(combinations)
+    values = combinations.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()[0]
+    size = min(_COEFFICIENTS_PER_VALUE * values, _MOST_COEFFICIENTS)
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
     ridge = LinearRegression(
         weightCol="weight",
         regParam=_PRIOR_ROWS * spread / row_count,
         standardization=False,
-        solver="normal",
-    )
-    return PipelineModel([encoder, ridge.fit(encoder.transform(combinations))])
-
-
-def _tokens() -> Column:
-    return features.tokens({name: F.col(name) for name in PRICE_FACTORS})
+        solver="l-bfgs",
+        maxIter=_MOST_ITERATIONS,
+        tol=1e-3,
+    ).fit(encoder.transform(combinations))
+    if ridge.summary.totalIterations >= _MOST_ITERATIONS:
+        logger.warning("The price regression has not converged in %d steps", _MOST_ITERATIONS)
+    return PipelineModel([encoder, ridge])
 
 
 def _blend(weight: float) -> Column:

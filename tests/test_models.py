@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from adweir.models.device import predict_device
 from adweir.models.revenue import complete_buyer_revenue, predict_revenue
 from adweir.models.traffic import forecast_last_week, mark_unusual_hours
+from adweir.operators.columns import align_to
+from adweir.operators.sketches import is_finite
 from adweir.plans import estimates
 from adweir.plans.shared_sql import KEY
-from adweir.schema import REVENUE
+from adweir.schema import IMPRESSION_SCHEMA, REVENUE
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, frame, impression
 
@@ -142,6 +144,53 @@ def test_unpriced_impressions_are_valued_like_their_peers(spark):
     assert [row[4] for row in result] == pytest.approx([1.0, 4.0], rel=0.02)
 
 
+def many_rows(spark, count: int, **values: str):
+    """Impressions with values computed from their ``id``. The last sixth lies in the last week."""
+    time = f"timestamp_ntz'2024-03-01' + make_dt_interval(if(id < {count * 5 // 6}, 0, 20))"
+    columns = {"orderid": "1", "lineitemid": "1", "keypart": "id", "time": time, **values}
+    rows = spark.range(count).selectExpr(*[f"{value} AS {name}" for name, value in columns.items()])
+    return align_to(rows, IMPRESSION_SCHEMA)
+
+
+def test_each_of_three_thousand_sizes_keeps_its_price(spark):
+    price = "(1 + pmod(hash(id % 3000), 1000) / 100) * (1 + pmod(hash(id), 100) / 5000)"
+    rows = many_rows(spark, 36_000, creativesize="id % 3000", **{REVENUE: price})
+    medians = rows.where("day(time) = 1").groupBy("creativesize").agg(F.median(REVENUE).alias("rule"))
+    scored = predict_revenue(rows).join(rows, "keypart").join(medians, "creativesize")
+    errors = [F.avg(F.abs(F.col(name) - F.col(REVENUE))) for name in ("predicted_revenue", "rule")]
+    model, rule = scored.agg(*errors).first()
+    assert model <= rule * (1 + 1e-9)
+
+
+@pytest.mark.parametrize("clue", ["osid", "creativesize"])
+def test_each_of_three_thousand_values_keeps_its_one_of_forty_categories(spark, clue):
+    rows = many_rows(spark, 36_000, devicecategory="id % 3000 % 40", **{clue: "id % 3000"})
+    assert predict_device(rows).where("actual_category = predicted_category").count() == 6000
+
+
+def test_hidden_revenue_is_estimated_by_its_mean_although_prices_are_skewed(spark):
+    price = "(1 + id % 3) * array(0, -1, 1, 1, 1, 2, 40)[int(id % 7)]"
+    rows = many_rows(spark, 21_000, buyer="id % 3", **{REVENUE: f"if(id % 5 = 0, NULL, {price})"})
+    totals = sorted(rows_of(complete_buyer_revenue(rows).select("buyer", "estimated_revenue")))
+    assert [total for _, total in totals] == pytest.approx([8800, 17_600, 26_400], rel=0.01)
+
+
+def test_every_buyer_with_unpriced_impressions_gets_an_estimate(spark, dataset, duck):
+    result = estimates.unpriced_revenue_by_buyer(spark, dataset)
+    unpriced = f"count(*) FILTER (NOT coalesce(isfinite({REVENUE}), false))"
+    expected = f"""SELECT buyer, count(*), sum({REVENUE}) FILTER (isfinite({REVENUE})),
+        {unpriced}, {unpriced} > 0 FROM ad_data GROUP BY buyer"""
+    has_estimate = result.withColumn("estimated_revenue", is_finite("estimated_revenue"))
+    assert_same_rows(has_estimate, duck.sql(expected).fetchall())
+
+
+def test_few_hours_are_anomalies_but_every_busy_hour_without_records_is(spark, dataset):
+    hours = estimates.hourly_anomalies(spark, dataset).collect()
+    assert len(hours) in (0, 168) and sum(hour.verdict != "normal" for hour in hours) < 10
+    lost = [hour for hour in hours if hour.record_count == 0 and hour.expected_count > 7]
+    assert all(hour.verdict == "short" for hour in lost)
+
+
 def test_a_weekly_peak_is_expected_but_lost_and_doubled_hours_stand_out(spark):
     def count(hour) -> int:
         usual = 900 if (hour.weekday(), hour.hour) == (4, 20) else 100
