@@ -2,7 +2,8 @@
 
 Each word enters the network as a learned word vector, the mean of learned vectors of its character
 n-grams, and how much more often that word and those n-grams occur in toxic examples. A document
-scores as its worst window, so one abusive sentence in a long text is not averaged away.
+scores as its worst window, so one abusive sentence in a long text is not averaged away. Only as far
+as the examples show one bad window to be too little proof do the other windows get a say.
 
 Labels belong to documents, not windows. Training therefore alternates between choosing each
 document's highest-scoring window and fitting the network to those windows. For clean documents
@@ -13,7 +14,7 @@ fold, so the network sees them as they will be for unseen text.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -37,6 +38,15 @@ _BUCKET_BITS = 20
 _VECTOR_SIZE, _HIDDEN_SIZE = 4, 8
 _FOLDS, _BATCH_DOCUMENTS, _WINDOWS_AT_ONCE = 8, 64, 512
 
+# Every feature is taken to have been seen so many more times, as often as chance has it in each label.
+_PRIOR_COUNT = 20
+
+# The sparse vectors learn by plain gradient descent, which needs a far higher rate than Adam.
+_EMBEDDING_RATE_FACTOR = 10
+
+# The weights of a document's summary before any are learned: its worst window alone.
+_WORST_WINDOW = np.array([1.0, 0.0, 0.0, 0.0])
+
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -61,28 +71,41 @@ class _Windows:
         numbers = np.append(self.vocabulary.numbers, len(self.vocabulary.word_buckets))
         self.numbers = numbers[np.where(self.is_word, places, -1)]
 
-    def best_texts(self, scores: np.ndarray) -> Iterator[bytes]:
-        """The words of each text's highest-scoring window."""
-        for first, end in pairwise(self.bounds):
-            best = first + scores[first:end].argmax()
-            words = slice(self.starts[best], self.stops[best])
+    def best(self, scores: np.ndarray) -> list[int]:
+        """Each text's highest-scoring window."""
+        return [first + scores[first:end].argmax() for first, end in pairwise(self.bounds.tolist())]
+
+    def texts(self, windows: list[int]) -> Iterator[bytes]:
+        """The words of some windows."""
+        for words in map(slice, self.starts[windows], self.stops[windows]):
             starts, stops = self.words.starts[words], self.words.stops[words]
             yield self.words.data[starts[0] : stops[-1]].tobytes() if len(starts) else b""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Per hash bucket a vector and a log ratio of frequencies, and the weights of the network."""
+    """Per hash bucket a vector and a log ratio of frequencies; the network; the document layer."""
 
     embeddings: np.ndarray
     evidence: np.ndarray
     weights: gru.Weights
+    summary_weights: np.ndarray
 
     def probabilities(self, texts: list[bytes]) -> pa.Array:
-        """The probability of each text's most toxic window."""
+        """The probability that each text is toxic."""
         windows = _Windows(texts)
-        worst = np.maximum.reduceat(self._logits(windows), windows.bounds[:-1]).astype(np.float64)
-        return pa.array(np.where(windows.words.counts > 0, gru.sigmoid(worst), 0.0))
+        scores = gru.sigmoid(self._summaries(windows) @ self.summary_weights)
+        return pa.array(np.where(windows.words.counts > 0, scores, 0.0))
+
+    def _summaries(self, windows: _Windows) -> np.ndarray:
+        """Per text: the top logit, the best one away from it, the log of the mean score, and 1."""
+        logits, firsts = self._logits(windows).astype(np.float64), windows.bounds[:-1]
+        counts, best = np.diff(windows.bounds), windows.best(logits)
+        is_apart = np.abs(windows.starts - np.repeat(windows.starts[best], counts)) >= WINDOW_WORDS
+        second = np.maximum.reduceat(np.where(is_apart, logits, -np.inf), firsts)
+        second = np.where(np.isfinite(second), second, logits[best])
+        density = np.log(np.add.reduceat(gru.sigmoid(logits), firsts) / counts + 1e-9)
+        return np.column_stack([logits[best], second, density, np.ones(len(counts))])
 
     def _logits(self, windows: _Windows) -> np.ndarray:
         inputs, firsts = self._inputs(windows), range(0, windows.bounds[-1], _WINDOWS_AT_ONCE)
@@ -130,10 +153,6 @@ class ToxicityModel:
             np.subtract.at(self.embeddings[:, column], buckets, changes)
 
 
-# The sparse vectors learn by plain gradient descent, which needs a far higher rate than Adam.
-_EMBEDDING_RATE_FACTOR = 20
-
-
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -151,8 +170,8 @@ def train_toxicity_model(
 def fit_toxicity_model(
     texts: list[bytes],
     labels: np.ndarray,
-    rounds: int = 3,
-    steps_per_round: int = 120,
+    rounds: int = 2,
+    steps_per_round: int = 150,
     learning_rate: float = 0.02,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -163,22 +182,25 @@ def fit_toxicity_model(
     folds = [_batches(texts[fold::_FOLDS], labels[fold::_FOLDS]) for fold in range(_FOLDS)]
     counts = [_feature_counts(batches) for batches in folds]
     total = sum(counts)
-    model = ToxicityModel(embeddings, _log_ratios(total), weights)
+    model = ToxicityModel(embeddings, _log_ratios(total), weights, _WORST_WINDOW)
+    if not texts:
+        return model
     views = [replace(model, evidence=_log_ratios(total - counts.pop(0))) for _ in folds]
+    examples = [(view, *batch) for view, batches in zip(views, folds) for batch in batches]
 
     adam, chosen, steps = gru.Adam(weights), [], rounds * steps_per_round
-    rank: Callable = ToxicityModel._strongest_evidence
-    for step in range(steps if texts else 0):
+    for step in range(steps):
         if step % steps_per_round == 0:
-            for view, batches in zip(views, folds, strict=True):
-                for batch, batch_labels in batches:
-                    windows = _Windows(batch)
-                    best = list(windows.best_texts(rank(view, windows)))
-                    chosen.append((view, best, batch_labels))
-            rank = ToxicityModel._logits
+            for view, batch, batch_labels in examples:
+                windows = _Windows(batch)
+                scores = view._logits(windows) if step else view._strongest_evidence(windows)
+                chosen.append((view, list(windows.texts(windows.best(scores))), batch_labels))
         view, batch, batch_labels = chosen[random.integers(len(chosen))]
         view._learn(_Windows(batch), batch_labels, adam, learning_rate * (1 - step / steps))
-    return model
+
+    summaries = np.vstack([view._summaries(_Windows(batch)) for view, batch, _ in examples])
+    targets = np.concatenate([batch_labels for _, _, batch_labels in examples])
+    return replace(model, summary_weights=_fit_summary_weights(summaries, targets))
 
 
 def score_toxicity(
@@ -199,6 +221,15 @@ def score_toxicity(
     return unboxed(scored, {"score": score, "predicted": (score >= threshold).cast("int")})
 
 
+def _fit_summary_weights(summaries: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression, drawn towards the worst window. A bound on the curvature sets the steps."""
+    weights, curvature = _WORST_WINDOW, summaries.T @ summaries / 4 + np.eye(len(_WORST_WINDOW))
+    for _ in range(1000):
+        errors = gru.sigmoid(summaries @ weights) - labels
+        weights = weights - np.linalg.solve(curvature, errors @ summaries + weights - _WORST_WINDOW)
+    return weights
+
+
 def _batches(texts: list[bytes], labels: np.ndarray) -> list[tuple[list[bytes], np.ndarray]]:
     count = -(-len(texts) // _BATCH_DOCUMENTS)
     return [(texts[number::count], labels[number::count]) for number in range(count)]
@@ -225,6 +256,3 @@ def _log_ratios(counts: np.ndarray) -> np.ndarray:
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     clean, toxic = np.log1p(counts / (_PRIOR_COUNT * shares))
     return (toxic - clean) / 2
-
-
-_PRIOR_COUNT = 8
