@@ -120,7 +120,7 @@ def near_duplicate_vectors(
 
 
 def _with_first_copy(rows: DataFrame) -> DataFrame:
-    """Usable vectors with the smallest id, ``node``, and the number, ``weight``, of their copies."""
+    """Usable vectors. ``node`` is the smallest id of their copies, and ``weight`` their number."""
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
     vectors = rows.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector"))
@@ -206,7 +206,7 @@ def _layers(links: pa.ListArray) -> list[np.ndarray]:
 
 
 def _hits(graph: Graph, queries: np.ndarray, beam: int, threshold: float) -> tuple[np.ndarray, ...]:
-    """The query and node of each hit, and apart from them the queries with too many for the beam."""
+    """The query and node of each hit, and apart the queries with too many for the beam."""
     nodes, cosines = graph.search(queries, beam)
     is_hit = cosines >= threshold
     is_crowded = is_hit.sum(axis=1) > beam // 4

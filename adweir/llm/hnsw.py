@@ -119,7 +119,7 @@ class Graph(NamedTuple):
             links[targets[some]] = self._diverse(targets[some], merged[some], room)
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """The nearest candidates, less those that are nearer to a chosen one than to their owner."""
+        """The nearest candidates, less those nearer to a chosen one than to their owner."""
         cosines = self._cosines(self.vectors[owners], candidates)
         cosines[candidates == NO_NODE] = -np.inf
         order = np.argsort(-cosines, axis=1)

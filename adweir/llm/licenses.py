@@ -80,8 +80,8 @@ def _sequence_pattern(rule: known.Rule) -> str:
     def step(name: str) -> str:
         return f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}"
 
-    heading, steps = ("".join(map(step, names.split())) for names in (known.HEADING, rule.sentences))
-    return f"(?:{heading})?{steps}"
+    heading = "".join(map(step, known.HEADING.split()))
+    return f"(?:{heading})?" + "".join(map(step, rule.sentences.split()))
 
 
 def _matching_rules(identifiers: Column) -> Column:

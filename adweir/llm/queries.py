@@ -44,7 +44,7 @@ def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's counts, whether the quality rules keep it, and which learned rule did not."""
+    """Every document's counts, whether the quality rules keep it, and which rule does not."""
     return judge_by_rules(_spread_texts(spark, sf_dir), quality_rules(spark, sf_dir)).drop("text")
 
 
@@ -60,9 +60,9 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return shuffle_into_shards(manifest, SHARDS).select(
-        *manifest.columns, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "row_number"
-    )
+    sharded = shuffle_into_shards(manifest, SHARDS)
+    grown_shard = F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select(*manifest.columns, "shard", "slot", grown_shard, "row_number")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

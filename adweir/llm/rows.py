@@ -25,7 +25,7 @@ def unboxed(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Dat
 
 
 def with_decisions(documents: DataFrame, id_column: str, decisions: DataFrame) -> DataFrame:
-    """Box documents and left-join the saved ``decisions`` that concern a minority of them by ``id``.
+    """Box documents and left-join, by ``id``, saved ``decisions`` about a minority of them.
 
     The documents that a screen shows to have no decision skip the join and are never shuffled.
     """

@@ -79,8 +79,8 @@ def decoded(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids < 0) | (ids > vocabulary.none), vocabulary.none, ids)
         texts = vocabulary.decode(ids, bounds_of(lists.value_lengths().fill_null(0)))
-        is_null = lists.is_null().to_numpy(zero_copy_only=False)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string(), mask=is_null)
+        texts = [text.decode(errors="replace") for text in texts]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return F.arrow_udf(decode, "string")(piece_ids)
 

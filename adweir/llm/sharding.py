@@ -1,6 +1,6 @@
 """A reproducible shuffle of rows into shards, by a Feistel permutation of their row numbers.
 
-A number below a × b is a pair of digits, and each round adds a keyed hash of one digit to the other.
+A number below a × b is a pair of digits, and each round adds a keyed hash of one to the other.
 The rectangle is a little larger than the table, so a result that falls outside it is permuted again
 until it falls inside (Black and Rogaway, "Ciphers with arbitrary finite domains", 2002). A row's
 shard and slot thus follow from its number alone, and the other way round. All of it is Spark SQL.
@@ -33,7 +33,8 @@ class Permutation:
 
     def backward(self, position: Column) -> Column:
         """The number that moved to a position."""
-        return self._walk(position, lambda value: self._feistel(value, range(self.rounds)[::-1], -1))
+        last_first = range(self.rounds)[::-1]
+        return self._walk(position, lambda value: self._feistel(value, last_first, -1))
 
     def _sides(self) -> tuple[int, int]:
         width = math.isqrt(max(self.size - 1, 0)) + 1
@@ -48,14 +49,14 @@ class Permutation:
                 return F.pmod(digit + sign * noise, F.lit(base))
 
             high, low = F.call_function("div", number, F.lit(width)), number % width
-            return F.when(round_number % 2 == 0, shifted(high, low, height) * width + low).otherwise(
-                high * width + shifted(low, high, width)
-            )
+            with_new_high = shifted(high, low, height) * width + low
+            with_new_low = high * width + shifted(low, high, width)
+            return F.when(round_number % 2 == 0, with_new_high).otherwise(with_new_low)
 
         return F.aggregate(F.lit(list(rounds)), value.cast("bigint"), one_round)
 
     def _walk(self, start: Column, step: Callable[[Column], Column]) -> Column:
-        """Step until inside. A walk meets each of the fewer than √size outside numbers once at most."""
+        """Step until inside. About √size numbers lie outside, and a walk meets none twice."""
 
         def step_if_outside(value: Column, _: Column) -> Column:
             return F.when(value < self.size, value).otherwise(step(value))

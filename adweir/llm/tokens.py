@@ -11,8 +11,8 @@ import tiktoken
 
 from adweir.llm.arrays import PADDING, bounds_of, number_distinct, ranges, span_hashes
 
-# How the byte-level pre-tokenizer splits text. Merges never cross these splits. A run of white space
-# is matched in stretches, because a million characters in one would overflow the matcher's stack.
+# How the byte-level pre-tokenizer splits text. Merges never cross these splits. White space is
+# matched in stretches, because a million characters in one would overflow the matcher's stack.
 _SPLIT_PATTERN = (
     r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
     r"|\s++$|(?>\s{1,1000}(?=\s))+|\s"
@@ -34,7 +34,8 @@ class BytePairTokenizer:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
-        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model.get("merges", [])]
+        merges = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])]
+        merged = [model["vocab"][token] for token in merges]
         is_plain = splitter.get("use_regex") and not splitter.get("add_prefix_space")
         if parsed["normalizer"] or not is_plain or merged != sorted(set(merged)):
             raise ValueError("Expected plain byte-level BPE whose ids follow the order of merges")

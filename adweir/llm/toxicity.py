@@ -38,7 +38,7 @@ _BUCKET_BITS = 20
 _VECTOR_SIZE, _HIDDEN_SIZE = 4, 8
 _FOLDS, _BATCH_DOCUMENTS, _WINDOWS_AT_ONCE = 8, 64, 512
 
-# Every feature is taken to have been seen so many more times, as often as chance has it in each label.
+# Every feature is taken to have been seen so many more times, shared by chance between the labels.
 _PRIOR_COUNT = 20
 
 # The sparse vectors learn by plain gradient descent, which needs a far higher rate than Adam.
@@ -222,7 +222,7 @@ def score_toxicity(
 
 
 def _fit_summary_weights(summaries: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression, drawn towards the worst window. A bound on the curvature sets the steps."""
+    """Logistic regression, drawn towards the worst window. A curvature bound sets the steps."""
     weights, curvature = _WORST_WINDOW, summaries.T @ summaries / 4 + np.eye(len(_WORST_WINDOW))
     for _ in range(1000):
         errors = gru.sigmoid(summaries @ weights) - labels

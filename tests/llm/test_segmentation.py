@@ -47,7 +47,8 @@ def all_segmentations(text: str, processor, vocabulary, alpha: float) -> dict[tu
 
 
 def test_samples_differ_and_decode_to_the_text(spark, vocabulary, processor):
-    texts = [*ODD_TEXTS, " " * 70, "a" * 3000, prose(200_000, 1), *(prose(40, n) for n in range(20))]
+    texts = [*ODD_TEXTS, " " * 70, "a" * 3000, prose(200_000, 1)]
+    texts += [prose(40, n) for n in range(20)]
     samples = sample_segmentations(documents(spark, texts), vocabulary, samples=3)
     paths = defaultdict(list)
     for row in samples.withColumn("text", decoded("piece_ids", vocabulary)).toArrow().to_pylist():
@@ -75,7 +76,8 @@ def test_draws_follow_the_law_of_sampling_without_replacement(spark, vocabulary,
         seen[rank][tuple(ids)] += 1 / draws
         weighted[tuple(ids)] += math.exp(-inclusion) / draws
     for path, chance in chances.items():
-        second = sum(first * chance / (1 - first) for other, first in chances.items() if other != path)
+        others = [first for other, first in chances.items() if other != path]
+        second = sum(first * chance / (1 - first) for first in others)
         assert seen[0][path] == pytest.approx(chance, abs=0.02)
         assert seen[1][path] == pytest.approx(second, abs=0.02)
         assert weighted[path] == pytest.approx(1, abs=4 / math.sqrt(draws * chance))
