@@ -32,13 +32,13 @@ class JsonGrammar:
         return self._parsed(f"'[' || array_join({texts}, ',') || ']'", "array<map<string, string>>")
 
     def table_columns(self, text: str) -> str:
-        """An object of column arrays or of index maps as a map of equally long arrays, else null."""
+        """An object of column arrays or index maps as a map of equally long arrays, else null."""
         arrays = _whole(_object_of(rf"\[{_SPACE}{_listed(self._scalar)}?+\]"))
         maps = _whole(_object_of(_object_of(self._scalar)))
         equally_long = "size(array_distinct(transform(map_values(arrays), a -> size(a)))) < 2"
         indexes = """array_sort(transform(
             array_distinct(flatten(transform(map_values(maps), cells -> map_keys(cells)))),
-            i -> struct(coalesce(try_cast(i AS double), double('inf')) AS number, i AS label))).label"""
+            i -> struct(coalesce(try_cast(i AS double), double('inf')), i AS label))).label"""
         # Zipping goes through a hash table, whereas each lookup in a map would search all of it.
         aligned = bind(
             "blank",
@@ -46,10 +46,10 @@ class JsonGrammar:
             "transform_values(maps, (_, m) -> map_values(map_zip_with(blank, m, (i, x, y) -> y)))",
         )
         by_array = self._parsed(text, "map<string, array<string>>")
-        by_index = self._parsed(text, "map<string, map<string, string>>")
-        return f"""CASE
-            WHEN {text} RLIKE r'{arrays}' THEN {bind("arrays", by_array, f"if({equally_long}, arrays, NULL)")}
-            WHEN {text} RLIKE r'{maps}' THEN {bind("maps", by_index, aligned)} END"""
+        by_array = bind("arrays", by_array, f"if({equally_long}, arrays, NULL)")
+        by_index = bind("maps", self._parsed(text, "map<string, map<string, string>>"), aligned)
+        return f"""CASE WHEN {text} RLIKE r'{arrays}' THEN {by_array}
+            WHEN {text} RLIKE r'{maps}' THEN {by_index} END"""
 
     @property
     def _scalar(self) -> str:

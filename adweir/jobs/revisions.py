@@ -90,9 +90,10 @@ def retract_deliveries(
             restored = successors.join(changed, KEY, "left_semi").drop("received_at")
             corrected = rows.join(changed, KEY, "left_anti").unionByName(restored, True)
             draft.replace_files(IMPRESSIONS, files, gathered_by_day(corrected.select(rows.columns)))
-            summaries.refresh_hours(draft, {row.day for row in places}, {row.hour for row in places})
+            summaries.refresh_hours(draft, {at.day for at in places}, {at.hour for at in places})
 
-        now = draft.read(IMPRESSIONS).select(*KEY, F.lit("restored").alias("action"), *_figures("after"))
+        now = draft.read(IMPRESSIONS).select(*KEY, *_figures("after"))
+        now = now.withColumn("action", F.lit("restored"))
         report = changed.join(now, KEY, "left").fillna({"action": "removed"})
         columns = ["action", "time_before", "revenue_before", "time_after", "revenue_after"]
         return materialized(report.select(*KEY, *columns), "retracted")

@@ -156,8 +156,8 @@ def read_files(draft: Draft, addresses: Iterable[str | None]) -> tuple[list[str]
 
 def _merge_into_files(draft: Draft, batch: DataFrame, is_small: bool, batch_wins_ties: bool) -> int:
     """Replace the files that lose a row, and return the number of new keys."""
-    keys = merge.latest_times(batch)
-    history = draft.read(IMPRESSIONS).select(*KEY, F.col("time").alias("stored_time"), stored_file())
+    keys, stored_time = merge.latest_times(batch), F.col("time").alias("stored_time")
+    history = draft.read(IMPRESSIONS).select(*KEY, stored_time, stored_file())
     contested = draft.stage(history.join(F.broadcast(keys) if is_small else keys, KEY), "contested")
     is_stale = merge.is_later("stored_time", "time")
     fresh = batch.join(contested.where(is_stale), KEY, "left_anti")
@@ -180,8 +180,9 @@ def _merge_into_files(draft: Draft, batch: DataFrame, is_small: bool, batch_wins
 
 
 def _as_stored(merged: DataFrame, batch_wins_ties: bool) -> DataFrame:
-    """Forget the arrival of rows that no stream brought, so that any streamed row counts as later."""
-    return merged.withColumn("received_at", F.when(F.lit(not batch_wins_ties), F.col("received_at")))
+    """Forget the arrival of rows that no stream brought, so any streamed row counts as later."""
+    forgotten = merged.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    return forgotten if batch_wins_ties else merged
 
 
 def _count_by_day(**days: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ class DeviceModel:
         """The model without its evidence, unless that wins by more than chance on weighted rows."""
         by_clues, by_system = (F.col(name) == F.col(CATEGORY) for name in ("by_clues", "by_system"))
         differing = self._with_guesses(counts).where(by_clues != by_system)
-        wins, total = differing.agg(F.sum(F.when(by_clues, F.col("weight"))), F.sum("weight")).first()
+        won = F.when(by_clues, F.col("weight"))
+        wins, total = differing.agg(F.sum(won), F.sum("weight")).first()
         return self if wins and 2 * wins - total > total**0.5 else replace(self, evidence=None)
 
     def _with_guesses(self, rows: DataFrame) -> DataFrame:

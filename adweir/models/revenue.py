@@ -48,7 +48,7 @@ _LARGEST_EXPONENT = 700.0
 _COEFFICIENTS_PER_VALUE, _MOST_COEFFICIENTS = 32, 1 << 20
 _MOST_ITERATIONS = 1000
 
-# A buyer's ratio of mean to typical price starts from the overall one, at the weight of so many rows.
+# A buyer's ratio of mean to typical price starts from the overall one, worth so many rows.
 _CALIBRATION_ROWS = 30
 
 
@@ -84,7 +84,7 @@ class RevenueModel:
 
 def fit_revenue_model(training: DataFrame) -> RevenueModel:
     """Learn from rows whose revenue is finite."""
-    # The sketch is exact for small groups but picks the lower of two middle values, hence both ends.
+    # The sketch is exact for small groups but takes the lower middle value, so ask from both ends.
     low, high = (sign * F.percentile_approx(sign * F.col(REVENUE), 0.5) for sign in (1, -1))
     median = (low / 2 + high / 2).alias("median")
     model = RevenueModel(
@@ -133,7 +133,7 @@ def complete_buyer_revenue(impressions: DataFrame) -> DataFrame:
         F.zeroifnull(total) + _CALIBRATION_ROWS * F.lit(mean) for total, mean in zip(totals, means)
     )
     estimate = F.col("typical_unpriced") * F.try_divide(earned, expected)
-    return buyers.withColumn("estimated_revenue", estimate).drop("typical_priced", "typical_unpriced")
+    return buyers.select(*buyers.columns[:-2], estimate.alias("estimated_revenue"))
 
 
 def _with_typical_price(rows: DataFrame, regression: PipelineModel) -> DataFrame:

@@ -50,7 +50,7 @@ def label_columns(report: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def _with_nulls_greatest(query: str) -> str:
-    """Add NULLS LAST, or FIRST if descending, to each sort key without. Spark has no such setting."""
+    """Add NULLS LAST, or FIRST if descending, to bare sort keys. Spark has no such setting."""
     # For each open parenthesis, the words of the sort key being read there, or None.
     keys: list[list[str] | None] = [None]
     previous = ""

@@ -85,7 +85,9 @@ class Dialect:
         """The type that holds a declared column without loss."""
         if isinstance(declared, VarcharType):
             return self.limited_text_type.format(length=declared.length)
-        return self.text_type if declared in self.kept_as_text else _SQL_TYPES[declared.simpleString()]
+        if declared in self.kept_as_text:
+            return self.text_type
+        return _SQL_TYPES[declared.simpleString()]
 
     def sent_schema(self, shape: Shape) -> StructType:
         """The types in which rows are sent to such columns."""
@@ -251,7 +253,7 @@ class Database:
 
     @contextmanager
     def _staged(self, rows: DataFrame, shape: Shape) -> Iterator[tuple[str, int]]:
-        """A write that succeeds has every partition at least once, so a count tells if it is exact."""
+        """A finished write has every partition at least once, so a count tells if it is exact."""
         rows = align_to(align_to(rows, shape.schema), self.dialect.sent_schema(shape))
         sent = rows.count()
         for _ in range(_STAGING_ATTEMPTS):

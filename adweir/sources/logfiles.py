@@ -23,17 +23,17 @@ from pyspark.sql.types import StructType
 
 from adweir.functions.csv_fields import csv_fields
 from adweir.functions.filenames import UNSUPPORTED, file_format
-from adweir.functions.json_fields import JsonGrammar, bind, lower_names, text_array, values_by_name
+from adweir.functions.json_fields import JsonGrammar, text_array
 from adweir.schema import RAW_FIELDS, REQUIRED_FIELDS
-from adweir.sources import unpack
+from adweir.sources import json_blocks, unpack
+from adweir.sources.json_blocks import FILE_LABELS
 from adweir.sources.scratch import materialized
-from adweir.sources.unpack import BROKEN_LINE, COLUMNS, CSV, FILE, JSON_LINES, RECORD
+from adweir.sources.unpack import CSV, FILE, RECORD
 
 cloudpickle.register_pickle_by_value(unpack)
 
 OK, SKIPPED, UNREADABLE, BAD_COLUMNS = "ok", "skipped", "unreadable", "bad_columns"
 
-_FILE_LABELS = ["source_file", "uploaded_at", "format"]
 _VERDICT = ["status", "problem", "missing_columns", "unknown_columns", "record_count"]
 _BUCKET_BYTES_PER_TASK = 64 << 20
 
@@ -62,10 +62,10 @@ class ReadOptions:
 def check_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
     """One row per file with its layout, columns and verdict."""
     json_files, other_files = _split_off_json(files)
-    json_summaries = _summarize_json(_parse_json(_blocks(json_files, options), options))
+    json_summaries = json_blocks.summarize(_parse_json(json_files, options))
     summaries = _blocks(other_files, replace(options, max_records_per_file=0))
     summaries = summaries.unionByName(json_summaries, allowMissingColumns=True)
-    return _with_verdict(summaries, options).select(*_FILE_LABELS, "layout", "columns", *_VERDICT)
+    return _with_verdict(summaries, options).select(*FILE_LABELS, "layout", "columns", *_VERDICT)
 
 
 def read_entries(
@@ -84,15 +84,15 @@ def read_entries(
     parsed during the call and kept by ``save``.
     """
     json_files, other_files = _split_off_json(files)
-    parsed = save(_parse_json(_blocks(json_files, options), options), "json")
+    parsed = save(_parse_json(json_files, options), "json")
     blocks = _blocks(other_files, options).unionByName(
-        _judged_json_blocks(parsed), allowMissingColumns=True
+        json_blocks.with_summaries(parsed), allowMissingColumns=True
     )
     blocks = _with_verdict(blocks, options)
     if take is not None:
         blocks = blocks.where((F.col("kind") == FILE) | take)
 
-    about, fields = ["kind", *_FILE_LABELS, *_VERDICT, "line"], options.fields
+    about, fields = ["kind", *FILE_LABELS, *_VERDICT, "line"], options.fields
     position = f"if(layout = '{CSV}', int(array_position(columns, name)) - 1, place)"
     positions = f"transform({text_array(fields)}, (name, place) -> {position})"
     records = (
@@ -143,82 +143,15 @@ def _blocks(files: DataFrame, options: ReadOptions) -> DataFrame:
     settings = unpack.Settings(
         JsonGrammar(options.bare_nan).flat_record, options.only_layout, options.max_records_per_file
     )
-    labels = [files.schema[name] for name in _FILE_LABELS]
+    labels = [files.schema[name] for name in FILE_LABELS]
     return files.mapInArrow(
-        partial(unpack.unpack_files, carried=_FILE_LABELS, settings=settings),
+        partial(unpack.unpack_files, carried=FILE_LABELS, settings=settings),
         StructType(labels + from_arrow_schema(unpack.BLOCK_SCHEMA).fields),
     )
 
 
-def _parse_json(blocks: DataFrame, options: ReadOptions) -> DataFrame:
-    """Each block's ``columns``, its ``records`` in the order of the fields, and what is ``broken``.
-
-    A document that is laid out by column arrives in one piece and leaves as many blocks.
-    """
-    grammar, fields, size = JsonGrammar(options.bare_nan), options.fields, unpack.RECORDS_PER_BLOCK
-
-    def block(row_no: str, columns: str, records: str, broken: str) -> str:
-        return f"""struct({row_no} AS row_no, {columns} AS columns, {records} AS records,
-            {broken} AS broken)"""
-
-    names = "array_distinct(flatten(transform(parsed, record -> map_keys(record))))"
-    of_records = block(
-        "row_no",
-        f"transform({names}, name -> lower(name))",
-        f"transform(parsed, record -> {values_by_name('record', fields)})",
-        "filter(checked, text -> NOT text.is_flat).piece",
-    )
-    flat_texts = "transform(filter(checked, text -> text.is_flat), text -> text.piece[0])"
-    by_record = bind(
-        "checked",
-        f"transform(records, p -> struct(p AS piece, p[0] RLIKE r'{grammar.flat_record}' AS is_flat))",
-        bind("parsed", grammar.records(flat_texts), f"array({of_records})"),
-    )
-
-    first_column = "coalesce(get(map_values(document), 0), array())"
-    rows = f"""transform(slice({first_column}, first, {size}),
-        (_, n) -> transform(wanted, cells -> cells[first + n - 1]))"""
-    of_columns = f"""transform(sequence(1, greatest(size({first_column}), 1), {size}), first ->
-        {block("first", lower_names("document"), rows, "filter(records, _ -> isnull(document))")})"""
-    by_column = bind(
-        "document",
-        grammar.table_columns("records[0][0]"),
-        bind("wanted", values_by_name("document", fields), of_columns),
-    )
-    parsed = f"CASE kind WHEN '{RECORD}' THEN {by_record} WHEN '{COLUMNS}' THEN {by_column} END"
-    spread = blocks.hint("rebalance")
-    return spread.selectExpr(*_FILE_LABELS, "layout", "problem", f"inline_outer({parsed})").selectExpr(
-        "*", "size(records) AS record_count", "size(broken) AS broken_count"
-    )
-
-
-def _summarize_json(parsed: DataFrame) -> DataFrame:
-    flaw = F.when(F.col("layout") == JSON_LINES, "has broken lines").otherwise("not a table in JSON")
-    return parsed.groupBy(*_FILE_LABELS, "layout").agg(
-        F.coalesce(F.max("problem"), F.when(F.max("broken_count") > 0, flaw)).alias("problem"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("columns")))).alias("columns"),
-        F.sum(F.greatest("record_count", F.lit(0))).alias("record_count"),
-    )
-
-
-def _judged_json_blocks(parsed: DataFrame) -> DataFrame:
-    """Blocks that know their file's summary. Only broken lines leave the rest of a file usable."""
-    summaries = _summarize_json(parsed)
-    usable = summaries.where(F.isnull("problem") | (F.col("layout") == JSON_LINES))
-    records = parsed.where("record_count > 0").selectExpr(
-        "source_file", f"'{RECORD}' AS kind", "row_no", "records"
-    )
-    broken_lines = (
-        parsed.where((F.col("layout") == JSON_LINES) & (F.col("broken_count") > 0))
-        .select("source_file", F.explode("broken").alias("piece"))
-        .selectExpr(
-            "source_file", f"'{BROKEN_LINE}' AS kind", "bigint(piece[1]) AS row_no", "piece[0] AS line"
-        )
-    )
-    content = records.unionByName(broken_lines, allowMissingColumns=True)
-    return content.join(usable.drop("record_count"), "source_file").unionByName(
-        summaries.withColumn("kind", F.lit(FILE)), allowMissingColumns=True
-    )
+def _parse_json(files: DataFrame, options: ReadOptions) -> DataFrame:
+    return json_blocks.parse(_blocks(files, options), JsonGrammar(options.bare_nan), options.fields)
 
 
 def _with_verdict(blocks: DataFrame, options: ReadOptions) -> DataFrame:

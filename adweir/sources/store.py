@@ -39,7 +39,7 @@ class ConcurrentPublish(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and declared schema of a stored table, and whether it has the store's added columns."""
+    """The name and declared schema of a stored table, and whether added columns go to it."""
 
     name: str
     schema: StructType
@@ -172,7 +172,7 @@ class Draft(Snapshot):
         self.replace_files(table, [], gathered_by_day(align_to(rows, self.schema(table))))
 
     def replace_files(self, table: Table, files: Collection[str], rows: DataFrame) -> None:
-        """Take files out of a table, and add ``rows``, unshuffled, as new parts of their ``day``."""
+        """Take files out of a table, and add ``rows`` unshuffled as new parts of their ``day``."""
         dropped, opened = set(files), folders.enclosing(files)
         waiting = [(self.store.absolute(path), day) for path, day in self.parts(table)]
         waiting += [(path, day) for day, path in self.split(rows, "day", table.name).paths.items()]

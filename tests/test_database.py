@@ -79,9 +79,14 @@ def test_slices_are_even_ranges_although_one_line_item_has_every_row(database, t
     assert tuple(sizes.first()) == (21, 21, 18, 4)
 
 
-def test_a_replacement_is_staged_with_declared_lengths_and_not_read_back(database, table, monkeypatch):
+def test_staging_has_the_declared_lengths_and_is_not_read_back(database, table, monkeypatch):
     statements, execute = [], Database.execute
-    monkeypatch.setattr(Database, "execute", lambda *args: statements.extend(args[1:]) or execute(*args))
+
+    def record_and_execute(self, *some):
+        statements.extend(some)
+        execute(self, *some)
+
+    monkeypatch.setattr(Database, "execute", record_and_execute)
     monkeypatch.setattr(Database, "read", None)
     limited = replace(DERBY, limited_text_type="CLOB({length})")
     monkeypatch.setattr("adweir.sources.database.DERBY", limited)

@@ -85,7 +85,8 @@ def test_every_json_layout_gives_the_same_first_records(spark, layout):
 def test_bare_nan_is_read_as_null_on_request(spark, store):
     values = {math.nan: None, math.inf: "Infinity", -math.inf: "-Infinity", 'x: NaN"': 'x: NaN"'}
     layouts = ["records", "lines", "arrays", "maps"]
-    files = {f"{each}.json": as_json([{"buyer": value} for value in values], each) for each in layouts}
+    written = [{"buyer": value} for value in values]
+    files = {f"{layout}.json": as_json(written, layout) for layout in layouts}
     files |= {"other.json": b'[{"buyer": nan}]', "array.json": b"[ ]", "object.json": b"{}"}
     records = extract_records(store, landing(spark, files), options=ReadOptions(bare_nan=True))
     expected = [(f"{layout}.json", text) for layout in layouts for text in values.values()]

@@ -155,7 +155,8 @@ def many_rows(spark, count: int, **values: str):
 def test_each_of_three_thousand_sizes_keeps_its_price(spark):
     price = "(1 + pmod(hash(id % 3000), 1000) / 100) * (1 + pmod(hash(id), 100) / 5000)"
     rows = many_rows(spark, 36_000, creativesize="id % 3000", **{REVENUE: price})
-    medians = rows.where("day(time) = 1").groupBy("creativesize").agg(F.median(REVENUE).alias("rule"))
+    training = rows.where("day(time) = 1")
+    medians = training.groupBy("creativesize").agg(F.median(REVENUE).alias("rule"))
     scored = predict_revenue(rows).join(rows, "keypart").join(medians, "creativesize")
     errors = [F.avg(F.abs(F.col(name) - F.col(REVENUE))) for name in ("predicted_revenue", "rule")]
     model, rule = scored.agg(*errors).first()

@@ -92,7 +92,8 @@ def test_only_files_that_lose_a_row_are_rewritten(spark, tmp_path, monkeypatch,
 
 
 def test_a_replayed_backlog_publishes_the_table_of_one_merge(spark, store):
-    stored, backlog = (frame(spark, awkward_tables()[name]) for name in ("ad_data", "new_impressions"))
+    tables = awkward_tables()
+    stored, backlog = frame(spark, tables["ad_data"]), frame(spark, tables["new_impressions"])
     upsert(store, stored)
     *_, last_day = sorted(rows_of(replay_backlog(store, backlog)))
     expected = rows_of(merge.merge_latest(stored, backlog).select(COLUMNS))
