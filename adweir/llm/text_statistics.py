@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adweir.llm.arrays import GOLDEN, bounds_of, coverage, number_distinct, ranges
+from adweir.llm.arrays import GOLDEN, coverage, number_distinct, ranges
 from adweir.llm.text import Words, per_text
 
 SYMBOLS = "#*$%&|<>"
