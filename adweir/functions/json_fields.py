@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _CHECKED_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
@@ -31,22 +32,19 @@ class JsonGrammar:
         """An array of flat records as an array of maps from name to text."""
         return self._parsed(f"'[' || array_join({texts}, ',') || ']'", "array<map<string, string>>")
 
-    def table_columns(self, text: str) -> str:
-        """An object of column arrays or index maps as a map of equally long arrays, else null."""
+    def table(self, text: str) -> str:
+        """An object of column arrays or index maps as ``names`` and their ``cells``, else null."""
         arrays = _whole(_object_of(rf"\[{_SPACE}{_listed(self._scalar)}?+\]"))
         maps = _whole(_object_of(_object_of(self._scalar)))
         equally_long = "size(array_distinct(transform(map_values(arrays), a -> size(a)))) < 2"
         indexes = """array_sort(transform(
             array_distinct(flatten(transform(map_values(maps), cells -> map_keys(cells)))),
             i -> struct(coalesce(try_cast(i AS double), double('inf')), i AS label))).label"""
-        # Zipping goes through a hash table, whereas each lookup in a map would search all of it.
-        aligned = bind(
-            "blank",
-            f"map_from_entries(transform({indexes}, i -> struct(i, 0)))",
-            "transform_values(maps, (_, m) -> map_values(map_zip_with(blank, m, (i, x, y) -> y)))",
-        )
+        cells = values_in_order("map_values(maps)", "indexes")
+        aligned = bind("indexes", indexes, f"struct(map_keys(maps) AS names, {cells} AS cells)")
+        as_they_are = "struct(map_keys(arrays) AS names, map_values(arrays) AS cells)"
         by_array = self._parsed(text, "map<string, array<string>>")
-        by_array = bind("arrays", by_array, f"if({equally_long}, arrays, NULL)")
+        by_array = bind("arrays", by_array, f"if({equally_long}, {as_they_are}, NULL)")
         by_index = bind("maps", self._parsed(text, "map<string, map<string, string>>"), aligned)
         return f"""CASE WHEN {text} RLIKE r'{arrays}' THEN {by_array}
             WHEN {text} RLIKE r'{maps}' THEN {by_index} END"""
@@ -67,26 +65,21 @@ def bind(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def values_in_order(maps: str, keys: str) -> str:
+    """Each map's values for all ``keys``. Zipping uses a hash table, whereas a lookup searches."""
+    zipped = "map_zip_with(blank, one, (key, nothing, value) -> value)"
+    return bind(
+        "blank",
+        f"map_from_arrays({keys}, {keys})",
+        f"transform({maps}, one -> map_values(if(map_keys(one) = {keys}, one, {zipped})))",
+    )
+
+
 def text_array(names: Sequence[str]) -> str:
     """An array of plain names."""
     return "array('" + "', '".join(names) + "')"
 
 
-def lower_names(mapping: str) -> str:
-    """The keys of a map in lower case."""
-    return f"transform(map_keys({mapping}), key -> lower(key))"
-
-
-def values_by_name(mapping: str, names: Sequence[str]) -> str:
-    """A map's values for ``names``. Of keys that differ only in case, the first counts."""
-    place = "int(array_position(found.names, name)) - 1"
-    return bind(
-        "found",
-        f"struct({lower_names(mapping)} AS names, map_values({mapping}) AS cells)",
-        f"transform({text_array(names)}, name -> get(found.cells, {place}))",
-    )
-
-
 def _whole(pattern: str) -> str:
     return rf"\A{_SPACE}{pattern}{_SPACE}(?![\s\S])"
 

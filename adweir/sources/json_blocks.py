@@ -2,81 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.functions.json_fields import JsonGrammar, bind, lower_names, values_by_name
+from adweir.functions.json_fields import JsonGrammar, bind, values_in_order
 from adweir.sources.unpack import BROKEN_LINE, COLUMNS, FILE, JSON_LINES, RECORD, RECORDS_PER_BLOCK
 
 FILE_LABELS = ["source_file", "uploaded_at", "format"]
 
+_TYPES = {
+    "row_no": "bigint",
+    "header": "array<string>",
+    "records": "array<array<string>>",
+    "line": "string",
+}
+
 
-def parse(blocks: DataFrame, grammar: JsonGrammar, fields: Sequence[str]) -> DataFrame:
-    """Each block's ``columns``, its ``records`` in the order of ``fields``, and what is ``broken``.
+def parse(blocks: DataFrame, grammar: JsonGrammar) -> DataFrame:
+    """Blocks of ``records`` under a ``header`` of their own, and a row for each broken piece.
 
     A document that is laid out by column arrives in one piece and leaves as many blocks.
     """
-    parsed = f"""CASE kind WHEN '{RECORD}' THEN {_from_records(grammar, fields)}
-        WHEN '{COLUMNS}' THEN {_from_columns(grammar, fields)} END"""
-    return (
-        blocks.hint("rebalance")
-        .selectExpr(*FILE_LABELS, "layout", "problem", f"inline_outer({parsed})")
-        .selectExpr("*", "size(records) AS record_count", "size(broken) AS broken_count")
+    parsed = f"""CASE kind
+        WHEN '{RECORD}' THEN {_from_records(grammar)}
+        WHEN '{COLUMNS}' THEN {_from_columns(grammar)}
+        ELSE array({_entry(FILE)}) END"""
+    entries = blocks.hint("rebalance").selectExpr(
+        *FILE_LABELS, "layout", "problem", f"inline({parsed})"
     )
+    return entries.selectExpr("*", "greatest(size(records), 0) AS record_count")
 
 
 def summarize(parsed: DataFrame) -> DataFrame:
     """Each file's ``problem``, ``columns`` and ``record_count``."""
-    flaw = F.expr(f"if(layout = '{JSON_LINES}', 'has broken lines', 'not a table in JSON')")
+    flaw = f"if(layout = '{JSON_LINES}', 'has broken lines', 'not a table in JSON')"
     return parsed.groupBy(*FILE_LABELS, "layout").agg(
-        F.coalesce(F.max("problem"), F.when(F.max("broken_count") > 0, flaw)).alias("problem"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("columns")))).alias("columns"),
-        F.sum(F.greatest("record_count", F.lit(0))).alias("record_count"),
+        F.expr(f"if(bool_or(kind = '{BROKEN_LINE}'), {flaw}, max(problem)) AS problem"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(header)))) AS columns"),
+        F.expr("sum(record_count) AS record_count"),
     )
 
 
 def with_summaries(parsed: DataFrame) -> DataFrame:
     """Blocks that know their file's summary. Only broken lines leave the rest of a file usable."""
-    summaries, is_lines = summarize(parsed), F.col("layout") == JSON_LINES
-    records = parsed.where("record_count > 0").select("source_file", "row_no", "records")
-    broken_lines = (
-        parsed.where(is_lines & (F.col("broken_count") > 0))
-        .select("source_file", F.explode("broken").alias("piece"))
-        .selectExpr("source_file", "bigint(piece[1]) AS row_no", "piece[0] AS line")
-    )
-    content = _of_kind(records, RECORD).unionByName(_of_kind(broken_lines, BROKEN_LINE), True)
-    usable = summaries.where(F.isnull("problem") | is_lines).drop("record_count")
-    return content.join(usable, "source_file").unionByName(_of_kind(summaries, FILE), True)
+    blocks = parsed.where(f"kind <> '{RECORD}' OR record_count > 0")
+    blocks = blocks.select("source_file", "kind", "row_no", "header", "records", "line")
+    is_usable = f"kind = '{FILE}' OR layout = '{JSON_LINES}' OR isnull(problem)"
+    return blocks.join(summarize(parsed), "source_file").where(is_usable)
+
+
+def _entry(kind: str, **given: str) -> str:
+    fields = [f"cast({given.get(name, 'NULL')} AS {of}) AS {name}" for name, of in _TYPES.items()]
+    return f"struct('{kind}' AS kind, {', '.join(fields)})"
 
 
-def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
-    return rows.withColumn("kind", F.lit(kind))
+def _lower(names: str) -> str:
+    return f"transform({names}, each -> lower(each))"
 
 
-def _from_records(grammar: JsonGrammar, fields: Sequence[str]) -> str:
-    is_flat = f"piece[0] RLIKE r'{grammar.flat_record}'"
-    checked = f"transform(records, piece -> struct(piece AS piece, {is_flat} AS is_flat))"
-    flat_texts = "transform(filter(checked, text -> text.is_flat), text -> text.piece[0])"
+def _from_records(grammar: JsonGrammar) -> str:
+    """Names are matched record by record only if the block spells one of them in several ways."""
+    by_name = bind(
+        "own",
+        _lower("map_keys(record)"),
+        "transform(names, n -> get(map_values(record), int(array_position(own, lower(n))) - 1))",
+    )
+    by_spelling = values_in_order("parsed", "names")
+    records = f"""if(size(array_distinct({_lower("names")})) = size(names),
+        {by_spelling}, transform(parsed, record -> {by_name}))"""
+    block = _entry(RECORD, row_no="row_no", header=_lower("names"), records=records)
     names = "array_distinct(flatten(transform(parsed, record -> map_keys(record))))"
-    block = f"""struct(
-        row_no,
-        transform({names}, name -> lower(name)) AS columns,
-        transform(parsed, record -> {values_by_name("record", fields)}) AS records,
-        filter(checked, text -> NOT text.is_flat).piece AS broken)"""
-    return bind("checked", checked, bind("parsed", grammar.records(flat_texts), f"array({block})"))
-
-
-def _from_columns(grammar: JsonGrammar, fields: Sequence[str]) -> str:
-    any_column = "coalesce(get(map_values(document), 0), array())"
-    block = f"""struct(
-        first AS row_no,
-        {lower_names("document")} AS columns,
-        transform(slice({any_column}, first, {RECORDS_PER_BLOCK}),
-            (_, n) -> transform(wanted, cells -> cells[first + n - 1])) AS records,
-        filter(records, _ -> isnull(document)) AS broken)"""
+    flat_texts = "transform(filter(records, (_, n) -> is_flat[n]), piece -> piece[0])"
+    block = bind("parsed", grammar.records(flat_texts), bind("names", names, block))
+
+    broken = _entry(BROKEN_LINE, row_no="bigint(get(piece, 1))", line="piece[0]")
+    broken = f"transform(filter(records, (_, n) -> NOT is_flat[n]), piece -> {broken})"
+    is_flat = f"transform(records, piece -> piece[0] RLIKE r'{grammar.flat_record}')"
+    return bind("is_flat", is_flat, f"concat(array({block}), {broken})")
+
+
+def _from_columns(grammar: JsonGrammar) -> str:
+    any_column = "coalesce(get(document.cells, 0), array())"
+    records = f"""transform(slice({any_column}, first, {RECORDS_PER_BLOCK}),
+        (_, n) -> transform(document.cells, cells -> cells[first + n - 1]))"""
+    block = _entry(RECORD, row_no="first", header=_lower("document.names"), records=records)
     firsts = f"sequence(1, greatest(size({any_column}), 1), {RECORDS_PER_BLOCK})"
-    blocks = f"transform({firsts}, first -> {block})"
-    of_document = bind("wanted", values_by_name("document", fields), blocks)
-    return bind("document", grammar.table_columns("records[0][0]"), of_document)
+    blocks = f"""if(isnull(document),
+        array({_entry(BROKEN_LINE)}), transform({firsts}, first -> {block}))"""
+    return bind("document", grammar.table("records[0][0]"), blocks)

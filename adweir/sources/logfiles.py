@@ -5,7 +5,7 @@
 
 The task that opens a file only cuts it into blocks of records. Blocks are spread evenly before they
 are parsed, so the work on a very large file is shared by the whole cluster. A CSV file is judged by
-its header. The verdict on a JSON file depends on all its records, so their parsed blocks are saved
+its header. The verdict on a JSON file depends on all its records, so those are saved once parsed
 and then joined with it.
 """
 
@@ -85,16 +85,13 @@ def read_entries(
     """
     json_files, other_files = _split_off_json(files)
     parsed = save(_parse_json(json_files, options), "json")
-    blocks = _blocks(other_files, options).unionByName(
-        json_blocks.with_summaries(parsed), allowMissingColumns=True
-    )
-    blocks = _with_verdict(blocks, options)
+    blocks = _blocks(other_files, options).selectExpr("*", "columns AS header")
+    blocks = _with_verdict(blocks.unionByName(json_blocks.with_summaries(parsed), True), options)
     if take is not None:
         blocks = blocks.where((F.col("kind") == FILE) | take)
 
     about, fields = ["kind", *FILE_LABELS, *_VERDICT, "line"], options.fields
-    position = f"if(layout = '{CSV}', int(array_position(columns, name)) - 1, place)"
-    positions = f"transform({text_array(fields)}, (name, place) -> {position})"
+    positions = f"transform({text_array(fields)}, name -> int(array_position(header, name)) - 1)"
     records = (
         blocks.selectExpr(*about, "layout", "row_no", "records", f"{positions} AS positions")
         .hint("rebalance")
@@ -151,7 +148,7 @@ def _blocks(files: DataFrame, options: ReadOptions) -> DataFrame:
 
 
 def _parse_json(files: DataFrame, options: ReadOptions) -> DataFrame:
-    return json_blocks.parse(_blocks(files, options), JsonGrammar(options.bare_nan), options.fields)
+    return json_blocks.parse(_blocks(files, options), JsonGrammar(options.bare_nan))
 
 
 def _with_verdict(blocks: DataFrame, options: ReadOptions) -> DataFrame:

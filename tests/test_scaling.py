@@ -81,9 +81,9 @@ def test_one_huge_json_file_is_parsed_in_many_tasks(spark, layout):
     bucket = landing(spark, {"a.json": as_json([{"keypart": n} for n in range(20_000)], layout)})
     shares = []
 
-    def measure(parsed_blocks: DataFrame, _: str) -> DataFrame:
-        shares.append(largest_share(parsed_blocks))
-        return parsed_blocks
+    def measure(parsed: DataFrame, _: str) -> DataFrame:
+        shares.append(largest_share(parsed))
+        return parsed
 
     with temporary_settings(spark, AS_IF_LARGE):
         logfiles.read_entries(bucket, save=measure)
