@@ -325,7 +325,10 @@ class _Pool:
 
     def __init__(self, blocks: pa.StructArray, gap: int):
         parts, self._offsets, self.starts, shifts, size = [], {}, {}, [], 0
-        for holder, block, content in sorted(zip(*(field.to_pylist() for field in blocks.flatten()))):
+        # Rows with one id each supply the same block, of which the longest is used.
+        supplied = zip(*(field.to_pylist() for field in blocks.flatten()))
+        contents = {row[:2]: row[2] for row in sorted(supplied, key=lambda row: len(row[2]))}
+        for (holder, block), content in sorted(contents.items()):
             skipped = 0 if (holder, block - 1) in self._offsets else gap
             self.starts.setdefault(holder, size)
             self._offsets[holder, block] = size + skipped - block * _BLOCK_SHINGLES

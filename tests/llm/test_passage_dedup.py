@@ -88,12 +88,22 @@ def test_a_passage_with_a_change_in_every_fifty_words_is_found(results):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = documents(spark, [PASSAGE] * 4 + [PASSAGE + " more", None], [1, 1, None, 2, 3, 4])
-    result = drop_repeated_passages(rows.withColumns({"word_spans": F.lit(5), "id": F.lit("x")}))
-    expected = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (3, "more"), (4, None)]
+    text = prose(700, "repeated")
+    texts, ids = [text] * 4 + [f"{text} more", None, PASSAGE], [1, 1, None, 2, 3, 4, 4]
+    rows = documents(spark, texts, ids).withColumns({"word_spans": F.lit(5), "id": F.lit("x")})
+    result = drop_repeated_passages(rows)
+    expected = [(1, text), (1, text), (None, text), (3, "more"), (4, None), (4, PASSAGE)]
     assert_same_rows(result, [(*row, 5, "x") for row in expected])
 
 
+def test_a_near_copy_is_found_although_its_rows_repeat_or_share_their_id(spark):
+    source = prose(700, "source")
+    near = " ".join(f"new{n}" if n % 45 == 12 else word for n, word in enumerate(source.split()))
+    rows = documents(spark, [source, source, "short", near, near], [1, 1, 1, 2, 2])
+    removed = remove_repeated_passages(rows).select("doc_id", "removed_words")
+    assert_same_rows(removed, [(1, 0)] * 3 + [(2, 700)] * 2)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 
