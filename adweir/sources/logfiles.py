@@ -84,9 +84,11 @@ def read_entries(
     parsed during the call and kept by ``save``.
     """
     json_files, other_files = _split_off_json(files)
-    parsed = save(_parse_json(json_files, options), "json")
-    blocks = _blocks(other_files, options).selectExpr("*", "columns AS header")
-    blocks = _with_verdict(blocks.unionByName(json_blocks.with_summaries(parsed), True), options)
+    blocks = _blocks(other_files, options).selectExpr("*", "columns header", "string(NULL) line")
+    if not json_files.isEmpty():
+        parsed = save(_parse_json(json_files, options), "json")
+        blocks = blocks.unionByName(json_blocks.with_summaries(parsed))
+    blocks = _with_verdict(blocks, options)
     if take is not None:
         blocks = blocks.where((F.col("kind") == FILE) | take)
 
