@@ -19,8 +19,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.llm.arrays import (
@@ -42,6 +43,7 @@ from adweir.sources.scratch import materialized, workspace
 # The passages of a window start at the shingles first:stop and all hold the shingle at centre.
 _WINDOW_SCHEMA = "key bigint, id bigint, centre int, first int, stop int"
 _WINDOW_FIELDS = ["centre", "first", "stop", "source", "source_centre", "holders"]
+_NEEDS = "needs array<struct<holder: bigint, block: bigint>>"
 _FINDING_SCHEMA = "id bigint, start bigint, stop bigint, exact_hash bigint"
 
 _BLOCK_SHINGLES = 128
@@ -90,9 +92,10 @@ def repeated_passages(
         windows = shared_entries(texts, partial(_list_windows, options=options), _WINDOW_SCHEMA)
         suspects = _windows_by_document(save(windows.drop("bucket")))
         join_intervals = partial(_join_intervals, options=options)
-        suspects = save(suspects.mapInArrow(join_intervals, suspects.schema))
+        schema = f"{suspects.schema.toNullable().toDDL()}, {_NEEDS}"
+        suspects = save(suspects.mapInArrow(join_intervals, schema))
 
-        needs = suspects.select("id", F.inline(_needed_blocks(options.width)))
+        needs = suspects.select("id", F.inline("needs"))
         blocks = save(_read_blocks(texts, needs, options.shingle_words))
         supplies = (
             needs.join(blocks, ["holder", "block"])
@@ -101,7 +104,8 @@ def repeated_passages(
             .agg(F.collect_list(F.struct("holder", "block", "shingles")).alias("blocks"))
         )
         verify = partial(_verify, options=options)
-        findings = save(suspects.join(supplies, "id").mapInArrow(verify, _FINDING_SCHEMA))
+        supplied = suspects.drop("needs").join(supplies, "id")
+        findings = save(supplied.mapInArrow(verify, _FINDING_SCHEMA))
 
         later_copies = join_group_summary(
             findings, ["exact_hash"], [F.min("id").alias("earliest")], spread_by=["id"]
@@ -224,26 +228,31 @@ def _join_intervals(batches: Batches, options: PassageOptions) -> Batches:
         counts = np.array([np.count_nonzero(mask) for mask in kept])
         values = batch["windows"].flatten().filter(np.concatenate(kept))
         windows = pa.ListArray.from_arrays(bounds_of(counts), values, batch["windows"].type)
-        yield pa.record_batch([batch["id"], windows], schema=batch.schema).filter(counts > 0)
-
-
-def _needed_blocks(width: int) -> Column:
-    """The ``holder`` and ``block`` of all text within a passage's reach of a window or source."""
-
-    def around(holder: Column, centre: Column) -> Column:
-        ends = F.greatest(centre - width + 1, F.lit(0)), centre + width - 1
-        blocks = F.sequence(*[F.floor(end / _BLOCK_SHINGLES) for end in ends])
-        return F.transform(blocks, lambda n: F.struct(holder.alias("holder"), n.alias("block")))
-
-    def on_both_sides(window: Column) -> Column:
-        own = around(F.col("id"), window.centre)
-        return F.concat(own, around(window.source, window.source_centre))
-
-    # Spark's array_distinct is quadratic for structs, so neighbours are compared after a sort.
-    ordered = F.array(F.sort_array(F.flatten(F.transform("windows", on_both_sides))))
-    return F.transform(
-        ordered, lambda all_: F.filter(all_, lambda need, n: ~need.eqNullSafe(F.get(all_, n - 1)))
-    )[0]
+        needs = _needed_blocks(batch["id"].to_numpy(), counts, values, options.width)
+        suspects = pa.record_batch({"id": batch["id"], "windows": windows, "needs": needs})
+        yield suspects.filter(counts > 0)
+
+
+def _needed_blocks(
+    ids: np.ndarray, counts: np.ndarray, windows: pa.StructArray, width: int
+) -> pa.ListArray:
+    """For each document, the blocks within a passage's reach of its windows and their sources."""
+    rows = np.repeat(np.arange(len(ids)), counts)
+    holders = np.append(ids[rows], windows.field("source"))
+    centres = np.append(windows.field("centre"), windows.field("source_centre"))
+    firsts = np.maximum(centres - width + 1, 0) // _BLOCK_SHINGLES
+    spans = (centres + width - 1) // _BLOCK_SHINGLES - firsts + 1
+    needs = pa.table(
+        {
+            "row": np.repeat(np.tile(rows, 2), spans),
+            "holder": np.repeat(holders, spans),
+            "block": ranges(firsts, spans),
+        }
+    )
+    needs = needs.group_by(needs.column_names, use_threads=False).aggregate([]).sort_by("row")
+    bounds = np.searchsorted(needs["row"], np.arange(len(ids) + 1))
+    fields = [needs[name].combine_chunks() for name in ("holder", "block")]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["holder", "block"]))
 
 
 def _read_blocks(texts: DataFrame, needs: DataFrame, shingle_words: int) -> DataFrame:
@@ -301,14 +310,16 @@ def _verify_document(
     hashes = run_hashes(pool.shingles.astype(np.uint64), options.width) | 1
     suspect, crowded = _suspect_and_crowded(document, windows, len(hashes), options)
     own_start = pool.starts[document]
-    is_exact = suspect & _among(hashes, hashes[:own_start])
-
-    is_copied = _among(pool.shingles, pool.shingles[:own_start])
-    has_copied_ends = is_copied[: len(hashes)] & is_copied[options.width - 1 :]
-    lengths = windows["stop"] - windows["first"]
-    starts, shifts = ranges(windows["first"], lengths), np.repeat(shifts, lengths)
-    is_tried = (suspect & ~is_exact & has_copied_ends)[starts]
-    is_tried &= np.repeat(windows["source"] < document, lengths)
+    is_exact = suspect.copy()
+    is_exact[suspect] = _among(hashes[suspect], hashes[:own_start])
+
+    later = np.flatnonzero(windows["source"] < document)
+    lengths = (windows["stop"] - windows["first"])[later]
+    starts, shifts = ranges(windows["first"][later], lengths), np.repeat(shifts[later], lengths)
+    is_open = suspect & ~is_exact
+    ends = np.flatnonzero(is_open) + np.array([[0], [options.width - 1]])
+    is_open[ends[0]] = _among(pool.shingles[ends], pool.shingles[:own_start]).all(axis=0)
+    is_tried = is_open[starts]
     is_repeat = is_exact.copy()
     is_repeat[_similar_starts(pool.shingles, starts[is_tried], shifts[is_tried], options)] = True
 
@@ -345,8 +356,8 @@ class _Pool:
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    known = np.sort(np.append(known, known.dtype.type(0)))
-    return known.take(np.searchsorted(known, values), mode="clip") == values
+    found = pc.is_in(values.ravel(), pa.array(known))
+    return found.to_numpy(zero_copy_only=False).reshape(values.shape)
 
 
 def _similar_starts(
