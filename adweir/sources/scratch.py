@@ -14,8 +14,12 @@ from adweir.sources import folders, parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once rows are saved, nothing reads the shuffles that made them, so those files can go at once.
-_SAVE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SAVE_SETTINGS = {
+    # Once rows are saved, nothing reads the shuffles that made them, so those files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches on their way to Python are held outside the heap, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
