@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -51,11 +52,13 @@ class EmbeddingOptions:
 
     Work grows with the number of vectors times the number of shards, so make ``shard_values``, the
     count of vector components in a shard, as large as a task's memory allows at 50 bytes each.
+    Queries visit ``shards_per_pass`` shards at a time, which bounds the shuffle files on disk.
     """
 
     threshold: float = 0.9
     min_shards: int = 4
     shard_values: int = 4_000_000
+    shards_per_pass: int = 4
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 16
@@ -86,16 +89,18 @@ def near_duplicate_vectors(
     without an id has no component and is kept. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    rows = embeddings.select(
-        F.col(id_column).cast("bigint").alias("id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
-    )
+    rows = embeddings.select(F.col(id_column).cast("bigint"), vector_column).toDF("id", "vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     with workspace(embeddings.sparkSession, "vectors") as save:
         copies = save(_with_first_copy(rows))
         distinct = copies.where("id = node").select("id", "vector", "weight")
         values = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
         shards = max(options.min_shards, math.ceil(values / options.shard_values))
-        found = save(_search_all(save(_index(distinct, shards, options)), shards, options))
+        index, step = save(_index(distinct, shards, options)), options.shards_per_pass
+        passes = [range(shards)[first : first + step] for first in range(0, shards, step)]
+        found = [save(_search(index, shards, distances, options)) for distances in passes]
+        found = reduce(DataFrame.union, found)
 
         links = found.where("node IS NOT NULL").select("node", "shard", "neighbour", "weight")
         total = F.max(F.when(F.col("neighbour").isNull(), F.col("weight")))
@@ -148,15 +153,22 @@ def _index(vectors: DataFrame, shards: int, options: EmbeddingOptions) -> DataFr
     )
 
 
-def _search_all(index: DataFrame, shards: int, options: EmbeddingOptions) -> DataFrame:
+def _search(
+    index: DataFrame, shards: int, distances: range, options: EmbeddingOptions
+) -> DataFrame:
+    """Run each shard's vectors against the shards that lie these ``distances`` on, in a ring."""
+
     def search(queries: pa.Table, nodes: pa.Table) -> pa.Table:
         parts = _search_shard(queries, nodes, options) if len(queries) and len(nodes) else []
         return pa.concat_tables([_SEARCH_SCHEMA.empty_table(), *parts], promote_options="default")
 
-    spread = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    own, other = F.col("shard"), F.col("other")
-    blocks = _in_own_tasks(spread.drop("links"), own * shards + other, shards**2)
-    graphs = _in_own_tasks(spread.toDF(*spread.columns), other * shards + own, shards**2)
+    def by_task(rows: DataFrame, asking_shard: Column) -> GroupedData:
+        spread = rows.withColumn("distance", F.explode(F.lit(list(distances))))
+        task = asking_shard * len(distances) + F.col("distance") - distances[0]
+        return _in_own_tasks(spread, task, shards * len(distances))
+
+    blocks = by_task(index.drop("links"), F.col("shard"))
+    graphs = by_task(index.toDF(*index.columns), F.expr(f"pmod(shard - distance, {shards})"))
     return blocks.cogroup(graphs).applyInArrow(search, from_arrow_schema(_SEARCH_SCHEMA))
 
 
@@ -174,7 +186,7 @@ class _Block:
         self.ids, self.weights = rows["id"].to_numpy(), rows["weight"].to_numpy()
         values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
-        self.values = np.ldexp(values, -exponents)
+        self.values = np.ldexp(values.astype(np.float64), -exponents)
         self.norms = np.linalg.norm(self.values, axis=1)
         self.units = (self.values / self.norms[:, None]).astype(np.float32)
 

@@ -50,7 +50,8 @@ def test_links_and_components_equal_brute_force(spark):
     is_link = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     components = smallest_linked(len(vectors), zip(*np.nonzero(is_link)))
 
-    groups, audits = near_duplicate_vectors(table(spark, vectors.tolist()))
+    in_two_passes = EmbeddingOptions(shards_per_pass=3)
+    groups, audits = near_duplicate_vectors(table(spark, vectors.tolist()), in_two_passes)
     expected = [(n, int(is_link[n].sum()), first, n == first) for n, first in enumerate(components)]
     assert_same_rows(groups, expected)
     assert audits.where("recall >= 0.98").count() == audits.count() == 16
