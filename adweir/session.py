@@ -19,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Parsing takes far longer than its compressed bytes suggest, so small shuffles use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One load generates more classes than the default of 100, so each would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
