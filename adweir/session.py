@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 # the JVM compiles that method late or never, so only narrower stages should be fused.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "40"}
 
+# Spark merges shuffle partitions up to a megabyte even if that leaves cores idle, but a megabyte of
+# compressed log text takes about half a second to parse. Large loads are not affected.
+PARSING_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 RECOMMENDED_SETTINGS = {
     **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",

@@ -18,14 +18,15 @@ _TYPES = {
 }
 
 
-def parse(blocks: DataFrame, grammar: JsonGrammar) -> DataFrame:
+def parse(blocks: DataFrame, grammar: JsonGrammar, with_values: bool = True) -> DataFrame:
     """Blocks of ``records`` under a ``header`` of their own, and a row for each broken piece.
 
-    A document that is laid out by column arrives in one piece and leaves as many blocks.
+    A document that is laid out by column arrives in one piece and leaves as many blocks. Unless
+    ``with_values``, every record is null, which is enough to judge and count a file's content.
     """
     parsed = f"""CASE kind
-        WHEN '{RECORD}' THEN {_from_records(grammar)}
-        WHEN '{COLUMNS}' THEN {_from_columns(grammar)}
+        WHEN '{RECORD}' THEN {_from_records(grammar, with_values)}
+        WHEN '{COLUMNS}' THEN {_from_columns(grammar, with_values)}
         ELSE array({_entry(FILE)}) END"""
     entries = blocks.hint("rebalance").selectExpr(
         *FILE_LABELS, "layout", "problem", f"inline({parsed})"
@@ -60,7 +61,7 @@ def _lower(names: str) -> str:
     return f"transform({names}, each -> lower(each))"
 
 
-def _from_records(grammar: JsonGrammar) -> str:
+def _from_records(grammar: JsonGrammar, with_values: bool) -> str:
     """Names are matched record by record only if the block spells one of them in several ways."""
     by_name = bind(
         "own",
@@ -70,6 +71,7 @@ def _from_records(grammar: JsonGrammar) -> str:
     by_spelling = values_in_order("parsed", "names")
     records = f"""if(size(array_distinct({_lower("names")})) = size(names),
         {by_spelling}, transform(parsed, record -> {by_name}))"""
+    records = records if with_values else "array_repeat(NULL, size(parsed))"
     block = _entry(RECORD, row_no="row_no", header=_lower("names"), records=records)
     names = "array_distinct(flatten(transform(parsed, record -> map_keys(record))))"
     flat_texts = "transform(filter(records, (_, n) -> is_flat[n]), piece -> piece[0])"
@@ -81,10 +83,10 @@ def _from_records(grammar: JsonGrammar) -> str:
     return bind("is_flat", is_flat, f"concat(array({block}), {broken})")
 
 
-def _from_columns(grammar: JsonGrammar) -> str:
+def _from_columns(grammar: JsonGrammar, with_values: bool) -> str:
     any_column = "coalesce(get(document.cells, 0), array())"
-    records = f"""transform(slice({any_column}, first, {RECORDS_PER_BLOCK}),
-        (_, n) -> transform(document.cells, cells -> cells[first + n - 1]))"""
+    record = "transform(document.cells, cells -> cells[first + n - 1])" if with_values else "NULL"
+    records = f"transform(slice({any_column}, first, {RECORDS_PER_BLOCK}), (_, n) -> {record})"
     block = _entry(RECORD, row_no="first", header=_lower("document.names"), records=records)
     firsts = f"sequence(1, greatest(size({any_column}), 1), {RECORDS_PER_BLOCK})"
     blocks = f"""if(isnull(document),

@@ -25,6 +25,7 @@ from adweir.functions.csv_fields import csv_fields
 from adweir.functions.filenames import UNSUPPORTED, file_format
 from adweir.functions.json_fields import JsonGrammar, text_array
 from adweir.schema import RAW_FIELDS, REQUIRED_FIELDS
+from adweir.session import PARSING_SETTINGS, temporary_settings
 from adweir.sources import json_blocks, unpack
 from adweir.sources.json_blocks import FILE_LABELS
 from adweir.sources.scratch import materialized
@@ -62,7 +63,7 @@ class ReadOptions:
 def check_files(files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
     """One row per file with its layout, columns and verdict."""
     json_files, other_files = _split_off_json(files)
-    json_summaries = json_blocks.summarize(_parse_json(json_files, options))
+    json_summaries = json_blocks.summarize(_parse_json(json_files, options, with_values=False))
     summaries = _blocks(other_files, replace(options, max_records_per_file=0))
     summaries = summaries.unionByName(json_summaries, allowMissingColumns=True)
     return _with_verdict(summaries, options).select(*FILE_LABELS, "layout", "columns", *_VERDICT)
@@ -86,7 +87,8 @@ def read_entries(
     json_files, other_files = _split_off_json(files)
     blocks = _blocks(other_files, options).selectExpr("*", "columns header", "string(NULL) line")
     if not json_files.isEmpty():
-        parsed = save(_parse_json(json_files, options), "json")
+        with temporary_settings(files.sparkSession, PARSING_SETTINGS):
+            parsed = save(_parse_json(json_files, options), "json")
         blocks = blocks.unionByName(json_blocks.with_summaries(parsed))
     blocks = _with_verdict(blocks, options)
     if take is not None:
@@ -149,8 +151,8 @@ def _blocks(files: DataFrame, options: ReadOptions) -> DataFrame:
     )
 
 
-def _parse_json(files: DataFrame, options: ReadOptions) -> DataFrame:
-    return json_blocks.parse(_blocks(files, options), JsonGrammar(options.bare_nan))
+def _parse_json(files: DataFrame, options: ReadOptions, with_values: bool = True) -> DataFrame:
+    return json_blocks.parse(_blocks(files, options), JsonGrammar(options.bare_nan), with_values)
 
 
 def _with_verdict(blocks: DataFrame, options: ReadOptions) -> DataFrame:
