@@ -66,12 +66,29 @@ _COMMONS_TERMS = {
     "ND": r"(?:nd|no ?deriv\w+)",
     "SA": "(?:sa|share ?alike)",
 }
-_COMMONS_VERSIONS = ["4.0", "3.0"]
+_COMMONS_VERSIONS = ["4.0", "3.0", "2.5", "2.0"]
+
+# Other licences that a notice grants by name and version, with their categories.
+_VERSIONED = {
+    "Apache": ("apache(?: software)?(?: license)?", ["2.0", "1.1"], PERMISSIVE),
+    "Artistic": ("artistic(?: license)?", ["2.0"], PERMISSIVE),
+    "BSL": ("(?:boost software license|bsl)", ["1.0"], PERMISSIVE),
+    "BUSL": ("(?:business source license|busl)", ["1.1"], RESTRICTED),
+    "CDDL": ("(?:common development and distribution license|cddl)", ["1.1", "1.0"], COPYLEFT),
+    "EPL": ("(?:eclipse public license|epl)", ["2.0", "1.0"], COPYLEFT),
+    "EUPL": ("(?:european union public license|eupl)", ["1.2", "1.1"], COPYLEFT),
+    "MPL": ("(?:mozilla public license|mpl)", ["2.0", "1.1"], COPYLEFT),
+    "SSPL": ("(?:server side public license|sspl)", ["1.0"], RESTRICTED),
+}
+
+# What may stand between the name of a GNU licence and its version, and what leads up to a version.
+_GNU_ASIDE = "(?: [al]?gpl)?(?: as published by [a-z ]+?)?"
+_VERSION_LEAD = " ?(?:version |v ?)?"
 
 
 def _version(number: str) -> str:
     major, minor = number.split(".")
-    return rf" ?(?:version |v ?)?{major}(?:\.{minor}){'?' * (minor == '0')}(?![.\d])"
+    return rf"{_VERSION_LEAD}{major}(?:\.{minor}){'?' * (minor == '0')}(?![.\d])"
 
 
 def _commons_name(terms: str) -> str:
@@ -79,10 +96,19 @@ def _commons_name(terms: str) -> str:
 
 
 _GNU_GRANTS = {
-    f"{family}-{number}": f"{_UNDER}{name}(?: as published by [a-z ]+?)?{_version(number)}"
+    f"{family}-{number}": f"{_UNDER}{name}{_GNU_ASIDE}{_version(number)}"
     for family, (name, numbers) in _GNU.items()
     for number in numbers
 }
+_UNVERSIONED_GNU_GRANTS = {
+    family: rf"{_UNDER}{name}\b(?!{_GNU_ASIDE}{_VERSION_LEAD}\d)"
+    for family, (name, _) in _GNU.items()
+}
+_VERSIONED_GRANTS = {
+    f"{family}-{number}": f"{_UNDER}{name}{_version(number)}"
+    for family, (name, numbers, _) in _VERSIONED.items()
+    for number in numbers
+}
 _COMMONS_GRANTS = {
     f"CC-{terms}-{number}": f"{_UNDER}{_commons_name(terms)}{_version(number)}"
     for terms in _COMMONS
@@ -108,8 +134,8 @@ SENTENCES = {
     "zlib-permission": "permission is granted to anyone to use this software for any purpose",
     "zlib-origin": "the origin of this software must not be misrepresented",
     "as-is": r"software is provided (?:by .{1,80} )?as is\b",
-    "apache-2-named": f"{_UNDER}apache(?: software)?(?: license)?{_version('2.0')}",
-    "mpl-2-named": f"{_UNDER}(?:mozilla public license|mpl){_version('2.0')}",
+    **{f"{name.lower()}-named": pattern for name, pattern in _VERSIONED_GRANTS.items()},
+    **{f"{name.lower()}-named": pattern for name, pattern in _UNVERSIONED_GNU_GRANTS.items()},
     **{f"{name.lower()}-named": pattern for name, pattern in _GNU_GRANTS.items()},
     "or-later": r"\d (?:of the license )?or (?:at your option )?(?:any )?later\b",
     **{f"{name.lower()}-named": pattern for name, pattern in _COMMONS_GRANTS.items()},
@@ -138,9 +164,13 @@ RULES = (
     Rule("Unlicense", PUBLIC_DOMAIN, "unlicense-release public-domain"),
     *[Rule(f"{name}-or-later", COPYLEFT, f"{name.lower()}-named or-later") for name in _GNU_GRANTS],
     *[Rule(f"{name}-only", COPYLEFT, f"{name.lower()}-named") for name in _GNU_GRANTS],
-    Rule("MPL-2.0", COPYLEFT, "mpl-2-named"),
+    *[Rule(f"LicenseRef-{family}", COPYLEFT, f"{family.lower()}-named") for family in _GNU],
     *[Rule(name, _COMMONS[name[3:-4]], f"{name.lower()}-named") for name in _COMMONS_GRANTS],
-    Rule("Apache-2.0", PERMISSIVE, "apache-2-named"),
+    *[
+        Rule(f"{family}-{number}", category, f"{family.lower()}-{number}-named")
+        for family, (_, numbers, category) in _VERSIONED.items()
+        for number in numbers
+    ],
     Rule("BSD-3-Clause", PERMISSIVE, "bsd-3-named"),
     Rule("BSD-2-Clause", PERMISSIVE, "bsd-2-named"),
     Rule("MIT", PERMISSIVE, "mit-named"),

@@ -34,6 +34,14 @@ NOTICES = {
     # Public License as published by the Free Software Foundation; either version 2.1 of the
     # License, or (at your option) any later version.""": ["LGPL-2.1-or-later"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+    "Released under the GNU General Public License (GPL), version 2.": ["GPL-2.0-only"],
+    "Licensed under GPLv3.": ["GPL-3.0-only"],
+    "Released under the GNU GPL.": ["LicenseRef-GPL"],
+    "Distributed under the LGPL, like its predecessor.": ["LicenseRef-LGPL"],
+    "Made available under the terms of the Eclipse Public License 2.0.": ["EPL-2.0"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "# SPDX-License-Identifier: BUSL-1.1": ["BUSL-1.1"],
+    "This photo is licensed under CC BY-SA 2.0.": ["CC-BY-SA-2.0"],
     "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
     "This form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
