@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import struct
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -46,6 +47,33 @@ def all_segmentations(text: str, processor, vocabulary, alpha: float) -> dict[tu
     return {path: weight / sum(weights.values()) for path, weight in weights.items()}
 
 
+def unigram_model(chances: dict[str, float]) -> bytes:
+    """A model with byte fallback that is made up for the test, in protocol buffer encoding."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte, with_byte_fallback = 1, 2, 6, b"\x98\x02\x01"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces += [piece(text, math.log(chance), normal) for text, chance in chances.items()]
+    return b"".join(pieces) + field(2, with_byte_fallback)
+
+
+def test_a_unigram_model_is_sampled_by_its_own_probabilities(spark):
+    model = unigram_model({"▁": 0.4, "a": 0.3, "▁a": 0.2, "aa": 0.1})
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    weights = {"▁ a a": 0.4 * 0.3 * 0.3, "▁a a": 0.2 * 0.3, "▁ aa": 0.4 * 0.1}
+    total = sum(weights.values())
+    samples = sample_segmentations(documents(spark, ["aa"]), Vocabulary(model), 5, 1.0)
+    assert_same_rows(
+        samples.select("piece_ids", F.round(F.exp("log_probability"), 4)),
+        [(processor.piece_to_id(path.split()), round(w / total, 4)) for path, w in weights.items()],
+    )
+
+
 def test_samples_differ_and_decode_to_the_text(spark, vocabulary, processor):
     texts = [*ODD_TEXTS, " " * 70, "a" * 3000, prose(200_000, 1)]
     texts += [prose(40, n) for n in range(20)]
