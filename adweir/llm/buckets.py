@@ -38,9 +38,11 @@ def shared_entries(
     )
     place = Window.partitionBy("key", F.zeroifnull("lane"))
     is_crowded = F.count("lane").over(place) > 0
-    is_shared = is_crowded | (F.min("id").over(place) < F.max("id").over(place))
-    bucket = F.when(is_crowded, F.col("key")).otherwise(F.bit_xor(F.xxhash64("id")).over(place))
-    marked = entries.withColumns({"is_shared": is_shared, "bucket": bucket})
+    first, last = F.min("id").over(place), F.max("id").over(place)
+    # The hashes are added, because under exclusive or the ids of repeated rows would cancel out.
+    holders = F.xxhash64(first, last, F.sum(F.hash("id")).over(place))
+    bucket = F.when(is_crowded, F.col("key")).otherwise(holders)
+    marked = entries.withColumns({"is_shared": is_crowded | (first < last), "bucket": bucket})
     return marked.where("is_shared").drop("is_shared", "lane")
 
 

@@ -111,3 +111,13 @@ def test_a_key_that_most_documents_have_is_spread_over_tasks(spark):
         shared = shared_entries(spark.range(30_000), keys, "key bigint, id bigint")
         sizes = [size for _, size in rows_of(shared.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 20_000 and max(sizes) < 6_000
+
+
+def test_repeated_rows_do_not_merge_unrelated_buckets(spark):
+    def keys(batches):
+        for batch in batches:
+            yield pa.record_batch({"key": batch["id"].to_numpy() // 2, "id": batch["id"]})
+
+    twice = spark.range(200).union(spark.range(200))
+    shared = shared_entries(twice, keys, "key bigint, id bigint")
+    assert [size for _, size in rows_of(shared.groupBy("bucket").count())] == [4] * 100
