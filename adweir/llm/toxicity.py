@@ -1,14 +1,14 @@
 """Scoring toxicity with a bidirectional gated recurrent network over overlapping windows.
 
 Each word enters the network as a learned word vector, the mean of learned vectors of its character
-n-grams, and how much more often that word and those n-grams occur in toxic examples. A document
+n-grams, and the ``evidence`` that the examples give against that word and those n-grams. A document
 scores as its worst window, so one abusive sentence in a long text is not averaged away. Only as far
 as the examples show one bad window to be too little proof do the other windows get a say.
 
 Labels belong to documents, not windows. Training therefore alternates between choosing each
 document's highest-scoring window and fitting the network to those windows. For clean documents
-these are the hardest cases. The frequency inputs of a training window are counted without its own
-fold, so the network sees them as they will be for unseen text.
+these are the hardest cases. The evidence for a training window is counted without its own fold, so
+the network sees it as it will be for unseen text.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.llm import gru
-from adweir.llm.arrays import bounds_of, ranges, sorted_distinct
+from adweir.llm.arrays import bounds_of, ranges
+from adweir.llm.evidence import WORD_MEASURES, Evidence, FeatureCounts
 from adweir.llm.rows import boxed, unboxed
 from adweir.llm.subwords import subwords
 from adweir.llm.text import Words, per_text
@@ -38,9 +39,6 @@ _BUCKET_BITS = 20
 _VECTOR_SIZE, _HIDDEN_SIZE = 4, 8
 _FOLDS, _BATCH_DOCUMENTS, _WINDOWS_AT_ONCE = 8, 64, 512
 
-# Every feature is taken to have been seen so many more times, shared by chance between the labels.
-_PRIOR_COUNT = 20
-
 # The sparse vectors learn by plain gradient descent, which needs a far higher rate than Adam.
 _EMBEDDING_RATE_FACTOR = 10
 
@@ -84,10 +82,10 @@ class _Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Per hash bucket a vector and a log ratio of frequencies; the network; the document layer."""
+    """Per hash bucket a vector and the counted evidence; the network; the document layer."""
 
     embeddings: np.ndarray
-    evidence: np.ndarray
+    evidence: Evidence
     weights: gru.Weights
     summary_weights: np.ndarray
 
@@ -118,14 +116,10 @@ class ToxicityModel:
     def _inputs(self, windows: _Windows) -> np.ndarray:
         """A row per distinct word, and a row of zeros for padding."""
         vocabulary = windows.vocabulary
-        by_gram = self.evidence.take(vocabulary.gram_buckets)
-        starts = vocabulary.bounds[:-1]
         columns = [
             self.embeddings.take(vocabulary.word_buckets, axis=0),
             vocabulary.mean_over_grams(self.embeddings),
-            self.evidence.take(vocabulary.word_buckets),
-            np.maximum.reduceat(by_gram.max(axis=0), starts),
-            np.add.reduceat(by_gram.sum(axis=0), starts) / vocabulary.gram_counts,
+            self.evidence.of_words(vocabulary),
         ]
         return np.pad(np.column_stack(columns), ((0, 1), (0, 0)))
 
@@ -133,12 +127,14 @@ class ToxicityModel:
         steps = inputs.take(windows.numbers[:, part], axis=0).transpose(0, 2, 1)
         return gru.Pass(self.weights, steps, windows.is_word[:, part])
 
-    def _learn(self, windows: _Windows, labels: np.ndarray, adam: gru.Adam, rate: float) -> None:
-        """One step on the logistic loss of single-window texts."""
+    def _learn(
+        self, windows: _Windows, labels: np.ndarray, stakes: np.ndarray, adam: gru.Adam, rate: float
+    ) -> None:
+        """One step on the logistic loss of single-window texts, weighted by a stake per label."""
         vocabulary, inputs = windows.vocabulary, self._inputs(windows)
         run = self._run(windows, inputs, slice(None))
-        errors = (gru.sigmoid(run.logits) - labels).astype(np.float32) / len(labels)
-        by_weight, by_step = run.gradients(errors)
+        errors = (gru.sigmoid(run.logits) - labels) * stakes[labels] / len(labels)
+        by_weight, by_step = run.gradients(errors.astype(np.float32))
         adam.step(by_weight, rate)
 
         grams, owners = vocabulary.grams()
@@ -177,17 +173,20 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on texts in random order. Windows that earlier rounds chose stay in use."""
     random = np.random.default_rng(seed)
-    weights = gru.initial_weights(2 * _VECTOR_SIZE + 3, _HIDDEN_SIZE, random)
+    weights = gru.initial_weights(2 * _VECTOR_SIZE + WORD_MEASURES, _HIDDEN_SIZE, random)
     embeddings = np.zeros((1 << _BUCKET_BITS, _VECTOR_SIZE), np.float32)
     folds = [_batches(texts[fold::_FOLDS], labels[fold::_FOLDS]) for fold in range(_FOLDS)]
-    counts = [_feature_counts(batches) for batches in folds]
-    total = sum(counts)
-    model = ToxicityModel(embeddings, _log_ratios(total), weights, _WORST_WINDOW)
+    counts = [_feature_counts(texts[fold::_FOLDS], labels[fold::_FOLDS]) for fold in range(_FOLDS)]
+    total = sum(counts[1:], counts[0])
+    model = ToxicityModel(embeddings, total.evidence(), weights, _WORST_WINDOW)
     if not texts:
         return model
-    views = [replace(model, evidence=_log_ratios(total - counts.pop(0))) for _ in folds]
+    views = [replace(model, evidence=(total - counts.pop(0)).evidence()) for _ in folds]
     examples = [(view, *batch) for view, batches in zip(views, folds) for batch in batches]
 
+    # Both labels weigh the same, or the network may settle for calling everything clean. The
+    # document layer is fitted without weights and so restores the odds of the examples.
+    stakes = len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1))
     adam, chosen, steps = gru.Adam(weights), [], rounds * steps_per_round
     for step in range(steps):
         if step % steps_per_round == 0:
@@ -196,7 +195,7 @@ def fit_toxicity_model(
                 scores = view._logits(windows) if step else view._strongest_evidence(windows)
                 chosen.append((view, list(windows.texts(windows.best(scores))), batch_labels))
         view, batch, batch_labels = chosen[random.integers(len(chosen))]
-        view._learn(_Windows(batch), batch_labels, adam, learning_rate * (1 - step / steps))
+        view._learn(_Windows(batch), batch_labels, stakes, adam, learning_rate * (1 - step / steps))
 
     summaries = np.vstack([view._summaries(_Windows(batch)) for view, batch, _ in examples])
     targets = np.concatenate([batch_labels for _, _, batch_labels in examples])
@@ -235,24 +234,5 @@ def _batches(texts: list[bytes], labels: np.ndarray) -> list[tuple[list[bytes],
     return [(texts[number::count], labels[number::count]) for number in range(count)]
 
 
-def _feature_counts(batches: list[tuple[list[bytes], np.ndarray]]) -> np.ndarray:
-    """Per label and bucket, how often a feature occurs. A word counts once in a document."""
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
-    for texts, labels in batches:
-        windows = _Windows(texts)
-        vocabulary = windows.vocabulary
-        uses = sorted_distinct(vocabulary.numbers * len(texts) + windows.words.owners())
-        numbers, documents = np.divmod(uses, len(texts))
-        grams, owners = vocabulary.grams()
-        for label in (0, 1):
-            holders = np.bincount(numbers, labels[documents] == label).astype(np.float32)
-            np.add.at(counts[label], vocabulary.word_buckets, holders)
-            np.add.at(counts[label], grams, holders[owners])
-    return counts
-
-
-def _log_ratios(counts: np.ndarray) -> np.ndarray:
-    """How much likelier each bucket is under label 1, drawn towards 0 where it is rare."""
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    clean, toxic = np.log1p(counts / (_PRIOR_COUNT * shares))
-    return (toxic - clean) / 2
+def _feature_counts(texts: list[bytes], labels: np.ndarray) -> FeatureCounts:
+    return FeatureCounts.of((_Windows([text]).vocabulary for text in texts), labels, _BUCKET_BITS)

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweir.llm import gru
+from adweir.llm.evidence import FeatureCounts
 from adweir.llm.quality_classifier import (
     filter_by_quality,
     fit_quality_model,
     score_quality,
     train_quality_model,
 )
+from adweir.llm.subwords import Subwords, subwords
+from adweir.llm.text import Words
 from adweir.llm.toxicity import fit_toxicity_model, score_toxicity, train_toxicity_model
 from adweir.llm.training import SampleLimits, collect_examples
 from tests.compare import rows_of
@@ -105,6 +108,32 @@ def test_one_label_alone_is_always_predicted(spark, fit, score):
     assert predictions(score(documents(spark, [prose(50, 2)]), model)) == [0]
 
 
+def features(text: str) -> Subwords:
+    return subwords(Words([text.encode()]), (3, 4), 20)
+
+
+def counted(texts: list[str], marks: list[int]) -> FeatureCounts:
+    return FeatureCounts.of(map(features, texts), np.array(marks), 20)
+
+
+def test_a_word_of_short_abusive_texts_is_more_suspect_than_one_of_long_texts():
+    short = [f"{prose(8, n)} grox" for n in range(3)]
+    long = [f"{prose(5000, n)} plif" for n in range(3)]
+    clean = [prose(300, -n) for n in range(50)]
+    evidence = counted([*short, *long, *clean], [1] * 6 + [0] * 50).evidence()
+    grox, plif, unseen = features("grox plif wyx").word_buckets
+    assert evidence.log_ratios[grox] == evidence.log_ratios[plif]
+    assert evidence.surprises[grox] > 0.5 > evidence.surprises[plif] >= evidence.surprises[unseen]
+
+
+def test_a_subtracted_fold_leaves_no_trace_in_the_evidence():
+    kept = counted([abusive(40, 1), prose(90, 2), ""], [1, 0, 1])
+    fold = counted([abusive(70, 3), prose(20, 4)], [1, 0])
+    probe = features(f"{abusive(40, 1)} {abusive(70, 3)}")
+    left = (kept + fold - fold).evidence().of_words(probe)
+    assert left == pytest.approx(kept.evidence().of_words(probe), abs=1e-5)
+
+
 def test_the_sample_keeps_its_limits_and_passes_over_near_copies(spark):
     family = [edited(prose(200, "family"), 1, n) for n in range(30)]
     texts = [*family, prose(50_000, "long"), *(prose(20, n) for n in range(9))]
