@@ -8,33 +8,25 @@
    its sources, so a passage with a million copies costs a million comparisons and not their square.
 4. The source may be only a partial copy where a min-hash has three or more windows. Passages that
    lie wholly in such windows and do not equal a source are therefore also grouped by exact hash.
+5. Passages that are still unsettled and lie in enough such windows are verified against all the
+   other earlier holders too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.llm.arrays import (
-    bounds_of,
-    coverage,
-    odd_multipliers,
-    ranges,
-    run_hashes,
-    sorted_distinct,
-    true_runs,
-)
+from adweir.llm.arrays import bounds_of, coverage, odd_multipliers, ranges, run_hashes, true_runs
 from adweir.llm.buckets import Batches, shared_entries
 from adweir.llm.compact_windows import compact_windows, scrambled_places
+from adweir.llm.crowded_passages import Save, later_holder_repeats
+from adweir.llm.passage_arrays import among, records_by_row, similar_starts
 from adweir.llm.rows import unboxed, with_decisions
 from adweir.llm.text import SHINGLE_WORDS, Words, id_and_text, text_chunks
 from adweir.operators.joins import join_group_summary, screened
@@ -44,10 +36,9 @@ from adweir.sources.scratch import materialized, workspace
 _WINDOW_SCHEMA = "key bigint, id bigint, centre int, first int, stop int"
 _WINDOW_FIELDS = ["centre", "first", "stop", "source", "source_centre", "holders"]
 _NEEDS = "needs array<struct<holder: bigint, block: bigint>>"
-_FINDING_SCHEMA = "id bigint, start bigint, stop bigint, exact_hash bigint"
+_FINDING_SCHEMA = "id bigint, start bigint, stop bigint, exact_hash bigint, is_unsettled boolean"
 
 _BLOCK_SHINGLES = 128
-_COMPARED_TOGETHER = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -55,7 +46,8 @@ class PassageOptions:
     """What counts as a repeated passage, and how many hash functions look for it.
 
     An exact repeat is always found. With the defaults, a lone passage that has one word changed
-    is proposed 98 times in 100, and a longer one has many such chances.
+    is proposed 98 times in 100, and a longer one has many such chances. A task compares about
+    ``tile_windows`` windows of a popular min-hash with as many others; no result depends on it.
     """
 
     passage_words: int = 50
@@ -63,6 +55,7 @@ class PassageOptions:
     shingle_words: int = SHINGLE_WORDS
     hashes: int = 6
     agreeing_hashes: int = 3
+    tile_windows: int = 2048
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 1 <= self.agreeing_hashes <= self.hashes:
@@ -90,27 +83,20 @@ def repeated_passages(
     texts = id_and_text(documents, id_column, text_column)
     with workspace(documents.sparkSession, "passages") as save:
         windows = shared_entries(texts, partial(_list_windows, options=options), _WINDOW_SCHEMA)
-        suspects = _windows_by_document(save(windows.drop("bucket")))
-        join_intervals = partial(_join_intervals, options=options)
-        schema = f"{suspects.schema.toNullable().toDDL()}, {_NEEDS}"
-        suspects = save(suspects.mapInArrow(join_intervals, schema))
-
-        needs = suspects.select("id", F.inline("needs"))
-        blocks = save(_read_blocks(texts, needs, options.shingle_words))
-        supplies = (
-            needs.join(blocks, ["holder", "block"])
-            .repartition("id")
-            .groupBy("id")
-            .agg(F.collect_list(F.struct("holder", "block", "shingles")).alias("blocks"))
-        )
-        verify = partial(_verify, options=options)
-        supplied = suspects.drop("needs").join(supplies, "id")
-        findings = save(supplied.mapInArrow(verify, _FINDING_SCHEMA))
+        windows = save(windows.drop("bucket"))
+        with workspace(documents.sparkSession, "blocks") as save_briefly:
+            findings = save(_earliest_holder_findings(texts, windows, options, save_briefly))
+        unsettled, findings = findings.where("is_unsettled"), findings.where("NOT is_unsettled")
 
         later_copies = join_group_summary(
             findings, ["exact_hash"], [F.min("id").alias("earliest")], spread_by=["id"]
         ).where("id > earliest")
         repeats = findings.where("exact_hash IS NULL").unionByName(later_copies.drop("earliest"))
+        repeats = repeats.select("id", "start", "stop")
+        if not unsettled.isEmpty():
+            known = save(repeats)
+            further = later_holder_repeats(texts, windows, unsettled, known, options, save)
+            repeats = known.unionByName(further)
         spans = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
         merged = spans.mapInArrow(
             _merge_spans, "id bigint, word_spans array<struct<start: bigint, stop: bigint>>"
@@ -183,6 +169,27 @@ def _list_windows(batches: Batches, options: PassageOptions) -> Batches:
             )
 
 
+def _earliest_holder_findings(
+    texts: DataFrame, windows: DataFrame, options: PassageOptions, save: Save
+) -> DataFrame:
+    suspects = _windows_by_document(windows)
+    join_intervals = partial(_join_intervals, options=options)
+    schema = f"{suspects.schema.toNullable().toDDL()}, {_NEEDS}"
+    suspects = save(suspects.mapInArrow(join_intervals, schema))
+
+    needs = suspects.select("id", F.inline("needs"))
+    blocks = save(_read_blocks(texts, needs, options.shingle_words))
+    supplies = (
+        needs.join(blocks, ["holder", "block"])
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("holder", "block", "shingles")).alias("blocks"))
+    )
+    verify = partial(_verify, options=options)
+    supplied = suspects.drop("needs").join(supplies, "id")
+    return supplied.mapInArrow(verify, _FINDING_SCHEMA)
+
+
 def _windows_by_document(windows: DataFrame) -> DataFrame:
     """Each document's windows whose min-hash another document has too, with their sources."""
     earliest = F.min(F.struct("id", "centre"))
@@ -197,15 +204,6 @@ def _windows_by_document(windows: DataFrame) -> DataFrame:
     return by_document.agg(F.collect_list(F.struct(*_WINDOW_FIELDS)).alias("windows"))
 
 
-def _records_by_row(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    """Each list of structs of numbers as a structured array."""
-    structs = lists.flatten()
-    fields = [field.to_numpy() for field in structs.flatten()]
-    records = np.asarray(np.rec.fromarrays(fields, names=[field.name for field in structs.type]))
-    for start, stop in pairwise(bounds_of(lists.value_lengths()).tolist()):
-        yield records[start:stop]
-
-
 def _suspect_and_crowded(
     document: int, windows: np.ndarray, size: int, options: PassageOptions
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +219,7 @@ def _join_intervals(batches: Batches, options: PassageOptions) -> Batches:
     """Keep the windows that hold a passage to be verified, and the documents that have any."""
     for batch in batches:
         kept = []
-        for document, windows in zip(batch["id"].to_pylist(), _records_by_row(batch["windows"])):
+        for document, windows in zip(batch["id"].to_pylist(), records_by_row(batch["windows"])):
             masks = _suspect_and_crowded(document, windows, windows["stop"].max(), options)
             wanted_before = bounds_of(np.logical_or(*masks))
             kept.append(wanted_before[windows["stop"]] > wanted_before[windows["first"]])
@@ -278,9 +276,12 @@ def _cut_blocks(batches: Batches, shingle_words: int) -> Batches:
 
 
 def _verify(batches: Batches, options: PassageOptions) -> Batches:
-    """The word spans that are confirmed, and with an ``exact_hash`` those that are still open."""
+    """The word spans that are confirmed, and with an ``exact_hash`` those that are still open.
+
+    Rows marked ``is_unsettled`` are ranges of passage starts that another holder may be similar to.
+    """
     for batch in batches:
-        documents = zip(batch["id"].to_pylist(), _records_by_row(batch["windows"]), batch["blocks"])
+        documents = zip(batch["id"].to_pylist(), records_by_row(batch["windows"]), batch["blocks"])
         findings = []
         for document, windows, blocks in documents:
             findings.append(_verify_document(document, windows, blocks.values, options))
@@ -292,9 +293,9 @@ def _verify(batches: Batches, options: PassageOptions) -> Batches:
 
 
 def _finding_rows(findings: list[np.ndarray]) -> pa.RecordBatch:
-    ids, starts, stops, hashes = np.hstack(findings)
-    hashes = pa.array(hashes, mask=hashes == 0)
-    return pa.record_batch({"id": ids, "start": starts, "stop": stops, "exact_hash": hashes})
+    ids, starts, stops, hashes, unsettled = np.hstack(findings)
+    kinds = {"exact_hash": pa.array(hashes, mask=hashes == 0), "is_unsettled": unsettled > 0}
+    return pa.record_batch({"id": ids, "start": starts, "stop": stops, **kinds})
 
 
 def _verify_document(
@@ -311,24 +312,34 @@ def _verify_document(
     suspect, crowded = _suspect_and_crowded(document, windows, len(hashes), options)
     own_start = pool.starts[document]
     is_exact = suspect.copy()
-    is_exact[suspect] = _among(hashes[suspect], hashes[:own_start])
+    is_exact[suspect] = among(hashes[suspect], hashes[:own_start])
 
     later = np.flatnonzero(windows["source"] < document)
     lengths = (windows["stop"] - windows["first"])[later]
     starts, shifts = ranges(windows["first"][later], lengths), np.repeat(shifts[later], lengths)
     is_open = suspect & ~is_exact
     ends = np.flatnonzero(is_open) + np.array([[0], [options.width - 1]])
-    is_open[ends[0]] = _among(pool.shingles[ends], pool.shingles[:own_start]).all(axis=0)
+    is_open[ends[0]] = among(pool.shingles[ends], pool.shingles[:own_start]).all(axis=0)
     is_tried = is_open[starts]
     is_repeat = is_exact.copy()
-    is_repeat[_similar_starts(pool.shingles, starts[is_tried], shifts[is_tried], options)] = True
+    width, percent = options.width, options.similarity_percent
+    similar = similar_starts(pool.shingles, starts[is_tried], shifts[is_tried], width, percent)
+    is_repeat[similar] = True
 
     firsts, stops = true_runs(is_repeat)
     undecided = np.flatnonzero(crowded & ~is_exact)
     firsts, lasts = np.append(firsts, undecided), np.append(stops - 1, undecided)
     open_hashes = np.append(np.zeros_like(stops), hashes[undecided].view(np.int64))
     spans = pool.places[firsts], pool.places[lasts] + options.passage_words
-    return np.stack([np.full_like(firsts, document), *spans, open_hashes])
+    found = [np.full_like(firsts, document), *spans, open_hashes, np.zeros_like(firsts)]
+
+    # A holder that is the source of none of the windows it agrees on is a third one in them all.
+    hiding = windows[(windows["source"] < document) & (windows["holders"] > 2)]
+    may_hide = coverage(hiding["first"], hiding["stop"], len(hashes)) >= options.agreeing_hashes
+    firsts, stops = true_runs(may_hide & ~is_repeat)
+    runs = pool.places[firsts], pool.places[stops - 1] + 1
+    unsettled = [np.full_like(firsts, document), *runs, np.zeros_like(firsts), np.ones_like(firsts)]
+    return np.hstack([found, unsettled])
 
 
 class _Pool:
@@ -355,40 +366,11 @@ class _Pool:
         return places + np.array([self._offsets[key] for key in zip(holders, blocks)])
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    found = pc.is_in(values.ravel(), pa.array(known))
-    return found.to_numpy(zero_copy_only=False).reshape(values.shape)
-
-
-def _similar_starts(
-    shingles: np.ndarray, starts: np.ndarray, shifts: np.ndarray, options: PassageOptions
-) -> np.ndarray:
-    """Those ``starts`` whose passage is similar enough to the one that lies ``shifts`` away."""
-    if not len(starts):
-        return starts
-    passages = sliding_window_view(shingles, options.width)
-    pairs = sorted_distinct(starts * len(shingles) + starts + shifts)
-    similar = []
-    for first in range(0, len(pairs), _COMPARED_TOGETHER):
-        own, source = np.divmod(pairs[first : first + _COMPARED_TOGETHER], len(shingles))
-        one, other = passages[own], passages[source]
-        union = _count_distinct(np.hstack([one, other]))
-        shared = _count_distinct(one) + _count_distinct(other) - union
-        is_whole = other.all(axis=1)
-        similar.append(own[is_whole & (100 * shared >= options.similarity_percent * union)])
-    return np.concatenate(similar)
-
-
-def _count_distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
-
-
 def _merge_spans(batches: Batches) -> Batches:
     for batch in batches:
         merged = [
             true_runs(coverage(spans["start"], spans["stop"], spans["stop"].max()) > 0)
-            for spans in _records_by_row(batch["spans"])
+            for spans in records_by_row(batch["spans"])
         ]
         spans = pa.StructArray.from_arrays(list(np.hstack(merged)), ["start", "stop"])
         lists = pa.ListArray.from_arrays(bounds_of([len(starts) for starts, _ in merged]), spans)

@@ -8,9 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adweir.llm.arrays import bounds_of, mix
+from adweir.llm.arrays import bounds_of, mix, odd_multipliers
 from adweir.llm.compact_windows import compact_windows, scrambled_places
-from adweir.llm.passage_dedup import drop_repeated_passages, remove_repeated_passages
+from adweir.llm.passage_dedup import (
+    PassageOptions,
+    drop_repeated_passages,
+    remove_repeated_passages,
+)
+from adweir.llm.text import Words
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, split_words
 
@@ -87,6 +92,44 @@ def test_a_passage_with_a_change_in_every_fifty_words_is_found(results):
     assert results["near"]["word_spans"] == [{"start": 70, "stop": 270}]
 
 
+def words_of_similar_passages(texts: list[str], agreeing: int) -> list[set[int]]:
+    """By all pairs. With ``agreeing`` min-hashes, a pair must also begin and end alike."""
+    earlier, repeated = [], []
+    for text in texts:
+        shingles, _ = Words([text.encode()], lower_case=True).shingles(5)
+        runs = [shingles[n : n + 46] for n in range(len(shingles) - 45)]
+        passages = [
+            (set(run.tolist()), (run[0], run[-1]), (run * odd_multipliers(6)[:, None]).min(axis=1))
+            for run in runs
+        ]
+        starts = {
+            start
+            for start, (own, ends, minima) in enumerate(passages)
+            for other, other_ends, other_minima in earlier
+            if not agreeing or (ends == other_ends and sum(minima == other_minima) >= agreeing)
+            if 175 * len(own & other) >= 75 * (len(own) + len(other))
+        }
+        repeated.append({start + word for start in starts for word in range(50)})
+        earlier += passages
+    return repeated
+
+
+@pytest.mark.parametrize("options", [PassageOptions(), PassageOptions(tile_windows=2)])
+def test_near_copies_that_follow_earlier_excerpts_match_brute_force(spark, options):
+    parts = PASSAGE.split()
+    near = " ".join(f"new{n}" if n % 45 == 22 else word for n, word in enumerate(parts))
+    excerpts = [" ".join(parts[max(n, 0) : n + 40]) for n in range(-30, 115, 5)]
+    texts = [f"{prose(12, (n, 1))} {part} {prose(30, (n, 2))}" for n, part in enumerate(excerpts)]
+    texts += [PASSAGE, near, *[edited(PASSAGE, 2 + n % 4, n) for n in range(12)]]
+    rows = remove_repeated_passages(documents(spark, texts), options).sort("doc_id").collect()
+    removed = [{word for span in row.word_spans for word in range(*span)} for row in rows]
+
+    assert removed[len(excerpts) : len(excerpts) + 2] == [set(), set(range(120))]
+    proposed, similar = (words_of_similar_passages(texts, agreeing) for agreeing in (3, 0))
+    for least, words, most in zip(proposed, removed, similar, strict=True):
+        assert least <= words <= most
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(700, "repeated")
     texts, ids = [text] * 4 + [f"{text} more", None, PASSAGE], [1, 1, None, 2, 3, 4, 4]
