@@ -10,7 +10,7 @@ with the whole shard, and passes on only their count and enough links to connect
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -197,7 +197,7 @@ def _search_shard(
     node_rows = node_rows.sort_by("place")
     queries, shard = _Block(query_rows.sort_by("place")), _Block(node_rows)
     graph = Graph(shard.units, _layers(node_rows["links"].combine_chunks()))
-    beam, recall = _audit(graph, queries.units[: options.audit_queries], options)
+    beam, recall = _audit(graph, queries.units, options)
     yield pa.table({"shard": [shard.shard], "beam": [beam], "recall": [recall]})
 
     to_scan = np.arange(len(queries.ids))
@@ -232,22 +232,12 @@ def _audit(graph: Graph, queries: np.ndarray, options: EmbeddingOptions) -> tupl
     Real queries may have few partners, so the graph is also tried on the hardest case: indexed
     vectors that have been turned in a random direction almost as far as the threshold.
     """
-    random = np.random.default_rng(0)
-    origins = graph.vectors[random.integers(len(graph.vectors), size=options.audit_queries)]
-    sideways = random.standard_normal(origins.shape, np.float32)
-    sideways -= origins * (sideways * origins).sum(axis=1, keepdims=True)
-    sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-20)
-    angle = 0.99 * math.acos(options.threshold)
-    trials = queries, math.cos(angle) * origins + math.sin(angle) * sideways
-    partners = [
-        np.array([np.count_nonzero(graph.vectors @ query >= options.threshold) for query in trial])
-        for trial in trials
-    ]
+    step = options.audit_queries
+    real = [queries[first : first + step] for first in range(0, len(queries), step)]
 
     def recall_at(beam: int) -> Iterator[float]:
-        for trial, counts in zip(trials, partners, strict=True):
-            rows, _, scanned = _hits(graph, trial, beam, options.threshold)
-            yield min((len(rows) + counts[scanned].sum() + 1) / (counts.sum() + 1), 1.0)
+        for trial in (real, _turned_probes(graph, options)):
+            yield _recall(graph, trial, beam, options)
 
     beam = options.first_beam
     while (recall := min(recall_at(beam))) < options.min_recall and beam < options.widest_beam:
@@ -255,6 +245,36 @@ def _audit(graph: Graph, queries: np.ndarray, options: EmbeddingOptions) -> tupl
     return beam, recall
 
 
+def _turned_probes(graph: Graph, options: EmbeddingOptions) -> Iterator[np.ndarray]:
+    random, angle = np.random.default_rng(0), 0.99 * math.acos(options.threshold)
+    for _ in range(0, len(graph.vectors), options.audit_queries):
+        origins = graph.vectors[random.integers(len(graph.vectors), size=options.audit_queries)]
+        sideways = random.standard_normal(origins.shape, np.float32)
+        sideways -= origins * (sideways * origins).sum(axis=1, keepdims=True)
+        sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-20)
+        yield math.cos(angle) * origins + math.sin(angle) * sideways
+
+
+def _recall(
+    graph: Graph, trial: Iterable[np.ndarray], beam: int, options: EmbeddingOptions
+) -> float:
+    """The share of partners that the graph finds, over all links or per probe, whichever is lower.
+
+    Crowded probes are served by the exact scan and say nothing about the graph. They are left out,
+    and further batches are tried until ``audit_queries`` probes count or none are left.
+    """
+    found, partners = [], []
+    for probes in trial:
+        rows, _, scanned = _hits(graph, probes, beam, options.threshold)
+        served = np.delete(np.arange(len(probes)), scanned)
+        found += np.bincount(rows, minlength=len(probes))[served].tolist()
+        partners += [np.sum(graph.vectors @ probe >= options.threshold) for probe in probes[served]]
+        if len(found) >= options.audit_queries:
+            break
+    shares = [min(hits / count, 1.0) for hits, count in zip(found, partners, strict=True) if count]
+    return min((sum(found) + 1) / (sum(partners) + 1), (sum(shares) + 1) / (len(shares) + 1))
+
+
 def _scan(queries: _Block, rows: np.ndarray, shard: _Block, threshold: float) -> Iterator[pa.Table]:
     """Exact totals for some queries, and only such of their links as join what was still apart."""
     size = len(shard.ids)

@@ -68,6 +68,20 @@ def test_a_poor_graph_gets_a_wider_beam(spark):
     assert groups.where("NOT kept").count() >= 297
 
 
+@pytest.mark.parametrize("widest_beam", [512, 16], ids=["widened", "scanned"])
+def test_a_crowd_of_near_copies_does_not_hide_a_poor_graph(spark, widest_beam):
+    random = np.random.default_rng(1)
+    lone = units(random.standard_normal((1200, 48)))
+    crowd = turned(np.repeat(lone[-1:], 1500, axis=0), 0.99999, random)
+    vectors = np.concatenate([lone, turned(lone[:300], 0.905, random), crowd])
+    options = EmbeddingOptions(min_shards=1, degree=6, build_beam=12, widest_beam=widest_beam)
+    groups, audits = near_duplicate_vectors(table(spark, vectors.tolist()), options)
+    assert groups.where("vec_id < 1500 AND NOT kept").count() >= 297
+    assert groups.where("component_id = 1199 AND n_links = 1500").count() == 1501
+    [(_, beam, recall)] = rows_of(audits)
+    assert beam > options.first_beam or recall < options.min_recall
+
+
 def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 2.0], [1.0, 2.0], [1e300, 2e300], [1e-310, 2e-310], [1.0, 2.0, 0.0], [5.0]]
