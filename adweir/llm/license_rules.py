@@ -21,7 +21,8 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every sentence of interest has one of these, in any case.
+# Every sentence of interest has one of these, in any case. "Or later" has none of its own, because
+# it only qualifies a grant in the same sentence.
 KEYWORDS = (
     "licen",
     "right",
@@ -33,6 +34,9 @@ KEYWORDS = (
     "domain",
     "commons",
     "under",
+    "subject",
+    "governed",
+    "provided",
     "misrepresent",
 )
 

@@ -61,6 +61,24 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert sorted(rows_of(found.select("doc_id", "licenses"))) == list(enumerate(expected))
 
 
+def test_the_keyword_filter_loses_no_notice(spark, monkeypatch):
+    verbs = "licensed,released,distributed,published,available,provided,modify it".split(",")
+    leads = [f"{verb} under" for verb in verbs]
+    leads += ["Use is subject to", "It is governed by", "SPDX-License-Identifier:", "License:"]
+    names = {"CC BY-NC 4.0": "CC-BY-NC-4.0", "the GPL v3": "GPL-3.0-only", "MIT": "MIT"}
+    notices = {f"{lead} {name}.": [spdx] for lead in leads for name, spdx in names.items()}
+    notices[MIT_GRANT + 'The software is provided "as is".'] = ["MIT-0"]
+
+    def scan() -> list[tuple]:
+        found = scan_licenses(documents(spark, list(notices)))
+        return sorted(rows_of(found.select("doc_id", "sentence_ids", "licenses")))
+
+    filtered = scan()
+    assert [licenses for *_, licenses in filtered] == list(notices.values())
+    monkeypatch.setattr(license_rules, "KEYWORDS", ("",))
+    assert scan() == filtered
+
+
 def test_the_strictest_notice_decides_for_every_repeated_row(spark):
     text = "Released under the MIT License. Licensed under CC BY-NC 4.0. Released under MIT."
     rows = documents(spark, [text, text, None], [1, 1, None]).withColumn("license", F.lit(0))
