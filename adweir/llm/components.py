@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,18 @@ LINKS_PER_TASK = 1_000_000
 def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with its ``component``: the smallest id that it can reach.
 
-    The links are saved and counted. Up to ``links_per_task`` of them are united by one task, and
-    more are contracted over the whole cluster. The result is the same and is saved too.
+    Every partition thins its links, about ``links_per_task`` at a time, and what remains is
+    contracted over the whole cluster. The result is saved.
     """
     with workspace(links.sparkSession, "links") as save:
         links = save(links.select("node", "neighbour").where("node <> neighbour").distinct())
-        if links.count() <= links_per_task:
-            labels = links.coalesce(1).mapInArrow(_label_nodes, "node bigint, component bigint")
-        else:
-            labels = join_group_summary(
-                connected_components(links),
-                group=["component"],
-                summary=[F.min("node").alias("smallest")],
-                spread_by=["node"],
-            ).select("node", F.col("smallest").alias("component"))
+        stars = links.mapInArrow(partial(_thin_links, at_once=links_per_task), LINK_SCHEMA)
+        labels = join_group_summary(
+            connected_components(stars),
+            group=["component"],
+            summary=[F.min("node").alias("smallest")],
+            spread_by=["node"],
+        ).select("node", F.col("smallest").alias("component"))
         return materialized(labels, "components")
 
 
@@ -48,8 +47,20 @@ def unite(labels: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray) -> np.n
     return labels
 
 
-def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if links := [np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches]:
-        ids, ends = np.unique(np.hstack(links), return_inverse=True)
-        labels = unite(np.arange(len(ids)), *ends.reshape(2, -1))
-        yield pa.record_batch({"node": ids, "component": ids[labels]})
+def _thin_links(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= at_once:
+            yield _stars(waiting)
+            waiting = []
+    if waiting:
+        yield _stars(waiting)
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Links with the same components: one from each node to the smallest that it reaches here."""
+    links = [np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches]
+    ids, ends = np.unique(np.hstack(links), return_inverse=True)
+    smallest = ids[unite(np.arange(len(ids)), *ends.reshape(2, -1))]
+    return pa.record_batch({"node": ids, "neighbour": smallest}).filter(ids != smallest)

@@ -18,6 +18,7 @@ from adweir.llm.near_dedup import (
     hamming_components,
     near_duplicate_groups,
 )
+from adweir.operators.clusters import connected_components
 from adweir.session import temporary_settings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked, split_words
@@ -101,6 +102,20 @@ def test_components_are_the_same_either_way(spark, links_per_task):
     assert_same_rows(result, [(node, components[node]) for node in nodes])
 
 
+def test_even_few_links_are_thinned_and_then_contracted_on_the_cluster(spark, monkeypatch):
+    contracted = []
+
+    def contract(links):
+        contracted.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr("adweir.llm.components.connected_components", contract)
+    links = list(combinations(range(40), 2))
+    result = smallest_reachable(spark.createDataFrame(links, ["node", "neighbour"]))
+    assert_same_rows(result, [(node, 0) for node in range(40)])
+    assert len(contracted) == 1 and contracted[0] < len(links) / 2
+
+
 def test_a_key_that_most_documents_have_is_spread_over_tasks(spark):
     def keys(batches):
         for batch in batches:
