@@ -1,46 +1,77 @@
 """Verifying passages against every earlier holder of their min-hashes, however many there are.
 
-1. The text around all those holders' windows is read, and each shingle there learns whether an
-   earlier document has it. That rules out most passages at linear cost.
+1. The text around all those holders' windows is read, and each shingle of an open passage learns
+   whether an earlier document has it there. That rules out most passages at linear cost.
 2. A window's context is the shingles within a passage's reach of its centre. Equal contexts
    collapse into the earliest, and the distinct ones meet the remaining passages in bounded tiles.
-3. A similar passage can lack only a few shingles, so within a tile each passage is compared with
-   the holders of its rarest ones, until one of them matches.
+   Only their fingerprints are shuffled until it is known which tiles need them.
+3. Passages first meet a few contexts of a popular min-hash, which settles most of them. Those that
+   stay open meet all the others.
+4. A similar passage can lack only a few shingles, so within a tile each passage is compared with
+   the holders of its rarest ones, until one of them matches. Members of a family that differ only
+   in shingles of their own are compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.llm.arrays import bounds_of, coverage, number_distinct, ranges
+from adweir.llm.arrays import (
+    bounds_of,
+    coverage,
+    mix,
+    odd_multipliers,
+    opens_run,
+    ranges,
+    sorted_distinct,
+)
 from adweir.llm.buckets import Batches
+from adweir.llm.bundles import BUNDLE_SCHEMA, bundled, gathered, part_count, unbundled
 from adweir.llm.passage_arrays import (
     COMPARED_TOGETHER,
+    all_records,
     among,
     count_distinct,
     records_by_row,
     similar_starts,
 )
 from adweir.llm.text import Words, text_chunks
-from adweir.operators.joins import join_group_summary, screened
+from adweir.operators.joins import screened
 
 if TYPE_CHECKING:
     from adweir.llm.passage_dedup import PassageOptions
 
 Save = Callable[[DataFrame], DataFrame]
 
-# A question is a window's context, and the places in it at which unsettled passages start.
-_QUESTION_SCHEMA = "key bigint, id bigint, centre int, context array<bigint>, starts array<bigint>"
+# Shingles are kept as the halves of their hashes. Contexts are compared on the low ones.
+_SURROUNDING_SCHEMA = (
+    "id bigint, low binary, high binary, open_starts array<bigint>, open_places array<bigint>,"
+    " windows array<struct<key: bigint, centre: int, first: int, stop: int, offset: bigint,"
+    " fingerprint: bigint, has_repeats: boolean>>"
+)
+
+# A question is a window's context and the starts of its open passages. Some share so little with
+# earlier texts that only a source with a repeated shingle can be similar; they meet no others.
+_QUESTION_SCHEMA = (
+    "key bigint, only_repetitive boolean, id bigint, centre int, context binary,"
+    " starts array<bigint>"
+)
+_GROUP = ["key", "only_repetitive"]
 
+_SHINGLE = np.dtype([("shingle", "i8"), ("id", "i8"), ("is_asked", "?"), ("is_copied", "?")])
+
+_SHINGLE_BYTES_PER_PART = 1 << 20
+_FIRST_SOURCES = 128
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -57,67 +88,63 @@ def later_holder_repeats(
     ``unsettled`` has ranges of passage starts and ``repeats`` the word spans that are cut anyway,
     both as ``id``, ``start`` and ``stop``.
     """
-    runs = _ranges_by_document(unsettled, "runs")
-    surroundings = save(_read_surroundings(texts, windows, runs, options, save))
-    askers = (
-        surroundings.join(runs, "id")
-        .join(save(_copied_shingles(surroundings, save)), "id")
-        .join(_ranges_by_document(repeats, "cut"), "id", "left")
-        .withColumn("cut", F.coalesce("cut", F.array()))
-    )
+    runs, cut = _ranges_by_document(unsettled, "runs"), _ranges_by_document(repeats, "cut")
+    surroundings = save(_read_surroundings(texts, windows, runs, cut, options, save))
+    copied = _copied_shingles(surroundings, options.width)
+    askers = surroundings.where("size(open_starts) > 0").join(copied, "id")
     questions = save(askers.mapInArrow(partial(_list_questions, options=options), _QUESTION_SCHEMA))
-    sources = save(_distinct_sources(surroundings, save(_last_askers(questions)), options))
-    return _tiles(questions, sources, options.tile_windows, save).mapInArrow(
-        partial(_search_tiles, options=options), "id bigint, start bigint, stop bigint"
-    )
+    sources = save(_distinct_sources(surroundings, questions, options, save))
+
+    search = partial(_search, surroundings=surroundings, options=options, save=save)
+    found, others = search(questions, sources.where("is_first")), sources.where("NOT is_first")
+    if not others.isEmpty():
+        found = save(found)
+        found = found.union(search(save(_still_open(questions, found, others)), others))
+    return found.withColumn("stop", F.col("start") + options.passage_words)
 
 
 def _ranges_by_document(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias(name))
 
 
-def _copied_shingles(surroundings: DataFrame, save: Save) -> DataFrame:
-    """For each ``id``, those of its shingles that are ``copied``: an earlier holder has them."""
-    shingles = surroundings.select("id", F.explode("shingles").alias("shingle"))
-    shingles = shingles.where("shingle <> 0")
-    holders = shingles.groupBy("shingle").agg(
-        F.min("id").alias("earliest"), F.max("id").alias("latest")
-    )
-    shared = save(holders.where("earliest < latest").drop("latest"))
-    likely = screened(shingles, "shingle", shared.select("shingle"), "is_shared").where("is_shared")
-    copied = likely.join(shared, "shingle").where("id > earliest").repartition("id")
-    return copied.groupBy("id").agg(F.collect_list("shingle").alias("copied"))
-
-
-def _last_askers(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("key").agg(F.max("id").alias("last_asker"))
-
-
-def _with_last_asker(windows: DataFrame, asked: DataFrame) -> DataFrame:
-    likely = screened(windows, "key", asked.select("key"), "is_asked").where("is_asked")
-    return likely.drop("is_asked").join(asked, "key")
-
-
 def _read_surroundings(
-    texts: DataFrame, windows: DataFrame, runs: DataFrame, options: PassageOptions, save: Save
+    texts: DataFrame,
+    windows: DataFrame,
+    runs: DataFrame,
+    cut: DataFrame,
+    options: PassageOptions,
+    save: Save,
 ) -> DataFrame:
-    """Each holder's ``windows``, the ``shingles`` around them, and their contexts' ``offsets``."""
+    """Each holder's ``windows``, the shingles around them, and where its open passages start."""
     first, stop = F.col("first"), F.col("stop")
     overlaps = F.exists("runs", lambda run: (run.start < stop) & (run.stop > first))
-    asking = screened(windows, "id", runs.select("id"), "is_asking").where("is_asking")
-    asked = save(_last_askers(asking.join(runs, "id").where(overlaps)))
-    held = _with_last_asker(windows, asked).where("id <= last_asker").repartition("id")
+    asking = _of_documents(windows, runs).join(runs, "id").where(overlaps)
+    asked = save(asking.groupBy("key").agg(F.max("id").alias("last_asker")))
+    likely = screened(windows, "key", asked.select("key"), "is_asked").where("is_asked")
+    held = likely.join(asked, "key").where("id <= last_asker").repartition("id")
     window = F.struct("key", "centre", "first", "stop")
     wanted = save(held.groupBy("id").agg(F.collect_set(window).alias("windows")))
-    holders = screened(texts, "id", wanted.select("id"), "is_wanted").where("is_wanted")
-    return holders.join(wanted, "id").mapInArrow(
-        partial(_cut_surroundings, options=options),
-        f"{wanted.schema.toNullable().toDDL()}, shingles array<bigint>, offsets array<bigint>",
+    holders = _of_documents(texts, wanted).join(wanted, "id")
+    return (
+        holders.join(runs, "id", "left")
+        .join(cut, "id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("runs", "cut")})
+        .mapInArrow(partial(_cut_surroundings, options=options), _SURROUNDING_SCHEMA)
     )
 
 
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(bounds_of([len(part) for part in parts]), np.concatenate(parts))
+def _of_documents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Without a shuffle, drop most rows whose ``id`` is not wanted."""
+    return screened(rows, "id", wanted.select("id"), "is_wanted").where("is_wanted")
+
+
+def _fingerprints(rows: np.ndarray) -> np.ndarray:
+    return (mix(rows.astype(np.uint64)) @ odd_multipliers(rows.shape[1])).view(np.int64)
+
+
+def _count_repeats(contexts: np.ndarray) -> np.ndarray:
+    ordered = np.sort(contexts, axis=1)
+    return ((ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] != 0)).sum(axis=1)
 
 
 def _cut_surroundings(batches: Batches, options: PassageOptions) -> Batches:
@@ -125,121 +152,269 @@ def _cut_surroundings(batches: Batches, options: PassageOptions) -> Batches:
     reach = options.width - 1
     for chunk, texts in text_chunks(batches):
         shingles, bounds = Words(texts, lower_case=True).shingles(options.shingle_words)
-        shingles, kept, offsets = shingles.view(np.int64) | 1, [], []
-        for (start, stop), windows in zip(pairwise(bounds), records_by_row(chunk["windows"])):
-            centres = windows["centre"]
-            padded = np.zeros(max(stop - start, centres.max() + 1) + 2 * reach, np.int64)
-            padded[reach : reach + stop - start] = shingles[start:stop]
-            is_near = coverage(centres, centres + 2 * reach + 1, len(padded)) > 0
-            kept.append(padded[is_near])
-            offsets.append(bounds_of(is_near)[centres])
-        holders = {"id": chunk["id"], "windows": chunk["windows"]}
-        yield pa.record_batch(holders | {"shingles": _lists(kept), "offsets": _lists(offsets)})
+        windows, rows = all_records(chunk["windows"])
+        lengths, window_bounds = np.diff(bounds), bounds_of(chunk["windows"].value_lengths())
+        reached = np.maximum.reduceat(windows["centre"], window_bounds[:-1]) + 1
+        origins = bounds_of(np.maximum(lengths, reached) + reach + options.passage_words)
+        padded = np.zeros(origins[-1], np.uint64)
+        padded[ranges(origins[:-1] + reach, lengths)] = shingles | 1
+
+        firsts = origins[rows] + windows["centre"]
+        near = np.flatnonzero(coverage(firsts, firsts + 2 * reach + 1, len(padded)) > 0)
+        kept, kept_bounds = padded[near], np.searchsorted(near, origins)
+        low, high = kept.astype(np.uint32), (kept >> 32).astype(np.uint32)
+        offsets, contexts = np.searchsorted(near, firsts), sliding_window_view(low, 2 * reach + 1)
+        parts = np.array_split(offsets, len(offsets) // COMPARED_TOGETHER + 1)
+        fields = {name: windows[name] for name in windows.dtype.names} | {
+            "offset": offsets - kept_bounds[rows],
+            "fingerprint": np.concatenate([_fingerprints(contexts[part]) for part in parts]),
+            "has_repeats": np.concatenate([_count_repeats(contexts[part]) for part in parts]) > 0,
+        }
+        described = pa.record_batch(fields).to_struct_array()
+
+        starts, askers = _open_starts(chunk, origins, options.passage_words)
+        places = np.searchsorted(near, starts + reach) - kept_bounds[askers]
+        open_bounds = np.searchsorted(starts, origins)
+        yield pa.record_batch(
+            {
+                "id": chunk["id"],
+                "low": [low[start:stop].tobytes() for start, stop in pairwise(kept_bounds)],
+                "high": [high[start:stop].tobytes() for start, stop in pairwise(kept_bounds)],
+                "open_starts": pa.ListArray.from_arrays(open_bounds, starts - origins[askers]),
+                "open_places": pa.ListArray.from_arrays(open_bounds, places),
+                "windows": pa.ListArray.from_arrays(window_bounds, described),
+            }
+        )
+
+
+def _open_starts(
+    chunk: pa.RecordBatch, origins: np.ndarray, words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and rows of the unsettled passages with uncut words; rows begin at ``origins``."""
+
+    def covered(name: str) -> np.ndarray:
+        spans, rows = all_records(chunk[name])
+        ends = np.minimum(origins[rows] + [spans["start"], spans["stop"]], origins[rows + 1])
+        return coverage(*ends, origins[-1]) > 0
+
+    starts, uncut_before = np.flatnonzero(covered("runs")), bounds_of(~covered("cut"))
+    starts = starts[uncut_before[starts + words] > uncut_before[starts]]
+    return starts, np.searchsorted(origins, starts, side="right") - 1
+
+
+def _shingles_by_row(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for halves in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
+        low, high = (np.frombuffer(half, np.uint32) for half in halves)
+        yield high.astype(np.int64) << 32 | low
+
+
+def _copied_shingles(surroundings: DataFrame, width: int) -> DataFrame:
+    """For each ``id``, the shingles of its open passages that an earlier holder has."""
+    parts = part_count(surroundings, "low", _SHINGLE_BYTES_PER_PART)
+    bundles = surroundings.select("id", "low", "high", "open_places").mapInArrow(
+        partial(_bundle_shingles, parts=parts, width=width), BUNDLE_SCHEMA
+    )
+    copied = bundles.groupBy("part").applyInArrow(_find_copied, "id bigint, shingle bigint")
+    return copied.repartition("id").groupBy("id").agg(F.collect_list("shingle").alias("copied"))
+
+
+def _list_shingles(batches: Batches, width: int) -> Iterator[np.ndarray]:
+    for batch in batches:
+        holders = zip(batch["id"].to_pylist(), _shingles_by_row(batch), batch["open_places"])
+        for holder, shingles, places in holders:
+            records = np.zeros(len(shingles), _SHINGLE)
+            records["shingle"], records["id"] = shingles, holder
+            if len(places := places.values.to_numpy()):
+                records["is_asked"] = coverage(places, places + width, len(shingles)) > 0
+            yield records.compress(shingles != 0)
+
+
+def _mark_copies(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records in order of shingle, and whether a smaller id has the same one."""
+    records = records.take(np.argsort(records["shingle"]))
+    starts = np.flatnonzero(opens_run(records["shingle"]))
+    earliest = np.minimum.reduceat(records["id"], starts)
+    return records, records["id"] > np.repeat(earliest, np.diff(starts, append=len(records)))
+
+
+def _bundle_shingles(batches: Batches, parts: int, width: int) -> Batches:
+    """Only the earliest holder seen goes to a shingle's part, so a common one does not crowd it."""
+    for records in gathered(_list_shingles(batches, width)):
+        records, is_copied = _mark_copies(records)
+        records["is_copied"] = is_copied
+        records = records.compress(records["is_asked"] | ~is_copied)
+        yield bundled(records, records["shingle"] + records["id"] * records["is_copied"], parts)
+
+
+def _find_copied(bundles: pa.Table) -> pa.Table:
+    records, is_copied = _mark_copies(unbundled(bundles, _SHINGLE))
+    is_wanted = records["is_asked"] & (is_copied | records["is_copied"])
+    return pa.table({name: records[name][is_wanted] for name in ("id", "shingle")})
 
 
 def _list_questions(batches: Batches, options: PassageOptions) -> Batches:
-    """Ask about passages that have uncut words, copied ends and enough copied shingles."""
-    width, words = options.width, options.passage_words
+    """Ask about the open passages that have copied ends and enough copied shingles."""
+    width, percent = options.width, options.similarity_percent
     for batch in batches:
         questions = []
-        records = zip(*(records_by_row(batch[name]) for name in ("windows", "runs", "cut")))
-        for row, (windows, runs, cut) in enumerate(records):
-            shingles, offsets, copied = (
-                batch[name][row].values.to_numpy() for name in ("shingles", "offsets", "copied")
-            )
-            size = np.concatenate([windows["stop"] + words, runs["stop"], cut["stop"]]).max()
-            uncut_before = bounds_of(coverage(cut["start"], cut["stop"], size) == 0)
-            lengths, is_copied = windows["stop"] - windows["first"], among(shingles, copied)
-            starts = ranges(windows["first"], lengths)
-            owners = np.repeat(np.arange(len(windows)), lengths)
-            places = starts + (offsets - windows["centre"] + width - 1)[owners]
-            is_asked = (
-                (coverage(runs["start"], runs["stop"], size)[starts] > 0)
-                & (uncut_before[starts + words] > uncut_before[starts])
-                & is_copied[places]
-                & is_copied[places + width - 1]
+        holders = zip(records_by_row(batch["windows"]), _shingles_by_row(batch))
+        for row, (windows, shingles) in enumerate(holders):
+            starts, places, copied = (
+                batch[name][row].values.to_numpy()
+                for name in ("open_starts", "open_places", "copied")
             )
+            is_copied = among(shingles, copied)
+            is_asked = is_copied[places] & is_copied[places + width - 1]
             if not is_asked.any():
                 continue
-            owners, places = owners[is_asked], places[is_asked]
-            passages = places[:, None] + np.arange(width)
+            starts, passages = starts[is_asked], places[is_asked, None] + np.arange(width)
             only_copied = np.where(is_copied[passages], passages, passages[:, :1])
-            needed = options.similarity_percent * count_distinct(shingles[passages])
-            is_asked = 100 * count_distinct(shingles[only_copied]) >= needed
-            asking, counts = np.unique(owners[is_asked], return_counts=True)
-            if len(asking):
-                within = (places - offsets[owners])[is_asked]
-                contexts = sliding_window_view(shingles, 2 * width - 1)[offsets[asking]]
-                columns = {
-                    "key": windows["key"][asking],
-                    "id": np.full(len(asking), batch["id"][row].as_py()),
-                    "centre": windows["centre"][asking],
-                    "context": _lists(list(contexts)),
-                    "starts": pa.ListArray.from_arrays(bounds_of(counts), within),
-                }
-                questions.append(pa.record_batch(columns))
+            own, shared = count_distinct(shingles[passages]), count_distinct(shingles[only_copied])
+            suits_any = (100 + percent) * shared >= percent * (own + width)
+            suits_repetitive = ~suits_any & (100 * shared >= percent * own)
+            for only_repetitive, suits in ((False, suits_any), (True, suits_repetitive)):
+                if suits.any():
+                    asker = batch["id"][row].as_py()
+                    columns = _questions_about(starts[suits], windows, shingles, width)
+                    count = len(columns["key"])
+                    marks = {"only_repetitive": [only_repetitive] * count, "id": [asker] * count}
+                    questions.append(pa.record_batch({"key": columns["key"], **marks, **columns}))
         if questions:
             yield from pa.Table.from_batches(questions).combine_chunks().to_batches(1 << 12)
 
 
+def _questions_about(
+    starts: np.ndarray, windows: np.ndarray, shingles: np.ndarray, width: int
+) -> dict[str, pa.Array]:
+    """The windows that hold any of the ascending ``starts``, with those and their contexts."""
+    firsts, stops = (np.searchsorted(starts, windows[end]) for end in ("first", "stop"))
+    asking = np.flatnonzero(stops > firsts)
+    counts, low = (stops - firsts)[asking], shingles.astype(np.uint32)
+    contexts = [low[at : at + 2 * width - 1].tobytes() for at in windows["offset"][asking].tolist()]
+    held = starts[ranges(firsts[asking], counts)]
+    return {
+        "key": pa.array(windows["key"][asking]),
+        "centre": pa.array(windows["centre"][asking]),
+        "context": pa.array(contexts, pa.binary()),
+        "starts": pa.ListArray.from_arrays(bounds_of(counts), held),
+    }
+
+
 def _distinct_sources(
-    surroundings: DataFrame, asked: DataFrame, options: PassageOptions
+    surroundings: DataFrame, questions: DataFrame, options: PassageOptions, save: Save
 ) -> DataFrame:
-    """Each distinct ``context`` of an asked ``key``, with the earliest ``id`` that has it."""
-    contexts = F.zip_with(
-        "windows",
-        "offsets",
-        lambda window, offset: F.struct(
-            window["key"].alias("key"),
-            F.slice("shingles", (offset + 1).cast("int"), 2 * options.width - 1).alias("context"),
-        ),
+    """The earliest ``id`` and the ``offset`` of each distinct context that a question may need.
+
+    All of a small group are marked ``is_first``, and a bounded share of a large one.
+    """
+    kinds = F.array_distinct(F.array(F.lit(False), "has_repeats"))
+    held = surroundings.select("id", F.inline("windows"))
+    held = screened(held, "key", questions.select("key"), "is_asked").where("is_asked")
+    sources = save(
+        held.withColumn("only_repetitive", F.explode(kinds))
+        .groupBy(*_GROUP, "fingerprint")
+        .agg(F.min("id").alias("id"), F.min_by("offset", "id").alias("offset"))
     )
-    sources = _with_last_asker(surroundings.select("id", F.inline(contexts)), asked)
-    return sources.where("id < last_asker").groupBy("key", "context").agg(F.min("id").alias("id"))
+    shares = F.ceil(F.count("*") / min(_FIRST_SOURCES, options.tile_windows)).alias("shares")
+    large = save(sources.groupBy(*_GROUP).agg(shares).where("shares > 1"))
+    is_first = F.pmod(F.xxhash64("id", "offset"), F.coalesce("shares", F.lit(1))) == 0
+    return sources.join(large, _GROUP, "left").withColumn("is_first", is_first).drop("shares")
+
 
+def _still_open(questions: DataFrame, found: DataFrame, sources: DataFrame) -> DataFrame:
+    """The questions that the sources may answer, without the starts that have been found."""
+    settled = found.groupBy("id").agg(F.collect_set("start").alias("settled"))
+    likely = screened(questions, "key", sources.select("key"), "is_held").where("is_held")
+    starts = F.coalesce(F.array_except("starts", "settled"), "starts")
+    remaining = likely.join(settled, "id", "left").withColumn("starts", starts)
+    return remaining.where("size(starts) > 0").select(questions.columns)
 
-def _tiles(questions: DataFrame, sources: DataFrame, side: int, save: Save) -> DataFrame:
-    """For each key a grid, with a row per slice of questions and a column per slice of sources."""
-    members = questions.unionByName(sources, allowMissingColumns=True)
-    asks = F.col("centre").isNotNull()
-    grids = members.groupBy("key").agg(
-        F.ceil(F.count_if(asks) / side).alias("height"),
-        F.ceil(F.count_if(~asks) / side).alias("width"),
+
+def _search(
+    questions: DataFrame,
+    sources: DataFrame,
+    surroundings: DataFrame,
+    options: PassageOptions,
+    save: Save,
+) -> DataFrame:
+    """The ``id`` and ``start`` of the asked passages that an earlier source is similar to.
+
+    Each group is a grid of tiles, with a row per slice of questions and a column per slice of
+    sources.
+    """
+    slices = F.ceil(F.count("*") / options.tile_windows)
+    asked = questions.groupBy(*_GROUP).agg(F.max("id").alias("last_asker"), slices.alias("height"))
+    earlier = sources.join(save(asked), _GROUP).where("id < last_asker")
+    grids = save(earlier.groupBy(*asked.columns).agg(slices.alias("width")))
+
+    place = F.struct(*_GROUP, "height", "width", "offset")
+    wanted = sources.join(grids, _GROUP).where("id < last_asker").repartition("id")
+    wanted = save(wanted.groupBy("id").agg(F.collect_list(place).alias("places")))
+    context = F.substring("low", (4 * F.col("offset") + 1).cast("int"), 4 * (2 * options.width - 1))
+    contexts = (
+        _of_documents(surroundings, wanted)
+        .join(wanted, "id")
+        .select("id", "low", F.inline("places"))
+        .select(*_GROUP, "height", "width", "id", context.alias("context"))
     )
+
     height, width, draw = F.col("height"), F.col("width"), F.xxhash64("id", "context")
     row_start = F.pmod(draw, height) * width
     row = F.sequence(row_start, row_start + width - 1)
     column = F.sequence(F.pmod(draw, width), height * width - 1, width)
     return (
-        members.join(save(grids.where("height > 0 AND width > 0")), "key")
-        .withColumn("tile", F.explode(F.when(asks, row).otherwise(column)))
-        .repartition("key", "tile")
-        .groupBy("key", "tile")
+        questions.join(grids, _GROUP)
+        .unionByName(contexts, allowMissingColumns=True)
+        .withColumn("tile", F.explode(F.when(F.col("centre").isNotNull(), row).otherwise(column)))
+        .repartition(*_GROUP, "tile")
+        .groupBy(*_GROUP, "tile")
         .agg(F.collect_list(F.struct("id", "centre", "context", "starts")).alias("members"))
         .select("members")
+        .mapInArrow(partial(_search_tiles, options=options), "id bigint, start bigint")
     )
 
 
 def _search_tiles(batches: Batches, options: PassageOptions) -> Batches:
     for batch in batches:
-        ids, centres, contexts, starts = batch["members"].flatten().flatten()
+        members = batch["members"].flatten()
+        order = np.argsort(members.field("id").to_numpy())
+        tiles = np.repeat(np.arange(len(batch)), batch["members"].value_lengths())[order]
+        ids, centres, contexts, starts = members.take(order).flatten()
         ids, is_source = ids.to_numpy(), centres.is_null().to_numpy(zero_copy_only=False)
-        contexts = contexts.flatten().to_numpy().astype(np.uint32).reshape(len(ids), -1)
-        tiles = np.repeat(np.arange(len(batch)), batch["members"].value_lengths())
-        index = _SourceIndex(tiles, ids, contexts, np.flatnonzero(is_source), options)
+        contexts = np.frombuffer(b"".join(contexts.to_pylist()), np.uint32).reshape(len(ids), -1)
 
-        members = np.repeat(np.arange(len(ids)), starts.value_lengths().fill_null(0))
+        askers = np.repeat(np.arange(len(ids)), starts.value_lengths().fill_null(0))
         starts, centres = starts.flatten().to_numpy(), centres.fill_null(0).to_numpy()
-        places = members * contexts.shape[1] + starts
-        parts = np.array_split(places, len(places) // COMPARED_TOGETHER + 1)
-        found = np.concatenate([index.has_similar(part) for part in parts])
-        firsts = (starts + centres[members] - options.width + 1)[found]
-        spans = {"start": firsts, "stop": firsts + options.passage_words}
-        yield pa.record_batch({"id": ids[members[found]], **spans})
+        if not len(starts) or not is_source.any():
+            continue
+        places = askers * contexts.shape[1] + starts - centres[askers] + options.width - 1
+        index = _SourceIndex(tiles, ids, contexts, np.flatnonzero(is_source), places, options)
+        found = index.has_similar(places)
+        yield pa.record_batch({"id": ids[askers[found]], "start": starts[found]})
+
+
+def _likeness(rows: np.ndarray, is_idle: np.ndarray) -> np.ndarray:
+    """A hash of each row of shingles in which idle ones count only by where they recur."""
+    columns = np.arange(rows.shape[1], dtype=np.uint32)
+    ordered = np.sort(rows.astype(np.uint64) << 32 | (columns << 1 | is_idle), axis=1)
+    shingles, marks = ordered >> 32, ordered.astype(np.uint32)
+    is_new = np.diff(shingles, axis=1, prepend=shingles[:, :1]) != 0
+    first_marks = np.take_along_axis(marks, np.maximum.accumulate(is_new * columns, axis=1), axis=1)
+    # Idle shingles get even names, which no other shingle has.
+    names = np.where(marks & 1, first_marks + 1, shingles)
+    return mix(names << 32 | marks).sum(axis=1).view(np.int64)
+
+
+def _in_parts(compute: Callable[[np.ndarray], np.ndarray], places: np.ndarray) -> np.ndarray:
+    parts = np.array_split(places, len(places) // COMPARED_TOGETHER + 1)
+    return np.concatenate([compute(part) for part in parts])
 
 
 class _SourceIndex:
-    """For every shingle of every tile, the sources that hold it, in order of id."""
+    """For every shingle of the passages at ``places``, the sources of its tile that hold it.
+
+    The members must be in order of id.
+    """
 
     def __init__(
         self,
@@ -247,32 +422,69 @@ class _SourceIndex:
         ids: np.ndarray,
         contexts: np.ndarray,
         sources: np.ndarray,
+        places: np.ndarray,
         options: PassageOptions,
     ):
         self._shingles, self._span, self._options = contexts.ravel(), contexts.shape[1], options
-        numbers, _ = number_distinct((tiles[:, None] << 32 | contexts).ravel())
-        lowest = numbers.reshape(contexts.shape) * len(ids)
-        entries = lowest + np.unique(ids, return_inverse=True)[1][:, None]
-        order = np.argsort(entries[sources], axis=None)
-        listed, self._holders = entries[sources].ravel()[order], sources[order // self._span]
-        self._firsts = np.searchsorted(listed, lowest.ravel())
-        self._earlier = np.searchsorted(listed, entries.ravel()) - self._firsts
+        self._tiles = tiles
+        asked = np.flatnonzero(coverage(places, places + options.width, contexts.size) > 0)
+        known = pc.dictionary_encode(tiles[asked // self._span] << 32 | self._shingles[asked])
+        held = contexts[sources]
+        numbers = pc.index_in((tiles[sources, None] << 32 | held).ravel(), known.dictionary)
+        numbers = numbers.fill_null(-1).to_numpy().reshape(held.shape)
 
         # No passage of a tile's sources has fewer distinct shingles than this.
-        ordered, repeated = np.sort(contexts[sources], axis=1), np.zeros(len(ids), np.int64)
-        is_again = (ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] != 0)
-        np.maximum.at(repeated, tiles[sources], is_again.sum(axis=1))
-        self._fewest = options.width - repeated[tiles]
+        repeats, most_repeats = _count_repeats(held), np.zeros(len(ids), np.int64)
+        np.maximum.at(most_repeats, tiles[sources], repeats)
+        self._fewest = options.width - most_repeats[tiles]
+
+        # Sources that differ only in shingles that no later passage has answer alike, so the
+        # earliest stands for all.
+        smaller_ids = np.searchsorted(ids, ids)[asked // self._span]
+        useful_below = np.zeros(len(known.dictionary) + 1, np.int64)
+        np.maximum.at(useful_below, known.indices.to_numpy(), smaller_ids)
+        is_useful = sources[:, None] < useful_below[numbers]
+        likeness = _likeness(held, ~is_useful & (held != 0)) + tiles[sources]
+        kept = np.unique(likeness, return_index=True)[1]
+        numbers = numbers[kept].astype(np.int64)
+        listed = sorted_distinct((numbers << 32 | sources[kept, None])[is_useful[kept]])
+        self._holders = listed & 0xFFFFFFFF
+
+        lowest = known.indices.to_numpy().astype(np.int64) << 32
+        self._firsts, self._earlier = np.zeros((2, contexts.size), np.int64)
+        self._firsts[asked] = np.searchsorted(listed, lowest)
+        self._earlier[asked] = np.searchsorted(listed, lowest | smaller_ids) - self._firsts[asked]
 
     def has_similar(self, places: np.ndarray) -> np.ndarray:
-        """Whether an earlier source is similar to each passage that starts at one of ``places``."""
+        """Whether an earlier source is similar to each passage at the ascending ``places``."""
+        # Of passages that differ only in shingles that no earlier source has, the latest sees the
+        # most sources. If it finds none, the others need not look.
+        backwards = places[::-1]
+        likeness = _in_parts(self._passage_likeness, backwards)
+        _, latest, kinds = np.unique(likeness, return_index=True, return_inverse=True)
+        is_found = _in_parts(self._search, backwards[latest])[kinds]
+        others = np.flatnonzero(is_found & (latest[kinds] != np.arange(len(places))))
+        is_found[others] = _in_parts(self._search, backwards[others])
+        return is_found[::-1]
+
+    def _passage_likeness(self, places: np.ndarray) -> np.ndarray:
+        passages = places[:, None] + np.arange(self._options.width)
+        members, offsets = np.divmod(places, self._span)
+        likeness = _likeness(self._shingles[passages], self._earlier[passages] == 0)
+        return likeness + self._tiles[members] * self._span + offsets
+
+    def _search(self, places: np.ndarray) -> np.ndarray:
         width, percent = self._options.width, self._options.similarity_percent
         passages = places[:, None] + np.arange(width)
-        distinct = count_distinct(self._shingles[passages])
+        rarities = self._earlier[passages] << 32 | self._shingles[passages]
+        rarest = places[:, None] + np.argsort(rarities, axis=1)
+        # A shingle counts once, however often a repetitive passage has it.
+        is_new = np.diff(self._shingles[rarest], axis=1, prepend=np.uint32(0)) != 0
+        ranks = np.cumsum(is_new, axis=1)
+        distinct = ranks[:, -1]
         both = distinct + self._fewest[places // self._span]
         shared = -np.minimum(-percent * distinct // 100, -percent * both // (100 + percent))
-        rarest = places[:, None] + np.argsort(self._earlier[passages], axis=1)
-        is_probe = np.arange(width) <= (width - shared)[:, None]
+        is_probe = is_new & (ranks <= (distinct - shared + 1)[:, None])
         probes, starts = rarest[is_probe], np.repeat(places, is_probe.sum(axis=1))
 
         is_found, tried = np.zeros(len(self._shingles), bool), 0

@@ -10,20 +10,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from adweir.llm.arrays import bounds_of, sorted_distinct
+from adweir.llm.arrays import bounds_of, opens_run, sorted_distinct
 
 COMPARED_TOGETHER = 1 << 14
 
 
-def records_by_row(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    """Each list of structs of numbers as a structured array."""
+def all_records(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The structs of numbers in all lists as one structured array, and the row of each."""
     structs = lists.flatten()
-    fields = [field.to_numpy() for field in structs.flatten()]
+    fields = [field.to_numpy(zero_copy_only=False) for field in structs.flatten()]
     records = np.asarray(np.rec.fromarrays(fields, names=[field.name for field in structs.type]))
+    return records, np.repeat(np.arange(len(lists)), lists.value_lengths())
+
+
+def records_by_row(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """Each list of structs of numbers as a structured array."""
+    records, _ = all_records(lists)
     for start, stop in pairwise(bounds_of(lists.value_lengths()).tolist()):
         yield records[start:stop]
 
 
+def row_ranges(sizes: np.ndarray, together: int) -> Iterator[tuple[int, int]]:
+    """Consecutive rows whose sizes add up to about ``together``. A larger row stays whole."""
+    starts = np.flatnonzero(opens_run(bounds_of(sizes)[:-1] // together))
+    return pairwise([*starts.tolist(), len(sizes)])
+
+
 def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """True for each of the ``values`` that is ``known``."""
     found = pc.is_in(values.ravel(), pa.array(known))
