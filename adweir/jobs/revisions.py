@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from adweir.functions.clock import wall_clock
-from adweir.functions.keys import has_key, row_digest
+from adweir.functions.clock import day_label, wall_clock
+from adweir.functions.keys import has_key, key_hash, row_digest
 from adweir.jobs import summaries
 from adweir.jobs.intake import LoadOptions, stage_intake
-from adweir.jobs.upsert import day_and_hour_number, read_files, stage_merge, stored_file
+from adweir.jobs.upsert import (
+    day_and_hour_number,
+    gather_small_files,
+    read_files,
+    stage_merge,
+    stored_file,
+)
 from adweir.operators.columns import align_to
 from adweir.operators.conform import ACCEPTED
+from adweir.operators.joins import screened
 from adweir.operators.ledger import files_named
 from adweir.operators.merge import keep_latest
 from adweir.schema import COLUMN_TYPES, COLUMNS, KEY, REVENUE, stored_types
@@ -63,15 +70,16 @@ def retract_deliveries(
 
     ``archive`` holds every record that the table was merged from, with ``received_at``, which is
     null for the oldest. Only the keys of the period are merged again, and only the files in which
-    one of them changes are rewritten. Each change is ``removed`` or ``restored``, with the time and
-    revenue of the stored row before and after.
+    one of them changes are rewritten. The rows of other keys are screened out before any shuffle.
+    Each change is ``removed`` or ``restored``, with the time and revenue of the stored row before
+    and after.
     """
     received_at = F.col("received_at")
     is_withdrawn = (received_at >= wall_clock(start)) & (received_at < wall_clock(end))
     with store.transaction() as draft:
         archive = align_to(archive, draft.schema(IMPRESSIONS)).where(has_key())
         keys = draft.stage(archive.where(is_withdrawn).select(KEY).distinct(), "keys")
-        remaining = archive.where(received_at.isNull() | ~is_withdrawn).join(keys, KEY, "left_semi")
+        remaining = _with_keys(archive.where(received_at.isNull() | ~is_withdrawn), keys)
         successors = draft.stage(keep_latest(remaining), "successors")
 
         digest = row_digest([*COLUMNS, *draft.added_columns])
@@ -80,7 +88,7 @@ def retract_deliveries(
             *KEY, *_figures("before"), digest.alias("old"), file, *day_and_hour_number("time")
         )
         after = successors.select(*KEY, "time", digest.alias("new"))
-        changed = before.join(keys, KEY, "left_semi").join(after, KEY, "left")
+        changed = _with_keys(before, keys).join(after, KEY, "left")
         changed = draft.stage(changed.where("NOT old <=> new"), "changed")
 
         places = changed.select("file", "day", "hour")
@@ -88,16 +96,39 @@ def retract_deliveries(
         if places := places.distinct().collect():
             files, rows = read_files(draft, (place.file for place in places))
             restored = successors.join(changed, KEY, "left_semi").drop("received_at")
-            corrected = rows.join(changed, KEY, "left_anti").unionByName(restored, True)
-            draft.replace_files(IMPRESSIONS, files, gathered_by_day(corrected.select(rows.columns)))
+            draft.replace_files(IMPRESSIONS, files, _corrected(rows, changed, restored))
+            gather_small_files(draft)
             summaries.refresh_hours(draft, {at.day for at in places}, {at.hour for at in places})
 
-        now = draft.read(IMPRESSIONS).select(*KEY, *_figures("after"))
+        now, _ = _split_by_screen(draft.read(IMPRESSIONS).select(*KEY, *_figures("after")), changed)
         now = now.withColumn("action", F.lit("restored"))
         report = changed.join(now, KEY, "left").fillna({"action": "removed"})
         columns = ["action", "time_before", "revenue_before", "time_after", "revenue_after"]
         return materialized(report.select(*KEY, *columns), "retracted")
 
 
+def _split_by_screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys and those that surely have none, without a shuffle."""
+    key = key_hash("retraction")
+    marked = screened(rows, key, keys.select(key.alias("key")), "_is_likely")
+    likely, others = marked.where("_is_likely"), marked.where("NOT _is_likely")
+    return likely.drop("_is_likely"), others.drop("_is_likely")
+
+
+def _with_keys(rows: DataFrame, distinct_keys: DataFrame) -> DataFrame:
+    likely, _ = _split_by_screen(rows, distinct_keys)
+    # Spark would move a semi or anti join ahead of the screen, and so shuffle every row.
+    return likely.join(distinct_keys, KEY)
+
+
+def _corrected(rows: DataFrame, changed: DataFrame, restored: DataFrame) -> DataFrame:
+    """Stored rows with their ``day``, and ``restored`` ones in place of the ``changed`` keys."""
+    likely, others = _split_by_screen(rows, changed)
+    leaving = changed.select(*KEY, F.lit(True).alias("_leaves"))
+    staying = likely.join(leaving, KEY, "left").where("_leaves IS NULL")
+    moved = gathered_by_day(staying.unionByName(restored, True).select(rows.columns))
+    return moved.unionByName(others.withColumn("day", day_label()))
+
+
 def _figures(when: str) -> list[Column]:
     return [F.col("time").alias(f"time_{when}"), F.col(REVENUE).alias(f"revenue_{when}")]

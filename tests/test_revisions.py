@@ -14,6 +14,7 @@ from adweir.schema import COLUMNS, INT
 from adweir.sources.tables import BUYER_TOTALS, QUARANTINE, impressions
 from tests.compare import assert_same_rows
 from tests.samples import as_csv, as_json, at, frame, impression, landing, text_record
+from tests.shuffles import shuffled_rows
 
 
 def test_a_new_column_lets_refused_files_in_and_stays(spark, store, monkeypatch):
@@ -67,3 +68,17 @@ def test_a_retraction_restores_what_lost_and_keeps_later_loads(spark, store):
     version = store.latest_version()
     assert retract_deliveries(store, archive, at(27), at(28)).isEmpty()
     assert store.latest_version() == version
+
+
+def test_a_retraction_shuffles_only_the_rows_of_its_keys(spark, store):
+    good = [impression(str(n), at(5), buyer="good") for n in range(1000)]
+    bad = [impression(str(n), at(5), received_at=at(27), buyer="bad") for n in range(995, 1005)]
+    archive = frame(spark, good + bad)
+    upsert(store, archive)
+
+    with shuffled_rows(spark) as counts:
+        changes = retract_deliveries(store, archive, at(27), at(28))
+    assert_same_rows(changes.groupBy("action").count(), [("restored", 5), ("removed", 5)])
+    expected = [(str(n), "good") for n in range(1000)]
+    assert_same_rows(impressions(store).select("keypart", "buyer"), expected)
+    assert 0 < max(counts) <= 2 * len(bad)
