@@ -14,31 +14,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.llm.arrays import bounds_of, coverage, odd_multipliers, ranges, run_hashes, true_runs
-from adweir.llm.buckets import Batches, shared_entries
+from adweir.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    coverage,
+    odd_multipliers,
+    opens_run,
+    ranges,
+    run_hashes,
+    true_runs,
+)
+from adweir.llm.buckets import Batches
+from adweir.llm.bundles import BUNDLE_SCHEMA, bundled, gathered, part_count, unbundled
 from adweir.llm.compact_windows import compact_windows, scrambled_places
 from adweir.llm.crowded_passages import Save, later_holder_repeats
-from adweir.llm.passage_arrays import among, records_by_row, similar_starts
+from adweir.llm.passage_arrays import all_records, among, records_by_row, row_ranges, similar_starts
 from adweir.llm.rows import unboxed, with_decisions
 from adweir.llm.text import SHINGLE_WORDS, Words, id_and_text, text_chunks
 from adweir.operators.joins import join_group_summary, screened
 from adweir.sources.scratch import materialized, workspace
 
 # The passages of a window start at the shingles first:stop and all hold the shingle at centre.
-_WINDOW_SCHEMA = "key bigint, id bigint, centre int, first int, stop int"
-_WINDOW_FIELDS = ["centre", "first", "stop", "source", "source_centre", "holders"]
-_NEEDS = "needs array<struct<holder: bigint, block: bigint>>"
+_WINDOW = np.dtype(
+    {
+        "names": ["key", "id", "centre", "first", "stop", "is_popular"],
+        "formats": ["i8", "i8", "i4", "i4", "i4", "?"],
+    }
+)
+_WINDOW_SCHEMA = (
+    "key bigint, id bigint, centre int, first int, stop int, is_popular boolean,"
+    " source bigint, source_centre int, holders bigint"
+)
+_SOURCED_WINDOW = np.dtype(
+    {
+        "names": ["id", "centre", "first", "stop", "source", "source_centre", "holders"],
+        "formats": ["i8", "i4", "i4", "i4", "i8", "i4", "i8"],
+    }
+)
+_SUSPECT_SCHEMA = (
+    "id bigint, windows array<struct<centre: int, first: int, stop: int, source: bigint,"
+    " source_centre: int, holders: bigint>>, needs array<struct<holder: bigint, block: bigint>>"
+)
 _FINDING_SCHEMA = "id bigint, start bigint, stop bigint, exact_hash bigint, is_unsettled boolean"
 
 _BLOCK_SHINGLES = 128
+_SHINGLES_TOGETHER = 1 << 16
+_TEXT_BYTES_PER_PART = 4 << 20
+
+# A min-hash is popular if it has this many of the windows that a task bundles together.
+_POPULAR = 8
 
 
 @dataclass(frozen=True)
@@ -81,11 +115,12 @@ def repeated_passages(
     half-open ranges of word numbers. Repeats within one document do not count.
     """
     texts = id_and_text(documents, id_column, text_column)
+    parts = part_count(texts, "text", _TEXT_BYTES_PER_PART)
     with workspace(documents.sparkSession, "passages") as save:
-        windows = shared_entries(texts, partial(_list_windows, options=options), _WINDOW_SCHEMA)
-        windows = save(windows.drop("bucket"))
+        windows = save(_shared_windows(texts, options, parts))
         with workspace(documents.sparkSession, "blocks") as save_briefly:
-            findings = save(_earliest_holder_findings(texts, windows, options, save_briefly))
+            suspects = save_briefly(_suspects(windows, options, parts))
+            findings = save(_earliest_holder_findings(texts, suspects, options, save_briefly))
         unsettled, findings = findings.where("is_unsettled"), findings.where("NOT is_unsettled")
 
         later_copies = join_group_summary(
@@ -151,32 +186,69 @@ def _with_remainders(
     return rows.withColumn("remainder", F.coalesce(remainder, text))
 
 
-def _list_windows(batches: Batches, options: PassageOptions) -> Batches:
+def _shared_windows(texts: DataFrame, options: PassageOptions, parts: int) -> DataFrame:
+    """The windows whose min-hash two documents have, with their sources, and all popular ones.
+
+    The windows of a popular min-hash are spread over all parts, so their sources are not final.
+    """
+    # A retried task must bundle the same windows together, so their order is fixed first.
+    bundles = texts.sortWithinPartitions("id").mapInArrow(
+        partial(_bundle_windows, options=options, parts=parts), BUNDLE_SCHEMA
+    )
+    return bundles.groupBy("part").applyInArrow(_find_sources, _WINDOW_SCHEMA)
+
+
+def _list_windows(batches: Batches, options: PassageOptions) -> Iterator[np.ndarray]:
     for chunk, texts in text_chunks(batches):
         shingles, bounds = Words(texts, lower_case=True).shingles(options.shingle_words)
         ids, places, reach = chunk["id"].to_numpy(), scrambled_places(bounds), options.width - 1
         for multiplier in odd_multipliers(options.hashes):
             hashes = shingles * multiplier
             text, start, centre, stop = compact_windows(hashes, bounds, places, options.width)
-            yield pa.record_batch(
-                {
-                    "key": hashes[bounds[text] + centre].view(np.int64),
-                    "id": ids[text],
-                    "centre": centre.astype(np.int32),
-                    "first": np.maximum(start, centre - reach).astype(np.int32),
-                    "stop": np.minimum(stop - reach, centre + 1).astype(np.int32),
-                }
-            )
+            windows = np.zeros(len(text), _WINDOW)
+            windows["key"] = hashes[bounds[text] + centre].view(np.int64)
+            windows["id"], windows["centre"] = ids[text], centre
+            windows["first"] = np.maximum(start, centre - reach)
+            windows["stop"] = np.minimum(stop - reach, centre + 1)
+            yield windows
+
+
+def _bundle_windows(batches: Batches, options: PassageOptions, parts: int) -> Batches:
+    """Windows go to the part of their min-hash, but of a popular one only a witness does."""
+    for windows in gathered(_list_windows(batches, options)):
+        keys, ordered = windows["key"].copy(), np.sort(windows["key"])
+        later = ordered[_POPULAR - 1 :]
+        windows["is_popular"] = among(keys, later[later == ordered[: len(later)]])
+        popular = np.flatnonzero(windows["is_popular"])
+        scattered = np.delete(popular, np.unique(keys[popular], return_index=True)[1])
+        keys[scattered] += scattered
+        yield bundled(windows, keys, parts)
+
+
+def _find_sources(bundles: pa.Table) -> pa.Table:
+    windows = unbundled(bundles, _WINDOW)
+    windows = windows.take(np.argsort(windows["key"]))
+    starts = np.flatnonzero(opens_run(windows["key"]))
+    sizes, ids = np.diff(starts, append=len(windows)), windows["id"]
+
+    def over_key(function: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(function.reduceat(values, starts), sizes)
+
+    sources = over_key(np.minimum, ids)
+    source_centres = np.where(ids == sources, windows["centre"], windows["centre"].max())
+    columns = {name: windows[name] for name in _WINDOW.names} | {
+        "is_popular": over_key(np.logical_or, windows["is_popular"]),
+        "source": sources,
+        "source_centre": over_key(np.minimum, source_centres),
+        "holders": np.repeat(sizes, sizes),
+    }
+    shared = np.flatnonzero(columns["is_popular"] | (sources < over_key(np.maximum, ids)))
+    return pa.table({name: values[shared] for name, values in columns.items()})
 
 
 def _earliest_holder_findings(
-    texts: DataFrame, windows: DataFrame, options: PassageOptions, save: Save
+    texts: DataFrame, suspects: DataFrame, options: PassageOptions, save: Save
 ) -> DataFrame:
-    suspects = _windows_by_document(windows)
-    join_intervals = partial(_join_intervals, options=options)
-    schema = f"{suspects.schema.toNullable().toDDL()}, {_NEEDS}"
-    suspects = save(suspects.mapInArrow(join_intervals, schema))
-
     needs = suspects.select("id", F.inline("needs"))
     blocks = save(_read_blocks(texts, needs, options.shingle_words))
     supplies = (
@@ -190,8 +262,8 @@ def _earliest_holder_findings(
     return supplied.mapInArrow(verify, _FINDING_SCHEMA)
 
 
-def _windows_by_document(windows: DataFrame) -> DataFrame:
-    """Each document's windows whose min-hash another document has too, with their sources."""
+def _suspects(windows: DataFrame, options: PassageOptions, parts: int) -> DataFrame:
+    """The documents to be verified, with their windows and sources and the blocks they need."""
     earliest = F.min(F.struct("id", "centre"))
     summary = [
         earliest["id"].alias("source"),
@@ -199,36 +271,61 @@ def _windows_by_document(windows: DataFrame) -> DataFrame:
         F.count("*").alias("holders"),
         F.max("id").alias("latest"),
     ]
-    shared = join_group_summary(windows, ["key"], summary, ["id"], having="source < latest")
-    by_document = shared.repartition("id").groupBy("id")
-    return by_document.agg(F.collect_list(F.struct(*_WINDOW_FIELDS)).alias("windows"))
+    popular = windows.where("is_popular").drop("source", "source_centre", "holders")
+    popular = join_group_summary(popular, ["key"], summary, ["id"], having="source < latest")
+    shared = windows.where("NOT is_popular").unionByName(popular.drop("latest"))
+    bundles = shared.select(*_SOURCED_WINDOW.names).mapInArrow(
+        partial(_bundle_by_document, parts=parts), BUNDLE_SCHEMA
+    )
+    return bundles.groupBy("part").applyInArrow(
+        lambda part: _join_intervals(part, options), _SUSPECT_SCHEMA
+    )
+
+
+def _bundle_by_document(batches: Batches, parts: int) -> Batches:
+    records = (np.rec.fromarrays(batch.columns, dtype=_SOURCED_WINDOW) for batch in batches)
+    for windows in gathered(records):
+        yield bundled(windows, windows["id"], parts)
 
 
 def _suspect_and_crowded(
-    document: int, windows: np.ndarray, size: int, options: PassageOptions
+    documents: np.ndarray, windows: np.ndarray, size: int, options: PassageOptions
 ) -> tuple[np.ndarray, np.ndarray]:
     """Two masks of passage starts: enough windows have an earlier source; all have 3+ holders."""
-    later, popular = windows[windows["source"] < document], windows[windows["holders"] > 2]
+    later, popular = windows[windows["source"] < documents], windows[windows["holders"] > 2]
     return (
         coverage(later["first"], later["stop"], size) >= options.agreeing_hashes,
         coverage(popular["first"], popular["stop"], size) >= options.hashes,
     )
 
 
-def _join_intervals(batches: Batches, options: PassageOptions) -> Batches:
+def _moved(windows: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    windows = windows.copy()
+    for end in ("first", "stop"):
+        windows[end] += distances
+    return windows
+
+
+def _join_intervals(bundles: pa.Table, options: PassageOptions) -> pa.Table:
     """Keep the windows that hold a passage to be verified, and the documents that have any."""
-    for batch in batches:
-        kept = []
-        for document, windows in zip(batch["id"].to_pylist(), records_by_row(batch["windows"])):
-            masks = _suspect_and_crowded(document, windows, windows["stop"].max(), options)
-            wanted_before = bounds_of(np.logical_or(*masks))
-            kept.append(wanted_before[windows["stop"]] > wanted_before[windows["first"]])
-        counts = np.array([np.count_nonzero(mask) for mask in kept])
-        values = batch["windows"].flatten().filter(np.concatenate(kept))
-        windows = pa.ListArray.from_arrays(bounds_of(counts), values, batch["windows"].type)
-        needs = _needed_blocks(batch["id"].to_numpy(), counts, values, options.width)
-        suspects = pa.record_batch({"id": batch["id"], "windows": windows, "needs": needs})
-        yield suspects.filter(counts > 0)
+    windows = unbundled(bundles, _SOURCED_WINDOW)
+    windows = windows.take(np.argsort(windows["id"]))
+    bounds = np.append(np.flatnonzero(opens_run(windows["id"])), len(windows))
+    sizes, kept = np.maximum.reduceat(windows["stop"], bounds[:-1]), []
+    for first, stop in row_ranges(sizes, _SHINGLES_TOGETHER):
+        origins, counts = bounds_of(sizes[first:stop]), np.diff(bounds[first : stop + 1])
+        lined_up = _moved(windows[bounds[first] : bounds[stop]], np.repeat(origins[:-1], counts))
+        masks = _suspect_and_crowded(lined_up["id"], lined_up, origins[-1], options)
+        wanted_before = bounds_of(np.logical_or(*masks))
+        kept.append(wanted_before[lined_up["stop"]] > wanted_before[lined_up["first"]])
+
+    windows = windows.compress(np.concatenate(kept))
+    ids, counts = np.unique(windows["id"], return_counts=True)
+    names = _SOURCED_WINDOW.names[1:]
+    values = pa.StructArray.from_arrays([windows[name] for name in names], names)
+    lists = pa.ListArray.from_arrays(bounds_of(counts), values)
+    needs = _needed_blocks(ids, counts, values, options.width)
+    return pa.table({"id": ids, "windows": lists, "needs": needs})
 
 
 def _needed_blocks(
@@ -281,89 +378,94 @@ def _verify(batches: Batches, options: PassageOptions) -> Batches:
     Rows marked ``is_unsettled`` are ranges of passage starts that another holder may be similar to.
     """
     for batch in batches:
-        documents = zip(batch["id"].to_pylist(), records_by_row(batch["windows"]), batch["blocks"])
-        findings = []
-        for document, windows, blocks in documents:
-            findings.append(_verify_document(document, windows, blocks.values, options))
-            if len(findings) == 256:
-                yield _finding_rows(findings)
-                findings = []
-        if findings:
-            yield _finding_rows(findings)
-
-
-def _finding_rows(findings: list[np.ndarray]) -> pa.RecordBatch:
-    ids, starts, stops, hashes, unsettled = np.hstack(findings)
-    kinds = {"exact_hash": pa.array(hashes, mask=hashes == 0), "is_unsettled": unsettled > 0}
-    return pa.record_batch({"id": ids, "start": starts, "stop": stops, **kinds})
-
-
-def _verify_document(
-    document: int, windows: np.ndarray, blocks: pa.StructArray, options: PassageOptions
-) -> np.ndarray:
-    pool = _Pool(blocks, gap=options.width)
-    centres = pool.locate([document] * len(windows), windows["centre"])
-    shifts = pool.locate(windows["source"].tolist(), windows["source_centre"]) - centres
-    windows = windows.copy()
-    for end in ("first", "stop"):
-        windows[end] += centres - windows["centre"]
+        sizes = batch["blocks"].value_lengths().to_numpy()
+        for first, stop in row_ranges(sizes, _SHINGLES_TOGETHER // _BLOCK_SHINGLES):
+            ids, starts, stops, hashes, unsettled = _verify_documents(batch[first:stop], options)
+            columns = {"id": ids, "start": starts, "stop": stops}
+            exact = pa.array(hashes, mask=hashes == 0)
+            yield pa.record_batch(columns | {"exact_hash": exact, "is_unsettled": unsettled > 0})
+
+
+def _verify_documents(batch: pa.RecordBatch, options: PassageOptions) -> np.ndarray:
+    ids = batch["id"].to_numpy()
+    pool = _Pool(ids, batch["blocks"], gap=options.width)
+    windows, rows = all_records(batch["windows"])
+    documents = ids[rows]
+    centres = pool.locate(rows, documents, windows["centre"])
+    shifts = pool.locate(rows, windows["source"], windows["source_centre"]) - centres
+    windows = _moved(windows, centres - windows["centre"])
 
     hashes = run_hashes(pool.shingles.astype(np.uint64), options.width) | 1
-    suspect, crowded = _suspect_and_crowded(document, windows, len(hashes), options)
-    own_start = pool.starts[document]
+    suspect, crowded = _suspect_and_crowded(documents, windows, len(hashes), options)
     is_exact = suspect.copy()
-    is_exact[suspect] = among(hashes[suspect], hashes[:own_start])
+    is_exact[suspect] = pool.is_in_source(hashes, np.flatnonzero(suspect))
 
-    later = np.flatnonzero(windows["source"] < document)
-    lengths = (windows["stop"] - windows["first"])[later]
-    starts, shifts = ranges(windows["first"][later], lengths), np.repeat(shifts[later], lengths)
     is_open = suspect & ~is_exact
     ends = np.flatnonzero(is_open) + np.array([[0], [options.width - 1]])
-    is_open[ends[0]] = among(pool.shingles[ends], pool.shingles[:own_start]).all(axis=0)
-    is_tried = is_open[starts]
+    is_open[ends[0]] = pool.is_in_source(pool.shingles, ends).all(axis=0)
+    tried, later = np.flatnonzero(is_open), np.flatnonzero(windows["source"] < documents)
+    firsts, stops = (np.searchsorted(tried, windows[end][later]) for end in ("first", "stop"))
+    starts, shifts = tried[ranges(firsts, stops - firsts)], np.repeat(shifts[later], stops - firsts)
     is_repeat = is_exact.copy()
     width, percent = options.width, options.similarity_percent
-    similar = similar_starts(pool.shingles, starts[is_tried], shifts[is_tried], width, percent)
-    is_repeat[similar] = True
+    is_repeat[similar_starts(pool.shingles, starts, shifts, width, percent)] = True
 
     firsts, stops = true_runs(is_repeat)
     undecided = np.flatnonzero(crowded & ~is_exact)
     firsts, lasts = np.append(firsts, undecided), np.append(stops - 1, undecided)
     open_hashes = np.append(np.zeros_like(stops), hashes[undecided].view(np.int64))
     spans = pool.places[firsts], pool.places[lasts] + options.passage_words
-    found = [np.full_like(firsts, document), *spans, open_hashes, np.zeros_like(firsts)]
+    found = [ids[pool.rows[firsts]], *spans, open_hashes, np.zeros_like(firsts)]
 
     # A holder that is the source of none of the windows it agrees on is a third one in them all.
-    hiding = windows[(windows["source"] < document) & (windows["holders"] > 2)]
+    hiding = windows[(windows["source"] < documents) & (windows["holders"] > 2)]
     may_hide = coverage(hiding["first"], hiding["stop"], len(hashes)) >= options.agreeing_hashes
     firsts, stops = true_runs(may_hide & ~is_repeat)
     runs = pool.places[firsts], pool.places[stops - 1] + 1
-    unsettled = [np.full_like(firsts, document), *runs, np.zeros_like(firsts), np.ones_like(firsts)]
+    unsettled = [ids[pool.rows[firsts]], *runs, np.zeros_like(firsts), np.ones_like(firsts)]
     return np.hstack([found, unsettled])
 
 
 class _Pool:
-    """Blocks of shingles in order of holder, with a gap of zeros wherever text is left out."""
+    """The blocks of each row in order of holder, with a gap of zeros wherever text is left out."""
+
+    def __init__(self, ids: np.ndarray, blocks: pa.ListArray, gap: int):
+        holders, numbers, contents = blocks.flatten().flatten()
+        holders, numbers = holders.to_numpy(), numbers.to_numpy()
+        rows = np.repeat(np.arange(len(ids)), blocks.value_lengths())
+        lengths = pc.binary_length(contents).to_numpy() // 4
+        self._holders, self._stride = np.unique(holders), numbers.max() + 2
+        addresses = self._address(rows, holders, numbers)
 
-    def __init__(self, blocks: pa.StructArray, gap: int):
-        parts, self._offsets, self.starts, shifts, size = [], {}, {}, [], 0
         # Rows with one id each supply the same block, of which the longest is used.
-        supplied = zip(*(field.to_pylist() for field in blocks.flatten()))
-        contents = {row[:2]: row[2] for row in sorted(supplied, key=lambda row: len(row[2]))}
-        for (holder, block), content in sorted(contents.items()):
-            skipped = 0 if (holder, block - 1) in self._offsets else gap
-            self.starts.setdefault(holder, size)
-            self._offsets[holder, block] = size + skipped - block * _BLOCK_SHINGLES
-            parts.append(bytes(4 * skipped) + content)
-            shifts.append(self._offsets[holder, block])
-            size += len(parts[-1]) // 4
-        self.shingles = np.frombuffer(b"".join([*parts, bytes(4 * gap)]), np.uint32)
-        self.places = np.arange(size) - np.repeat(shifts, [len(part) // 4 for part in parts])
-
-    def locate(self, holders: list[int], places: np.ndarray) -> np.ndarray:
+        order = np.lexsort([lengths, addresses])[::-1]
+        used = order[opens_run(addresses[order])][::-1]
+        self._addresses = addresses[used]
+        gaps = gap * (np.diff(self._addresses, prepend=-2) > 1)
+        sizes = gaps + lengths[used]
+        self._offsets = bounds_of(sizes)[:-1] + gaps - numbers[used] * _BLOCK_SHINGLES
+        parts = zip(gaps.tolist(), contents.take(used).to_pylist())
+        joined = b"".join(bytes(4 * skipped) + content for skipped, content in parts)
+        self.shingles = np.frombuffer(joined + bytes(4 * gap), np.uint32)
+        self.places = np.arange(sizes.sum()) - np.repeat(self._offsets, sizes)
+        self.rows = np.repeat(rows[used], sizes)
+        self._in_sources = np.flatnonzero(np.repeat((holders < ids[rows])[used], sizes))
+
+    def locate(self, rows: np.ndarray, holders: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where shingles, given by their places in their documents, lie in the pool."""
-        blocks = (places // _BLOCK_SHINGLES).tolist()
-        return places + np.array([self._offsets[key] for key in zip(holders, blocks)])
+        addresses = self._address(rows, holders, places // _BLOCK_SHINGLES)
+        return places + self._offsets[np.searchsorted(self._addresses, addresses)]
+
+    def is_in_source(self, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Whether the value at each asked index also stands in a source of the same row."""
+        is_asking = np.bincount(self.rows[asked].ravel(), minlength=self.rows[-1] + 1) > 0
+        known = self._in_sources[is_asking[self.rows[self._in_sources]]]
+        own, others = (values[at] + self.rows[at].view(np.uint64) * GOLDEN for at in (asked, known))
+        return among(own, others)
+
+    def _address(self, rows: np.ndarray, holders: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        owners = rows * len(self._holders) + np.searchsorted(self._holders, holders)
+        return owners * self._stride + blocks
 
 
 def _merge_spans(batches: Batches) -> Batches:

@@ -18,6 +18,7 @@ from adweir.llm.passage_dedup import (
 from adweir.llm.text import Words
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, split_words
+from tests.shuffles import shuffled_rows
 
 PASSAGE = prose(120, "passage")
 
@@ -147,6 +148,15 @@ def test_a_near_copy_is_found_although_its_rows_repeat_or_share_their_id(spark):
     assert_same_rows(removed, [(1, 0)] * 3 + [(2, 700)] * 2)
 
 
+def test_windows_do_not_cross_the_shuffle_row_by_row(spark):
+    texts = [prose(20_000, n) for n in (0, 1, 2, 0)]
+    with shuffled_rows(spark) as counts:
+        removed = remove_repeated_passages(documents(spark, texts))
+    expected = [(0, 0), (1, 0), (2, 0), (3, 20_000)]
+    assert_same_rows(removed.select("doc_id", "removed_words"), expected)
+    assert 0 < max(counts) < 1000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 
